@@ -14,6 +14,16 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def last_at_or_below(values: Column, size: int, target: Column) -> Column:
+    """The index of the last of `size` sorted values that does not exceed the target, else -1."""
+    strides = array_literal([2**power for power in reversed(range(size.bit_length()))], "int")
+
+    def advance(index: Column, stride: Column) -> Column:
+        return F.when(F.get(values, index + stride) <= target, index + stride).otherwise(index)
+
+    return F.aggregate(strides, F.lit(-1), advance)
+
+
 def with_bands(rows: DataFrame, bands: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
     """Add, for each `name: (column, cuts)`, how many of the rising cuts are at or below the value.
 

@@ -8,6 +8,10 @@ ENROUTE = "enroute"
 ON_TRIP = "on_trip"
 STATUSES = (IDLE, ENROUTE, ON_TRIP)
 
+# The orders in which readings happened and arrived. The source position settles equal times.
+EVENT_ORDER = ("event_time", "event_seq")
+ARRIVAL_ORDER = ("arrived_at", "event_seq")
+
 
 def has_status(*statuses: str) -> Column:
     """Whether the status is exactly one of those given: "IDLE" and "idle " are not idle."""
@@ -30,5 +34,5 @@ def paid_trip() -> Column:
 
 
 def event_order() -> Column:
-    """The order in which readings happened. The source position settles equal times."""
-    return F.struct("event_time", "event_seq")
+    """`EVENT_ORDER` as one comparable value."""
+    return F.struct(*EVENT_ORDER)

@@ -88,9 +88,10 @@ def _repeated_vehicles(rows: DataFrame) -> DataFrame:
 
 def _faulty_amounts(rows: DataFrame) -> DataFrame:
     raw = F.coalesce("raw", F.lit(""))
-    problem = F.when(
-        ~is_number(raw), F.format_string("%s: %s is not a number ('%s')", "name", "field", raw)
-    ).when(is_negative(raw), F.format_string("%s: negative %s", "name", "field"))
+    no_number = F.concat("field", F.lit(" is not a number ('"), raw, F.lit("')"))
+    negative = F.concat(F.lit("negative "), "field")
+    fault = F.when(~is_number(raw), no_number).when(is_negative(raw), negative)
+    problem = F.concat("name", F.lit(": "), fault)
     return (
         rows.unpivot(["row_seq", "report_date", "vehicle_id", "name"], AMOUNTS, "field", "raw")
         .withColumn("problem", problem)

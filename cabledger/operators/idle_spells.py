@@ -6,20 +6,18 @@ vehicle's spells are numbered from 0; one that is only a moving reading has no `
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import HOUR, instant, micros, micros_between, minutes_between
-from cabledger.functions.telemetry import IDLE, has_status, is_usable
-from cabledger.operators.ordering import Ordering
+from cabledger.functions.telemetry import ARRIVAL_ORDER, EVENT_ORDER, IDLE, has_status, is_usable
+from cabledger.operators.slices import Slices, Summary
 from cabledger.schemas import VEHICLE_STATUS
 
 IDLE_LIMIT = HOUR
 
-_BY_EVENT = Ordering(("vehicle_id",), "event_time", "event_seq")
-_BY_ARRIVAL = Ordering(("vehicle_id",), "arrived_at", "event_seq")
 _STATE = ("driver_id", "zone", "status", "lat", "lon")
-_BEFORE_ANY_ARRIVAL = datetime(1900, 1, 1)
+_BEFORE_ANY_ARRIVAL = -(2**62)
 
 
 def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> DataFrame:
@@ -28,20 +26,18 @@ def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> Da
     `lat` and `lon` are where the vehicle was when it reached the limit.
     """
     usable = readings.where(is_usable()).select(
-        "vehicle_id", *_BY_EVENT.order, "lat", "lon", *_idleness()
+        "vehicle_id", *EVENT_ORDER, "lat", "lon", (~has_status(IDLE)).alias("moving")
     )
-    marked = _mark_spells(_BY_EVENT.sliced(usable).distinct(), _BY_EVENT)
-    time, moving = F.col("event_time"), F.col("moving")
-    overdue = _is_overdue(limit)
-    # Only overdue readings and the moves that end them matter, which are few.
+    slices = Slices(usable, ["vehicle_id"], EVENT_ORDER)
+    time, idle = F.col("event_time"), ~F.col("moving")
     return (
-        marked.where(overdue | (moving & (micros_between("idle_since", time) >= micros(limit))))
-        .groupBy("vehicle_id", "spell")
+        _mark_spells(slices, slices.rows, idle_from=F.when(idle, time))
+        .where(_has_reached(limit))
+        .groupBy("vehicle_id", "spell", "idle_since")
         .agg(
-            F.min("idle_since").alias("idle_since"),
-            F.min(F.when(overdue, F.struct(*_BY_EVENT.order, "lat", "lon"))).alias("alert"),
-            F.max(F.when(overdue, time)).alias("last_idle_at"),
-            F.max(F.when(moving, time)).alias("resolved_at"),
+            F.min(F.when(idle, F.struct(*EVENT_ORDER, "lat", "lon"))).alias("alert"),
+            F.max(F.when(idle, time)).alias("last_idle_at"),
+            F.max(F.when(~idle, time)).alias("resolved_at"),
         )
         .where(F.isnotnull("alert"))
         .select(
@@ -58,78 +54,102 @@ def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> Da
     )
 
 
+def arrivals(zoned_readings: DataFrame) -> DataFrame:
+    """The rows and columns that can change a vehicle's state. This also works on a stream."""
+    usable = zoned_readings.where(is_usable())
+    return usable.select("vehicle_id", *ARRIVAL_ORDER, "event_time", *_STATE)
+
+
 def follow_arrivals(
     stored: DataFrame, zoned_readings: DataFrame, limit: timedelta = IDLE_LIMIT
 ) -> DataFrame:
-    """The spells that a batch adds to the stored state, as if its readings came one at a time.
+    """What a batch does to the stored state, as if its readings came one at a time.
 
-    A reading older than one that arrived before it is skipped. Spell 0 is the one in which the
-    stored row left the vehicle. Each spell has its `latest` reading, whether it has `ended`, and,
-    if it reached the limit, the `alert` reading that did so.
+    A reading older than one that arrived before it is skipped. The result has each vehicle's last
+    spell, its long ones, and spell 0, in which the stored row left it. A spell has its `latest`
+    row, whether it has `ended`, and, if it reached the limit, the `alert` reading that did so.
     """
-    arrivals = zoned_readings.where(is_usable()).select(
-        "vehicle_id", *_BY_ARRIVAL.order, "event_time", *_STATE, *_idleness(), F.lit(True).alias("new")
-    )
+    idle = has_status(IDLE)
     # The stored row goes first in its vehicle's order, which spares a join on a hot key.
     seeds = stored.select(
         "vehicle_id",
-        instant(_BEFORE_ANY_ARRIVAL).alias("arrived_at"),
+        F.timestamp_micros(F.lit(_BEFORE_ANY_ARRIVAL)).alias("arrived_at"),
         F.lit(0).cast("bigint").alias("event_seq"),
         F.col("last_event_ts").alias("event_time"),
         *_STATE,
-        F.when(has_status(IDLE), F.col("idle_since")).alias("idle_from"),
-        F.lit(False).alias("moving"),
-        F.lit(False).alias("new"),
+        F.struct("idle_since", "updated_at").alias("stored"),
     )
-    rows = _BY_ARRIVAL.sliced(seeds.unionByName(arrivals)).distinct()
-    applied = _BY_ARRIVAL.with_running(rows, "newest", F.max, "event_time").where(
-        "event_time = newest"
+    is_new, time = F.isnull("stored"), F.unix_micros("event_time")
+    rows = seeds.unionByName(arrivals(zoned_readings), allowMissingColumns=True)
+    slices = Slices(rows, ["vehicle_id"], ARRIVAL_ORDER)
+    applied = (
+        slices.rows.withColumn("newest", slices.running_max(time))
+        .where(time == F.col("newest"))
+        .withColumn("moving", is_new & ~idle)
     )
-    alert = F.struct(*_BY_ARRIVAL.order, "zone", "idle_since", "event_time")
+    idle_from = F.when(idle & is_new, F.col("event_time")).when(idle, F.col("stored.idle_since"))
+    row = F.struct(*ARRIVAL_ORDER, *_STATE, "idle_since", "event_time", "stored")
     return (
-        _mark_spells(applied, _BY_ARRIVAL)
-        .where("new")
+        _mark_spells(slices, applied, idle_from)
+        .where(F.col("is_last") | _has_reached(limit) | F.expr("moving AND spell = 0"))
         .groupBy("vehicle_id", "spell")
         .agg(
-            F.max(F.struct(*_BY_ARRIVAL.order, *_STATE, "idle_since", "event_time")).alias("latest"),
+            F.max(row).alias("latest"),
             F.bool_or("moving").alias("ended"),
-            F.min(F.when(_is_overdue(limit), alert)).alias("alert"),
+            F.min(F.when(is_new & idle & _has_reached(limit), row)).alias("alert"),
         )
     )
 
 
-def status_changes(spells: DataFrame, now: datetime) -> DataFrame:
-    """The new status row of each vehicle in the result of `follow_arrivals`."""
+def status_after(spells: DataFrame, now: datetime) -> DataFrame:
+    """The whole status table for a result of `follow_arrivals`. Changed rows are stamped `now`."""
+    changed = F.struct(
+        F.when(has_status(IDLE), F.col("idle_since")).alias("idle_since"),
+        instant(now).alias("updated_at"),
+    )
     return (
         spells.groupBy("vehicle_id")
         .agg(F.max_by("latest", "spell").alias("latest"))
         .select("vehicle_id", "latest.*")
-        .withColumns(
-            {
-                "idle_since": F.when(has_status(IDLE), F.col("idle_since")),
-                "last_event_ts": F.col("event_time"),
-                "updated_at": instant(now),
-            }
-        )
+        .withColumn("stored", F.coalesce("stored", changed))
+        .select("vehicle_id", *_STATE, F.col("event_time").alias("last_event_ts"), "stored.*")
         .select(*VEHICLE_STATUS)
     )
 
 
-def _idleness() -> tuple[Column, Column]:
-    idle = has_status(IDLE)
-    return F.when(idle, F.col("event_time")).alias("idle_from"), (~idle).alias("moving")
+def _mark_spells(slices: Slices, rows: DataFrame, idle_from: Column) -> DataFrame:
+    """Add each row's `spell`, that spell's `idle_since`, and whether it `is_last` in its slice.
+
+    `idle_from` is null unless the row is idle, and then the time from which a new spell would run.
+    """
+    in_order, idle = slices.window, idle_from.isNotNull()
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    newest_start = F.last(F.when(~F.col("was_idle"), idle_from), ignorenulls=True).over(in_order)
+    marked = rows.withColumns(
+        {
+            "spell": F.count_if("moving").over(earlier),
+            "was_idle": F.lag(idle, default=False).over(in_order),
+            "is_last": F.lead("moving").over(in_order).isNull(),
+        }
+    ).withColumn("idle_since", F.when(idle | F.col("was_idle"), newest_start))
+
+    left_open = F.max(F.when(F.col("is_last") & idle, F.unix_micros("idle_since")))
+    moves, open_since = slices.carried(marked, [F.count_if("moving"), left_open], _followed_by)
+    continued = F.when(F.col("spell") == 0, F.timestamp_micros(open_since))
+    return marked.withColumns(
+        {
+            "spell": F.col("spell") + F.zeroifnull(moves),
+            "idle_since": F.coalesce(continued, "idle_since"),
+        }
+    )
 
 
-def _mark_spells(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add each row's `spell` and that spell's `idle_since` so far."""
-    move = F.col("moving").cast("int")
-    counted = ordering.with_running(rows, "moves", F.sum, move)
-    numbered = counted.withColumn("spell", F.col("moves") - move)
-    # The least of these is the earliest idle row of the newest spell that has one.
-    start = F.struct(F.negative("spell").alias("recency"), *ordering.order, "idle_from")
-    started = ordering.with_running(numbered, "start", F.min, F.when(F.isnotnull("idle_from"), start))
-    return started.withColumn("idle_since", F.expr("IF(start.recency = -spell, start.idle_from, NULL)"))
+def _followed_by(first: Summary, second: Summary) -> Summary:
+    """The moves in two consecutive stretches, and the start of the spell that they leave open."""
+    (moves, open_since), (later_moves, later_since) = first, second
+    is_unbroken = open_since is not None and later_moves == 0
+    return moves + later_moves, open_since if is_unbroken else later_since
 
 
-def _is_overdue(limit: timedelta) -> Column:
-    return ~F.col("moving") & (micros_between("idle_since", "event_time") >= micros(limit))
+def _has_reached(limit: timedelta) -> Column:
+    return micros_between("idle_since", "event_time") >= micros(limit)

@@ -1,144 +1,14 @@
-"""Order-dependent calculations that stay parallel when one key holds much of the data.
+"""Ranks, top rows and medians that never sort a whole table or group in one task."""
 
-A window partitioned by vehicle sends all of a vehicle's rows to one task, and every unregistered
-tracker reports under the same id. `Ordering` cuts such hot keys into consecutive slices, runs the
-window inside each slice, and carries one summary row per slice over the cuts. Results are exact;
-sampling only decides where to cut. Without a hot key the plan folds down to the plain window.
-"""
+from itertools import accumulate
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import accumulate, groupby
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.lookup import array_literal, with_bands
+from cabledger.functions.lookup import array_literal
+from cabledger.operators.slices import Slices
 from cabledger.scratch import materialize
 
-SLICE = "_slice"
-MIN_SLICE_ROWS = 25_000
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 50_000
-_SAMPLES_PER_SLICE = 20
-_CARRY = "_carry"
-
-# How a running value from earlier slices combines with the one inside a slice.
-_COMBINE = {
-    F.sum: lambda inside, carried: F.coalesce(inside + carried, inside, carried),
-    F.min: F.least,
-    F.max: F.greatest,
-}
-
-
-@dataclass(frozen=True)
-class Ordering:
-    """Rows grouped by `keys` and ordered by a time or number, then by an optional tie-breaker.
-
-    None of these columns may be null. Pass rows through `sliced` once, then through any number of
-    the `with_` methods; together they shuffle the rows only once.
-    """
-
-    keys: tuple[str, ...]
-    by: str
-    tie: str | None = None
-
-    @property
-    def order(self) -> tuple[str, ...]:
-        return (self.by, self.tie) if self.tie else (self.by,)
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice of each row: rising with the order for hot keys, null for all others."""
-        key = F.xxhash64(*self.keys)
-        placed = rows.withColumns(
-            {"_by": F.col(self.by).cast("double"), "_tie": F.col(self.order[-1]).cast("double")}
-        )
-        cuts = _cuts_in_hot_keys(placed.select(key, "_by", "_tie"))
-        if not cuts:
-            return rows.withColumn(SLICE, F.lit(None).cast("int"))
-
-        hot_keys, values, ties = (sorted(set(part)) for part in zip(*cuts))
-        # Each cut value gets an odd band to itself, which the tie-breaker divides further.
-        # That spreads out even a flood of rows from a tracker whose clock is stuck.
-        edges = sorted({edge for v in values for edge in (v, math.nextafter(v, math.inf))})
-        banded = with_bands(placed, {"_by_band": ("_by", edges), "_tie_band": ("_tie", ties)})
-        within_value = F.when(F.col("_by_band") % 2 == 1, F.struct(self.by, "_tie_band"))
-        number = F.when(key.isin(hot_keys), F.struct("_by_band", within_value.alias("within")))
-        return banded.select(*rows.columns, number.alias(SLICE))
-
-    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add `previous`: the order and the given columns of the row before, or null."""
-        value = F.struct(*self.order, *columns)
-        inside = F.lag(value).over(self._in_slice())
-        carried = F.lag(_CARRY).over(self._over_slices())
-        return self._stitch(rows, "previous", inside, F.max(value), carried, F.coalesce)
-
-    def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add `next`: the order and the given columns of the row after, or null."""
-        value = F.struct(*self.order, *columns)
-        inside = F.lead(value).over(self._in_slice())
-        carried = F.lead(_CARRY).over(self._over_slices())
-        return self._stitch(rows, "next", inside, F.min(value), carried, F.coalesce)
-
-    def with_running(
-        self, rows: DataFrame, name: str, aggregate: Callable, value: Column | str
-    ) -> DataFrame:
-        """Add the `F.sum`, `F.min` or `F.max` of a value over the row and all rows before it."""
-        start = Window.unboundedPreceding
-        inside = aggregate(value).over(self._in_slice().rowsBetween(start, Window.currentRow))
-        carried = aggregate(_CARRY).over(self._over_slices().rowsBetween(start, -1))
-        return self._stitch(rows, name, inside, aggregate(value), carried, _COMBINE[aggregate])
-
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-
-    def _over_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
-
-    def _stitch(
-        self,
-        rows: DataFrame,
-        name: str,
-        inside: Column,
-        summary: Column,
-        carried: Column,
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        carries = (
-            rows.where(F.isnotnull(SLICE))
-            .groupBy(*self.keys, SLICE)
-            .agg(summary.alias(_CARRY))
-            .withColumn(_CARRY, carried)
-        )
-        return (
-            rows.withColumn(name, inside)
-            .join(carries, [*self.keys, SLICE], "left")
-            .withColumn(name, combine(F.col(name), F.col(_CARRY)))
-            .drop(_CARRY)
-        )
-
-
-def _cuts_in_hot_keys(places: DataFrame) -> list[tuple]:
-    """Every so many of the `(key, value, tie)` rows of each key that fills over two slices.
-
-    The sample has about `_SAMPLES_PER_SLICE` rows per slice, however large the input is.
-    """
-    count = places.count()
-    if count <= 2 * MIN_SLICE_ROWS:
-        return []
-    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(_SLICES_PER_TASK * tasks, _MAX_SLICES, count / MIN_SLICE_ROWS)
-    step = min(_SAMPLES_PER_SLICE, int(count / slices))
-    sample = places.sample(min(1.0, step * slices / count), seed=0).collect()
-
-    cuts = []
-    for _, group in groupby(sorted(map(tuple, sample)), key=lambda place: place[0]):
-        sampled = list(group)
-        if len(sampled) > 2 * step:
-            cuts += sampled[step::step]
-    return cuts
-
 
 def with_position(rows: DataFrame, *order: str) -> DataFrame:
     """Sort any number of rows and put their `position`, from 1, in front.
@@ -177,8 +47,8 @@ def middle_values(histogram: DataFrame, keys: tuple[str, ...], value: str) -> Da
     The histogram has a `count` per group and distinct value. Unlike Spark's exact percentile,
     this never holds a group in the memory of one task.
     """
-    ordering = Ordering(keys, value)
-    reached = ordering.with_running(ordering.sliced(histogram), "reached", F.sum, "count")
+    slices = Slices(histogram, keys, [value])
+    reached = slices.rows.withColumn("reached", slices.running_sum(F.col("count")))
     sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("size"))
     past_half = F.col("reached") * 2 - F.col("size")
     return (

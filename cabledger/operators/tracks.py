@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.clock import seconds_between
 from cabledger.functions.geo import great_circle_km, on_globe
+from cabledger.functions.telemetry import EVENT_ORDER
 from cabledger.operators.expenses import VEHICLE_DAY, first_per_vehicle_day
-from cabledger.operators.ordering import Ordering
 from cabledger.operators.profit import by_vehicle_day
+from cabledger.operators.slices import Slices
 
 TOP_SPEED_KMH = 150
 
@@ -17,20 +18,20 @@ def steps(readings: DataFrame, *track: str, top_speed: float = TOP_SPEED_KMH) ->
 
     A move `is_jump` if it is longer than the top speed covers in its time.
     """
-    ordering = Ordering(track, "event_time", "event_seq")
-    positions = readings.where(on_globe()).select(*track, *ordering.order, "lat", "lon")
+    positions = readings.where(on_globe()).select(*track, *EVENT_ORDER, "lat", "lon")
     for key in track:
         positions = positions.where(F.isnotnull(key))
     return (
-        ordering.with_previous(ordering.sliced(positions).distinct(), "lat", "lon")
-        .where(F.isnotnull("previous"))
+        Slices(positions, track, EVENT_ORDER)
+        .with_previous("lat", "lon")
+        .where(F.isnotnull("previous_event_seq"))
         .select(
             "event_seq",
-            F.col("previous.event_seq").alias("previous_seq"),
+            F.col("previous_event_seq").alias("previous_seq"),
             *track,
             "event_time",
-            seconds_between("previous.event_time", "event_time").alias("gap_seconds"),
-            great_circle_km("previous.lat", "previous.lon", "lat", "lon").alias("distance_km"),
+            seconds_between("previous_event_time", "event_time").alias("gap_seconds"),
+            great_circle_km("previous_lat", "previous_lon", "lat", "lon").alias("distance_km"),
         )
         .withColumn("is_jump", F.col("distance_km") > F.col("gap_seconds") * top_speed / 3600)
     )

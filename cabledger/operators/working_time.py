@@ -17,6 +17,7 @@ from cabledger.functions.clock import (
 from cabledger.functions.money import cents, cents_total, ratio
 from cabledger.functions.telemetry import (
     ENROUTE,
+    EVENT_ORDER,
     ON_TRIP,
     STATUSES,
     has_status,
@@ -24,12 +25,10 @@ from cabledger.functions.telemetry import (
     paid_trip,
 )
 from cabledger.operators.expenses import VEHICLE_DAY
-from cabledger.operators.ordering import Ordering
 from cabledger.operators.profit import by_vehicle_day
+from cabledger.operators.slices import Slices
 from cabledger.operators.zones import ZoneMap
 
-_BY_EVENT = Ordering(("vehicle_id",), "event_time", "event_seq")
-
 
 def time_utilization(readings: DataFrame, longest: timedelta = 10 * MINUTE) -> DataFrame:
     """Seconds in each status per vehicle and day, and the share of them spent on a job.
@@ -37,7 +36,7 @@ def time_utilization(readings: DataFrame, longest: timedelta = 10 * MINUTE) -> D
     A status lasts until the next reading but no longer than `longest`, so unlike a share of
     readings this is moved neither by resends nor by silences.
     """
-    gap = F.zeroifnull(whole_seconds_between("event_time", "next.event_time"))
+    gap = F.zeroifnull(whole_seconds_between("event_time", "next_event_time"))
     timed = _with_next_reading(readings.where(is_usable()), "status").withColumn(
         "seconds", F.least(gap, F.lit(longest // SECOND))
     )
@@ -61,22 +60,22 @@ def signal_gaps(readings: DataFrame, zones: ZoneMap, longest: timedelta = 15 * M
     A silence that has not ended is measured up to the newest reading of the whole fleet.
     """
     named = readings.where(F.isnotnull("vehicle_id"))
-    silent_until = F.coalesce("next.event_time", readings.agg(F.max("event_time")).scalar())
+    silent_until = F.coalesce("next_event_time", readings.agg(F.max("event_time")).scalar())
     gaps = _with_next_reading(named, "status", "trip_id", "lat", "lon").where(
         has_status(ENROUTE, ON_TRIP) & (micros_between("event_time", silent_until) > micros(longest))
     )
     return zones.label(gaps).select(
         "vehicle_id",
         F.col("event_time").alias("silent_from"),
-        F.col("next.event_time").alias("resumed_at"),
+        F.col("next_event_time").alias("resumed_at"),
         "trip_id",
         "zone",
     )
 
 
 def _with_next_reading(readings: DataFrame, *columns: str) -> DataFrame:
-    rows = readings.select("vehicle_id", *_BY_EVENT.order, *columns)
-    return _BY_EVENT.with_next(_BY_EVENT.sliced(rows).distinct())
+    rows = readings.select("vehicle_id", *EVENT_ORDER, *columns)
+    return Slices(rows, ["vehicle_id"], EVENT_ORDER).with_next()
 
 
 def driver_shifts(readings: DataFrame, longest_break: timedelta = HOUR) -> DataFrame:

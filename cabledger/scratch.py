@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows only once within the block. Lineage stays, so a lost part is made again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty shared folder that lasts until the application ends."""
     return Folder(spark, _shared_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")

@@ -13,7 +13,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SETTINGS = {
+# A stream runs in a copy of the session. With a class loader of its own, each copy would compile
+# and warm up all generated code again.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
+SETTINGS = {
+    **SHARED_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression slows down each micro-batch.
@@ -23,7 +28,7 @@ _SETTINGS = {
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to `spark-submit`."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.schemas import Schema, ddl
+from cabledger.scratch import cached
 from cabledger.sources.folder import Folder
 
 # How long a query that has opened a table may go on reading it while the table is being updated.
@@ -101,34 +102,31 @@ class KeyedTable:
         """Whether a write with this id has completed."""
         return bool(self._folder.glob(f"version={'?' * 10}-{load_id}/_SUCCESS"))
 
-    def upsert(self, changes: DataFrame, load_id: str | None = None) -> None:
-        """Insert rows, or replace the stored ones that have their keys. Nothing is deleted."""
+    def upsert(self, changes: DataFrame, load_id: str | None = None) -> int:
+        """Insert rows, or replace the stored ones that have their keys, and give their number."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, self._keys, "left_anti").unionByName(new)
 
-        self.merge(changes.select(*self._schema), replace, load_id)
+        return self.merge(changes.select(*self._schema), replace, load_id)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load_id: str | None = None,
-    ) -> None:
-        """Rewrite the partitions that the changes fall in as `combine(stored rows, changes)`."""
-        current = self._current()
-        if not (current and self._partitions):
-            self.rewrite(combine(self._scan(current), changes), load_id)
-            return
-        changes = changes.persist()
-        try:
-            values = changes.selectExpr(*self._partitions.values()).distinct().collect()
-            touched = {tuple(map("{}={}".format, self._partitions, row)) for row in values}
-            if touched:
-                stored = self._scan({part: current[part] for part in touched & current.keys()})
-                self.rewrite(combine(stored, changes), load_id)
-        finally:
-            changes.unpersist()
+    ) -> int:
+        """Rewrite the partitions that the changes fall in as `combine(stored rows, changes)`.
+
+        The changes are computed once. Gives their number; without any, nothing is written.
+        """
+        with cached(changes):
+            sizes = changes.groupBy(*map(F.expr, self._partitions.values())).count().collect()
+            touched = {tuple(map("{}={}".format, self._partitions, row)) for row in sizes}
+            if size := sum(row["count"] for row in sizes):
+                stored = {part: v for part, v in self._current().items() if part in touched}
+                self.rewrite(combine(self._scan(stored), changes), load_id)
+        return size
 
     def rewrite(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make the rows the whole content of the partitions they fall in, in one step."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.functions.clock import micros, utc_now
+from cabledger.session import SHARED_CODE, defaults_applied
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,6 @@ class Batch:
     """A micro-batch. If it is run again after a stop it has the same rows and `load_id`."""
 
     rows: DataFrame
-    size: int
     number: int
     load_id: str
     now: datetime
@@ -35,25 +35,17 @@ class Run:
     def start(
         self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start handing the non-empty batches of a stream to `handle`, each computed only once."""
+        """Start handing the batches of a stream to `handle`."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint; the query id tells such runs apart.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            rows.persist()
-            try:
-                if size := rows.count():
-                    handle(Batch(rows, size, number, f"{query_id}-{number}", self.clock()))
-            finally:
-                rows.unpersist()
+            handle(Batch(rows, number, f"{query_id}-{number}", self.clock()))
 
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(on_batch)
-            .outputMode(mode)
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{self.checkpoint}/{name}")
-        )
+        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
+        with defaults_applied(stream.sparkSession, SHARED_CODE):
+            return writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
 
 def interval(span: timedelta) -> str:

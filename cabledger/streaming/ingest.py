@@ -1,5 +1,7 @@
 """Landing messages, readings and expense files in append-only tables, each exactly once."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from cabledger.functions.clock import instant, utc_date
 from cabledger.operators import messages as codec
 from cabledger.operators.expenses import normalize
 from cabledger.operators.zones import ZoneMap
+from cabledger.scratch import cached
 from cabledger.sources.lake import Lake
 from cabledger.sources.landing import LandingFolder
 from cabledger.sources.tables import AppendTable
@@ -84,11 +87,12 @@ def start_lake_ingest(
     """Append every reading on a topic to the lake, however late or strange it is."""
 
     def land(batch: Batch) -> None:
-        lake.append(zones.label(codec.accepted(batch.rows)), batch.load_id)
-        if quarantine:
-            quarantine.append(codec.rejected(batch.rows), batch.load_id)
-        if positions:
-            positions.record(batch)
+        with cached(batch.rows) if quarantine or positions else nullcontext():
+            lake.append(zones.label(codec.accepted(batch.rows)), batch.load_id)
+            if quarantine:
+                quarantine.append(codec.rejected(batch.rows), batch.load_id)
+            if positions:
+                positions.record(batch)
 
     return run.start("lake", codec.decode(topic.stream(lake.spark, run.checkpoint)), land)
 

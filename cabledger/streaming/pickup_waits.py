@@ -48,8 +48,7 @@ def start_pickup_waits(zoned_readings: DataFrame, table: KeyedTable, run: Run) -
         )
         .where(F.isnotnull("dispatched_at"))
         .select(
-            # Without new aliases for the keys, Spark 4.1 fails to cache this sorted aggregate.
-            *(F.col(key).alias(key) for key in TRIP),
+            *TRIP,
             "dispatched_at",
             F.col("pickup.event_time").alias("pickup_at"),
             F.col("pickup.zone").alias("pickup_zone"),

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.functions.clock import DAY
 from cabledger.functions.money import cents, cents_total, from_cents, or_zero
-from cabledger.functions.telemetry import has_fare
+from cabledger.functions.telemetry import ARRIVAL_ORDER, has_fare
 from cabledger.operators.expenses import VEHICLE_DAY, first_per_vehicle_day
-from cabledger.operators.ordering import Ordering
 from cabledger.operators.profit import by_vehicle_day
+from cabledger.operators.slices import Slices
 from cabledger.schemas import MONEY
+from cabledger.scratch import cached
 from cabledger.sources.tables import KeyedTable
 from cabledger.streaming.batches import Batch, Run
 
@@ -25,7 +26,6 @@ _RUNNING_PROFIT = {
     "running_profit": MONEY,
     "break_even_at": "timestamp",
 }
-_BY_ARRIVAL = Ordering(tuple(VEHICLE_DAY), "arrived_at", "event_seq")
 
 
 def running_profit_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -45,32 +45,33 @@ def start_running_profit(
     files that land while the job runs are seen.
     """
     fares = by_vehicle_day(readings.where(has_fare())).select(
-        *VEHICLE_DAY, *_BY_ARRIVAL.order, cents().alias("cents")
+        *VEHICLE_DAY, *ARRIVAL_ORDER, cents().alias("cents")
     )
 
     def add(batch: Batch) -> None:
         if table.has_load(batch.load_id):
             return
-        days = [row.report_date for row in batch.rows.select("report_date").distinct().collect()]
-        expenses = expenses_of([day - DAY for day in days])
-        table.rewrite(add_fares(table.read(report_date=days), batch.rows, expenses), batch.load_id)
+        # Copies of a fare arrive together, so they are one step of the running sum.
+        with cached(batch.rows.groupBy(*fares.columns).agg(F.sum("cents").alias("step"))) as steps:
+            days = [row.report_date for row in steps.select("report_date").distinct().collect()]
+            stored, expenses = table.read(report_date=days), expenses_of([d - DAY for d in days])
+            table.rewrite(_add_fares(stored, steps, expenses), batch.load_id)
 
     return run.start("running-profit", fares, add)
 
 
-def add_fares(stored: DataFrame, fares: DataFrame, expenses: DataFrame) -> DataFrame:
+def _add_fares(stored: DataFrame, steps: DataFrame, expenses: DataFrame) -> DataFrame:
     """The stored rows after a batch of fares, taken in the order in which they arrived."""
     costs = first_per_vehicle_day(expenses).select(
         F.date_add("report_date", 1).alias("report_date"),
         "vehicle_id",
         (or_zero("fuel_cost") + or_zero("maintenance_cost")).alias("cost"),
     )
-    sliced = _BY_ARRIVAL.sliced(fares)
-    steps = sliced.groupBy(*sliced.columns).agg(F.sum("cents").alias("step"))
-    # Copies of a fare are one step. If it is negative, the sum is highest after the first copy.
+    slices = Slices(steps, VEHICLE_DAY, ARRIVAL_ORDER)
+    # Within the copies of a negative fare, the sum is highest after the first.
     peak = from_cents(F.expr("running - step + greatest(step, cents)")) + or_zero("earnings")
     added = (
-        _BY_ARRIVAL.with_running(steps, "running", F.sum, "step")
+        slices.rows.withColumn("running", slices.running_sum(F.col("step")))
         .join(costs, VEHICLE_DAY, "left")
         .join(stored, VEHICLE_DAY, "left")
         .groupBy(*VEHICLE_DAY)

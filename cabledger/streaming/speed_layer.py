@@ -8,6 +8,7 @@ from cabledger.functions.clock import HOUR
 from cabledger.operators.idle_spells import IDLE_LIMIT
 from cabledger.operators.messages import parse
 from cabledger.operators.zones import ZoneMap
+from cabledger.scratch import cached
 from cabledger.sources.lake import Lake
 from cabledger.sources.store import Store
 from cabledger.sources.topics import Topic
@@ -37,9 +38,11 @@ def start_speed_layer(
     readings = zones.label(parse(topic.stream(lake.spark, run.checkpoint)))
 
     def land_and_follow(batch: Batch) -> None:
-        lake.append(batch.rows, batch.load_id)
-        update_status_and_alerts(batch, store, idle_limit)
-        store.beat(RAW_COMPONENT, batch.now, batch.number, batch.size, f"batch {batch.number}")
+        with cached(batch.rows):
+            if size := batch.rows.count():
+                lake.append(batch.rows, batch.load_id)
+                update_status_and_alerts(batch, store, idle_limit)
+                store.beat(RAW_COMPONENT, batch.now, batch.number, size, f"batch {batch.number}")
 
     return [
         start_zone_metrics(readings, store, run, window, lateness, METRICS_COMPONENT),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.operators.alerts import LONG_IDLE, as_log_rows, idle_alert_changes
-from cabledger.operators.idle_spells import IDLE_LIMIT, follow_arrivals, status_changes
+from cabledger.operators.idle_spells import IDLE_LIMIT, arrivals, follow_arrivals, status_after
+from cabledger.scratch import cached
 from cabledger.sources.store import Store
 from cabledger.streaming.batches import Batch, Run
 
@@ -21,19 +22,23 @@ def start_vehicle_status(zoned_readings: DataFrame, store: Store, run: Run) -> S
 
     def follow(batch: Batch) -> None:
         if not store.status.has_load(batch.load_id):
-            spells = follow_arrivals(store.status.read(), batch.rows)
-            store.status.upsert(status_changes(spells, batch.now), batch.load_id)
+            with cached(batch.rows):
+                spells = follow_arrivals(store.status.read(), batch.rows)
+                store.status.rewrite(status_after(spells, batch.now), batch.load_id)
 
-    return run.start("vehicle-status", zoned_readings, follow)
+    return run.start("vehicle-status", arrivals(zoned_readings), follow)
 
 
 def start_idle_alerts(
     zoned_readings: DataFrame, store: Store, run: Run, idle_limit: timedelta = IDLE_LIMIT
 ) -> StreamingQuery:
     """Keep the status table and the idle alerts up to date."""
-    return run.start(
-        "idle-alerts", zoned_readings, lambda batch: update_status_and_alerts(batch, store, idle_limit)
-    )
+
+    def follow(batch: Batch) -> None:
+        with cached(batch.rows):
+            update_status_and_alerts(batch, store, idle_limit)
+
+    return run.start("idle-alerts", arrivals(zoned_readings), follow)
 
 
 def update_status_and_alerts(batch: Batch, store: Store, idle_limit: timedelta) -> None:
@@ -44,12 +49,9 @@ def update_status_and_alerts(batch: Batch, store: Store, idle_limit: timedelta)
     """
     if store.status.has_load(batch.load_id):
         return
-    spells = follow_arrivals(store.status.read(), batch.rows, idle_limit).persist()
-    try:
+    with cached(follow_arrivals(store.status.read(), batch.rows, idle_limit)) as spells:
         if not store.alerts.has_load(batch.load_id):
             raised, resolved = idle_alert_changes(spells, store.alerts.read(kind=[LONG_IDLE]))
             logged = as_log_rows(raised, store.alerts.read(), batch.now)
             store.alerts.upsert(logged.unionByName(resolved), batch.load_id)
-        store.status.upsert(status_changes(spells, batch.now), batch.load_id)
-    finally:
-        spells.unpersist()
+        store.status.rewrite(status_after(spells, batch.now), batch.load_id)

@@ -56,9 +56,9 @@ def start_zone_metrics(
     )
 
     def publish(batch: Batch) -> None:
-        store.zone_metrics.upsert(batch.rows.withColumn("updated_at", instant(batch.now)))
-        if component:
-            store.beat(component, batch.now, batch.number, batch.size, f"batch {batch.number}")
+        size = store.zone_metrics.upsert(batch.rows.withColumn("updated_at", instant(batch.now)))
+        if size and component:
+            store.beat(component, batch.now, batch.number, size, f"batch {batch.number}")
 
     return run.start("zone-metrics", windows, publish, mode="update")
 
