@@ -5,13 +5,19 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array. It is a single plan node, where `lit` would make one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def listed(spark: SparkSession, name: str, values: Sequence, element_type: str) -> DataFrame:
+    """A few values known up front, such as dates, as a table that needs no Python worker."""
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.explode(array_literal(values, element_type)).alias(name))
 
 
 def last_at_or_below(values: Column, size: int, target: Column) -> Column:

@@ -1,6 +1,6 @@
 """Standby points and groups of vehicles, both found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from cabledger.scratch import materialize
 
 
 def standby_points(trips: DataFrame, count: int = 20) -> DataFrame:
-    """Places for idle vehicles to wait, close to where passengers are picked up within the zones."""
+    """Places for idle vehicles to wait, close to where passengers are picked up in the zones."""
     points = materialize(
         trips.where(F.col("pickup_zone") != UNKNOWN)
         .groupBy(F.col("pickup_lat").alias("x"), F.col("pickup_lon").alias("y"))
@@ -45,30 +45,39 @@ def behaviour_groups(readings: DataFrame, count: int = 3, min_readings: int = 50
         .where(F.col("readings") >= min_readings)
     )
     measures = {"x": "idle_share", "y": "earnings_per_reading"}
-    scales = vehicles.agg(*(_scale(measure).alias(axis) for axis, measure in measures.items())).first()
+    scales = vehicles.agg(*(_scale(name).alias(axis) for axis, name in measures.items())).first()
     scaled = vehicles.withColumns(
         {
-            axis: F.zeroifnull((F.col(measure) - scales[axis].mean) / scales[axis].deviation)
-            for axis, measure in measures.items()
+            axis: F.zeroifnull((F.col(name) - scales[axis].mean) / scales[axis].deviation)
+            for axis, name in measures.items()
         }
     )
-    centres = fit_centres(materialize(scaled.groupBy("x", "y").agg(F.count("*").alias("weight"))), count)
-    return scaled.select("vehicle_id", *measures.values(), (_nearest(centres) + 1).alias("group_no"))
+    points = materialize(scaled.groupBy("x", "y").agg(F.count("*").alias("weight")))
+    group_no = _nearest(fit_centres(points, count)) + 1
+    return scaled.select("vehicle_id", *measures.values(), group_no.alias("group_no"))
 
 
-def fit_centres(points: DataFrame, count: int, starts: int = 1) -> Column:
-    """Up to `count` centres of distinct points `(x, y, weight)`, as a sorted array of `(x, y)`.
+def fit_centres(points: DataFrame, count: int) -> Column:
+    """`count` centres of distinct points `(x, y, weight)`, as a sorted array of `(x, y)`.
 
-    K-means can settle in a poor split, so the best of several seeded starts is kept.
+    With no more points than that, they are the centres themselves.
     """
-    centres = []
-    if not points.isEmpty():
-        vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-        learner = KMeans(k=count, weightCol="weight", maxIter=100)
-        models = [learner.setSeed(seed).fit(vectors) for seed in range(starts)]
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = sorted({tuple(centre.tolist()) for centre in best.clusterCenters()})
-    return array_literal([{"x": x, "y": y} for x, y in centres], "struct<x double, y double>")
+    centres = [tuple(point) for point in points.select("x", "y").take(count + 1)]
+    if len(centres) > count:
+        centres = [tuple(centre.tolist()) for centre in _k_means(points, count).clusterCenters()]
+    in_order = [{"x": x, "y": y} for x, y in sorted(centres)]
+    return array_literal(in_order, "struct<x double, y double>")
+
+
+def _k_means(points: DataFrame, count: int) -> KMeansModel:
+    """A model in which every centre has points. On few points, the usual start can fall short."""
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+    learner = KMeans(k=count, weightCol="weight", maxIter=100, seed=0)
+    while True:
+        model = learner.fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == count:
+            return model
+        learner.setInitMode("random").setSeed(learner.getSeed() + 1)
 
 
 def _nearest(centres: Column) -> Column:

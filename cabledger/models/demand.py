@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import HOUR, hour_number, period_number, period_start
+from cabledger.functions.lookup import listed
 from cabledger.functions.telemetry import has_fare
 from cabledger.operators.zones import UNKNOWN
 
@@ -34,7 +35,7 @@ def forecast_trips(
         .agg(F.count_distinct("trip_id").alias("trips"))
         .where(hour.between(start, end - 1))
     )
-    unknown = zones.sparkSession.range(0, 1, numPartitions=1).select(F.lit(UNKNOWN))
+    unknown = listed(zones.sparkSession, "zone", [UNKNOWN], "string")
     every_hour = F.explode(F.sequence(F.lit(start), F.lit(end - 1)).cast("array<bigint>"))
     is_past = hour < split
     slots = (

@@ -16,9 +16,8 @@ def check_fares(trips: DataFrame, train_before: datetime, factor: float = 2.0) -
     A trip is `overcharged` above `factor` times its price. The least-squares line is a single
     aggregation; it is null if the earlier trips do not have two different distances.
     """
-    examples = materialize(
-        trips.where("fare > 0 AND distance_km > 0").select(*TRIP, "distance_km", "fare", "dropoff_at")
-    )
+    paid = trips.where("fare > 0 AND distance_km > 0")
+    examples = materialize(paid.select(*TRIP, "distance_km", "fare", "dropoff_at"))
     is_earlier = F.col("dropoff_at") < instant(train_before)
     line = F.struct(
         F.regr_intercept("fare", "distance_km").alias("base_fare"),

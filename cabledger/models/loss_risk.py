@@ -33,8 +33,8 @@ def predict_losses(profit: DataFrame, first_day: date, last_day: date) -> DataFr
     days, losses = training.agg(F.count("*"), F.count_if("is_unprofitable")).first()
     if 0 < losses < days:
         # Reweighted least squares takes a handful of passes, where gradient methods take dozens.
-        learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, predictionCol="risk")
-        scored = learner.fit(training).transform(asked)
+        learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3)
+        scored = learner.setPredictionCol("risk").fit(training).transform(asked)
     else:
         scored = asked.withColumn("risk", F.lit((losses + 1) / (days + 2)))
     return scored.select(*VEHICLE_DAY, "is_unprofitable", "risk")

@@ -9,12 +9,14 @@ from cabledger.functions.clock import instant, micros, micros_between, midnight,
 from cabledger.functions.money import CURRENCY
 from cabledger.functions.telemetry import IDLE, has_status
 from cabledger.operators.idle_spells import IDLE_LIMIT
+from cabledger.operators.joins import without_match
 from cabledger.operators.ordering import top
 from cabledger.schemas import ALERTS
 
 LONG_IDLE = "LONG_IDLE"
 UNPROFITABLE = "UNPROFITABLE"
-_ID_BUCKETS = 256
+MAX_FEED_ROWS = 500
+_ID_BUCKETS = 4096
 
 
 def idle_alerts(
@@ -22,11 +24,8 @@ def idle_alerts(
 ) -> DataFrame:
     """New alerts for the vehicles that have idled up to the limit and have no open idle alert."""
     overdue = has_status(IDLE) & (micros_between("idle_since", "last_event_ts") >= micros(limit))
-    return (
-        vehicle_status.where(overdue)
-        .join(log.where(_is_open_idle_alert()), "vehicle_id", "left_anti")
-        .select(*_idle_alert("zone", "idle_since", "last_event_ts"))
-    )
+    due = vehicle_status.where(overdue).select(*_idle_alert("zone", "idle_since", "last_event_ts"))
+    return without_match(due, open_idle_alerts(log), ["vehicle_id"])
 
 
 def ended_idle_alerts(log: DataFrame, vehicle_status: DataFrame) -> DataFrame:
@@ -39,14 +38,11 @@ def idle_alert_changes(spells: DataFrame, log: DataFrame) -> tuple[DataFrame, Da
 
     A spell that began and ended within the batch gives an alert that is already resolved.
     """
-    already_open = log.where(_is_open_idle_alert()).select("vehicle_id", F.lit(0).alias("spell"))
-    raised = (
-        spells.where(F.isnotnull("alert"))
-        .join(already_open, ["vehicle_id", "spell"], "left_anti")
-        .select(
-            *_idle_alert("alert.zone", "alert.idle_since", "alert.event_time"),
-            F.col("ended").alias("resolved"),
-        )
+    long_spells = spells.where(F.isnotnull("alert"))
+    already_open = open_idle_alerts(log).withColumn("spell", F.lit(0))
+    raised = without_match(long_spells, already_open, ["vehicle_id", "spell"]).select(
+        *_idle_alert("alert.zone", "alert.idle_since", "alert.event_time"),
+        F.col("ended").alias("resolved"),
     )
     return raised, _resolve(log, spells.where("spell = 0 AND ended"))
 
@@ -60,7 +56,7 @@ def loss_alerts(profit_with_zone: DataFrame, log: DataFrame, currency: str = CUR
         *_alert(UNPROFITABLE, "CRITICAL", F.col("main_zone"), message, midnight("report_date"))
     )
     earlier = log.where(F.col("alert_type") == UNPROFITABLE)
-    return alerts.join(earlier, ["vehicle_id", "sim_time"], "left_anti").select(*alerts.columns)
+    return without_match(alerts, earlier, ["vehicle_id", "sim_time"])
 
 
 def as_log_rows(alerts: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
@@ -84,15 +80,17 @@ def as_log_rows(alerts: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
 
 def feed(log: DataFrame, limit: int = 50, open_only: bool = True) -> DataFrame:
     """The alerts inserted last, newest first."""
-    return top(log.where("NOT resolved") if open_only else log, limit, F.desc("alert_id"), most=500)
+    shown = log.where("NOT resolved") if open_only else log
+    return top(shown, limit, F.desc("alert_id"), most=MAX_FEED_ROWS)
 
 
-def _is_open_idle_alert() -> Column:
-    return (F.col("alert_type") == LONG_IDLE) & ~F.col("resolved")
+def open_idle_alerts(log: DataFrame) -> DataFrame:
+    """The idle alerts that have not been resolved."""
+    return log.where((F.col("alert_type") == LONG_IDLE) & ~F.col("resolved"))
 
 
 def _resolve(log: DataFrame, moving: DataFrame) -> DataFrame:
-    ended = log.where(_is_open_idle_alert()).join(moving, "vehicle_id", "left_semi")
+    ended = open_idle_alerts(log).join(moving, "vehicle_id", "left_semi")
     return ended.withColumn("resolved", F.lit(True)).select(*ALERTS)
 
 

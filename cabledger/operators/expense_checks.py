@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.text import is_negative, is_number
 from cabledger.operators.expenses import AMOUNTS, of_daily_files
+from cabledger.operators.joins import join_back
 from cabledger.schemas import EXPENSE_FIELDS
 
 HEADER = ",".join(EXPENSE_FIELDS)
@@ -14,20 +15,8 @@ _PROBLEM_COLUMNS = ("row_seq", "field", "report_date", "vehicle_id", "problem")
 
 def file_problems(files: DataFrame, raw_rows: DataFrame) -> DataFrame:
     """Each daily file with its row count and its `problem`: empty, unexpected columns, or null."""
-    counts = raw_rows.groupBy("file_name").count()
-    problem = F.when(F.isnull("count") | F.isnull("header_line"), "empty").when(
-        F.col("header_line") != HEADER, "unexpected columns"
-    )
-    return (
-        of_daily_files(files)
-        .join(counts, "file_name", "left")
-        .select(
-            "report_date",
-            "file_name",
-            F.zeroifnull("count").alias("data_rows"),
-            problem.alias("problem"),
-        )
-    )
+    counts = raw_rows.groupBy("file_name").agg(F.count("*").alias("data_rows"))
+    return _checked_files(files, counts).select("report_date", "file_name", "data_rows", "problem")
 
 
 def row_problems(raw_rows: DataFrame) -> DataFrame:
@@ -42,60 +31,74 @@ def gate(files: DataFrame, raw_rows: DataFrame, fleet_size: int) -> DataFrame:
     Any problem fails the day. A row count that differs from the fleet size only warns, since
     vehicles join and leave.
     """
-    problems = row_problems(raw_rows)
-    vehicles = (
-        _named_rows(raw_rows).groupBy("report_date").agg(F.count_distinct("name").alias("vehicles"))
+    rows, vehicles = F.count("*"), F.count_distinct("name")
+    faulty_amounts = F.size(F.filter(F.array(*AMOUNTS), _is_faulty))
+    counts = (
+        _named_rows(raw_rows)
+        .groupBy("file_name")
+        .agg(
+            rows.alias("data_rows"),
+            vehicles.alias("vehicles"),
+            (rows - vehicles + F.sum(faulty_amounts)).alias("row_problems"),
+        )
     )
-    problem_counts = problems.groupBy("report_date").agg(F.count("*").alias("row_problems"))
-    passed = F.isnull("problem") & F.isnull("row_problems")
+    passed = F.isnull("problem") & (F.col("row_problems") == 0)
     return (
-        file_problems(files, raw_rows)
-        .join(vehicles, "report_date", "left")
-        .join(problem_counts, "report_date", "left")
-        .join(_first_problems(problems), "report_date", "left")
+        _checked_files(files, counts)
+        .join(_first_problems(row_problems(raw_rows)), "report_date", "left")
         .select(
             "report_date",
             passed.alias("passed"),
             "data_rows",
-            F.zeroifnull("vehicles").alias("vehicles"),
-            F.zeroifnull("row_problems").alias("row_problems"),
+            "vehicles",
+            "row_problems",
             F.coalesce("problem", "first_problems").alias("message"),
             (passed & (F.col("data_rows") != fleet_size)).alias("count_warning"),
         )
     )
 
 
+def _checked_files(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """The daily files with their counts, 0 for a file without rows, and their `problem`."""
+    is_empty = (F.col("data_rows") == 0) | F.isnull("header_line")
+    problem = F.when(is_empty, "empty").when(F.col("header_line") != HEADER, "unexpected columns")
+    counted = of_daily_files(files).join(counts, "file_name", "left").fillna(0)
+    return counted.withColumn("problem", problem)
+
+
 def _named_rows(raw_rows: DataFrame) -> DataFrame:
     """The rows of daily files with `name`, the vehicle id as a message prints it."""
     return of_daily_files(raw_rows).withColumn("name", F.coalesce("vehicle_id", F.lit("")))
 
 
 def _repeated_vehicles(rows: DataFrame) -> DataFrame:
-    # An aggregate and a join rather than a window: Spark can split a join on a hot vehicle.
+    mention = ["report_date", "name"]
     firsts = (
-        rows.groupBy("report_date", "name")
+        rows.groupBy(*mention)
         .agg(F.min("row_seq").alias("first_seq"), F.count("*").alias("mentions"))
         .where("mentions > 1")
     )
     problem = F.concat(F.lit("duplicate vehicle "), "name")
     return (
-        rows.join(firsts, ["report_date", "name"])
+        join_back(rows, firsts, mention)
         .where("row_seq > first_seq")
         .withColumns({"field": F.lit("vehicle_id"), "problem": problem})
         .select(*_PROBLEM_COLUMNS)
     )
 
 
+def _is_faulty(amount: Column) -> Column:
+    return ~is_number(amount) | is_negative(amount)
+
+
 def _faulty_amounts(rows: DataFrame) -> DataFrame:
     raw = F.coalesce("raw", F.lit(""))
-    no_number = F.concat("field", F.lit(" is not a number ('"), raw, F.lit("')"))
-    negative = F.concat(F.lit("negative "), "field")
-    fault = F.when(~is_number(raw), no_number).when(is_negative(raw), negative)
-    problem = F.concat("name", F.lit(": "), fault)
+    negative = F.format_string("%s: negative %s", "name", "field")
+    no_number = F.format_string("%s: %s is not a number ('%s')", "name", "field", raw)
     return (
         rows.unpivot(["row_seq", "report_date", "vehicle_id", "name"], AMOUNTS, "field", "raw")
-        .withColumn("problem", problem)
-        .where(F.isnotnull("problem"))
+        .where(_is_faulty(raw))
+        .withColumn("problem", F.when(is_number(raw), negative).otherwise(no_number))
         .select(*_PROBLEM_COLUMNS)
     )
 

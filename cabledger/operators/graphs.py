@@ -1,18 +1,22 @@
 """Connected groups and long-run visit shares of graphs given as tables of links.
 
-Each pass is made of joins and aggregations, which Spark splits or pre-combines for a node with very
-many links, and ends in a checkpoint, so that plans stay short and a lost executor costs one pass.
+In each pass, tasks settle what they can within a bounded part of the links, and a shuffle carries
+the rest between the parts. A pass ends in a checkpoint, so that plans stay short and a lost
+executor costs one pass at most.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.operators.joins import join_back
 from cabledger.scratch import materialize
 
-_MOVES_PER_PASS = 6
+LINKS_PER_BLOCK = 1_000_000
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -30,14 +34,15 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return links.join(least, "root", "left").selectExpr("node", "ifnull(least, root) AS root")
+    relinked = join_back(links, least, ["root"], "left")
+    return relinked.selectExpr("node", "ifnull(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     return (
-        links.join(least, "node")
+        join_back(links, least, ["node"])
         .selectExpr("IF(root = least, node, root) AS node", "least AS root")
         .distinct()
     )
@@ -74,39 +79,60 @@ def _merge_within_batches(links: DataFrame) -> DataFrame:
 
 
 def long_run_shares(
-    nodes: DataFrame, moves: DataFrame, follow: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    moves: DataFrame,
+    follow: float = 0.85,
+    tolerance: float = 1e-10,
+    links_per_block: int = LINKS_PER_BLOCK,
 ) -> DataFrame:
-    """The `share` of its time that a random walk spends at each `node` (PageRank).
+    """The `share` of its time that a random walk spends at each numbered `node` (PageRank).
 
     `moves` has the `chance` of going from each `source` to each `target`. The walk takes a move
-    with probability `follow`; otherwise, or at a dead end, it goes to any node. Passes go on until
-    every share is within about `tolerance` of itself from its limit.
+    with probability `follow`; otherwise, or at a dead end, it restarts at any node.
+
+    Nodes with close numbers form a block, and only moves between blocks cost a pass. A walk enters
+    a block by such a move or by a restart. Passes go on until all nodes get the same number of
+    restarts, within the tolerance, which then also bounds the relative error of every share.
     """
-    # A move of no weight from each node to itself keeps the nodes that nothing leads to.
-    stays = nodes.selectExpr("node", "node AS target", "0D AS weight", "true AS stays")
-    links = moves.select("source", "target", F.col("chance") * follow, F.lit(False))
-    links = materialize(stays.union(links))
-    visits = nodes.selectExpr("node", "1D AS visits")
-    inflow = 1 - follow
+    # A move of no chance from each node to itself gives a block to the dead ends too.
+    links = moves.unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS chance"))
+    blocks = links.repartitionByRange(links.count() // links_per_block + 1, "source")
+    links = materialize(blocks.withColumn("block", F.spark_partition_id()))
+    entries = links.selectExpr("source AS node", "block AS home", "1D AS entries").distinct()
 
     while True:
-        for _ in range(_MOVES_PER_PASS):
-            visits = (
-                links.join(visits, "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (F.expr("sum(visits * weight)") + inflow).alias("visits"),
-                    F.expr("max(IF(stays, visits, NULL))").alias("before"),
-                )
-            )
-        visits = materialize(visits)
-        total, drift, spread = visits.selectExpr(
-            "ifnull(sum(before), 1)",
-            "avg(visits - before)",
-            "ifnull(max(visits - before) - min(visits - before), 0)",
+        walked = materialize(_walk_within_blocks(links, entries, follow, tolerance))
+        restarts = F.col("entries") - F.col("inflow")
+        total, usual, spread = walked.agg(
+            F.sum("visits"), F.avg(restarts), F.max(restarts) - F.min(restarts)
         ).first()
-        # Every constant inflow leads to the same proportions, so a change that all nodes share is
-        # no error. The inflow that keeps the total steady converges soonest.
-        if spread <= tolerance * inflow:
-            return visits.select("node", (F.col("before") / total).alias("share"))
-        inflow -= drift
+        if total is None or spread <= tolerance * usual:
+            return walked.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+        entries = walked.select("node", "home", (F.col("inflow") + usual).alias("entries"))
+
+
+def _walk_within_blocks(
+    links: DataFrame, entries: DataFrame, follow: float, tolerance: float
+) -> DataFrame:
+    """Each node's `visits` by the walks that enter its block, and its `inflow` from the others."""
+
+    def walk(block: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        places = pd.Index(nodes.node)
+        source, target = places.get_indexer(block.source), places.get_indexer(block.target)
+        weight = block.chance.to_numpy() * follow
+        visits, arriving = np.zeros(len(nodes)), nodes.entries.to_numpy()
+        while arriving.max() > tolerance * (1 - follow):
+            visits += arriving
+            # Targets in other blocks have the place -1, so they fall in the bin that is cut off.
+            arriving = np.bincount(target + 1, arriving[source] * weight, len(nodes) + 1)[1:]
+        leaving = pd.DataFrame({"node": block.target, "inflow": visits[source] * weight})
+        return pd.concat([nodes.assign(visits=visits, inflow=0.0), leaving[target < 0]])
+
+    figures = ("entries", "visits", "inflow")
+    return (
+        links.groupBy("block")
+        .cogroup(entries.groupBy("home"))
+        .applyInPandas(walk, "node bigint, home int, entries double, visits double, inflow double")
+        .groupBy("node")
+        .agg(F.max("home").alias("home"), *(F.sum(name).alias(name) for name in figures))
+    )

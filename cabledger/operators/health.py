@@ -16,7 +16,8 @@ BATCH_STALE_SECONDS = 3000
 
 def last_beats(beats: DataFrame) -> DataFrame:
     """The newest of each component's logged beats, as the heartbeat table holds it."""
-    return newest_beats(beats.withColumnsRenamed({"sent_at": "last_seen", "records": "records_last"}))
+    rows = beats.withColumnsRenamed({"sent_at": "last_seen", "records": "records_last"})
+    return newest_beats(rows)
 
 
 def newest_beats(rows: DataFrame) -> DataFrame:

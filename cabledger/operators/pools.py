@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.money import cents, cents_total
 from cabledger.operators.graphs import smallest_connected
+from cabledger.operators.joins import join_back
 from cabledger.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def vehicle_pools(readings: DataFrame) -> DataFrame:
     driven = pairings.where(F.isnotnull("driver_id"))
     # Each driver is represented by one of their vehicles, so the graph has only vehicles in it.
     anchors = driven.groupBy("driver_id").agg(F.min("vehicle_id").alias("anchor"))
-    links = driven.join(anchors, "driver_id").select("vehicle_id", "anchor")
+    links = join_back(driven, anchors, ["driver_id"]).select("vehicle_id", "anchor")
     roots = smallest_connected(links.where("vehicle_id != anchor").distinct())
 
     drivers = anchors.groupBy(F.col("anchor").alias("vehicle_id")).count()
@@ -41,4 +42,4 @@ def vehicle_pools(readings: DataFrame) -> DataFrame:
             cents_total("cents").alias("pool_earnings"),
         )
     )
-    return members.join(pools, "pool_id").select("vehicle_id", *pools.columns)
+    return join_back(members, pools, ["pool_id"]).select("vehicle_id", *pools.columns)

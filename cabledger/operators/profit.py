@@ -54,10 +54,11 @@ def daily_profit(readings: DataFrame, expenses: DataFrame) -> DataFrame:
     The join is a full one because a vehicle with costs and no trips is the loss most worth finding.
     """
     earnings, profit = F.col("earnings"), F.col("profit")
+    amounts = {name: or_zero(name) for name in ("earnings", "fuel_cost", "maintenance_cost")}
     return (
         first_per_vehicle_day(expenses)
         .join(vehicle_day_earnings(readings), VEHICLE_DAY, "full")
-        .withColumns({name: or_zero(name) for name in ("earnings", "fuel_cost", "maintenance_cost")})
+        .withColumns(amounts)
         .withColumn("total_cost", F.expr("fuel_cost + maintenance_cost").cast(MONEY))
         .withColumn("profit", F.expr("earnings - total_cost").cast(MONEY))
         .withColumns(
@@ -79,6 +80,5 @@ def daily_profit_with_zone(zoned_readings: DataFrame, expenses: DataFrame) -> Da
 
 def as_stored(profit: DataFrame, now: datetime) -> DataFrame:
     """Profit rows as the profit table holds them: stamped, and with a definite service flag."""
-    return profit.fillna({"service_flag": False}).withColumn("computed_at", instant(now)).select(
-        *PROFIT
-    )
+    stamped = profit.withColumn("computed_at", instant(now))
+    return stamped.fillna({"service_flag": False}).select(*PROFIT)

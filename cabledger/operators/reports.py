@@ -3,10 +3,10 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.lookup import array_literal
+from cabledger.functions.lookup import listed
 from cabledger.functions.money import or_zero, total
 from cabledger.functions.text import amount_text, percent_text
 from cabledger.operators.ordering import with_position
@@ -14,12 +14,6 @@ from cabledger.operators.ordering import with_position
 WORST_FIRST = ("profit", "vehicle_id")
 
 
-def calendar(spark: SparkSession, days: Iterable[date]) -> DataFrame:
-    """One `report_date` row for each distinct day."""
-    listed = array_literal(sorted({day.isoformat() for day in days}), "date")
-    return spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("report_date"))
-
-
 def day_totals(profit: DataFrame) -> DataFrame:
     """The fleet's earnings, cost, profit and loss-makers on each day that has rows."""
     return profit.groupBy("report_date").agg(
@@ -40,7 +34,7 @@ def reconciled_days(profit: DataFrame) -> DataFrame:
 def result_check(profit: DataFrame, days: Iterable[date]) -> DataFrame:
     """Headline figures for each expected day. A day `passed` if it has any profit row."""
     return (
-        calendar(profit.sparkSession, days)
+        listed(profit.sparkSession, "report_date", sorted(set(days)), "date")
         .join(day_totals(profit), "report_date", "left")
         .select(
             "report_date",

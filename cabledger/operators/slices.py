@@ -65,11 +65,11 @@ class Slices:
         self.rows = searched.withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)))
 
     def with_previous(self, *columns: str) -> DataFrame:
-        """Each row once, with the order and the given columns of the row before as `previous_...`."""
+        """Each row once, with the order and given columns of the row before as `previous_...`."""
         return self._with_neighbour("previous", F.lag, columns, home=-1)
 
     def with_next(self, *columns: str) -> DataFrame:
-        """Each row once, with the order and the given columns of the row after as `next_...`."""
+        """Each row once, with the order and given columns of the row after as `next_...`."""
         return self._with_neighbour("next", F.lead, columns, home=0)
 
     def _with_neighbour(

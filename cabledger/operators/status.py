@@ -30,7 +30,8 @@ _COUNTED = (ON_TRIP, ENROUTE, IDLE)
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each vehicle's newest reading, whatever its status. Its time is `last_event_ts`."""
-    state = F.struct("driver_id", "status", "lat", "lon", F.col("event_time").alias("last_event_ts"))
+    time = F.col("event_time").alias("last_event_ts")
+    state = F.struct("driver_id", "status", "lat", "lon", time)
     return (
         readings.where(F.isnotnull("vehicle_id"))
         .groupBy("vehicle_id")
@@ -98,11 +99,12 @@ def hourly_snapshots(readings: DataFrame, first: datetime, last: datetime) -> Da
     start, end = hour_number(first), hour_number(last)
     past_the_hour = (F.col("event_time") > hour_start("event_time")).cast("int")
     known_from = F.greatest(period_number("event_time", HOUR) + past_the_hour, F.lit(start))
+    hour_by_hour = Window.partitionBy("vehicle_id").orderBy("hour")
     changes = (
         readings.where(is_usable() & (F.col("event_time") <= period_start(F.lit(end), HOUR)))
         .groupBy("vehicle_id", known_from.alias("hour"))
         .agg(F.max_by("status", event_order()).alias("status"))
-        .withColumn("before", F.lag("status").over(Window.partitionBy("vehicle_id").orderBy("hour")))
+        .withColumn("before", F.lag("status").over(hour_by_hour))
         .groupBy("hour")
         .agg(
             *(

@@ -25,6 +25,7 @@ from cabledger.functions.telemetry import (
     paid_trip,
 )
 from cabledger.operators.expenses import VEHICLE_DAY
+from cabledger.operators.joins import join_back
 from cabledger.operators.profit import by_vehicle_day
 from cabledger.operators.slices import Slices
 from cabledger.operators.zones import ZoneMap
@@ -61,9 +62,9 @@ def signal_gaps(readings: DataFrame, zones: ZoneMap, longest: timedelta = 15 * M
     """
     named = readings.where(F.isnotnull("vehicle_id"))
     silent_until = F.coalesce("next_event_time", readings.agg(F.max("event_time")).scalar())
-    gaps = _with_next_reading(named, "status", "trip_id", "lat", "lon").where(
-        has_status(ENROUTE, ON_TRIP) & (micros_between("event_time", silent_until) > micros(longest))
-    )
+    is_long = micros_between("event_time", silent_until) > micros(longest)
+    followed = _with_next_reading(named, "status", "trip_id", "lat", "lon")
+    gaps = followed.where(has_status(ENROUTE, ON_TRIP) & is_long)
     return zones.label(gaps).select(
         "vehicle_id",
         F.col("event_time").alias("silent_from"),
@@ -93,17 +94,19 @@ def driver_shifts(readings: DataFrame, longest_break: timedelta = HOUR) -> DataF
     )
     in_order = Window.partitionBy("driver_id").orderBy("period")
     pause = micros_between(F.lag("last_time").over(in_order), "first_time")
+    start = F.when(pause.isNull() | (pause > micros(longest_break)), F.col("first_time"))
     shifts = (
         work.groupBy(*period)
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
-        .withColumn("starts", pause.isNull() | (pause > micros(longest_break)))
-        .withColumn("shift_start", F.max(F.when(F.col("starts"), F.col("first_time"))).over(in_order))
+        .withColumn("shift_start", F.max(start).over(in_order))
     )
-    return (
+    done = (
         work.distinct()
         .groupBy(*period, "vehicle_id", "paid_trip")
         .agg(F.count("*").alias("readings"), F.sum("cents").alias("cents"))
-        .join(shifts, period)
+    )
+    return (
+        join_back(done, shifts, period)
         .groupBy("driver_id", "shift_start")
         .agg(
             F.max("last_time").alias("shift_end"),

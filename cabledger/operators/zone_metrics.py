@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import HOUR, hour_of_day, period_number, period_start, utc_date
+from cabledger.functions.lookup import listed
 from cabledger.functions.money import cents, cents_total, fare_total, ratio
 from cabledger.functions.telemetry import ENROUTE, IDLE, ON_TRIP, STATUSES, has_status, paid_trip
 from cabledger.schemas import ZONE_WINDOWS
@@ -106,7 +107,7 @@ def earnings_rollup(zoned_readings: DataFrame) -> DataFrame:
         )
         .agg(F.sum("cents").alias("cents"))
     )
-    empty_total = dated.sparkSession.range(0, 1, numPartitions=1).select(F.lit(0).alias("cents"))
+    empty_total = listed(dated.sparkSession, "cents", [0], "bigint")
     level = (
         F.when(F.isnotnull("event_date") & F.isnotnull("zone"), "day_zone")
         .when(F.isnotnull("event_date"), "day")

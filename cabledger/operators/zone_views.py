@@ -9,6 +9,7 @@ from cabledger.functions.clock import HOUR, period_number, period_start
 from cabledger.functions.lookup import array_literal
 from cabledger.functions.money import total
 from cabledger.operators.ordering import check_limit, top
+from cabledger.operators.zone_metrics import zone_windows
 from cabledger.schemas import MONEY, ZONE_WINDOWS
 from cabledger.scratch import materialize
 
@@ -16,20 +17,20 @@ FRESH_HOURS = 2
 MAX_WINDOW_ROWS = 200
 
 
-def in_newest_hours(readings: DataFrame, hours: int) -> DataFrame:
-    """The readings of the newest so many hours that have any.
+def newest_zone_windows(zoned_readings: DataFrame, hours: int = FRESH_HOURS + 1) -> DataFrame:
+    """The exact metrics of the newest so many hours that have readings.
 
-    A view of recent windows gives the same rows from these as from all readings, and finding them
-    reads one column where aggregating the older hours would read seven.
+    A view of recent windows gives the same rows from these as from the metrics of all hours, and
+    finding them reads one column where aggregating the older hours would read seven.
     """
     first = (
-        readings.select(period_number("event_time", HOUR).alias("hour"))
+        zoned_readings.select(period_number("event_time", HOUR).alias("hour"))
         .distinct()
         .orderBy(F.desc("hour"))
         .limit(hours)
         .agg(period_start(F.min("hour"), HOUR))
     )
-    return readings.where(F.col("event_time") >= first.scalar())
+    return zone_windows(zoned_readings.where(F.col("event_time") >= first.scalar()))
 
 
 def latest_windows(metrics: DataFrame, horizon: timedelta = FRESH_HOURS * HOUR) -> DataFrame:
@@ -37,7 +38,6 @@ def latest_windows(metrics: DataFrame, horizon: timedelta = FRESH_HOURS * HOUR)
 
     Zones quiet for longer than the horizon are left out, or a retired one would show forever.
     """
-    oldest_fresh = metrics.agg(F.max("window_start") - F.lit(horizon)).scalar()
     figures = F.struct(
         "window_start",
         "window_end",
@@ -46,12 +46,13 @@ def latest_windows(metrics: DataFrame, horizon: timedelta = FRESH_HOURS * HOUR)
         "idle_ratio",
         "earnings",
     )
-    return (
+    latest = materialize(
         metrics.groupBy("zone")
         .agg(F.max_by(figures, "window_start").alias("latest"))
         .select("zone", "latest.*")
-        .where(F.col("window_start") >= oldest_fresh)
     )
+    oldest_fresh = latest.agg(F.max("window_start") - F.lit(horizon)).scalar()
+    return latest.where(F.col("window_start") >= oldest_fresh)
 
 
 def overview(fleet_snapshot: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -7,17 +7,19 @@ or skips what is already there, so the cure for a stop at any point is to run ag
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import DAY, in_utc, utc_date, utc_now
+from cabledger.functions.clock import DAY, HOUR, in_utc, instant, utc_date, utc_now
 from cabledger.operators.alerts import UNPROFITABLE, loss_alerts
 from cabledger.operators.expense_checks import gate
 from cabledger.operators.expenses import VEHICLE_DAY, normalize, of_days
 from cabledger.operators.profit import as_stored, daily_profit, daily_profit_with_zone
 from cabledger.operators.reports import result_check
+from cabledger.operators.zone_metrics import zone_windows
+from cabledger.parallel import together
 from cabledger.scratch import materialize
 from cabledger.sources.lake import Lake
 from cabledger.sources.landing import LandingFolder, daily_file_name
@@ -56,8 +58,11 @@ class DailyRun:
         days = [in_utc(self.now).date() - DAY] if days is None else sorted(set(days))
         landed = sorted(set(days) & set(self.landing.days()))
         # Kept, so that the rows that are published are the very rows that were validated.
-        raw_rows = materialize(self.landing.rows(landed))
-        fleet_size = self.store.status.read().count()
+        raw_rows, fleet_size = together(
+            self.lake.spark,
+            lambda: materialize(self.landing.rows(landed)),
+            self.store.status.read().count,
+        )
         verdicts = materialize(gate(self.landing.headers(landed), raw_rows, fleet_size))
 
         passed = verdicts.where("passed").collect()
@@ -73,7 +78,7 @@ class DailyRun:
         return self._outcomes(days, verdicts, alerts)
 
     def _publish(self, days: Sequence[date], expenses: DataFrame) -> DataFrame:
-        """Write profit, alerts, reports and the heartbeat, and give the alerts that were added."""
+        """Write the rising days' profit, alerts, reports and heartbeat; give the new alerts."""
         if not days:
             return no_rows(self.lake.spark, {"sim_time": "timestamp"})
         fresh = materialize(daily_profit_with_zone(self.lake.read(days), of_days(expenses, days)))
@@ -82,16 +87,26 @@ class DailyRun:
         # Alerts and reports follow the table, which keeps rows that this run did not recompute.
         published = self.store.profit.read(report_date=days)
         zoned = published.join(fresh.select(*VEHICLE_DAY, "main_zone"), VEHICLE_DAY, "left")
-        alerts = materialize(loss_alerts(zoned, self.store.alerts.read(kind=[UNPROFITABLE])))
+        alerts, last_day, *_ = together(
+            self.lake.spark,
+            lambda: self._alert(zoned, days),
+            result_check(self.store.profit.read(report_date=days[-1:]), days[-1:]).first,
+            lambda: self.reports.write_csv(published),
+            lambda: self.reports.write_html(published),
+        )
+        self._beat(last_day)
+        return alerts
+
+    def _alert(self, profit_with_zone: DataFrame, days: Sequence[date]) -> DataFrame:
+        earlier = self.store.alerts_around(UNPROFITABLE, days)
+        alerts = materialize(loss_alerts(profit_with_zone, earlier))
         self.store.append_alerts(alerts, self.now)
-        self.reports.write_csv(published)
-        self.reports.write_html(published)
-        self._beat(max(days))
         return alerts
 
-    def _beat(self, day: date) -> None:
-        totals = result_check(self.store.profit.read(report_date=[day]), [day]).first()
+    def _beat(self, totals: Row) -> None:
+        day = totals.report_date
         details = f"{day}: fleet profit {totals.fleet_profit}, {totals.unprofitable} unprofitable"
+        _log.info("published up to %s", details)
         self.store.beat(COMPONENT, self.now, day.toordinal(), totals.vehicles, details)
 
     def _outcomes(self, days: Sequence[date], verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -124,3 +139,11 @@ def backfill(
 ) -> None:
     """Recompute the profit rows of past days. It raises no alerts and rewrites no reports."""
     store.profit.upsert(as_stored(of_days(daily_profit(readings, expenses), days), now))
+
+
+def restate_zone_metrics(
+    zoned_readings: DataFrame, store: Store, now: datetime, window: timedelta = HOUR
+) -> None:
+    """Put exact figures, late readings included, in place of the live layer's estimates."""
+    exact = zone_windows(zoned_readings, window)
+    store.zone_metrics.upsert(exact.withColumn("updated_at", instant(now)))

@@ -32,7 +32,7 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telemetry_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish all readings as keyed JSON to a folder that jobs can stream, and list the messages."""
+    """Publish all readings as keyed JSON to a folder that jobs can stream, and list them."""
     topic = FolderTopic(new_folder(spark, "topic"))
     topic.publish(messages.encode(Snapshot(spark, folder).readings))
     return topic.read(spark).selectExpr("message_id AS event_seq", "message_key", "payload")
@@ -61,8 +61,8 @@ def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
     lake.compact_into(compacted)
 
     def figures(table: Lake, stage: str) -> DataFrame:
-        days = table.read().groupBy("event_date")
-        return days.agg(F.count("*").alias(f"rows_{stage}"), fare_total().alias(f"earnings_{stage}"))
+        rows, fares = F.count("*").alias(f"rows_{stage}"), fare_total().alias(f"earnings_{stage}")
+        return table.read().groupBy("event_date").agg(rows, fares)
 
     return (
         figures(lake, "before")

@@ -8,7 +8,6 @@ from cabledger.functions.telemetry import is_usable
 from cabledger.operators import health, pools, working_time, zone_views
 from cabledger.operators import status as state
 from cabledger.queries import defaults
-from cabledger.queries.zones import newest_metrics
 from cabledger.sources.snapshot import Snapshot
 
 
@@ -44,11 +43,11 @@ def realtime_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet utilization now and earnings in the latest hour, straight from the readings."""
     snapshot = Snapshot(spark, folder)
     fleet = state.fleet_snapshot(state.latest_readings(snapshot.readings.where(is_usable())))
-    return zone_views.overview(fleet, newest_metrics(snapshot, zone_views.FRESH_HOURS + 1))
+    return zone_views.overview(fleet, zone_views.newest_zone_windows(snapshot.zoned_readings))
 
 
 def stored_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The figures of `realtime_overview` as a dashboard polls them: from the stored tables alone."""
+    """The figures of `realtime_overview` as a dashboard polls them: from stored tables alone."""
     snapshot = Snapshot(spark, folder)
     fleet = state.fleet_snapshot(snapshot["stored_status"])
     return zone_views.overview(fleet, snapshot["stored_zone_metrics"])

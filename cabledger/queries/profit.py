@@ -13,6 +13,7 @@ from cabledger.operators.alerts import UNPROFITABLE
 from cabledger.operators.expense_checks import HEADER
 from cabledger.operators.expenses import of_daily_files
 from cabledger.operators.idle_spells import long_spell_history
+from cabledger.parallel import together
 from cabledger.plans.daily import DailyRun, backfill
 from cabledger.queries import defaults
 from cabledger.schemas import PROFIT
@@ -70,10 +71,14 @@ def daily_reconciliation(
 
 
 def _restore_run(snapshot: Snapshot, expense_files: DataFrame, now: datetime) -> DailyRun:
-    landing, _ = restore_files(expense_files, snapshot["expense_rows"])
     reports = ReportFolder(snapshot.spark, new_folder(snapshot.spark, "reports"))
-    store = snapshot.restore_store("profit", "alerts")
-    return DailyRun(snapshot.restore_lake(), landing, store, reports, now)
+    lake, (landing, _), store = together(
+        snapshot.spark,
+        snapshot.restore_lake,
+        lambda: restore_files(expense_files, snapshot["expense_rows"]),
+        lambda: snapshot.restore_store("profit", "alerts"),
+    )
+    return DailyRun(lake, landing, store, reports, now)
 
 
 def profitability_backfill(

@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.operators.alerts import LONG_IDLE
 from cabledger.operators.expenses import of_days
 from cabledger.operators.profit import as_stored, daily_profit
 from cabledger.operators.reports import day_totals
+from cabledger.parallel import together
 from cabledger.queries.defaults import DELIVERIES, NOW
 from cabledger.scratch import new_folder
 from cabledger.sources.lake import Lake
@@ -24,10 +26,12 @@ from cabledger.streaming.speed_layer import start_speed_layer
 def speed_layer_job(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Run the whole live job on the waiting messages, and give what it knows of each vehicle."""
     snapshot, run = Snapshot(spark, folder), _new_run(spark)
-    store = snapshot.restore_store("status", "alerts", "zone_metrics")
-    lake = Lake(spark, new_folder(spark, "lake"))
-    replay = Replay.in_parts(snapshot["telemetry_messages"], deliveries)
-    topic = FolderTopic(replay.path)
+    store, replay = together(
+        spark,
+        lambda: snapshot.restore_store("status", "alerts", "zone_metrics"),
+        lambda: Replay.in_parts(snapshot["telemetry_messages"], deliveries),
+    )
+    topic, lake = FolderTopic(replay.path), Lake(spark, new_folder(spark, "lake"))
     replay.run(lambda: start_speed_layer(topic, snapshot.zones, lake, store, run))
 
     alerts = (
@@ -83,7 +87,8 @@ def messages_to_daily_profit(
 def _drain_messages(snapshot: Snapshot, lake: Lake, deliveries: int) -> None:
     run = _new_run(snapshot.spark)
     replay = Replay.in_parts(snapshot["telemetry_messages"], deliveries)
-    replay.run(lambda: ingest.start_lake_ingest(FolderTopic(replay.path), snapshot.zones, lake, run))
+    topic = FolderTopic(replay.path)
+    replay.run(lambda: ingest.start_lake_ingest(topic, snapshot.zones, lake, run))
 
 
 def live_topic_ingest(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -98,7 +103,10 @@ def live_topic_ingest(spark: SparkSession, folder: str, deliveries: int = DELIVE
     positions = ingest.PositionLog(spark, new_folder(spark, "positions"))
     replay = Replay.in_parts(snapshot["telemetry_messages"], deliveries)
     topic = FolderTopic(replay.path, from_start=False, fail_on_loss=False)
-    start = partial(ingest.start_lake_ingest, topic, snapshot.zones, lake, run, quarantine, positions)
+
+    def start() -> StreamingQuery:
+        return ingest.start_lake_ingest(topic, snapshot.zones, lake, run, quarantine, positions)
+
     wait_for(start())
     replay.run(start)
     return positions.continuity()
@@ -142,8 +150,11 @@ def stream_vehicle_status(
 def stream_idle_alerts(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Raise and resolve idle alerts from the stream, and give all of them; new ones have no id."""
     snapshot, run = Snapshot(spark, folder), _new_run(spark)
-    store = snapshot.restore_store("status", "alerts")
-    replay = Replay.in_parts(snapshot.readings, deliveries)
+    store, replay = together(
+        spark,
+        lambda: snapshot.restore_store("status", "alerts"),
+        lambda: Replay.in_parts(snapshot.readings, deliveries),
+    )
     readings = snapshot.zones.label(replay.stream())
     replay.run(lambda: vehicle_state.start_idle_alerts(readings, store, run))
 
@@ -174,7 +185,8 @@ def stream_running_profit(
     table = running_profit.running_profit_table(spark, new_folder(spark, "running-profit"))
     expenses_of = partial(of_days, snapshot.expenses)
     replay = Replay.in_parts(snapshot.readings, deliveries)
-    replay.run(lambda: running_profit.start_running_profit(replay.stream(), expenses_of, table, run))
+    readings = replay.stream()
+    replay.run(lambda: running_profit.start_running_profit(readings, expenses_of, table, run))
     return table.read()
 
 

@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabledger.functions.clock import instant
 from cabledger.operators import messages, places, sketches, zone_metrics, zone_views
+from cabledger.plans.daily import restate_zone_metrics
 from cabledger.queries import defaults
 from cabledger.scratch import new_folder
 from cabledger.sources.snapshot import Snapshot
@@ -37,9 +37,9 @@ def upsert_zone_metrics(
     spark: SparkSession, folder: str, now: datetime = defaults.NOW
 ) -> DataFrame:
     """Put exact hourly figures in place of the stored live ones, and give the whole table."""
-    store = Snapshot(spark, folder).restore_store("zone_metrics")
-    exact = zone_window_metrics(spark, folder)
-    store.zone_metrics.upsert(exact.withColumn("updated_at", instant(now)))
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.restore_store("zone_metrics")
+    restate_zone_metrics(snapshot.zoned_readings, store, now)
     return store.zone_metrics.read()
 
 
@@ -52,7 +52,7 @@ def merged_zone_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_zone_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's newest hour, without the zones that have gone quiet."""
-    metrics = newest_metrics(Snapshot(spark, folder), zone_views.FRESH_HOURS + 1)
+    metrics = zone_views.newest_zone_windows(Snapshot(spark, folder).zoned_readings)
     return zone_views.latest_windows(metrics)
 
 
@@ -60,13 +60,18 @@ def recent_zone_windows(
     spark: SparkSession, folder: str, limit: int = 24, zone: str | None = None
 ) -> DataFrame:
     """The newest hourly rows, from 1 to 200 of them, of all zones or of one."""
-    metrics = newest_metrics(Snapshot(spark, folder), max(limit, 1), zone)
-    return zone_views.recent_windows(metrics, limit, zone)
+    readings = Snapshot(spark, folder).zoned_readings
+    if zone is not None:
+        readings = readings.where(readings.zone == zone)
+    metrics = zone_views.newest_zone_windows(readings, hours=max(limit, 1))
+    return zone_views.recent_windows(metrics, limit)
 
 
 def earnings_chart(spark: SparkSession, folder: str, limit: int = 96) -> DataFrame:
     """Recent earnings with one row per hour and one column per zone; gaps are 0."""
-    return zone_views.earnings_grid(newest_metrics(Snapshot(spark, folder), max(limit, 1)), limit)
+    readings = Snapshot(spark, folder).zoned_readings
+    metrics = zone_views.newest_zone_windows(readings, hours=max(limit, 1))
+    return zone_views.earnings_grid(metrics, limit)
 
 
 def earnings_pivot(spark: SparkSession, folder: str, limit: int = 96) -> DataFrame:
@@ -74,14 +79,6 @@ def earnings_pivot(spark: SparkSession, folder: str, limit: int = 96) -> DataFra
     return zone_views.grid_cells(earnings_chart(spark, folder, limit))
 
 
-def newest_metrics(snapshot: Snapshot, hours: int, zone: str | None = None) -> DataFrame:
-    """The exact metrics of the newest so many hours in which any zone, or one zone, has readings."""
-    readings = snapshot.zoned_readings
-    if zone is not None:
-        readings = readings.where(readings.zone == zone)
-    return zone_metrics.zone_windows(zone_views.in_newest_hours(readings, hours))
-
-
 def zone_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Utilization and earnings per zone and hour of the day, over all days."""
     return zone_metrics.time_of_day(Snapshot(spark, folder).zoned_readings)

@@ -21,6 +21,8 @@ SETTINGS = {
     **SHARED_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming jobs checkpoint the changes of every batch; this clears them once they are merged.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -25,10 +25,6 @@ class Folder:
         found = self._system.globStatus(self._at(pattern)) or []
         return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found)
 
-    def make(self) -> None:
-        """Create the folder if it is missing."""
-        self._system.mkdirs(self._at("."))
-
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when the application ends, and give its path."""
         if self.exists(name):

@@ -14,6 +14,8 @@ from cabledger.schemas import LAKE
 from cabledger.sources.tables import AppendTable
 
 ROWS_PER_FILE = 10_000_000
+COMPACTED_LOAD = "compacted"
+_FILE_ORDER = ("event_date", "vehicle_id", "event_time")
 
 
 class Lake(AppendTable):
@@ -41,14 +43,11 @@ class Lake(AppendTable):
             return
         files = [math.ceil(count / rows_per_file) for _, count in sizes]
         tasks_by_day = F.map_from_arrays(
-            array_literal([day.isoformat() for day, _ in sizes], "date"),
+            array_literal([day for day, _ in sizes], "date"),
             array_literal(list(zip(accumulate(files, initial=0), files)), "array<int>"),
         )
         first_task, tasks = (tasks_by_day[F.col("event_date")][place] for place in (0, 1))
         task = first_task + F.pmod(F.hash("event_seq"), tasks)
-        target.append(
-            rows.distinct()
-            .repartitionById(sum(files), task)
-            .sortWithinPartitions("event_date", "vehicle_id", "event_time"),
-            "compacted",
-        )
+        # Copies of a reading get the same task, so one shuffle both sizes the files and finds them.
+        spread = rows.withColumn("task", task).repartitionById(sum(files), "task")
+        target.append(spread.distinct().sortWithinPartitions(*_FILE_ORDER), COMPACTED_LOAD)

@@ -5,11 +5,12 @@ from collections.abc import Iterable
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.lookup import array_literal
+from cabledger.functions.lookup import listed
 from cabledger.operators.expenses import DAILY_FILE_PATTERN
+from cabledger.parallel import together
 from cabledger.schemas import EXPENSE_FIELDS, EXPENSE_ROWS, ddl
 from cabledger.scratch import new_folder
 from cabledger.sources.csv_files import DIALECT, any_line_break, read_lines
@@ -45,7 +46,8 @@ class LandingFolder:
         """The untyped rows of those days' files. `row_seq` rises through each file, with gaps."""
         lines = read_lines(self._spark, self._paths(days), EXPENSE_FIELDS, self.multiline)
         # A block has fewer lines than bytes, so its numbers stay below those of the next block.
-        return lines.withColumn("row_seq", F.expr("block_start + line_in_block")).select(*EXPENSE_ROWS)
+        numbered = lines.withColumn("row_seq", F.expr("block_start + line_in_block"))
+        return numbered.select(*EXPENSE_ROWS)
 
     def headers(self, days: Iterable[date]) -> DataFrame:
         """The `file_name` and `header_line` of those days' files, null for one of zero bytes."""
@@ -59,9 +61,8 @@ class LandingFolder:
             .groupBy("file_name")
             .agg(F.min_by("value", "serial").alias("header_line"))
         )
-        names = array_literal([path.rpartition("/")[2] for path in paths], "string")
-        listed = self._spark.range(0, 1, numPartitions=1).select(F.explode(names).alias("file_name"))
-        return listed.join(first_lines, "file_name", "left")
+        files = listed(self._spark, "file_name", [p.rpartition("/")[2] for p in paths], "string")
+        return files.join(first_lines, "file_name", "left")
 
     def stream(self) -> DataFrame:
         """The untyped rows, with their `file_name`, of each file as it lands."""
@@ -86,32 +87,39 @@ def restore_files(files: DataFrame, raw_rows: DataFrame) -> tuple[LandingFolder,
     a day; only their names are collected, and the rows are written by the executors.
     """
     spark = files.sparkSession
-    listed = files.select("file_name", "header_line", "landed_at", F.md5("file_name").alias("file"))
-    with_bytes = listed.where(F.isnotnull("header_line"))
-    lines = raw_rows.join(with_bytes, "file_name").select(
-        "file", "row_seq", F.to_csv(F.struct(*EXPENSE_FIELDS), DIALECT).alias("line")
-    )
-    staging, seen = Folder(spark, new_folder(spark, "expense-lines")), Observation()
-    (
-        lines.union(with_bytes.select("file", F.lit(None), "header_line"))
-        .repartition("file")
-        .observe(seen, any_line_break("line").alias("multiline"))
-        .sortWithinPartitions("file", F.asc_nulls_first("row_seq"))
-        .select("file", "line")
-        .write.mode("append")
-        .partitionBy("file")
-        .option("maxRecordsPerFile", 0)
-        .text(staging.path)
+    staging, folder = (Folder(spark, new_folder(spark, name)) for name in ("lines", "landing"))
+    files = files.withColumn("file", F.md5("file_name"))
+    _, landings, (multiline,) = together(
+        spark,
+        lambda: _write_lines(files.where(F.isnotnull("header_line")), raw_rows, staging),
+        files.select(F.unix_micros("landed_at"), "file_name", "file").collect,
+        raw_rows.agg(any_line_break(*EXPENSE_FIELDS)).first,
     )
 
-    folder = Folder(spark, new_folder(spark, "landing"))
     parts = {name.partition("/")[0]: name for name in staging.glob("file=*/part-*")}
     names = []
-    for _, name, file in sorted(listed.select(F.unix_micros("landed_at"), "file_name", "file").collect()):
+    for _, name, file in sorted(landings):
         # A name comes from the data, so one that could point out of the folder is not used.
         names.append(name if _PLAIN_NAME.fullmatch(name) else f"stray-{file}")
         if part := parts.get(f"file={file}"):
             staging.move(part, folder / names[-1])
         else:
             folder.touch(names[-1])
-    return LandingFolder(spark, folder.path, bool(parts) and seen.get["multiline"]), names
+    return LandingFolder(spark, folder.path, multiline), names
+
+
+def _write_lines(files: DataFrame, raw_rows: DataFrame, staging: Folder) -> None:
+    """Write each file's header and rows, in order, as the one part of the folder `file=...`."""
+    line = F.to_csv(F.struct(*EXPENSE_FIELDS), DIALECT)
+    (
+        raw_rows.join(files, "file_name")
+        .select("file", "row_seq", line.alias("line"))
+        .union(files.select("file", F.lit(None), "header_line"))
+        .repartition("file")
+        .sortWithinPartitions("file", F.asc_nulls_first("row_seq"))
+        .select("file", "line")
+        .write.mode("append")
+        .partitionBy("file")
+        .option("maxRecordsPerFile", 0)
+        .text(staging.path)
+    )

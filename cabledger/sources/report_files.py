@@ -114,8 +114,8 @@ class ReportFolder:
     def _publish(
         self, kind: str, lines: DataFrame, save: Callable[[DataFrameWriter, str], None]
     ) -> None:
-        writer = lines.write.mode("overwrite").partitionBy("report_date")
-        save(writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0), self._folder / kind)
+        writer = lines.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        save(writer.mode("overwrite").partitionBy("report_date"), self._folder / kind)
 
         parts_by_folder: dict[str, list[str]] = {}
         for part in self._folder.glob(f"{kind}/report_date=*/part-*"):

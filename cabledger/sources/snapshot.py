@@ -1,12 +1,13 @@
 """A snapshot: a folder holding an export of every fleet table as `<name>.parquet`."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger import schemas
 from cabledger.operators.expenses import normalize
 from cabledger.operators.zones import ZoneMap, zone_map
+from cabledger.parallel import together
 from cabledger.scratch import new_folder
 from cabledger.sources.lake import Lake
 from cabledger.sources.store import Store
@@ -63,6 +64,6 @@ class Snapshot:
     def restore_store(self, *tables: str) -> Store:
         """A scratch store with the named tables, such as "alerts", as stored; the rest is empty."""
         store = Store(self.spark, new_folder(self.spark, "store"))
-        for table in tables:
-            getattr(store, table).rewrite(self[f"stored_{table}"])
+        copies = (partial(getattr(store, name).rewrite, self[f"stored_{name}"]) for name in tables)
+        together(self.spark, *copies)
         return store

@@ -1,12 +1,13 @@
 """The serving store: the five result tables that both layers write and all views read."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger import schemas
-from cabledger.functions.clock import instant, utc_date_sql
+from cabledger.functions.clock import DAY, instant, utc_date_sql
 from cabledger.operators.alerts import LONG_IDLE, UNPROFITABLE, as_log_rows
 from cabledger.operators.expenses import VEHICLE_DAY
 from cabledger.operators.health import OK, newest_beats
@@ -40,9 +41,17 @@ class Store:
         )
         # A partition per component lets each one beat without waiting for the others.
         self.heartbeats = KeyedTable(
-            spark, f"{path}/heartbeats", schemas.LAST_BEATS, ["component"], {"owner": "md5(component)"}
+            spark,
+            f"{path}/heartbeats",
+            schemas.LAST_BEATS,
+            ["component"],
+            {"owner": "md5(component)"},
         )
 
+    def alerts_around(self, alert_type: str, days: Iterable[date]) -> DataFrame:
+        """The idle or loss alerts about the weeks in which the days fall, reading no others."""
+        return self.alerts.read(kind=[alert_type], week={day - day.weekday() * DAY for day in days})
+
     def append_alerts(self, alerts: DataFrame, now: datetime) -> None:
         """Add new alerts to the log under fresh ids."""
         self.alerts.merge(as_log_rows(alerts, self.alerts.read(), now), DataFrame.unionByName)

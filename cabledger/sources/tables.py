@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.schemas import Schema, ddl
-from cabledger.scratch import cached
+from cabledger.scratch import materialize
 from cabledger.sources.folder import Folder
 
 # How long a query that has opened a table may go on reading it while the table is being updated.
@@ -120,21 +120,22 @@ class KeyedTable:
 
         The changes are computed once. Gives their number; without any, nothing is written.
         """
-        with cached(changes):
-            sizes = changes.groupBy(*map(F.expr, self._partitions.values())).count().collect()
-            touched = {tuple(map("{}={}".format, self._partitions, row)) for row in sizes}
-            if size := sum(row["count"] for row in sizes):
-                stored = {part: v for part, v in self._current().items() if part in touched}
-                self.rewrite(combine(self._scan(stored), changes), load_id)
+        changes = materialize(changes)
+        sizes = self._with_partitions(changes).groupBy(*self._partitions).count().collect()
+        touched = {tuple(f"{name}={row[name]}" for name in self._partitions) for row in sizes}
+        size = sum(row["count"] for row in sizes)
+        if size:
+            stored = {part: version for part, version in self._current().items() if part in touched}
+            self.rewrite(combine(self._scan(stored), changes), load_id)
         return size
 
     def rewrite(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make the rows the whole content of the partitions they fall in, in one step."""
         numbers = (int(name.split("=")[1][:10]) for name in self._folder.glob("version=*"))
         version = f"version={max(numbers, default=0) + 1:010}-{load_id or uuid.uuid4().hex}"
-        typed = rows.selectExpr(*(f"CAST(`{n}` AS {kind}) `{n}`" for n, kind in self._schema.items()))
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._schema.items())
         (
-            typed.withColumns({name: F.expr(value) for name, value in self._partitions.items()})
+            self._with_partitions(rows.selectExpr(*typed))
             .hint("rebalance", *self._partitions)
             .write.partitionBy(*self._partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -148,6 +149,9 @@ class KeyedTable:
         unused = set(self._complete_versions()) - set(self._current().values())
         return [self._folder / version for version in sorted(unused)]
 
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(value) for name, value in self._partitions.items()})
+
     def _complete_versions(self) -> list[str]:
         return [marker.split("/")[0] for marker in self._folder.glob("version=*/_SUCCESS")]
 
@@ -166,7 +170,7 @@ class KeyedTable:
         return reader.parquet(*paths).select(*self._schema)
 
     def _discard_own_superseded(self) -> None:
-        """Keep a long-running stream from piling up versions. Those of other runs are left alone."""
+        """Keep a long-running stream from piling up versions. Those of other runs stay."""
         if len(self._own_versions) < 2:
             return
         in_use, now = set(self._current().values()), time.monotonic()

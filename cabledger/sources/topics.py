@@ -6,9 +6,10 @@ Both stream the columns of `schemas.MESSAGES`, plus each message's `shard` and `
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.functions.lookup import array_literal
 from cabledger.schemas import MESSAGES, ddl
 from cabledger.sources.folder import Folder
 
@@ -84,9 +85,8 @@ class FolderTopic:
             options["maxFilesPerTrigger"] = self.max_files_per_batch
         messages = spark.readStream.schema(ddl(MESSAGES)).options(**options).parquet(self.path)
         if not self.from_start:
-            arrival, message_id = self._joined_after(spark, Folder(spark, checkpoint))
-            newer = F.unix_micros("arrived_at") - arrival
-            messages = messages.where((newer > 0) | (newer == 0) & (F.col("message_id") > message_id))
+            newest = self._joined_after(spark, Folder(spark, checkpoint))
+            messages = messages.where(_place() > array_literal(newest, "bigint"))
         return messages.withColumns({"shard": F.lit(0), "position": F.col("message_id")})
 
     def publish(self, messages: DataFrame) -> None:
@@ -97,10 +97,14 @@ class FolderTopic:
         return spark.read.schema(ddl(MESSAGES)).parquet(self.path, recursiveFileLookup=True)
 
     def _joined_after(self, spark: SparkSession, checkpoint: Folder) -> tuple[int, int]:
-        """The newest arrival and id when the job first started, kept in the name of a marker."""
+        """The newest `_place` when the job first started, kept in the name of a marker."""
         if not checkpoint.glob(f"{_JOINED_AFTER}_*"):
-            place = F.struct(F.unix_micros("arrived_at"), "message_id")
-            arrival, message_id = self.read(spark).agg(F.max(place)).first()[0] or (0, 0)
+            arrival, message_id = self.read(spark).agg(F.max(_place())).first()[0] or (0, 0)
             checkpoint.touch(f"{_JOINED_AFTER}_{arrival}_{message_id}")
         _, arrival, message_id = checkpoint.glob(f"{_JOINED_AFTER}_*")[0].split("_")
         return int(arrival), int(message_id)
+
+
+def _place() -> Column:
+    """A message's place on a folder topic: its arrival, then its id."""
+    return F.array(F.unix_micros("arrived_at"), "message_id")

@@ -57,4 +57,4 @@ def start_pickup_waits(zoned_readings: DataFrame, table: KeyedTable, run: Run) -
         )
     )
     with defaults_applied(waits.sparkSession, STATE_ON_DISK):
-        return run.start("pickup-waits", waits, lambda batch: table.upsert(batch.rows), mode="update")
+        return run.start("waits", waits, lambda batch: table.upsert(batch.rows), mode="update")

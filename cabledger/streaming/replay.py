@@ -17,7 +17,7 @@ from cabledger.streaming.batches import wait_for
 
 
 class Replay:
-    """A watched scratch folder, `path`, and the numbered deliveries that are waiting to enter it."""
+    """A watched scratch folder, `path`, and the numbered deliveries waiting to enter it."""
 
     def __init__(self, rows: DataFrame, delivery: Column):
         self._spark = rows.sparkSession

@@ -1,18 +1,21 @@
 """The whole live job: one topic feeds the lake, vehicle status, idle alerts and zone metrics."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.functions.clock import HOUR
+from cabledger.operators import messages
 from cabledger.operators.idle_spells import IDLE_LIMIT
-from cabledger.operators.messages import parse
 from cabledger.operators.zones import ZoneMap
+from cabledger.parallel import together
 from cabledger.scratch import cached
 from cabledger.sources.lake import Lake
 from cabledger.sources.store import Store
 from cabledger.sources.topics import Topic
 from cabledger.streaming.batches import Batch, Run
+from cabledger.streaming.ingest import Quarantine
 from cabledger.streaming.vehicle_state import update_status_and_alerts
 from cabledger.streaming.zone_metrics import LATENESS, start_zone_metrics
 
@@ -29,22 +32,32 @@ def start_speed_layer(
     window: timedelta = HOUR,
     lateness: timedelta = LATENESS,
     idle_limit: timedelta = IDLE_LIMIT,
+    quarantine: Quarantine | None = None,
 ) -> list[StreamingQuery]:
     """Start the job's two queries, each with its own heartbeat.
 
     They are separate so that the lateness allowance applies only to the zone metrics: the lake and
-    the vehicle state see every reading.
+    the vehicle state see every reading. Unreadable messages go to the quarantine, if there is one.
     """
-    readings = zones.label(parse(topic.stream(lake.spark, run.checkpoint)))
+    decoded = messages.decode(topic.stream(lake.spark, run.checkpoint))
 
     def land_and_follow(batch: Batch) -> None:
         with cached(batch.rows):
-            if size := batch.rows.count():
-                lake.append(batch.rows, batch.load_id)
-                update_status_and_alerts(batch, store, idle_limit)
-                store.beat(RAW_COMPONENT, batch.now, batch.number, size, f"batch {batch.number}")
-
+            if quarantine:
+                quarantine.append(messages.rejected(batch.rows), batch.load_id)
+            readings = zones.label(messages.accepted(batch.rows))
+            size = readings.count()
+            if not size:
+                return
+            together(
+                readings.sparkSession,
+                lambda: lake.append(readings, batch.load_id),
+                lambda: update_status_and_alerts(replace(batch, rows=readings), store, idle_limit),
+            )
+            store.beat(RAW_COMPONENT, batch.now, batch.number, size, f"batch {batch.number}")
+
+    zoned = zones.label(messages.accepted(decoded))
     return [
-        start_zone_metrics(readings, store, run, window, lateness, METRICS_COMPONENT),
-        run.start("raw", readings, land_and_follow),
+        start_zone_metrics(zoned, store, run, window, lateness, METRICS_COMPONENT),
+        run.start("raw", decoded if quarantine else decoded.drop("payload"), land_and_follow),
     ]

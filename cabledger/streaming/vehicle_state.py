@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.operators.alerts import LONG_IDLE, as_log_rows, idle_alert_changes
 from cabledger.operators.idle_spells import IDLE_LIMIT, arrivals, follow_arrivals, status_after
-from cabledger.scratch import cached
+from cabledger.scratch import cached, materialize
 from cabledger.sources.store import Store
 from cabledger.streaming.batches import Batch, Run
 
@@ -49,9 +49,9 @@ def update_status_and_alerts(batch: Batch, store: Store, idle_limit: timedelta)
     """
     if store.status.has_load(batch.load_id):
         return
-    with cached(follow_arrivals(store.status.read(), batch.rows, idle_limit)) as spells:
-        if not store.alerts.has_load(batch.load_id):
-            raised, resolved = idle_alert_changes(spells, store.alerts.read(kind=[LONG_IDLE]))
-            logged = as_log_rows(raised, store.alerts.read(), batch.now)
-            store.alerts.upsert(logged.unionByName(resolved), batch.load_id)
-        store.status.rewrite(status_after(spells, batch.now), batch.load_id)
+    spells = materialize(follow_arrivals(store.status.read(), batch.rows, idle_limit))
+    if not store.alerts.has_load(batch.load_id):
+        raised, resolved = idle_alert_changes(spells, store.alerts.read(kind=[LONG_IDLE]))
+        logged = as_log_rows(raised, store.alerts.read(), batch.now)
+        store.alerts.upsert(logged.unionByName(resolved), batch.load_id)
+    store.status.rewrite(status_after(spells, batch.now), batch.load_id)

@@ -18,6 +18,7 @@ from cabledger.functions.clock import (
 from cabledger.functions.money import cents, cents_total
 from cabledger.operators.sketches import estimated_distinct
 from cabledger.operators.zone_metrics import window_measures
+from cabledger.parallel import together
 from cabledger.schemas import MONEY
 from cabledger.sources.lake import Lake
 from cabledger.sources.store import Store
@@ -66,11 +67,16 @@ def start_zone_metrics(
 def lateness_table(spark: SparkSession, path: str) -> KeyedTable:
     """Readings and earnings per hour and zone, split into those counted live and those dropped."""
     schema = {**_ZONE_HOUR, **_TALLIES, "newest_event": "timestamp"}
-    return KeyedTable(spark, path, schema, _ZONE_HOUR, {"window_date": utc_date_sql("window_start")})
+    by_date = {"window_date": utc_date_sql("window_start")}
+    return KeyedTable(spark, path, schema, list(_ZONE_HOUR), by_date)
 
 
 def start_lateness_audit(
-    zoned_readings: DataFrame, lake: Lake, tallies: KeyedTable, run: Run, lateness: timedelta = LATENESS
+    zoned_readings: DataFrame,
+    lake: Lake,
+    tallies: KeyedTable,
+    run: Run,
+    lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Land every reading in the lake, and tally which ones live hourly totals have to drop.
 
@@ -82,24 +88,28 @@ def start_lateness_audit(
     def tally(batch: Batch) -> None:
         if tallies.has_load(batch.load_id):
             return
-        lake.append(batch.rows, batch.load_id)
         last_day = tallies.read(window_date=tallies.partition_values("window_date")[-1:])
-        newest = last_day.agg(F.max("newest_event")).scalar()
+        newest = last_day.select("newest_event").orderBy(F.desc("newest_event")).limit(1).scalar()
         tallies.merge(_tallies(batch.rows, newest, lateness), _add_up, batch.load_id)
 
-    return run.start("lateness-audit", zoned_readings, tally)
+    def land_and_tally(batch: Batch) -> None:
+        together(lake.spark, lambda: lake.append(batch.rows, batch.load_id), lambda: tally(batch))
+
+    return run.start("lateness-audit", zoned_readings, land_and_tally)
 
 
 def _tallies(zoned_readings: DataFrame, newest: Column, lateness: timedelta) -> DataFrame:
     closed = micros_between("window_start", newest) >= micros(HOUR + lateness)
-    kinds = {"counted": ~F.col("dropped"), "dropped": F.col("dropped")}
+    dropped = F.col("dropped")
     return (
         zoned_readings.withColumn("window_start", hour_start("event_time"))
         .withColumn("dropped", closed.eqNullSafe(True))
         .groupBy(*_ZONE_HOUR)
         .agg(
-            *(F.count_if(rows).alias(f"{kind}_readings") for kind, rows in kinds.items()),
-            *(cents_total(F.when(rows, cents())).alias(f"{kind}_earnings") for kind, rows in kinds.items()),
+            F.count_if(~dropped).alias("counted_readings"),
+            F.count_if(dropped).alias("dropped_readings"),
+            cents_total(F.when(~dropped, cents())).alias("counted_earnings"),
+            cents_total(F.when(dropped, cents())).alias("dropped_earnings"),
             F.max("event_time").alias("newest_event"),
         )
     )

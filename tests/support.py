@@ -102,6 +102,5 @@ def _same(left, right) -> bool:
 
 
 def _sort_key(row: Iterable) -> list:
-    return [
-        (0, 0) if v is None else (1, Decimal(f"{v:.6g}") if isinstance(v, float) else v) for v in row
-    ]
+    coarse = (Decimal(f"{value:.6g}") if isinstance(value, float) else value for value in row)
+    return [(0, 0) if value is None else (1, value) for value in coarse]
