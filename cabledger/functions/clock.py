@@ -73,6 +73,11 @@ def utc_date_sql(time: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY // SECOND})))"
 
 
+def utc_text(time: str) -> Column:
+    """The UTC date and time, as in "2026-03-01 08:00:00"."""
+    return F.expr(f"string(timestampadd(MICROSECOND, unix_micros({time}), TIMESTAMP_NTZ '1970'))")
+
+
 def midnight(day: Column | str) -> Column:
     """The instant at which a UTC date begins."""
     return period_start(F.unix_date(day).cast("bigint"), DAY)

@@ -15,16 +15,22 @@ from cabledger.schemas import ALERTS
 
 LONG_IDLE = "LONG_IDLE"
 UNPROFITABLE = "UNPROFITABLE"
+SEVERITIES = ("INFO", "WARNING", "CRITICAL")
 MAX_FEED_ROWS = 500
 _ID_BUCKETS = 4096
 
 
+def is_overdue(limit: timedelta = IDLE_LIMIT) -> Column:
+    """Whether a status row has idled up to the limit, on its tracker's clock."""
+    return has_status(IDLE) & (micros_between("idle_since", "last_event_ts") >= micros(limit))
+
+
 def idle_alerts(
     vehicle_status: DataFrame, log: DataFrame, limit: timedelta = IDLE_LIMIT
 ) -> DataFrame:
     """New alerts for the vehicles that have idled up to the limit and have no open idle alert."""
-    overdue = has_status(IDLE) & (micros_between("idle_since", "last_event_ts") >= micros(limit))
-    due = vehicle_status.where(overdue).select(*_idle_alert("zone", "idle_since", "last_event_ts"))
+    overdue = vehicle_status.where(is_overdue(limit))
+    due = overdue.select(*_idle_alert("zone", "idle_since", "last_event_ts"))
     return without_match(due, open_idle_alerts(log), ["vehicle_id"])
 
 

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import SECOND, instant, micros, micros_between
+from cabledger.functions.clock import SECOND, instant, micros, micros_between, seconds_between
+from cabledger.operators.slices import Slices
 from cabledger.schemas import LAST_BEATS
 
 OK = "OK"
@@ -70,6 +71,33 @@ def overall_health(
     )
 
 
+def outages(
+    beats: DataFrame,
+    now: datetime,
+    stream_seconds: int = STREAM_STALE_SECONDS,
+    batch_seconds: int = BATCH_STALE_SECONDS,
+) -> DataFrame:
+    """Every silence in the log of beats during which a component counted as stale.
+
+    An outage that has not ended has no `resumed_at`, and is measured up to `now`.
+    """
+    order = ["sent_at", "beat_id"]
+    sent = beats.where(F.col("sent_at") <= instant(now)).select("component", *order, "status")
+    silence = seconds_between("sent_at", F.coalesce("next_sent_at", instant(now)))
+    return (
+        Slices(sent, ["component"], order)
+        .with_next()
+        .where(silence > _allowance(stream_seconds, batch_seconds))
+        .select(
+            "component",
+            F.col("sent_at").alias("silent_from"),
+            F.col("next_sent_at").alias("resumed_at"),
+            silence.alias("silent_seconds"),
+            F.col("status").alias("last_status"),
+        )
+    )
+
+
 def _allowance(stream_seconds: int, batch_seconds: int) -> Column:
     return F.when(F.col("component").startswith("batch"), batch_seconds).otherwise(stream_seconds)
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import utc_date
-from cabledger.functions.money import fare_total, ratio, total
+from cabledger.functions.money import fare_total, or_zero, ratio, total
 from cabledger.functions.telemetry import has_fare
-from cabledger.operators.expenses import VEHICLE_DAY
+from cabledger.operators.expenses import VEHICLE_DAY, first_per_vehicle_day
 from cabledger.operators.ordering import middle_values
 from cabledger.operators.profit import by_vehicle_day
 from cabledger.schemas import MONEY, RATE
@@ -114,6 +114,27 @@ def late_fare_restatement(profit: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def unbilled_days(earnings: DataFrame, expenses: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """Vehicle-days with fares but no expense row, whose profit is reported as if they were free.
+
+    `usual_cost` is the vehicle's mean cost on the days of the lookback that have both fares and an
+    expense row, and `likely_profit` is what that would leave. Both are null without such days.
+    """
+    costs = first_per_vehicle_day(expenses).select(
+        *VEHICLE_DAY, (or_zero("fuel_cost") + or_zero("maintenance_cost")).alias("cost")
+    )
+    by_day = Window.partitionBy("vehicle_id").orderBy(F.unix_date("report_date"))
+    before = by_day.rangeBetween(-lookback_days, -1)
+    usual_cost = ratio(F.sum("cost").over(before), F.count("cost").over(before), MONEY)
+    return (
+        earnings.join(costs, VEHICLE_DAY, "left")
+        .withColumn("usual_cost", usual_cost)
+        .where(F.isnull("cost"))
+        .withColumn("likely_profit", F.expr("earnings - usual_cost").cast(MONEY))
+        .drop("cost")
+    )
+
+
 def fuel_cost_outliers(profit: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFrame:
     """Fuel bills per kilometre above `factor` times the exact median of the fleet that day."""
     per_km = ratio(F.col("fuel_cost"), F.col("distance_covered"), RATE)

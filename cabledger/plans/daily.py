@@ -28,6 +28,7 @@ from cabledger.sources.store import Store
 from cabledger.sources.tables import no_rows
 
 COMPONENT = "batch_job"
+FAILED_OUTCOMES = ("rejected", "no_results")
 
 _log = logging.getLogger(__name__)
 

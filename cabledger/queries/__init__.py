@@ -5,12 +5,29 @@ tables and answers from what the job wrote. Where plain SQL can state a result,
 states it for DuckDB, and the tests hold the query to it.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
 _SQL = files(__name__) / "sql"
 
 
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    modules = (import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__))
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def has_sql(name: str) -> bool:
     """Whether there is a statement of that name."""
     return (_SQL / f"{name}.sql").is_file()

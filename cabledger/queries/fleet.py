@@ -94,3 +94,8 @@ def component_health(spark: SparkSession, folder: str, now: datetime = defaults.
 def overall_health(spark: SparkSession, folder: str, now: datetime = defaults.NOW) -> DataFrame:
     """One verdict on the whole system."""
     return health.overall_health(health.last_beats(Snapshot(spark, folder)["heartbeats"]), now)
+
+
+def component_outages(spark: SparkSession, folder: str, now: datetime = defaults.NOW) -> DataFrame:
+    """Every past or ongoing silence during which a component counted as stale."""
+    return health.outages(Snapshot(spark, folder)["heartbeats"], now)

@@ -11,7 +11,6 @@ from cabledger.operators import audits, losses
 from cabledger.operators import profit as ledger
 from cabledger.operators.alerts import UNPROFITABLE
 from cabledger.operators.expense_checks import HEADER
-from cabledger.operators.expenses import of_daily_files
 from cabledger.operators.idle_spells import long_spell_history
 from cabledger.parallel import together
 from cabledger.plans.daily import DailyRun, backfill
@@ -87,8 +86,7 @@ def profitability_backfill(
     """Recompute every day that has an expense file, and give the whole profit table afterwards."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.restore_store("profit")
-    days = of_daily_files(snapshot["expense_files"]).select("report_date").collect()
-    backfill(snapshot.readings, snapshot.expenses, [day for (day,) in days], store, now)
+    backfill(snapshot.readings, snapshot.expenses, snapshot.expense_days(), store, now)
     return store.profit.read()
 
 
@@ -117,6 +115,12 @@ def late_fare_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return losses.late_fare_restatement(profit, snapshot.readings)
 
 
+def unbilled_vehicle_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a vehicle earned fares but had no expense row, with what they likely cost."""
+    snapshot = Snapshot(spark, folder)
+    return losses.unbilled_days(ledger.vehicle_day_earnings(snapshot.readings), snapshot.expenses)
+
+
 def becoming_unprofitable(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles whose last seven days lost money after seven that did not."""
     return losses.becoming_unprofitable(Snapshot(spark, folder)["stored_profit"])

@@ -1,11 +1,12 @@
 """A snapshot: a folder holding an export of every fleet table as `<name>.parquet`."""
 
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger import schemas
-from cabledger.operators.expenses import normalize
+from cabledger.operators.expenses import normalize, of_daily_files
 from cabledger.operators.zones import ZoneMap, zone_map
 from cabledger.parallel import together
 from cabledger.scratch import new_folder
@@ -55,6 +56,11 @@ class Snapshot:
     def expenses(self) -> DataFrame:
         return normalize(self["expense_rows"])
 
+    def expense_days(self) -> list[date]:
+        """The days that have a daily expense file."""
+        days = of_daily_files(self["expense_files"]).select("report_date")
+        return sorted(day for (day,) in days.collect())
+
     def restore_lake(self) -> Lake:
         """A scratch lake holding all readings as the load `HISTORY_LOAD`."""
         lake = Lake(self.spark, new_folder(self.spark, "lake"))

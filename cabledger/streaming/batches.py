@@ -42,8 +42,11 @@ class Run:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, number, f"{query_id}-{number}", self.clock()))
 
-        trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode)
+        if self.every is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(self.every))
         with defaults_applied(stream.sparkSession, SHARED_CODE):
             return writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
