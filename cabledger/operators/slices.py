@@ -77,18 +77,14 @@ class Slices:
     ) -> DataFrame:
         # A cut is itself a row. It goes to the slices on both sides, so neighbours always meet, and
         # is reported from its `home`: the slice that it starts (0) or the one that it ends (-1).
-        rows = self.rows.withColumn("_side", F.lit(home))
+        rows, is_home = self.rows, F.lit(True)
         if self._starts:
-            sides = F.when(self._is_cut, F.lit([-1, 0])).otherwise(F.lit([home]))
-            rows = rows.withColumn("_side", F.explode_outer(sides))
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.col("_side"))
+            rows = rows.withColumn("_side", F.explode_outer(F.when(self._is_cut, F.lit([-1, 0]))))
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.zeroifnull("_side"))
+            is_home = F.isnull("_side") | (F.col("_side") == home)
         added = {f"{prefix}_{c}": neighbour(c).over(self.window) for c in (*self._order, *columns)}
         is_copy = _all(F.col(f"{prefix}_{c}").eqNullSafe(F.col(c)) for c in self._order)
-        return (
-            rows.withColumns(added)
-            .where((F.col("_side") == home) & ~is_copy)
-            .select(*self._columns, *added)
-        )
+        return rows.withColumns(added).where(is_home & ~is_copy).select(*self._columns, *added)
 
     def running_sum(self, number: Column) -> Column:
         """The sum of a whole number, never null, over each of `rows` and those before it."""

@@ -8,25 +8,19 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import utc_date
 from cabledger.functions.lookup import array_literal
 from cabledger.schemas import LAKE
 from cabledger.sources.tables import AppendTable
 
 ROWS_PER_FILE = 10_000_000
 COMPACTED_LOAD = "compacted"
-_FILE_ORDER = ("event_date", "vehicle_id", "event_time")
 
 
 class Lake(AppendTable):
-    """Zoned readings with their `event_date` and the `load_id` that brought them."""
+    """Zoned readings with their `load_id`. However late one is, it goes to its own `event_date`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LAKE, "event_date")
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add zoned readings as one load. However late a reading is, it goes to its own date."""
-        super().append(rows.withColumn("event_date", utc_date("event_time")), load_id)
+        super().__init__(spark, path, LAKE, "event_date", dated_by="event_time")
 
     def compact_into(
         self, target: "Lake", days: Iterable[date] | None = None, rows_per_file: int = ROWS_PER_FILE
@@ -50,4 +44,4 @@ class Lake(AppendTable):
         task = first_task + F.pmod(F.hash("event_seq"), tasks)
         # Copies of a reading get the same task, so one shuffle both sizes the files and finds them.
         spread = rows.withColumn("task", task).repartitionById(sum(files), "task")
-        target.append(spread.distinct().sortWithinPartitions(*_FILE_ORDER), COMPACTED_LOAD)
+        target.append(spread.distinct(), COMPACTED_LOAD, file_order=["vehicle_id", "event_time"])

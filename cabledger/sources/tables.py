@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import utc_date
 from cabledger.schemas import Schema, ddl
 from cabledger.scratch import materialize
 from cabledger.sources.folder import Folder
@@ -27,12 +28,22 @@ class AppendTable:
 
     A load that is written again takes the place of its first attempt, which is what makes appends
     exactly-once. Unlike Spark's file sink, this lets streams and batch loads share a table.
+
+    The date is the UTC date of the time column `dated_by`, unless the rows bring it themselves.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, date_column: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        date_column: str,
+        dated_by: str | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._date_column = date_column
+        self._date = utc_date(dated_by) if dated_by else F.col(date_column)
         self._schema = {**schema, date_column: "date", "load_id": "string"}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -47,11 +58,12 @@ class AppendTable:
         reader = self.spark.read.schema(ddl(self._schema)).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self._schema)
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
+    def append(self, rows: DataFrame, load_id: str, file_order: Sequence[str] = ()) -> None:
         """Add rows as one load, without a shuffle."""
         (
-            rows.withColumn("load_id", F.lit(load_id))
+            rows.withColumns({self._date_column: self._date, "load_id": F.lit(load_id)})
             .select(*self._schema)
+            .sortWithinPartitions(self._date_column, "load_id", *file_order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self._date_column, "load_id")

@@ -34,17 +34,14 @@ class Quarantine(AppendTable):
     """Messages that gave no reading, with the reason, by the date on which they arrived."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.QUARANTINE, "arrival_date")
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        super().append(rows.withColumn("arrival_date", utc_date("arrived_at")), load_id)
+        super().__init__(spark, path, schemas.QUARANTINE, "arrival_date", dated_by="arrived_at")
 
 
 class PositionLog(AppendTable):
     """Which positions of a topic each batch covered, so that carrying on after a loss is seen."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _POSITIONS, "log_date")
+        super().__init__(spark, path, _POSITIONS, "log_date", dated_by="logged_at")
 
     def record(self, batch: Batch) -> None:
         """Log a batch of decoded messages."""
@@ -56,7 +53,7 @@ class PositionLog(AppendTable):
             instant(batch.now).alias("logged_at"),
             F.lit(batch.number).cast("bigint").alias("batch_no"),
         )
-        self.append(covered.withColumn("log_date", utc_date("logged_at")), batch.load_id)
+        self.append(covered, batch.load_id)
 
     def continuity(self) -> DataFrame:
         """Each batch and shard with the positions `skipped` before it, or whether they `reset`."""
@@ -73,7 +70,7 @@ class Sightings(AppendTable):
     """Each distinct reading once, without the position and arrival in which its resends differ."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SIGHTING, "event_date")
+        super().__init__(spark, path, SIGHTING, "event_date", dated_by="event_time")
 
 
 def start_lake_ingest(

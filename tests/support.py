@@ -1,19 +1,28 @@
 """Building small inputs, and comparing results whatever their row order."""
 
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from cabledger.schemas import MONEY, RATE, SHARE, Schema
+from cabledger.schemas import EXPENSES, MONEY, RATE, READINGS, SHARE, TRACKER_FIELDS, Schema, ddl
 from cabledger.sources.snapshot import TABLES
 
+NOW = datetime(2026, 3, 17, 0, 30, tzinfo=timezone.utc)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -26,6 +35,7 @@ _ARROW_TYPES = {
     SHARE: pa.decimal128(5, 4),
     RATE: pa.decimal128(22, 4),
 }
+_serials = count(1)
 
 
 def data_folder(scale: str) -> str:
@@ -38,6 +48,63 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(full).replace(tzinfo=timezone.utc)
 
 
+def reading(time: str, status: str | None = "idle", **fields) -> dict:
+    """A reading of vehicle V1 in the zone West. Unless told otherwise, it arrives at once."""
+    defaults = {"event_seq": next(_serials), "vehicle_id": "V1", "lat": 0.5, "lon": 0.5}
+    return {**defaults, "status": status, "event_time": at(time), "arrived_at": at(time), **fields}
+
+
+def fare(time: str, amount: float, trip_id: str | None = "T1", **fields) -> dict:
+    """The reading that completes a trip."""
+    return reading(time, "on_trip", fare=float(amount), trip_id=trip_id, **fields)
+
+
+def readings(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    return frame(spark, READINGS, rows)
+
+
+def message(sent: Mapping) -> dict:
+    """A `reading` as it lies on the topic."""
+    body = {name: sent.get(name) for name in TRACKER_FIELDS}
+    payload = json.dumps({**body, "timestamp": sent["event_time"].isoformat()})
+    return {"message_id": sent["event_seq"], "payload": payload, "arrived_at": sent["arrived_at"]}
+
+
+def expenses(spark: SparkSession, *bills: tuple) -> DataFrame:
+    """Typed expense rows in file order. Each bill is a day, a vehicle, fuel and maintenance."""
+    return frame(spark, {"row_seq": "bigint", **EXPENSES}, ((n, *b) for n, b in enumerate(bills)))
+
+
+class Inbox:
+    """A watched folder. Everything delivered between two runs of a job is one batch."""
+
+    def __init__(self, folder: Path, schema: Schema = READINGS):
+        folder.mkdir()
+        self.path, self._schema = str(folder), schema
+
+    def deliver(self, *rows: Mapping) -> None:
+        hidden = Path(self.path, ".unfinished")
+        pq.write_table(arrow_table(self._schema, rows), hidden)
+        hidden.rename(hidden.with_name(f"{next(_serials)}.parquet"))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return spark.readStream.schema(ddl(self._schema)).parquet(self.path)
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, moment: str) -> Iterator[None]:
+    """Expect the block to be cut short just "before" or just "after" a call of the method."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if moment == "after":
+            original(*arguments, **options)
+        raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def arrow_table(schema: Schema, rows: Iterable[Mapping]) -> pa.Table:
     """Fields that a row does not mention are null."""
     fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
@@ -64,6 +131,20 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in chosen), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def write_snapshot(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Tables that are not given are written without rows."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:

@@ -1,0 +1,115 @@
+"""Queries whose result is an estimate, held to the exact answer worked out row by row."""
+
+import math
+from datetime import timedelta
+from operator import itemgetter
+
+import pytest
+
+from cabledger.queries import catalog, duckdb_sql
+from tests import odd_fleet
+from tests.brute_force import grouped, solve_shares
+from tests.support import data_folder, records, run_sql, write_snapshot
+
+zone_hour = itemgetter("window_start", "zone")
+zone_day = itemgetter("event_date", "zone")
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def snapshot(request, tmp_path_factory):
+    if request.param == "sample":
+        return data_folder("sf0.01")
+    return write_snapshot(tmp_path_factory.mktemp("odd"), odd_fleet.tables())
+
+
+@pytest.fixture(scope="module")
+def answer(spark, snapshot):
+    return lambda name: records(catalog()[name](spark, snapshot))
+
+
+@pytest.fixture(scope="module")
+def exact(snapshot):
+    return lambda name: records(run_sql(snapshot, duckdb_sql(name)))
+
+
+def paired(rows: list[dict], truths: dict, key) -> list[tuple]:
+    """Each row with its truth. Both must have exactly the same keys."""
+    assert sorted(map(key, rows)) == sorted(truths)
+    return [(row, truths[key(row)]) for row in rows]
+
+
+def assert_is_quantile(estimate, numbers: list, share: float, slack: float) -> None:
+    assert estimate in numbers
+    assert sum(number <= estimate for number in numbers) >= (share - slack) * len(numbers)
+    assert sum(number < estimate for number in numbers) <= (share + slack) * len(numbers)
+
+
+def test_hourly_counts_are_close_and_zero_only_when_true(answer, exact):
+    truths = {zone_hour(row): row for row in exact("zone_window_metrics")}
+    for row, truth in paired(answer("zone_approx_counts"), truths, zone_hour):
+        for count in ("active_vehicles", "trips_completed"):
+            assert row[count] == pytest.approx(truth[count], rel=0.05)
+
+
+def test_live_hours_without_overdue_readings_equal_the_batch_figures(answer, exact):
+    arrivals = sorted(exact("zoned_readings"), key=itemgetter("arrived_at", "event_seq"))
+    overdue, newest = set(), arrivals[0]["event_time"]
+    for row in arrivals:
+        if newest >= row["window_start"] + timedelta(minutes=70):
+            overdue.add(zone_hour(row))
+        newest = max(newest, row["event_time"])
+
+    live = {zone_hour(row): row for row in answer("stream_zone_metrics")}
+    truths = {zone_hour(row): row for row in exact("zone_window_metrics")}
+    assert truths.keys() - overdue <= live.keys() <= truths.keys()
+    for key, row in live.items():
+        if key in overdue:
+            assert row["idle_events"] <= truths[key]["idle_events"]
+        else:
+            # Sketches of so few ids are still exact.
+            assert row == truths[key]
+
+
+def test_weekly_reach_counts_an_id_once_over_seven_calendar_days(answer, exact):
+    days = grouped(exact("zoned_readings"), zone_day)
+    for row, own in paired(answer("zone_weekly_reach"), days, zone_day):
+        dates = (row["event_date"] - timedelta(days=age) for age in range(7))
+        week = [seen for day in dates for seen in days.get((day, row["zone"]), [])]
+        assert row["readings"] == len(own)
+        for estimate, column in (("vehicles_7d", "vehicle_id"), ("drivers_7d", "driver_id")):
+            ids = {seen[column] for seen in week} - {None}
+            assert row[estimate] == pytest.approx(len(ids), rel=0.03)
+
+
+def test_fare_quantiles_have_the_right_rank(answer, exact):
+    fares = {row["event_seq"]: row for row in exact("zoned_readings") if row["fare"] is not None}
+    hours = grouped(fares.values(), lambda row: (row["zone"], row["event_time"].hour))
+    for row, own in paired(answer("fare_quantiles"), hours, itemgetter("zone", "hour_of_day")):
+        assert row["fares"] == len(own)
+        for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
+            assert_is_quantile(row[name], [fare["amount"] for fare in own], share, slack=0.005)
+
+
+def test_delay_quantiles_have_the_right_rank(answer, exact):
+    days = grouped(exact("dated_readings"), lambda row: row["arrived_at"].date())
+    for row, own in paired(answer("arrival_delay_quantiles"), days, itemgetter("arrival_date")):
+        delays = [(seen["arrived_at"] - seen["event_time"]).total_seconds() for seen in own]
+        assert (row["readings"], row["max_delay"]) == (len(delays), max(delays))
+        for name, share in {"p50": 0.5, "p95": 0.95, "p99": 0.99, "p999": 0.999}.items():
+            assert_is_quantile(row[name], delays, share, slack=0.0005)
+
+
+def test_drift_shares_solve_the_balance_of_all_cells(answer, exact):
+    def cell(trip: dict, end: str) -> tuple[int, int] | None:
+        lat, lon = trip[f"{end}_lat"], trip[f"{end}_lon"]
+        is_real = None not in (lat, lon) and abs(lat) <= 90 and abs(lon) <= 180
+        return (math.floor(lat * 200), math.floor(lon * 200)) if is_real else None
+
+    ends = ((cell(trip, "pickup"), cell(trip, "dropoff")) for trip in exact("trip_summaries"))
+    trips = [trip for trip in ends if None not in trip]
+    starts, stops = zip(*trips)
+    shares, place = solve_shares({*starts, *stops}, trips), itemgetter("cell_lat", "cell_lon")
+    for row, share in paired(answer("fleet_drift_shares"), shares, place):
+        assert row["share"] == pytest.approx(share, rel=1e-9)
+        assert row["departures"] == starts.count(place(row))
+        assert row["arrivals"] == stops.count(place(row))
