@@ -20,21 +20,27 @@ def listed(spark: SparkSession, name: str, values: Sequence, element_type: str)
     return one_row.select(F.explode(array_literal(values, element_type)).alias(name))
 
 
-def last_at_or_below(values: Column, size: int, target: Column) -> Column:
-    """The index of the last of `size` sorted values that does not exceed the target, else -1."""
-    strides = array_literal([2**power for power in reversed(range(size.bit_length()))], "int")
+def with_last_at_or_below(
+    rows: DataFrame, name: str, values: Sequence, element_type: str, target: Column
+) -> DataFrame:
+    """Add the index of the last of the sorted values that does not exceed the target, else -1.
 
-    def advance(index: Column, stride: Column) -> Column:
-        return F.when(F.get(values, index + stride) <= target, index + stride).otherwise(index)
-
-    return F.aggregate(strides, F.lit(-1), advance)
+    This is a binary search over values of any type. Each of its steps is a projection of its own,
+    which Spark compiles, whereas it would interpret a loop written as a higher-order function.
+    """
+    rows = rows.withColumns({"_target": target, name: F.lit(0)})
+    for power in reversed(range(len(values).bit_length())):
+        probes = array_literal(values[2**power - 1 :: 2 ** (power + 1)], element_type)
+        is_past = (F.col("_target") >= F.get(probes, name)).eqNullSafe(True)
+        rows = rows.withColumn(name, F.col(name) * 2 + is_past.cast("int"))
+    return rows.withColumn(name, F.col(name) - 1).drop("_target")
 
 
 def with_bands(rows: DataFrame, bands: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
     """Add, for each `name: (column, cuts)`, how many of the rising cuts are at or below the value.
 
-    This is a binary search. A CASE over the cuts would soon outgrow the size of method that the
-    JVM compiles, and then run over ten times slower.
+    This is a binary search over doubles. A CASE over the cuts would soon outgrow the size of method
+    that the JVM compiles, and then run over ten times slower.
     """
     # The search puts -0.0 below 0.0, so a cut at zero is written as -0.0 to keep both above it.
     splits = [[-math.inf, *(cut or -0.0 for cut in cuts), math.inf] for _, cuts in bands.values()]

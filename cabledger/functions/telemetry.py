@@ -1,6 +1,6 @@
 """What the fields of a tracker reading mean."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDLE = "idle"
@@ -36,3 +36,15 @@ def paid_trip() -> Column:
 def event_order() -> Column:
     """`EVENT_ORDER` as one comparable value."""
     return F.struct(*EVENT_ORDER)
+
+
+def with_counted(readings: DataFrame, column: str) -> DataFrame:
+    """Let one aggregation count both the values of a column and the completed trips.
+
+    Each reading has that value as `counted`. The few with a fare come a second time, marked
+    `is_fare`, with their trip as `counted`. Left to itself, Spark would need a second scan or two
+    more copies of every reading.
+    """
+    copies = F.when(has_fare(), F.lit([False, True])).otherwise(F.lit([False]))
+    counted = F.when(F.col("is_fare"), F.col("trip_id")).otherwise(F.col(column))
+    return readings.withColumn("is_fare", F.explode(copies)).withColumn("counted", counted)

@@ -92,13 +92,14 @@ def _is_faulty(amount: Column) -> Column:
 
 
 def _faulty_amounts(rows: DataFrame) -> DataFrame:
+    amounts = F.map_from_arrays(F.lit(list(AMOUNTS)), F.array(*AMOUNTS))
     raw = F.coalesce("raw", F.lit(""))
-    negative = F.format_string("%s: negative %s", "name", "field")
-    no_number = F.format_string("%s: %s is not a number ('%s')", "name", "field", raw)
+    no_number = F.concat("field", F.lit(" is not a number ('"), raw, F.lit("')"))
+    fault = F.when(is_number(raw), F.concat(F.lit("negative "), "field")).otherwise(no_number)
     return (
-        rows.unpivot(["row_seq", "report_date", "vehicle_id", "name"], AMOUNTS, "field", "raw")
+        rows.select("*", F.explode(amounts).alias("field", "raw"))
         .where(_is_faulty(raw))
-        .withColumn("problem", F.when(is_number(raw), negative).otherwise(no_number))
+        .withColumn("problem", F.concat("name", F.lit(": "), fault))
         .select(*_PROBLEM_COLUMNS)
     )
 

@@ -13,6 +13,7 @@ from cabledger.functions.clock import HOUR, instant, micros, micros_between, min
 from cabledger.functions.telemetry import ARRIVAL_ORDER, EVENT_ORDER, IDLE, has_status, is_usable
 from cabledger.operators.slices import Slices, Summary
 from cabledger.schemas import VEHICLE_STATUS
+from cabledger.scratch import materialize
 
 IDLE_LIMIT = HOUR
 
@@ -31,12 +32,12 @@ def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> Da
     slices = Slices(usable, ["vehicle_id"], EVENT_ORDER)
     time, idle = F.col("event_time"), ~F.col("moving")
     return (
-        _mark_spells(slices, slices.rows, idle_from=F.when(idle, time))
+        _milestones(slices, slices.rows, F.when(idle, time), limit)
         .where(_has_reached(limit))
         .groupBy("vehicle_id", "spell", "idle_since")
         .agg(
             F.min(F.when(idle, F.struct(*EVENT_ORDER, "lat", "lon"))).alias("alert"),
-            F.max(F.when(idle, time)).alias("last_idle_at"),
+            F.max(F.when(idle, time).otherwise(F.col("previous_time"))).alias("last_idle_at"),
             F.max(F.when(~idle, time)).alias("resolved_at"),
         )
         .where(F.isnotnull("alert"))
@@ -90,7 +91,7 @@ def follow_arrivals(
     idle_from = F.when(idle & is_new, F.col("event_time")).when(idle, F.col("stored.idle_since"))
     row = F.struct(*ARRIVAL_ORDER, *_STATE, "idle_since", "event_time", "stored")
     return (
-        _mark_spells(slices, applied, idle_from)
+        _milestones(slices, applied, idle_from, limit)
         .where(F.col("is_last") | _has_reached(limit) | F.expr("moving AND spell = 0"))
         .groupBy("vehicle_id", "spell")
         .agg(
@@ -117,26 +118,41 @@ def status_after(spells: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _mark_spells(slices: Slices, rows: DataFrame, idle_from: Column) -> DataFrame:
-    """Add each row's `spell`, that spell's `idle_since`, and whether it `is_last` in its slice.
+def _milestones(slices: Slices, rows: DataFrame, idle_from: Column, limit: timedelta) -> DataFrame:
+    """The rows that can matter, with their `spell`, its `idle_since` and `is_last` in the slice.
+
+    They are the rows at which a spell reaches the limit, at which such a spell or a slice ends, and
+    all of a slice's first spell, since that may have begun in an earlier slice.
 
     `idle_from` is null unless the row is idle, and then the time from which a new spell would run.
     """
-    in_order, idle = slices.window, idle_from.isNotNull()
+    in_order, idle, moving = slices.window, idle_from.isNotNull(), F.col("moving")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     newest_start = F.last(F.when(~F.col("was_idle"), idle_from), ignorenulls=True).over(in_order)
-    marked = rows.withColumns(
-        {
-            "spell": F.count_if("moving").over(earlier),
-            "was_idle": F.lag(idle, default=False).over(in_order),
-            "is_last": F.lead("moving").over(in_order).isNull(),
-        }
-    ).withColumn("idle_since", F.when(idle | F.col("was_idle"), newest_start))
-
-    left_open = F.max(F.when(F.col("is_last") & idle, F.unix_micros("idle_since")))
-    moves, open_since = slices.carried(marked, [F.count_if("moving"), left_open], _followed_by)
+    still_overdue = idle & F.col("was_idle") & _has_reached(limit, "previous_time")
+    milestones = (
+        rows.withColumns(
+            {
+                "spell": F.count_if(moving).over(earlier),
+                "was_idle": F.lag(idle, default=False).over(in_order),
+                "previous_time": F.lag("event_time").over(in_order),
+                "is_last": F.lead(moving).over(in_order).isNull(),
+            }
+        )
+        .withColumn("idle_since", F.when(idle | F.col("was_idle"), newest_start))
+        .where(F.expr("spell = 0 OR is_last") | (_has_reached(limit) & ~still_overdue))
+    )
+    if not slices.has_hot_key:
+        return milestones
+
+    milestones = materialize(milestones)
+    summary = [
+        F.expr("max(spell + int(moving))"),
+        F.max(F.when(F.col("is_last") & idle, F.unix_micros("idle_since"))),
+    ]
+    moves, open_since = slices.carried(milestones, summary, _followed_by)
     continued = F.when(F.col("spell") == 0, F.timestamp_micros(open_since))
-    return marked.withColumns(
+    return milestones.withColumns(
         {
             "spell": F.col("spell") + F.zeroifnull(moves),
             "idle_since": F.coalesce(continued, "idle_since"),
@@ -151,5 +167,5 @@ def _followed_by(first: Summary, second: Summary) -> Summary:
     return moves + later_moves, open_since if is_unbroken else later_since
 
 
-def _has_reached(limit: timedelta) -> Column:
-    return micros_between("idle_since", "event_time") >= micros(limit)
+def _has_reached(limit: timedelta, time: str = "event_time") -> Column:
+    return micros_between("idle_since", time) >= micros(limit)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import instant, utc_date
-from cabledger.functions.money import fare_total, or_zero, ratio
-from cabledger.functions.telemetry import has_fare
+from cabledger.functions.money import cents, cents_total, fare_total, or_zero, ratio
+from cabledger.functions.telemetry import has_fare, with_counted
 from cabledger.operators.expenses import VEHICLE_DAY, first_per_vehicle_day
 from cabledger.schemas import MONEY, PROFIT, PROFIT_REPORT, RATE
 
@@ -42,14 +42,36 @@ def zone_activity(zoned_readings: DataFrame) -> DataFrame:
     )
 
 
-def main_zones(zoned_readings: DataFrame) -> DataFrame:
-    """Where each vehicle mostly drove each day, which is where to look into a loss."""
-    main = zone_activity(zoned_readings).where("is_main")
-    return main.select(*VEHICLE_DAY, F.col("zone").alias("main_zone"))
+def daily_profit(readings: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Profit of every vehicle-day that has a fare or an expense row."""
+    profit = _against_costs(vehicle_day_earnings(readings), expenses)
+    return profit.select("report_date", *PROFIT_REPORT)
 
 
-def daily_profit(readings: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Profit of every vehicle-day that has a fare or an expense row.
+def daily_profit_with_zone(zoned_readings: DataFrame, expenses: DataFrame) -> DataFrame:
+    """`daily_profit` with each vehicle's `main_zone`, null if it sent nothing that day.
+
+    The main zone is where to look into a loss. It comes from the same scan as the fares.
+    """
+    is_fare, counted = F.col("is_fare"), F.col("counted")
+    busiest = F.min(F.when(~is_fare, F.struct(-F.col("readings"), counted)))
+    driven = (
+        with_counted(by_vehicle_day(zoned_readings), "zone")
+        .groupBy(*VEHICLE_DAY, is_fare, counted)
+        .agg(F.count("*").alias("readings"), F.sum(cents()).alias("cents"))
+        .groupBy(*VEHICLE_DAY)
+        .agg(
+            busiest["counted"].alias("main_zone"),
+            F.count(F.when(is_fare, counted)).alias("trips"),
+            F.when(F.some(is_fare), cents_total(F.when(is_fare, F.col("cents")))).alias("earnings"),
+        )
+    )
+    figures = (name for name in PROFIT_REPORT if name != "vehicle_id")
+    return _against_costs(driven, expenses).select(*VEHICLE_DAY, "main_zone", *figures)
+
+
+def _against_costs(earned: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Add costs and profit to the `trips` and `earnings` of vehicle-days, null without a fare.
 
     The join is a full one because a vehicle with costs and no trips is the loss most worth finding.
     """
@@ -57,27 +79,21 @@ def daily_profit(readings: DataFrame, expenses: DataFrame) -> DataFrame:
     amounts = {name: or_zero(name) for name in ("earnings", "fuel_cost", "maintenance_cost")}
     return (
         first_per_vehicle_day(expenses)
-        .join(vehicle_day_earnings(readings), VEHICLE_DAY, "full")
-        .withColumns(amounts)
+        .withColumn("is_billed", F.lit(True))
+        .join(earned, VEHICLE_DAY, "full")
+        .where("is_billed OR earnings IS NOT NULL")
+        .withColumns({**amounts, "trips": F.zeroifnull("trips")})
         .withColumn("total_cost", F.expr("fuel_cost + maintenance_cost").cast(MONEY))
         .withColumn("profit", F.expr("earnings - total_cost").cast(MONEY))
         .withColumns(
             {
-                "trips": F.zeroifnull("trips"),
                 "profit_margin": F.when(earnings > 0, ratio(profit, earnings, RATE)),
                 "is_unprofitable": profit < 0,
             }
         )
-        .select("report_date", *PROFIT_REPORT)
     )
 
 
-def daily_profit_with_zone(zoned_readings: DataFrame, expenses: DataFrame) -> DataFrame:
-    """`daily_profit` with each vehicle's `main_zone`, null if it sent nothing that day."""
-    profit = daily_profit(zoned_readings, expenses)
-    return main_zones(zoned_readings).join(profit, VEHICLE_DAY, "right")
-
-
 def as_stored(profit: DataFrame, now: datetime) -> DataFrame:
     """Profit rows as the profit table holds them: stamped, and with a definite service flag."""
     stamped = profit.withColumn("computed_at", instant(now))

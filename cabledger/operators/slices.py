@@ -14,7 +14,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.lookup import array_literal, last_at_or_below
+from cabledger.functions.lookup import array_literal, with_last_at_or_below
 
 MIN_SLICE_ROWS = 25_000
 _MAX_SLICES = 20_000
@@ -46,23 +46,22 @@ class Slices:
             for key, own in cuts.items()
             for start in (key + (None,) * len(order), *sorted(set(own)))
         ]
-        if not cuts:
+        self.has_hot_key = bool(cuts)
+        if not self.has_hot_key:
             self.rows = rows.withColumn(_SLICE, F.lit(0))
             return
         if any(len(set(own)) < len(own) for own in cuts.values()):
             # Copies of one row fill more than a slice, and no cut can part them.
             rows = rows.distinct()
 
-        starts = array_literal(
-            [dict(zip(places.columns, start)) for start in self._starts],
-            places.schema.simpleString(),
-        )
+        starts = [dict(zip(places.columns, start)) for start in self._starts]
+        place, kind = F.struct(*fields), places.schema.simpleString()
+        own_start = F.get(array_literal(starts, kind), _SLICE)
+        self._is_cut = own_start == place
         self._may_be_hot = _all(F.col(k).isin(set(hot)) for k, hot in zip(keys, zip(*cuts)))
-        self._is_cut = F.get(starts, _SLICE) == F.struct(*fields)
-        found = last_at_or_below(starts, len(self._starts), F.struct(*fields))
-        is_hot = _all(F.get(starts, _SLICE)[key] == F.col(key) for key in keys)
-        searched = rows.withColumn(_SLICE, F.when(self._may_be_hot, found))
-        self.rows = searched.withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)))
+        rows = with_last_at_or_below(rows, _SLICE, starts, kind, F.when(self._may_be_hot, place))
+        is_hot = _all(own_start[key] == F.col(key) for key in keys)
+        self.rows = rows.withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)))
 
     def with_previous(self, *columns: str) -> DataFrame:
         """Each row once, with the order and given columns of the row before as `previous_...`."""
@@ -78,7 +77,7 @@ class Slices:
         # A cut is itself a row. It goes to the slices on both sides, so neighbours always meet, and
         # is reported from its `home`: the slice that it starts (0) or the one that it ends (-1).
         rows, is_home = self.rows, F.lit(True)
-        if self._starts:
+        if self.has_hot_key:
             rows = rows.withColumn("_side", F.explode_outer(F.when(self._is_cut, F.lit([-1, 0]))))
             rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.zeroifnull("_side"))
             is_home = F.isnull("_side") | (F.col("_side") == home)
@@ -107,7 +106,7 @@ class Slices:
         `summary` aggregates a slice to a few whole numbers, and `followed_by` joins the summaries
         of two consecutive stretches. This reads the hot keys at once and collects a row per slice.
         """
-        if not self._starts:
+        if not self.has_hot_key:
             return [F.lit(None).cast("bigint") for _ in summary]
         hot = rows.where(self._may_be_hot).groupBy(_SLICE)
         summaries = dict(hot.agg(F.array(*summary)).collect())

@@ -4,7 +4,6 @@ These are plain aggregations. Spark combines them before the shuffle and spreads
 count over the counted values, so one busy zone or hour never lands in a single task.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,30 +12,27 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import HOUR, hour_of_day, period_number, period_start, utc_date
 from cabledger.functions.lookup import listed
 from cabledger.functions.money import cents, cents_total, fare_total, ratio
-from cabledger.functions.telemetry import ENROUTE, IDLE, ON_TRIP, STATUSES, has_status, paid_trip
+from cabledger.functions.telemetry import ENROUTE, ON_TRIP, STATUSES, has_status, with_counted
 from cabledger.schemas import ZONE_WINDOWS
 
 
-def window_measures(distinct: Callable[[Column], Column] = F.count_distinct) -> list[Column]:
-    """The aggregates of a zone and window. The batch and live layers differ only in `distinct`.
+def status_events() -> dict[str, Column]:
+    """The readings that each of a window's three status counts counts."""
+    return {f"{status}_events": has_status(status) for status in STATUSES}
 
-    A vehicle is active if it was seen at all, and the idle ratio is a share of readings.
-    """
-    on_trip, idle, enroute = (F.count_if(has_status(s)) for s in (ON_TRIP, IDLE, ENROUTE))
-    return [
-        distinct(F.col("vehicle_id")).alias("active_vehicles"),
-        on_trip.alias("on_trip_events"),
-        idle.alias("idle_events"),
-        enroute.alias("enroute_events"),
-        ratio(idle, F.greatest(on_trip + idle + enroute, F.lit(1))).alias("idle_ratio"),
-        distinct(paid_trip()).alias("trips_completed"),
-        fare_total().alias("earnings"),
-    ]
+
+def idle_ratio() -> Column:
+    """The idle share of a window's readings with a known status, 0 if it has none."""
+    known = F.expr("greatest(on_trip_events + idle_events + enroute_events, 1)")
+    return ratio(F.col("idle_events"), known)
 
 
 def zone_windows(zoned_readings: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """Exact metrics per tumbling window and zone. Late and repeated readings all count."""
-    return _by_window(zoned_readings, window)
+    """Exact metrics per tumbling window and zone. Late and repeated readings all count.
+
+    A vehicle is active in a window if it was seen there at all.
+    """
+    return _by_window(zoned_readings, window).select(*ZONE_WINDOWS)
 
 
 def merged_zone_windows(landed: DataFrame, live: DataFrame, window: timedelta = HOUR) -> DataFrame:
@@ -44,25 +40,35 @@ def merged_zone_windows(landed: DataFrame, live: DataFrame, window: timedelta =
 
     The readings are merged before counting, since distinct counts cannot be added up afterwards.
     """
-    both = landed.withColumn("is_live", F.lit(False)).unionByName(
-        live.withColumn("is_live", F.lit(True)), allowMissingColumns=True
-    )
-    origin = F.when(F.every("is_live"), "live").when(F.some("is_live"), "both").otherwise("lake")
-    return _by_window(both, window, origin=origin)
+    both = landed.unionByName(live.withColumn("is_live", F.lit(True)), allowMissingColumns=True)
+    windows = _by_window(both, window, landed=F.isnull("is_live"), live=F.col("is_live"))
+    origin = F.expr("CASE WHEN live = 0 THEN 'lake' WHEN landed = 0 THEN 'live' ELSE 'both' END")
+    return windows.select(*ZONE_WINDOWS, origin.alias("origin"))
 
 
-def _by_window(zoned_readings: DataFrame, window: timedelta, **extra: Column) -> DataFrame:
-    number = F.col("window_number")
+def _by_window(zoned_readings: DataFrame, window: timedelta, **also: Column) -> DataFrame:
+    """The metrics, plus the number of readings that meet each further condition."""
+    conditions, number = {**status_events(), **also}, F.col("window_number")
+    counts = (F.count_if(met & ~F.col("is_fare")).alias(name) for name, met in conditions.items())
     return (
-        zoned_readings.groupBy(period_number("event_time", window).alias("window_number"), "zone")
-        .agg(*window_measures(), *(measure.alias(name) for name, measure in extra.items()))
+        with_counted(zoned_readings, "vehicle_id")
+        .withColumn("window_number", period_number("event_time", window))
+        .groupBy(number, "zone", "is_fare", "counted")
+        .agg(_fare_cents(), *counts)
+        .groupBy(number, "zone")
+        .agg(
+            _distinct_vehicles().alias("active_vehicles"),
+            _distinct_trips().alias("trips_completed"),
+            cents_total("cents").alias("earnings"),
+            *(F.sum(name).alias(name) for name in conditions),
+        )
         .withColumns(
             {
                 "window_start": period_start(number, window),
                 "window_end": period_start(number + 1, window),
+                "idle_ratio": idle_ratio(),
             }
         )
-        .select(*ZONE_WINDOWS, *extra)
     )
 
 
@@ -88,26 +94,19 @@ def earnings_rollup(zoned_readings: DataFrame) -> DataFrame:
 
     Distinct counts are exact at every level, and the total is there even without readings.
     """
-    levels = ["event_date", "zone"]
-    dated = zoned_readings.withColumn("event_date", utc_date("event_time"))
-    # A cube copies its input four times, so the readings are first reduced to what is counted.
-    sightings = dated.select(*levels, F.col("vehicle_id").alias("id")).distinct()
-    trips = (
-        dated.where(F.isnotnull("fare"))
-        .groupBy(*levels, F.col("trip_id").alias("id"))
-        .agg(F.sum(cents()).alias("cents"), F.lit(True).alias("is_trip"))
-    )
+    levels, value = ["event_date", "zone"], ["is_fare", "counted"]
+    # Grouping sets copy their input, so the readings are first reduced to what is counted.
     counted = (
-        sightings.unionByName(trips, allowMissingColumns=True)
+        with_counted(zoned_readings, "vehicle_id")
+        .withColumn("event_date", utc_date("event_time"))
+        .groupBy(*levels, *value)
+        .agg(_fare_cents())
         .groupingSets(
-            [[*level, "is_trip", "id"] for level in (levels, ["event_date"], ["zone"], [])],
-            *levels,
-            "is_trip",
-            "id",
+            [[*level, *value] for level in (levels, ["event_date"], ["zone"], [])], *levels, *value
         )
         .agg(F.sum("cents").alias("cents"))
     )
-    empty_total = listed(dated.sparkSession, "cents", [0], "bigint")
+    empty_total = listed(zoned_readings.sparkSession, "cents", [0], "bigint")
     level = (
         F.when(F.isnotnull("event_date") & F.isnotnull("zone"), "day_zone")
         .when(F.isnotnull("event_date"), "day")
@@ -118,9 +117,24 @@ def earnings_rollup(zoned_readings: DataFrame) -> DataFrame:
         counted.unionByName(empty_total, allowMissingColumns=True)
         .groupBy(*levels)
         .agg(
-            F.count_if(F.isnotnull("id") & F.isnull("is_trip")).alias("vehicles"),
-            F.count_if(F.isnotnull("id") & F.col("is_trip")).alias("trips"),
+            _distinct_vehicles().alias("vehicles"),
+            _distinct_trips().alias("trips"),
             cents_total("cents").alias("earnings"),
         )
         .select(level.alias("level"), "*")
     )
+
+
+def _fare_cents() -> Column:
+    """Aggregate over `with_counted` rows: the fares, each once."""
+    return F.sum(F.when(F.col("is_fare"), cents())).alias("cents")
+
+
+def _distinct_vehicles() -> Column:
+    """Aggregate over one row per `counted` value."""
+    return F.expr("count_if(NOT is_fare AND counted IS NOT NULL)")
+
+
+def _distinct_trips() -> Column:
+    """Aggregate over one row per `counted` value."""
+    return F.expr("count_if(is_fare AND counted IS NOT NULL)")

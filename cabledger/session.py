@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streaming jobs checkpoint the changes of every batch; this clears them once they are merged.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of the live job needs more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

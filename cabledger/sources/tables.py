@@ -133,7 +133,8 @@ class KeyedTable:
         The changes are computed once. Gives their number; without any, nothing is written.
         """
         changes = materialize(changes)
-        sizes = self._with_partitions(changes).groupBy(*self._partitions).count().collect()
+        folders = (F.expr(f"string({value}) AS {name}") for name, value in self._partitions.items())
+        sizes = changes.groupBy(*folders).count().collect()
         touched = {tuple(f"{name}={row[name]}" for name in self._partitions) for row in sizes}
         size = sum(row["count"] for row in sizes)
         if size:
@@ -147,7 +148,8 @@ class KeyedTable:
         version = f"version={max(numbers, default=0) + 1:010}-{load_id or uuid.uuid4().hex}"
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._schema.items())
         (
-            self._with_partitions(rows.selectExpr(*typed))
+            rows.selectExpr(*typed)
+            .withColumns({name: F.expr(value) for name, value in self._partitions.items()})
             .hint("rebalance", *self._partitions)
             .write.partitionBy(*self._partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -161,9 +163,6 @@ class KeyedTable:
         unused = set(self._complete_versions()) - set(self._current().values())
         return [self._folder / version for version in sorted(unused)]
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(value) for name, value in self._partitions.items()})
-
     def _complete_versions(self) -> list[str]:
         return [marker.split("/")[0] for marker in self._folder.glob("version=*/_SUCCESS")]
 

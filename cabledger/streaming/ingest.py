@@ -28,6 +28,8 @@ _POSITIONS = {
     "readings": "bigint",
 }
 SIGHTING = {**schemas.TRACKER_FIELDS, "event_time": "timestamp"}
+# At eight bytes each, these are 16 MB.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 class Quarantine(AppendTable):
@@ -102,15 +104,29 @@ def start_unique_readings(readings: DataFrame, sightings: Sightings, run: Run) -
     """
 
     def pass_new(batch: Batch) -> None:
-        fresh = batch.rows.withColumn("event_date", utc_date("event_time"))
-        days = [row.event_date for row in fresh.select("event_date").distinct().collect()]
+        sizes = dict(batch.rows.groupBy(utc_date("event_time")).count().collect())
         # What a stopped attempt at this batch left behind is about to be replaced.
-        seen = sightings.read(days).where(F.col("load_id") != batch.load_id)
-        sightings.append(fresh.subtract(seen.select(*fresh.columns)), batch.load_id)
+        seen = sightings.read(days=sizes).where(F.col("load_id") != batch.load_id)
+        if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
+            seen = _lookalikes(seen, batch.rows)
+        first_sightings = (
+            batch.rows.unionByName(seen, allowMissingColumns=True)
+            .groupBy(*SIGHTING)
+            .agg(F.count("load_id").alias("times_seen"))
+            .where("times_seen = 0")
+        )
+        sightings.append(first_sightings, batch.load_id)
 
     return run.start("unique-readings", readings.select(*SIGHTING), pass_new)
 
 
+def _lookalikes(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The sightings that may recur in a small batch, so that their whole days are not shuffled."""
+    fingerprint = F.xxhash64("vehicle_id", "event_time")
+    hashes = F.broadcast(batch.select(fingerprint.alias("hash")))
+    return seen.join(hashes, fingerprint == F.col("hash"), "left_semi")
+
+
 def expense_table(spark: SparkSession, path: str) -> AppendTable:
     """Typed expense rows by report date."""
     return AppendTable(spark, path, schemas.EXPENSES, "report_date")

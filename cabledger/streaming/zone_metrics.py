@@ -15,9 +15,10 @@ from cabledger.functions.clock import (
     micros_between,
     utc_date_sql,
 )
-from cabledger.functions.money import cents, cents_total
+from cabledger.functions.money import cents, cents_total, fare_total
+from cabledger.functions.telemetry import paid_trip
 from cabledger.operators.sketches import estimated_distinct
-from cabledger.operators.zone_metrics import window_measures
+from cabledger.operators.zone_metrics import idle_ratio, status_events
 from cabledger.parallel import together
 from cabledger.schemas import MONEY
 from cabledger.sources.lake import Lake
@@ -52,8 +53,19 @@ def start_zone_metrics(
     windows = (
         zoned_readings.withWatermark("event_time", interval(lateness))
         .groupBy(F.window("event_time", interval(window)), "zone")
-        .agg(*window_measures(estimated_distinct))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .agg(
+            estimated_distinct(F.col("vehicle_id")).alias("active_vehicles"),
+            estimated_distinct(paid_trip()).alias("trips_completed"),
+            fare_total().alias("earnings"),
+            *(F.count_if(met).alias(name) for name, met in status_events().items()),
+        )
+        .withColumns(
+            {
+                "window_start": F.col("window.start"),
+                "window_end": F.col("window.end"),
+                "idle_ratio": idle_ratio(),
+            }
+        )
     )
 
     def publish(batch: Batch) -> None:

@@ -13,13 +13,14 @@ from tests.support import NOW, frame
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session. Its time zone is not UTC, so that any result that depends on it fails."""
+    """A strict local session: not in UTC, and failing if generated code does not compile."""
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.codegen.fallback", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
