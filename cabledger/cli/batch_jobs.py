@@ -23,7 +23,7 @@ from cabledger.sources.database import StagingTable
 from cabledger.sources.lake import ROWS_PER_FILE, Lake
 from cabledger.sources.landing import LandingFolder
 from cabledger.sources.report_files import ReportFolder
-from cabledger.sources.store import Store
+from cabledger.sources.store import TABLE_NAMES, Store
 
 # JDBC properties, and the variables that keep them off the command line.
 _CREDENTIALS = {"user": "CABLEDGER_JDBC_USER", "password": "CABLEDGER_JDBC_PASSWORD"}
@@ -58,7 +58,7 @@ def register(commands) -> None:
     add_topic(parser)
 
     parser = add_command(commands, export, "store")
-    add_days(parser, otherwise="all")
+    parser.add_argument("name", choices=TABLE_NAMES)
     parser.add_argument("--jdbc-url", required=True)
     parser.add_argument("--table", required=True, help="the staging table, which is replaced")
     parser.add_argument("--connections", type=int, default=4, help="most tasks writing at once")
@@ -107,13 +107,12 @@ def republish(spark: SparkSession, options: Namespace) -> None:
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
-    """Load profit rows into a staging table of a SQL database.
+    """Load a table of the store into a staging table of a SQL database.
 
     The login is taken from CABLEDGER_JDBC_USER and CABLEDGER_JDBC_PASSWORD.
     """
     login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    table = Store(spark, options.store).profit
-    rows = table.read() if options.days is None else table.read(report_date=options.days)
+    rows = getattr(Store(spark, options.store), options.name).read()
     StagingTable(options.jdbc_url, options.table, login, options.connections).overwrite(rows)
 
 

@@ -1,71 +1,154 @@
 """Commands that follow a stream. Each resumes from its checkpoint when it is started again."""
 
 from argparse import ArgumentParser, Namespace
-
-from pyspark.sql import SparkSession
-
-from cabledger.cli.options import add_command, add_multiline, add_span, add_topic, topic_of
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabledger.cli.options import (
+    Command,
+    add_command,
+    add_multiline,
+    add_span,
+    add_topic,
+    topic_of,
+)
 from cabledger.functions.clock import HOUR, SECOND
+from cabledger.operators.expenses import normalize
 from cabledger.operators.idle_spells import IDLE_LIMIT
+from cabledger.operators.messages import parse
 from cabledger.operators.zones import ZoneMap, zone_map
 from cabledger.schemas import ZONES, ddl
 from cabledger.sources.csv_files import DIALECT
 from cabledger.sources.lake import Lake
 from cabledger.sources.landing import LandingFolder
 from cabledger.sources.store import Store
+from cabledger.sources.topics import Topic
 from cabledger.streaming.batches import Run, wait_for
-from cabledger.streaming.ingest import Quarantine, expense_table, start_expense_ingest
+from cabledger.streaming.ingest import (
+    PositionLog,
+    Quarantine,
+    expense_table,
+    start_expense_ingest,
+    start_lake_ingest,
+)
+from cabledger.streaming.pickup_waits import start_pickup_waits, waits_table
+from cabledger.streaming.running_profit import running_profit_table, start_running_profit
 from cabledger.streaming.speed_layer import start_speed_layer
-from cabledger.streaming.zone_metrics import LATENESS
+from cabledger.streaming.unique_readings import sightings_table, start_unique_readings
+from cabledger.streaming.zone_metrics import LATENESS, lateness_table, start_lateness_audit
 
 
 def register(commands) -> None:
     """Add this module's subcommands."""
-    parser = add_command(commands, live, "lake", "store", "checkpoint")
-    parser.add_argument("--zones", required=True, metavar="PATH", help="boxes, as Parquet or .csv")
-    add_topic(parser)
-    parser.add_argument(
-        "--start",
-        choices=["earliest", "latest"],
-        help="where a new job joins the topic (default: latest on Kafka, earliest in a folder)",
-    )
-    parser.add_argument("--fail-on-loss", action="store_true", help="stop if messages were lost")
-    parser.add_argument("--batch-limit", type=int, help="most messages, or files, in one batch")
-    parser.add_argument("--quarantine", metavar="FOLDER", help="where unreadable messages go")
+    parser = _add_topic_job(commands, live, "zones", "lake", "store")
+    _add_quarantine(parser)
     add_span(parser, "--window", HOUR, "length of a zone metrics window")
     add_span(parser, "--lateness", LATENESS, "how long a window stays open after its end")
     add_span(parser, "--idle-limit", IDLE_LIMIT, "idle time that raises an alert")
-    _add_trigger(parser)
 
-    parser = add_command(commands, watch_expenses, "landing", "expenses", "checkpoint")
+    parser = _add_topic_job(commands, ingest, "zones", "lake")
+    _add_quarantine(parser)
+    parser.add_argument("--positions", metavar="PATH", help="a log of what each batch covered")
+
+    parser = add_command(commands, watch_expenses, "landing", "table")
     add_multiline(parser)
-    _add_trigger(parser)
+    _add_run(parser)
+
+    add_multiline(_add_topic_job(commands, running_profit, "landing", "table"))
+    _add_topic_job(commands, pickup_waits, "zones", "table")
+    _add_topic_job(commands, unique_readings, "table")
+
+    parser = _add_topic_job(commands, lateness_audit, "zones", "lake", "table")
+    add_span(parser, "--lateness", LATENESS, "the allowance to try out")
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
     """Feed the lake, vehicle status, idle alerts, zone metrics and heartbeats from a topic."""
-    start = {"from_start": options.start == "earliest"} if options.start else {}
     queries = start_speed_layer(
-        topic_of(options, options.batch_limit, fail_on_loss=options.fail_on_loss, **start),
-        _zones(spark, options.zones),
+        _topic(options),
+        _zones(spark, options),
         Lake(spark, options.lake),
         Store(spark, options.store),
         _run(options),
         window=options.window,
         lateness=options.lateness,
         idle_limit=options.idle_limit,
-        quarantine=Quarantine(spark, options.quarantine) if options.quarantine else None,
+        quarantine=options.quarantine and Quarantine(spark, options.quarantine),
     )
     wait_for(*queries)
 
 
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Only land a topic's readings in a lake, which no other job may feed from the same topic."""
+    query = start_lake_ingest(
+        _topic(options),
+        _zones(spark, options),
+        Lake(spark, options.lake),
+        _run(options),
+        quarantine=options.quarantine and Quarantine(spark, options.quarantine),
+        positions=options.positions and PositionLog(spark, options.positions),
+    )
+    wait_for(query)
+
+
 def watch_expenses(spark: SparkSession, options: Namespace) -> None:
     """Take in each daily expense file once, as it lands."""
     landing = LandingFolder(spark, options.landing, options.multiline)
-    wait_for(start_expense_ingest(landing, expense_table(spark, options.expenses), _run(options)))
+    wait_for(start_expense_ingest(landing, expense_table(spark, options.table), _run(options)))
+
+
+def running_profit(spark: SparkSession, options: Namespace) -> None:
+    """Track each vehicle's fares against yesterday's costs, and note when it breaks even."""
+    landing = LandingFolder(spark, options.landing, options.multiline)
+
+    def expenses_of(days: Sequence[date]) -> DataFrame:
+        return normalize(landing.rows(set(days) & set(landing.days())))
+
+    table = running_profit_table(spark, options.table)
+    wait_for(start_running_profit(_readings(spark, options), expenses_of, table, _run(options)))
 
 
-def _add_trigger(parser: ArgumentParser) -> None:
+def pickup_waits(spark: SparkSession, options: Namespace) -> None:
+    """Keep each trip's wait from dispatch to pickup."""
+    readings = _zones(spark, options).label(_readings(spark, options))
+    wait_for(start_pickup_waits(readings, waits_table(spark, options.table), _run(options)))
+
+
+def unique_readings(spark: SparkSession, options: Namespace) -> None:
+    """Pass each reading on once, without its resends."""
+    table = sightings_table(spark, options.table)
+    wait_for(start_unique_readings(_readings(spark, options), table, _run(options)))
+
+
+def lateness_audit(spark: SparkSession, options: Namespace) -> None:
+    """Like `ingest`, but also tally what a lateness allowance would drop from live metrics."""
+    readings = _zones(spark, options).label(_readings(spark, options))
+    lake, table = Lake(spark, options.lake), lateness_table(spark, options.table)
+    wait_for(start_lateness_audit(readings, lake, table, _run(options), options.lateness))
+
+
+def _add_topic_job(commands, run: Command, *paths: str) -> ArgumentParser:
+    parser = add_command(commands, run, *paths)
+    add_topic(parser)
+    parser.add_argument(
+        "--start",
+        choices=["earliest", "latest"],
+        help="where a new job joins the topic (default: latest on Kafka, earliest in a folder)",
+    )
+    parser.add_argument("--fail-on-loss", action="store_true", help="stop if messages were lost")
+    parser.add_argument("--batch-limit", type=int, help="most messages, or files, in one batch")
+    _add_run(parser)
+    return parser
+
+
+def _add_quarantine(parser: ArgumentParser) -> None:
+    parser.add_argument("--quarantine", metavar="PATH", help="where unreadable messages go")
+
+
+def _add_run(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, metavar="PATH", help="the job's progress")
     add_span(parser, "--trigger", 10 * SECOND, "how often to look for input")
     parser.add_argument("--once", action="store_true", help="take in what is waiting, then stop")
 
@@ -74,8 +157,17 @@ def _run(options: Namespace) -> Run:
     return Run(options.checkpoint, every=None if options.once else options.trigger)
 
 
-def _zones(spark: SparkSession, path: str) -> ZoneMap:
+def _topic(options: Namespace) -> Topic:
+    start = {"from_start": options.start == "earliest"} if options.start else {}
+    return topic_of(options, options.batch_limit, fail_on_loss=options.fail_on_loss, **start)
+
+
+def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
+    return parse(_topic(options).stream(spark, options.checkpoint))
+
+
+def _zones(spark: SparkSession, options: Namespace) -> ZoneMap:
     reader = spark.read.schema(ddl(ZONES))
-    if path.endswith(".csv"):
-        return zone_map(reader.options(**DIALECT, enforceSchema=False, mode="FAILFAST").csv(path))
-    return zone_map(reader.parquet(path))
+    if not options.zones.endswith(".csv"):
+        return zone_map(reader.parquet(options.zones))
+    return zone_map(reader.csv(options.zones, **DIALECT, enforceSchema=False, mode="FAILFAST"))

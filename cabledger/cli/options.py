@@ -12,25 +12,25 @@ from cabledger.sources.topics import FolderTopic, KafkaTopic, Topic
 # A command gives an exit status, or nothing if it can only fail by raising.
 Command = Callable[[SparkSession, Namespace], int | None]
 
-_FOLDERS = {
+_PATHS = {
     "lake": "the lake of all readings",
     "landing": "where the daily expense files land",
     "store": "the five result tables",
     "reports": "where the daily CSV and HTML reports go",
-    "checkpoint": "where the job keeps its progress",
-    "expenses": "the table of typed expense rows",
+    "zones": "the boxes that name areas, as Parquet or .csv",
+    "table": "the table that the job keeps",
     "into": "the lake that receives the compacted days",
     "snapshot": "an export of the fleet's tables",
 }
 
 
-def add_command(commands, run: Command, *folders: str) -> ArgumentParser:
-    """Add a subcommand named and described by its function, with the folders that it requires."""
+def add_command(commands, run: Command, *paths: str) -> ArgumentParser:
+    """Add a subcommand named and described by its function, with the paths that it requires."""
     name, summary = run.__name__.replace("_", "-"), run.__doc__.splitlines()[0]
     parser = commands.add_parser(name, help=summary, description=run.__doc__)
     parser.set_defaults(run=run)
-    for folder in folders:
-        parser.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=_FOLDERS[folder])
+    for path in paths:
+        parser.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
     return parser
 
 

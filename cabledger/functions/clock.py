@@ -45,7 +45,7 @@ def period_number(time: Column | str, length: timedelta) -> Column:
 
 def period_start(number: Column, length: timedelta) -> Column:
     """The first instant of a numbered period."""
-    return F.timestamp_seconds(number * (length // SECOND))
+    return F.timestamp_seconds(number.cast("bigint") * (length // SECOND))
 
 
 def hour_number(moment: datetime) -> int:
@@ -80,7 +80,7 @@ def utc_text(time: str) -> Column:
 
 def midnight(day: Column | str) -> Column:
     """The instant at which a UTC date begins."""
-    return period_start(F.unix_date(day).cast("bigint"), DAY)
+    return period_start(F.unix_date(day), DAY)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -9,6 +9,7 @@ from cabledger.functions.clock import HOUR, hour_number, period_number, period_s
 from cabledger.functions.lookup import listed
 from cabledger.functions.telemetry import has_fare
 from cabledger.operators.zones import UNKNOWN
+from cabledger.scratch import materialize
 
 # The number of expected trips at which a zone's own history weighs as much as the fleet's rhythm.
 _PRIOR_TRIPS = 50
@@ -29,11 +30,12 @@ def forecast_trips(
     """
     start, split, end = map(hour_number, (learn_from, forecast_from, forecast_until))
     hour, trips = F.col("hour"), F.zeroifnull("trips")
-    completed = (
-        zoned_readings.where(has_fare())
+    first, after = (period_start(F.lit(number), HOUR) for number in (start, end))
+    time = F.col("event_time")
+    completed = materialize(
+        zoned_readings.where(has_fare() & (time >= first) & (time < after))
         .groupBy(period_number("event_time", HOUR).alias("hour"), "zone")
         .agg(F.count_distinct("trip_id").alias("trips"))
-        .where(hour.between(start, end - 1))
     )
     unknown = listed(zones.sparkSession, "zone", [UNKNOWN], "string")
     every_hour = F.explode(F.sequence(F.lit(start), F.lit(end - 1)).cast("array<bigint>"))

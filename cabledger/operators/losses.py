@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import utc_date
-from cabledger.functions.money import fare_total, or_zero, ratio, total
-from cabledger.functions.telemetry import has_fare
+from cabledger.functions.money import cents, cents_total, or_zero, ratio, total
 from cabledger.operators.expenses import VEHICLE_DAY, first_per_vehicle_day
+from cabledger.operators.joins import join_back
 from cabledger.operators.ordering import middle_values
-from cabledger.operators.profit import by_vehicle_day
+from cabledger.operators.profit import against_costs, vehicle_day_earnings
 from cabledger.schemas import MONEY, RATE
 from cabledger.scratch import materialize
 
@@ -97,17 +97,18 @@ def losses_by_cause(profit: DataFrame, long_idle_spells: DataFrame) -> DataFrame
     )
 
 
-def late_fare_restatement(profit: DataFrame, readings: DataFrame) -> DataFrame:
+def late_fare_restatement(readings: DataFrame, expenses: DataFrame) -> DataFrame:
     """Vehicle-days that a report made at midnight got wrong, because fares arrived after it."""
-    late = (
-        by_vehicle_day(readings.where(has_fare()))
-        .where(utc_date("arrived_at") > F.col("report_date"))
-        .groupBy(*VEHICLE_DAY)
-        .agg(F.count("*").alias("late_fares"), fare_total().alias("late_earnings"))
+    late = F.when(utc_date("arrived_at") > F.col("report_date"), cents())
+    earned = vehicle_day_earnings(
+        readings, late_fares=F.count(late), late_earnings=cents_total(late)
     )
+    restated = against_costs(earned, expenses).where("late_fares > 0")
     at_close = F.expr("profit - late_earnings").cast(MONEY)
-    return late.join(profit, VEHICLE_DAY).select(
-        *late.columns,
+    return restated.select(
+        *VEHICLE_DAY,
+        "late_fares",
+        "late_earnings",
         at_close.alias("profit_at_close"),
         "profit",
         ((at_close < 0) != F.col("is_unprofitable")).alias("verdict_changed"),
@@ -146,4 +147,4 @@ def fuel_cost_outliers(profit: DataFrame, factor: Decimal = Decimal("1.5")) -> D
         "report_date", F.col("lower_middle").alias("day_median")
     )
     excessive = F.col("cost_per_km") > F.col("day_median") * factor
-    return bills.join(medians, "report_date").where(excessive)
+    return join_back(bills, medians, ["report_date"]).where(excessive)

@@ -6,7 +6,7 @@ reduced to one row per key before it is joined.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import instant, utc_date
@@ -22,12 +22,19 @@ def by_vehicle_day(readings: DataFrame) -> DataFrame:
     return named.withColumn("report_date", utc_date("event_time"))
 
 
-def vehicle_day_earnings(readings: DataFrame) -> DataFrame:
-    """Completed trips and their fares. A trip over midnight belongs to its drop-off date."""
+def vehicle_day_earnings(readings: DataFrame, **also: Column) -> DataFrame:
+    """Completed trips, their fares, and any further aggregates over the readings with a fare.
+
+    A trip over midnight belongs to its drop-off date.
+    """
     return (
         by_vehicle_day(readings.where(has_fare()))
         .groupBy(*VEHICLE_DAY)
-        .agg(F.count_distinct("trip_id").alias("trips"), fare_total().alias("earnings"))
+        .agg(
+            F.count_distinct("trip_id").alias("trips"),
+            fare_total().alias("earnings"),
+            *(aggregate.alias(name) for name, aggregate in also.items()),
+        )
     )
 
 
@@ -44,7 +51,7 @@ def zone_activity(zoned_readings: DataFrame) -> DataFrame:
 
 def daily_profit(readings: DataFrame, expenses: DataFrame) -> DataFrame:
     """Profit of every vehicle-day that has a fare or an expense row."""
-    profit = _against_costs(vehicle_day_earnings(readings), expenses)
+    profit = against_costs(vehicle_day_earnings(readings), expenses)
     return profit.select("report_date", *PROFIT_REPORT)
 
 
@@ -67,10 +74,10 @@ def daily_profit_with_zone(zoned_readings: DataFrame, expenses: DataFrame) -> Da
         )
     )
     figures = (name for name in PROFIT_REPORT if name != "vehicle_id")
-    return _against_costs(driven, expenses).select(*VEHICLE_DAY, "main_zone", *figures)
+    return against_costs(driven, expenses).select(*VEHICLE_DAY, "main_zone", *figures)
 
 
-def _against_costs(earned: DataFrame, expenses: DataFrame) -> DataFrame:
+def against_costs(earned: DataFrame, expenses: DataFrame) -> DataFrame:
     """Add costs and profit to the `trips` and `earnings` of vehicle-days, null without a fare.
 
     The join is a full one because a vehicle with costs and no trips is the loss most worth finding.

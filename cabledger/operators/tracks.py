@@ -13,39 +13,38 @@ from cabledger.operators.slices import Slices
 TOP_SPEED_KMH = 150
 
 
-def steps(readings: DataFrame, *track: str, top_speed: float = TOP_SPEED_KMH) -> DataFrame:
-    """Each move between consecutive real positions of a track, named by the reading that ends it.
+def with_steps(positions: DataFrame, *track: str, top_speed: float = TOP_SPEED_KMH) -> DataFrame:
+    """Each reading once, with the `gap_seconds` and `distance_km` since the last on its track.
 
-    A move `is_jump` if it is longer than the top speed covers in its time.
+    A step `is_jump` if it is longer than the top speed covers in its time. All three are null for
+    the first reading of a track.
     """
-    positions = readings.where(on_globe()).select(*track, *EVENT_ORDER, "lat", "lon")
-    for key in track:
-        positions = positions.where(F.isnotnull(key))
+    step = {
+        "gap_seconds": seconds_between("previous_event_time", "event_time"),
+        "distance_km": great_circle_km("previous_lat", "previous_lon", "lat", "lon"),
+    }
     return (
         Slices(positions, track, EVENT_ORDER)
         .with_previous("lat", "lon")
-        .where(F.isnotnull("previous_event_seq"))
-        .select(
-            "event_seq",
-            F.col("previous_event_seq").alias("previous_seq"),
-            *track,
-            "event_time",
-            seconds_between("previous_event_time", "event_time").alias("gap_seconds"),
-            great_circle_km("previous_lat", "previous_lon", "lat", "lon").alias("distance_km"),
-        )
+        .withColumns(step)
         .withColumn("is_jump", F.col("distance_km") > F.col("gap_seconds") * top_speed / 3600)
     )
 
 
 def position_jumps(readings: DataFrame, top_speed: float = TOP_SPEED_KMH) -> DataFrame:
     """Impossible moves, which expose faulty trackers and vehicles that share an id."""
-    return steps(readings, "vehicle_id", top_speed=top_speed).where("is_jump").drop("is_jump")
+    jumps = _vehicle_steps(readings, top_speed).where("is_jump")
+    return jumps.withColumnRenamed("previous_event_seq", "previous_seq").select(
+        "event_seq", "previous_seq", "vehicle_id", "event_time", "gap_seconds", "distance_km"
+    )
 
 
-def distance_reconciliation(readings: DataFrame, expenses: DataFrame) -> DataFrame:
+def distance_reconciliation(
+    readings: DataFrame, expenses: DataFrame, top_speed: float = TOP_SPEED_KMH
+) -> DataFrame:
     """The distance that a garage reported for a vehicle-day beside what its tracker saw."""
     tracked = (
-        by_vehicle_day(steps(readings, "vehicle_id").where("NOT is_jump"))
+        by_vehicle_day(_vehicle_steps(readings, top_speed).where("NOT is_jump"))
         .groupBy(*VEHICLE_DAY)
         .agg(F.sum("distance_km").alias("tracked_km"))
     )
@@ -59,3 +58,9 @@ def distance_reconciliation(readings: DataFrame, expenses: DataFrame) -> DataFra
             F.try_divide("distance_covered", "tracked_km").alias("reported_ratio"),
         )
     )
+
+
+def _vehicle_steps(readings: DataFrame, top_speed: float) -> DataFrame:
+    located = readings.where(F.isnotnull("vehicle_id") & on_globe())
+    positions = located.select("vehicle_id", *EVENT_ORDER, "lat", "lon")
+    return with_steps(positions, "vehicle_id", top_speed=top_speed)

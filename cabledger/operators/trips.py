@@ -3,14 +3,15 @@
 The pickup is a trip's first on_trip reading and the drop-off its last reading with a fare.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import seconds_between
+from cabledger.functions.geo import on_globe
 from cabledger.functions.money import cents, from_cents, total
-from cabledger.functions.telemetry import ON_TRIP, has_fare, has_status
+from cabledger.functions.telemetry import EVENT_ORDER, ON_TRIP, has_fare, has_status
 from cabledger.operators.ordering import middle_values
-from cabledger.operators.tracks import steps
+from cabledger.operators.tracks import with_steps
 from cabledger.operators.zones import ZoneMap
 from cabledger.scratch import materialize
 
@@ -23,9 +24,9 @@ def of_trips(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("vehicle_id") & F.isnotnull("trip_id"))
 
 
-def trip_ends(readings: DataFrame) -> DataFrame:
-    """When and where each trip began and ended, its outcome and its fare, in one aggregation."""
-    place = ("event_time", "event_seq", "lat", "lon")
+def trip_ends(readings: DataFrame, **also: Column) -> DataFrame:
+    """When and where each trip began and ended, its outcome and fare, and further aggregates."""
+    place = (*EVENT_ORDER, "lat", "lon")
     trips = (
         of_trips(readings)
         .groupBy(*TRIP)
@@ -33,6 +34,7 @@ def trip_ends(readings: DataFrame) -> DataFrame:
             F.min("event_time").alias("requested_at"),
             F.min(F.when(has_status(ON_TRIP), F.struct(*place))).alias("pickup"),
             F.max(F.when(has_fare(), F.struct(*place, "fare"))).alias("dropoff"),
+            *(aggregate.alias(name) for name, aggregate in also.items()),
         )
     )
     outcome = (
@@ -50,6 +52,7 @@ def trip_ends(readings: DataFrame) -> DataFrame:
             for field, name in (("event_time", "at"), ("lat", "lat"), ("lon", "lon"))
         ),
         from_cents(cents("dropoff.fare")).alias("fare"),
+        *also,
     )
 
 
@@ -63,20 +66,17 @@ def with_end_zones(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     return trips
 
 
-def with_distance(trips: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add `distance_km`, driven with the passenger on board, leaving out impossible moves."""
-    distances = (
-        steps(readings.where(has_status(ON_TRIP)), *TRIP)
-        .where("NOT is_jump")
-        .groupBy(*TRIP)
-        .agg(F.sum("distance_km").alias("distance_km"))
-    )
-    return trips.join(distances, TRIP, "left").fillna({"distance_km": 0.0})
+def measured_trips(readings: DataFrame) -> DataFrame:
+    """`trip_ends` with the `distance_km` driven with the passenger, without impossible moves."""
+    on_board = (has_status(ON_TRIP) & on_globe()).eqNullSafe(True).alias("on_board")
+    rows = of_trips(readings).select(*TRIP, on_board, *EVENT_ORDER, "lat", "lon", "status", "fare")
+    driven = F.expr("sum(IF(on_board AND NOT is_jump, distance_km, 0))")
+    return trip_ends(with_steps(rows, *TRIP, "on_board"), distance_km=driven)
 
 
 def trip_summaries(readings: DataFrame, zones: ZoneMap) -> DataFrame:
     """Everything known about each trip, including those that were cancelled or never paid."""
-    trips = with_end_zones(with_distance(trip_ends(readings), readings), zones)
+    trips = with_end_zones(measured_trips(readings), zones)
     ends = (f"{end}_{name}" for end in _ENDS for name in ("at", "lat", "lon", "zone"))
     return trips.select(*TRIP, "outcome", "requested_at", *ends, "distance_km", "fare")
 

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.models import clusters, demand, fares, loss_risk
-from cabledger.operators.trips import trip_ends, with_distance, with_end_zones
+from cabledger.operators.trips import measured_trips, trip_ends, with_end_zones
 from cabledger.queries import defaults
 from cabledger.sources.snapshot import Snapshot
 
@@ -25,8 +25,7 @@ def fare_model(
     spark: SparkSession, folder: str, train_before: datetime = defaults.TARIFF_LEARNED_BEFORE
 ) -> DataFrame:
     """Later trips priced by the tariff learned from earlier ones, with overcharging flagged."""
-    readings = Snapshot(spark, folder).readings
-    return fares.check_fares(with_distance(trip_ends(readings), readings), train_before)
+    return fares.check_fares(measured_trips(Snapshot(spark, folder).readings), train_before)
 
 
 def loss_risk_model(

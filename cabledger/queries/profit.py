@@ -111,8 +111,7 @@ def losses_by_idle_and_service(spark: SparkSession, folder: str) -> DataFrame:
 def late_fare_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle-days, and verdicts, that change with the fares that arrived after midnight."""
     snapshot = Snapshot(spark, folder)
-    profit = ledger.daily_profit(snapshot.readings, snapshot.expenses)
-    return losses.late_fare_restatement(profit, snapshot.readings)
+    return losses.late_fare_restatement(snapshot.readings, snapshot.expenses)
 
 
 def unbilled_vehicle_days(spark: SparkSession, folder: str) -> DataFrame:

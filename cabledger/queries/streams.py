@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a snapshot's tables replayed in the order in which they arrived."""
+"""The streaming jobs, run over a snapshot's tables replayed in the order in which they arrived.
+
+A replay has every row of its table, but leaves out the columns that its job does not read.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -17,7 +20,14 @@ from cabledger.scratch import new_folder
 from cabledger.sources.lake import Lake
 from cabledger.sources.snapshot import HISTORY_LOAD, Snapshot
 from cabledger.sources.topics import FolderTopic
-from cabledger.streaming import ingest, pickup_waits, running_profit, vehicle_state, zone_metrics
+from cabledger.streaming import (
+    ingest,
+    pickup_waits,
+    running_profit,
+    unique_readings,
+    vehicle_state,
+    zone_metrics,
+)
 from cabledger.streaming.batches import Run, wait_for
 from cabledger.streaming.replay import Replay
 from cabledger.streaming.speed_layer import start_speed_layer
@@ -118,7 +128,7 @@ def stream_zone_metrics(
     """Keep hourly zone metrics from the stream, allowing ten minutes of lateness."""
     snapshot, run = Snapshot(spark, folder), _new_run(spark)
     store = snapshot.restore_store()
-    replay = Replay.in_parts(snapshot.readings, deliveries)
+    replay = Replay.in_parts(snapshot.readings.drop("event_seq", "driver_id", "speed"), deliveries)
     readings = snapshot.zones.label(replay.stream())
     replay.run(lambda: zone_metrics.start_zone_metrics(readings, store, run))
     return store.zone_metrics.read().drop("updated_at")
@@ -141,7 +151,7 @@ def stream_vehicle_status(
     """Keep the status table up to date from the stream, and give its final rows."""
     snapshot, run = Snapshot(spark, folder), _new_run(spark)
     store = snapshot.restore_store("status")
-    replay = Replay.in_parts(snapshot.readings, deliveries)
+    replay = Replay.in_parts(snapshot.readings.drop("trip_id", "speed", "fare"), deliveries)
     readings = snapshot.zones.label(replay.stream())
     replay.run(lambda: vehicle_state.start_vehicle_status(readings, store, run))
     return store.status.read().drop("updated_at")
@@ -153,7 +163,7 @@ def stream_idle_alerts(spark: SparkSession, folder: str, deliveries: int = DELIV
     store, replay = together(
         spark,
         lambda: snapshot.restore_store("status", "alerts"),
-        lambda: Replay.in_parts(snapshot.readings, deliveries),
+        lambda: Replay.in_parts(snapshot.readings.drop("trip_id", "speed", "fare"), deliveries),
     )
     readings = snapshot.zones.label(replay.stream())
     replay.run(lambda: vehicle_state.start_idle_alerts(readings, store, run))
@@ -171,10 +181,10 @@ def stream_unique_readings(
 ) -> DataFrame:
     """Pass each distinct reading of the stream on once, and give those passed on."""
     run = _new_run(spark)
-    sightings = ingest.Sightings(spark, new_folder(spark, "sightings"))
+    sightings = unique_readings.sightings_table(spark, new_folder(spark, "sightings"))
     replay = Replay.in_parts(Snapshot(spark, folder).readings, deliveries)
-    replay.run(lambda: ingest.start_unique_readings(replay.stream(), sightings, run))
-    return sightings.read().select(*ingest.SIGHTING)
+    replay.run(lambda: unique_readings.start_unique_readings(replay.stream(), sightings, run))
+    return sightings.read().select(*unique_readings.SIGHTING)
 
 
 def stream_running_profit(
@@ -184,7 +194,8 @@ def stream_running_profit(
     snapshot, run = Snapshot(spark, folder), _new_run(spark)
     table = running_profit.running_profit_table(spark, new_folder(spark, "running-profit"))
     expenses_of = partial(of_days, snapshot.expenses)
-    replay = Replay.in_parts(snapshot.readings, deliveries)
+    fields = snapshot.readings.select("event_seq", "vehicle_id", "fare", "event_time", "arrived_at")
+    replay = Replay.in_parts(fields, deliveries)
     readings = replay.stream()
     replay.run(lambda: running_profit.start_running_profit(readings, expenses_of, table, run))
     return table.read()
@@ -196,7 +207,7 @@ def stream_pickup_waits(
     """Pair each trip's dispatch with its pickup as readings stream in, and give the waits."""
     snapshot, run = Snapshot(spark, folder), _new_run(spark)
     table = pickup_waits.waits_table(spark, new_folder(spark, "waits"))
-    replay = Replay.in_parts(snapshot.readings, deliveries)
+    replay = Replay.in_parts(snapshot.readings.drop("driver_id", "speed", "fare"), deliveries)
     readings = snapshot.zones.label(replay.stream())
     replay.run(lambda: pickup_waits.start_pickup_waits(readings, table, run))
     return table.read().drop("first_seen")

@@ -1,4 +1,4 @@
-"""A folder on any file system that Spark can use. Only names pass through here, no data."""
+"""A folder on any file system that Spark can use. Rows never pass through here."""
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._to_path(str(path))
         self._system = root.getFileSystem(context._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(root).toString().rstrip("/")
@@ -22,8 +23,20 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match."""
-        found = self._system.globStatus(self._at(pattern)) or []
-        return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found)
+        found = self._system.globStatus(self._at(pattern))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # Fetched as one text, "{path,path}", since a call per path would slow down every batch.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.path}/")[1:])
+
+    def first_line(self, name: str) -> str | None:
+        """The first line of a text file, with any byte order mark; None if it has zero bytes."""
+        stream = self._system.open(self._at(name))
+        try:
+            text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+            return getattr(self._jvm, "java.io.BufferedReader")(text).readLine()
+        finally:
+            stream.close()
 
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when the application ends, and give its path."""

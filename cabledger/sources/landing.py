@@ -15,7 +15,6 @@ from cabledger.schemas import EXPENSE_FIELDS, EXPENSE_ROWS, ddl
 from cabledger.scratch import new_folder
 from cabledger.sources.csv_files import DIALECT, any_line_break, read_lines
 from cabledger.sources.folder import Folder
-from cabledger.sources.tables import no_rows
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
 
@@ -44,25 +43,18 @@ class LandingFolder:
 
     def rows(self, days: Iterable[date]) -> DataFrame:
         """The untyped rows of those days' files. `row_seq` rises through each file, with gaps."""
-        lines = read_lines(self._spark, self._paths(days), EXPENSE_FIELDS, self.multiline)
+        paths = [self.folder / daily_file_name(day) for day in sorted(set(days))]
+        lines = read_lines(self._spark, paths, EXPENSE_FIELDS, self.multiline)
         # A block has fewer lines than bytes, so its numbers stay below those of the next block.
         numbered = lines.withColumn("row_seq", F.expr("block_start + line_in_block"))
         return numbered.select(*EXPENSE_ROWS)
 
     def headers(self, days: Iterable[date]) -> DataFrame:
         """The `file_name` and `header_line` of those days' files, null for one of zero bytes."""
-        paths = self._paths(days)
-        if not paths:
-            return no_rows(self._spark, {"file_name": "string", "header_line": "string"})
-        first_lines = (
-            self._spark.read.text(paths)
-            .where("_metadata.file_block_start = 0")
-            .select("_metadata.file_name", "value", F.monotonically_increasing_id().alias("serial"))
-            .groupBy("file_name")
-            .agg(F.min_by("value", "serial").alias("header_line"))
-        )
-        files = listed(self._spark, "file_name", [p.rpartition("/")[2] for p in paths], "string")
-        return files.join(first_lines, "file_name", "left")
+        names = map(daily_file_name, sorted(set(days)))
+        files = [{"file_name": name, "header_line": self.folder.first_line(name)} for name in names]
+        kind = "struct<file_name string, header_line string>"
+        return listed(self._spark, "file", files, kind).select("file.*")
 
     def stream(self) -> DataFrame:
         """The untyped rows, with their `file_name`, of each file as it lands."""
@@ -76,9 +68,6 @@ class LandingFolder:
             .select("_metadata.file_name", *EXPENSE_FIELDS)
         )
 
-    def _paths(self, days: Iterable[date]) -> list[str]:
-        return [self.folder / daily_file_name(day) for day in sorted(set(days))]
-
 
 def restore_files(files: DataFrame, raw_rows: DataFrame) -> tuple[LandingFolder, list[str]]:
     """Lay archived expense files out again in a scratch folder, so that past days can be replayed.

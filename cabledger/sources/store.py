@@ -13,6 +13,8 @@ from cabledger.operators.expenses import VEHICLE_DAY
 from cabledger.operators.health import OK, newest_beats
 from cabledger.sources.tables import KeyedTable
 
+TABLE_NAMES = ("status", "alerts", "profit", "zone_metrics", "heartbeats")
+
 # The live job and the daily job each write their own kind of alert, so they never collide.
 _ALERT_PARTITIONS = {
     "kind": f"IF(alert_type IN ('{LONG_IDLE}', '{UNPROFITABLE}'), alert_type, 'OTHER')",

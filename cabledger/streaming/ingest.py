@@ -1,4 +1,4 @@
-"""Landing messages, readings and expense files in append-only tables, each exactly once."""
+"""Landing messages and expense files in append-only tables, each exactly once."""
 
 from contextlib import nullcontext
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger import schemas
-from cabledger.functions.clock import instant, utc_date
+from cabledger.functions.clock import instant
 from cabledger.operators import messages as codec
 from cabledger.operators.expenses import normalize
 from cabledger.operators.zones import ZoneMap
@@ -27,9 +27,6 @@ _POSITIONS = {
     "messages": "bigint",
     "readings": "bigint",
 }
-SIGHTING = {**schemas.TRACKER_FIELDS, "event_time": "timestamp"}
-# At eight bytes each, these are 16 MB.
-MAX_BROADCAST_HASHES = 2_000_000
 
 
 class Quarantine(AppendTable):
@@ -68,13 +65,6 @@ class PositionLog(AppendTable):
         )
 
 
-class Sightings(AppendTable):
-    """Each distinct reading once, without the position and arrival in which its resends differ."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SIGHTING, "event_date", dated_by="event_time")
-
-
 def start_lake_ingest(
     topic: Topic,
     zones: ZoneMap,
@@ -96,37 +86,6 @@ def start_lake_ingest(
     return run.start("lake", codec.decode(topic.stream(lake.spark, run.checkpoint)), land)
 
 
-def start_unique_readings(readings: DataFrame, sightings: Sightings, run: Run) -> StreamingQuery:
-    """Append the first sighting of each reading, removing a repeat however late it comes.
-
-    With no limit on lateness, `dropDuplicates` would keep every reading in its state forever. The
-    table is the memory instead, and a batch opens only the dates that it has readings of.
-    """
-
-    def pass_new(batch: Batch) -> None:
-        sizes = dict(batch.rows.groupBy(utc_date("event_time")).count().collect())
-        # What a stopped attempt at this batch left behind is about to be replaced.
-        seen = sightings.read(days=sizes).where(F.col("load_id") != batch.load_id)
-        if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
-            seen = _lookalikes(seen, batch.rows)
-        first_sightings = (
-            batch.rows.unionByName(seen, allowMissingColumns=True)
-            .groupBy(*SIGHTING)
-            .agg(F.count("load_id").alias("times_seen"))
-            .where("times_seen = 0")
-        )
-        sightings.append(first_sightings, batch.load_id)
-
-    return run.start("unique-readings", readings.select(*SIGHTING), pass_new)
-
-
-def _lookalikes(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """The sightings that may recur in a small batch, so that their whole days are not shuffled."""
-    fingerprint = F.xxhash64("vehicle_id", "event_time")
-    hashes = F.broadcast(batch.select(fingerprint.alias("hash")))
-    return seen.join(hashes, fingerprint == F.col("hash"), "left_semi")
-
-
 def expense_table(spark: SparkSession, path: str) -> AppendTable:
     """Typed expense rows by report date."""
     return AppendTable(spark, path, schemas.EXPENSES, "report_date")

@@ -10,6 +10,9 @@ from cabledger.sources.store import Store
 from cabledger.streaming.batches import Run
 from tests.support import NOW, frame
 
+# No test runs long enough for the JVM's optimizing compiler to pay off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +21,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.codegen.fallback", "false")

@@ -35,6 +35,7 @@ def command(spark, home):
 def reconciled_day(command, home):
     (home / "zones.csv").write_text(",".join(ZONES) + '\n"West, old town",1,0,1,0,1\n')
     day = [reading("08:00"), reading("08:30"), fare("08:40", 500, vehicle_id="V2", lon=7.0)]
+    day.append(reading("08:20", "enroute", vehicle_id="V2", trip_id="T1"))
     Inbox(home / "topic", MESSAGES).deliver(*map(message, day))
     (home / "landing").mkdir()
     (home / "landing/expenses_2026-03-02.csv").write_text("")
@@ -96,13 +97,28 @@ def test_readings_survive_compacting_and_republishing(spark, command, home):
 
 
 def test_expense_files_can_be_watched(spark, command, home):
-    command("watch-expenses --landing ~/landing --expenses ~/bills --checkpoint ~/progress --once")
+    command("watch-expenses --landing ~/landing --table ~/bills --checkpoint ~/progress --once")
     assert values(expense_table(spark, home / "bills").read(), "fuel_cost") == [(80,), (90,)]
 
 
+@pytest.mark.parametrize(
+    "job, column, expected",
+    [
+        ("ingest --zones ~/zones.csv --lake ~/second --positions", "readings", [4]),
+        ("running-profit --landing ~/landing --table", "earnings", [500]),
+        ("pickup-waits --zones ~/zones.csv --table", "wait_seconds", [1200]),
+        ("unique-readings --table", "vehicle_id", ["V1", "V1", "V2", "V2"]),
+        ("lateness-audit --zones ~/zones.csv --lake ~/third --table", "counted_readings", [1, 3]),
+    ],
+)
+def test_the_smaller_streams_keep_their_tables(spark, command, tmp_path, job, column, expected):
+    command(f"{job} {tmp_path}/table --topic-folder ~/topic --checkpoint {tmp_path}/done --once")
+    assert values(spark.read.parquet(f"{tmp_path}/table"), column) == [(x,) for x in expected]
+
+
 def test_profit_can_be_exported_to_a_database(spark, command):
     url = embedded_database_url(spark, "commands")
-    command(f"export --store ~/store --jdbc-url {url} --table staged")
+    command(f"export profit --store ~/store --jdbc-url {url} --table staged")
     exported = StagingTable(url, "staged").read_day(spark, at("00:00").date())
     assert values(exported, "profit") == [(-80,), (410,)]
 

@@ -67,10 +67,11 @@ def test_the_gate_judges_real_files(spark, tmp_path):
         HEADER + "".join(f"\nV{n},-1,0,0,false" for n in range(12, 0, -1)),
         HEADER + "\r\nV1,1,2,3,false\r\nV2,1,2,3,true\r\n",
         HEADER + '\n"V,1",1,2,3,false',
+        "\ufeff" + HEADER + "\nV1,1,2,3,false",
     ]
     for day, content in enumerate(contents, start=1):
-        (tmp_path / f"expenses_2026-03-0{day}.csv").write_text(content, newline="")
-    (tmp_path / "expenses_2026-03-07.csv.tmp").write_text(contents[-1])
+        (tmp_path / f"expenses_2026-03-0{day}.csv").write_bytes(content.encode())
+    (tmp_path / "expenses_2026-03-08.csv.tmp").write_text(contents[-1])
     (tmp_path / "expenses_2026-02-30.csv").write_text(contents[-1])
     landing = LandingFolder(spark, tmp_path)
 
@@ -84,6 +85,7 @@ def test_the_gate_judges_real_files(spark, tmp_path):
         (date(2026, 3, 4), False, 12, 12, 12, first_ten, False),
         (date(2026, 3, 5), True, 2, 2, 0, None, False),
         (date(2026, 3, 6), True, 1, 1, 0, None, True),
+        (date(2026, 3, 7), False, 1, 1, 0, "unexpected columns", False),
     ]
 
 

@@ -27,6 +27,7 @@ def scans_of_readings(text: str) -> list[set[str]]:
         ("vehicle_day_earnings", "trip_id vehicle_id fare event_time", 2),
         ("zone_window_metrics", "trip_id vehicle_id lat lon status fare event_time", 2),
         ("daily_profitability", "trip_id vehicle_id lat lon fare event_time", 3),
+        ("trip_summaries", "event_seq trip_id vehicle_id lat lon status fare event_time", 2),
         ("earnings_rollup", "trip_id vehicle_id lat lon fare event_time", 3),
     ],
 )

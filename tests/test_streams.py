@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cabledger.functions.clock import SECOND
 from cabledger.schemas import MESSAGES
 from cabledger.sources.topics import FolderTopic, KafkaTopic
-from cabledger.streaming import ingest, pickup_waits, running_profit, zone_metrics
+from cabledger.streaming import ingest, pickup_waits, running_profit, unique_readings, zone_metrics
 from cabledger.streaming.batches import Run, wait_for
 from cabledger.streaming.speed_layer import start_speed_layer
 from tests.support import Inbox, at, expenses, fare, message, reading, stopped_at, values
@@ -92,14 +92,18 @@ def test_the_lateness_audit_keeps_its_cutoff_and_tallies_once(
     assert lake.read().count() == 4
 
 
-def test_a_repeat_is_removed_however_late_and_a_stop_loses_no_sighting(spark, run, inbox, tmp_path):
-    sightings = ingest.Sightings(spark, tmp_path / "sightings")
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_repeat_is_removed_however_late_and_a_stop_loses_no_sighting(
+    spark, run, inbox, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(unique_readings, "MAX_BROADCAST_HASHES", broadcast_limit)
+    sightings = unique_readings.sightings_table(spark, tmp_path / "sightings")
 
     inbox.deliver(reading("08:00", None), reading("08:00", None), reading("08:00"))
     with stopped_at(sightings, "append", "after"):
-        wait_for(ingest.start_unique_readings(inbox.stream(spark), sightings, run))
+        wait_for(unique_readings.start_unique_readings(inbox.stream(spark), sightings, run))
     inbox.deliver(*(reading("08:00", s, arrived_at=at("2026-09-09")) for s in (None, "enroute")))
-    wait_for(ingest.start_unique_readings(inbox.stream(spark), sightings, run))
+    wait_for(unique_readings.start_unique_readings(inbox.stream(spark), sightings, run))
 
     assert values(sightings.read(), "status") == [(None,), ("enroute",), ("idle",)]
 
