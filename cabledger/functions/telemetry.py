@@ -38,6 +38,15 @@ def event_order() -> Column:
     return F.struct(*EVENT_ORDER)
 
 
+def before_any_arrival() -> list[Column]:
+    """`ARRIVAL_ORDER` columns that put a stored row ahead of all readings of its key.
+
+    Sorting it in with them does the work of a join, without bringing a hot key's rows together.
+    """
+    earliest = F.timestamp_micros(F.lit(-(2**62)))
+    return [earliest.alias("arrived_at"), F.lit(0).cast("bigint").alias("event_seq")]
+
+
 def with_counted(readings: DataFrame, column: str) -> DataFrame:
     """Let one aggregation count both the values of a column and the completed trips.
 

@@ -7,15 +7,20 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import DAY
 from cabledger.operators.expenses import VEHICLE_DAY
+from cabledger.operators.joins import join_back
 from cabledger.scratch import materialize
 
+_CORRECTION_DAYS = 3
+
 
 def predict_losses(profit: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The `risk` of each profit row from `first_day` to `last_day`, by logistic regression.
 
     The model is learned from the days before `first_day`, and a row's features come only from
-    earlier rows of its vehicle. A vehicle without any has all features at zero.
+    earlier rows of its vehicle. A vehicle without any has all features at zero. Each day's risks
+    are then corrected by how far the model was off, over the whole fleet, in the days just before.
     """
     features = _features()
     examples = materialize(
@@ -28,16 +33,33 @@ def predict_losses(profit: DataFrame, first_day: date, last_day: date) -> DataFr
     )
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     training = examples.where(F.col("report_date") < first_day)
-    asked = examples.where(F.col("report_date") >= first_day)
+    recent = examples.where(F.col("report_date") >= first_day - _CORRECTION_DAYS * DAY)
 
     days, losses = training.agg(F.count("*"), F.count_if("is_unprofitable")).first()
     if 0 < losses < days:
         # Reweighted least squares takes a handful of passes, where gradient methods take dozens.
         learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3)
-        scored = learner.setPredictionCol("risk").fit(training).transform(asked)
+        scored = learner.setPredictionCol("risk").fit(training).transform(recent)
     else:
-        scored = asked.withColumn("risk", F.lit((losses + 1) / (days + 2)))
-    return scored.select(*VEHICLE_DAY, "is_unprofitable", "risk")
+        scored = recent.withColumn("risk", F.lit((losses + 1) / (days + 2)))
+    return _corrected(scored).where(F.col("report_date") >= first_day)
+
+
+def _corrected(scored: DataFrame) -> DataFrame:
+    """Scale each day's odds by the ratio of actual to predicted odds on the days before it."""
+
+    def fleet_odds(chance: str) -> Column:
+        return (F.sum(chance) + 1) / (F.count("*") - F.sum(chance) + 1)
+
+    factors = (
+        scored.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(_CORRECTION_DAYS))))
+        .groupBy(F.date_add("report_date", "age").alias("report_date"))
+        .agg((fleet_odds("label") / fleet_odds("risk")).alias("factor"))
+    )
+    weight = F.expr("risk * ifnull(factor, 1)")
+    return join_back(scored, factors, ["report_date"], "left").select(
+        *VEHICLE_DAY, "is_unprofitable", (weight / (weight + (1 - F.col("risk")))).alias("risk")
+    )
 
 
 def _features() -> dict[str, Column]:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.functions.money import or_zero
 from cabledger.functions.text import DATE_PATTERN, parse_amount
 
 DAILY_FILE_PATTERN = rf"expenses_({DATE_PATTERN})\.csv"
@@ -45,3 +46,9 @@ def first_per_vehicle_day(expenses: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*AMOUNTS, "service_flag"), "row_seq").alias("first"))
         .select(*VEHICLE_DAY, "first.*")
     )
+
+
+def daily_costs(expenses: DataFrame) -> DataFrame:
+    """Each billed vehicle-day's `cost`: fuel plus maintenance, with a missing amount as 0."""
+    cost = or_zero("fuel_cost") + or_zero("maintenance_cost")
+    return first_per_vehicle_day(expenses).select(*VEHICLE_DAY, cost.alias("cost"))

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import HOUR, instant, micros, micros_between, minutes_between
-from cabledger.functions.telemetry import ARRIVAL_ORDER, EVENT_ORDER, IDLE, has_status, is_usable
+from cabledger.functions.telemetry import (
+    ARRIVAL_ORDER,
+    EVENT_ORDER,
+    IDLE,
+    before_any_arrival,
+    has_status,
+    is_usable,
+)
 from cabledger.operators.slices import Slices, Summary
 from cabledger.schemas import VEHICLE_STATUS
 from cabledger.scratch import materialize
@@ -18,7 +25,6 @@ from cabledger.scratch import materialize
 IDLE_LIMIT = HOUR
 
 _STATE = ("driver_id", "zone", "status", "lat", "lon")
-_BEFORE_ANY_ARRIVAL = -(2**62)
 
 
 def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> DataFrame:
@@ -71,11 +77,9 @@ def follow_arrivals(
     row, whether it has `ended`, and, if it reached the limit, the `alert` reading that did so.
     """
     idle = has_status(IDLE)
-    # The stored row goes first in its vehicle's order, which spares a join on a hot key.
     seeds = stored.select(
         "vehicle_id",
-        F.timestamp_micros(F.lit(_BEFORE_ANY_ARRIVAL)).alias("arrived_at"),
-        F.lit(0).cast("bigint").alias("event_seq"),
+        *before_any_arrival(),
         F.col("last_event_ts").alias("event_time"),
         *_STATE,
         F.struct("idle_since", "updated_at").alias("stored"),

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import utc_date
-from cabledger.functions.money import cents, cents_total, or_zero, ratio, total
-from cabledger.operators.expenses import VEHICLE_DAY, first_per_vehicle_day
+from cabledger.functions.money import cents, cents_total, ratio, total
+from cabledger.operators.expenses import VEHICLE_DAY, daily_costs
 from cabledger.operators.joins import join_back
 from cabledger.operators.ordering import middle_values
 from cabledger.operators.profit import against_costs, vehicle_day_earnings
@@ -121,14 +121,11 @@ def unbilled_days(earnings: DataFrame, expenses: DataFrame, lookback_days: int =
     `usual_cost` is the vehicle's mean cost on the days of the lookback that have both fares and an
     expense row, and `likely_profit` is what that would leave. Both are null without such days.
     """
-    costs = first_per_vehicle_day(expenses).select(
-        *VEHICLE_DAY, (or_zero("fuel_cost") + or_zero("maintenance_cost")).alias("cost")
-    )
     by_day = Window.partitionBy("vehicle_id").orderBy(F.unix_date("report_date"))
     before = by_day.rangeBetween(-lookback_days, -1)
     usual_cost = ratio(F.sum("cost").over(before), F.count("cost").over(before), MONEY)
     return (
-        earnings.join(costs, VEHICLE_DAY, "left")
+        earnings.join(daily_costs(expenses), VEHICLE_DAY, "left")
         .withColumn("usual_cost", usual_cost)
         .where(F.isnull("cost"))
         .withColumn("likely_profit", F.expr("earnings - usual_cost").cast(MONEY))

@@ -8,6 +8,7 @@ from cabledger.functions.lookup import array_literal
 from cabledger.functions.money import fare_total
 from cabledger.functions.telemetry import IDLE, has_status
 from cabledger.operators.graphs import long_run_shares, smallest_connected
+from cabledger.operators.joins import join_back
 from cabledger.operators.zones import UNKNOWN
 from cabledger.scratch import materialize
 
@@ -59,7 +60,7 @@ def idle_hotspots(readings: DataFrame, min_readings: int = 5, one_in: int = 5000
     )
     hotspots = dense.join(smallest_connected(touching), "node", "left")
     return (
-        waits.join(hotspots, "node")
+        join_back(waits, hotspots, ["node"])
         .groupBy(*_unpacked(F.coalesce("root", "node")))
         .agg(
             F.count_distinct("node").alias("cells"),

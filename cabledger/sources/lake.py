@@ -12,7 +12,7 @@ from cabledger.functions.lookup import array_literal
 from cabledger.schemas import LAKE
 from cabledger.sources.tables import AppendTable
 
-ROWS_PER_FILE = 10_000_000
+ROWS_PER_FILE = 5_000_000
 COMPACTED_LOAD = "compacted"
 
 
@@ -42,6 +42,6 @@ class Lake(AppendTable):
         )
         first_task, tasks = (tasks_by_day[F.col("event_date")][place] for place in (0, 1))
         task = first_task + F.pmod(F.hash("event_seq"), tasks)
-        # Copies of a reading get the same task, so one shuffle both sizes the files and finds them.
-        spread = rows.withColumn("task", task).repartitionById(sum(files), "task")
-        target.append(spread.distinct(), COMPACTED_LOAD, file_order=["vehicle_id", "event_time"])
+        # Copies go first, or a reading that was retried without end would flood one task.
+        spread = rows.distinct().repartitionById(sum(files), task)
+        target.append(spread, COMPACTED_LOAD, file_order=["vehicle_id", "event_time"])

@@ -1,6 +1,6 @@
 """Running a function on each micro-batch, in a way that lets it write exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.functions.clock import micros, utc_now
-from cabledger.session import SHARED_CODE, defaults_applied
+from cabledger.session import SHARED_CODE, settings_applied, unless_set
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,14 @@ class Run:
     clock: Callable[[], datetime] = utc_now
 
     def start(
-        self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[Batch], None],
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start handing the batches of a stream to `handle`."""
+        """Start handing a stream's batches to `handle`, with any Spark settings of its own."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint; the query id tells such runs apart.
@@ -47,7 +52,8 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.every))
-        with defaults_applied(stream.sparkSession, SHARED_CODE):
+        spark = stream.sparkSession
+        with settings_applied(spark, {**unless_set(spark, SHARED_CODE), **(settings or {})}):
             return writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cabledger.functions.clock import utc_date, whole_seconds_between
 from cabledger.functions.telemetry import ENROUTE, ON_TRIP, has_status
 from cabledger.operators.trips import TRIP, of_trips
-from cabledger.session import STATE_ON_DISK, defaults_applied
+from cabledger.session import STATE_ON_DISK, unless_set
 from cabledger.sources.tables import KeyedTable
-from cabledger.streaming.batches import Run
+from cabledger.streaming.batches import Batch, Run
 
 _WAITS = {
     "vehicle_id": "string",
@@ -56,5 +56,9 @@ def start_pickup_waits(zoned_readings: DataFrame, table: KeyedTable, run: Run) -
             "first_seen",
         )
     )
-    with defaults_applied(waits.sparkSession, STATE_ON_DISK):
-        return run.start("waits", waits, lambda batch: table.upsert(batch.rows), mode="update")
+
+    def publish(batch: Batch) -> None:
+        table.upsert(batch.rows)
+
+    settings = unless_set(waits.sparkSession, STATE_ON_DISK)
+    return run.start("pickup-waits", waits, publish, mode="update", settings=settings)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.functions.clock import DAY
-from cabledger.functions.money import cents, cents_total, from_cents, or_zero
-from cabledger.functions.telemetry import ARRIVAL_ORDER, has_fare
-from cabledger.operators.expenses import VEHICLE_DAY, first_per_vehicle_day
+from cabledger.functions.money import cents, cents_total, or_zero
+from cabledger.functions.telemetry import ARRIVAL_ORDER, before_any_arrival, has_fare
+from cabledger.operators.expenses import VEHICLE_DAY, daily_costs
 from cabledger.operators.profit import by_vehicle_day
 from cabledger.operators.slices import Slices
 from cabledger.schemas import MONEY
@@ -62,30 +62,31 @@ def start_running_profit(
 
 def _add_fares(stored: DataFrame, steps: DataFrame, expenses: DataFrame) -> DataFrame:
     """The stored rows after a batch of fares, taken in the order in which they arrived."""
-    costs = first_per_vehicle_day(expenses).select(
-        F.date_add("report_date", 1).alias("report_date"),
-        "vehicle_id",
-        (or_zero("fuel_cost") + or_zero("maintenance_cost")).alias("cost"),
+    costs = daily_costs(expenses).withColumn("report_date", F.date_add("report_date", 1))
+    cost = F.coalesce("cost", "yesterday_cost")
+    # The running sum starts from the profit so far, in cents, so zero is where it breaks even.
+    openings = stored.join(costs, VEHICLE_DAY, "full").select(
+        *VEHICLE_DAY,
+        *before_any_arrival(),
+        ((or_zero("earnings") - or_zero(cost)) * 100).cast("bigint").alias("step"),
+        "earnings",
+        cost.alias("cost"),
+        "break_even_at",
     )
-    slices = Slices(steps, VEHICLE_DAY, ARRIVAL_ORDER)
+    rows = openings.unionByName(steps, allowMissingColumns=True)
+    slices, is_fare = Slices(rows, VEHICLE_DAY, ARRIVAL_ORDER), F.isnotnull("cents")
     # Within the copies of a negative fare, the sum is highest after the first.
-    peak = from_cents(F.expr("running - step + greatest(step, cents)")) + or_zero("earnings")
-    added = (
+    covers = is_fare & F.expr("running - step + greatest(step, cents) >= 0")
+    covered_at = F.when(F.count("cost") > 0, F.min(F.when(covers, F.col("arrived_at"))))
+    earnings = or_zero(F.max("earnings")) + cents_total(F.when(is_fare, F.col("step")))
+    return (
         slices.rows.withColumn("running", slices.running_sum(F.col("step")))
-        .join(costs, VEHICLE_DAY, "left")
-        .join(stored, VEHICLE_DAY, "left")
         .groupBy(*VEHICLE_DAY)
         .agg(
-            cents_total("step").alias("added"),
-            F.max("cost").alias("cost"),
-            F.min(F.when(peak >= F.col("cost"), F.col("arrived_at"))).alias("covered_at"),
+            F.when(F.some(is_fare | F.isnotnull("earnings")), earnings).alias("earnings"),
+            F.max("cost").alias("yesterday_cost"),
+            F.coalesce(F.max("break_even_at"), covered_at).alias("break_even_at"),
         )
-    )
-    earnings, cost = or_zero("earnings") + or_zero("added"), F.coalesce("cost", "yesterday_cost")
-    return stored.join(added, VEHICLE_DAY, "full").select(
-        *VEHICLE_DAY,
-        earnings.alias("earnings"),
-        cost.alias("yesterday_cost"),
-        (earnings - cost).alias("running_profit"),
-        F.coalesce("break_even_at", "covered_at").alias("break_even_at"),
+        .where(F.isnotnull("earnings"))
+        .withColumn("running_profit", F.expr("earnings - yesterday_cost"))
     )

@@ -21,12 +21,16 @@ from cabledger.operators.sketches import estimated_distinct
 from cabledger.operators.zone_metrics import idle_ratio, status_events
 from cabledger.parallel import together
 from cabledger.schemas import MONEY
+from cabledger.session import SHUFFLE_PARTITIONS
 from cabledger.sources.lake import Lake
 from cabledger.sources.store import Store
 from cabledger.sources.tables import KeyedTable
 from cabledger.streaming.batches import Batch, Run, interval
 
 LATENESS = 10 * MINUTE
+# The state grows with the zones and not with the fleet, and every partition of it costs a file per
+# batch, so it does not follow the session's shuffle width.
+STATE_PARTITIONS = 8
 
 _TALLIES = {
     "counted_readings": "bigint",
@@ -44,6 +48,7 @@ def start_zone_metrics(
     window: timedelta = HOUR,
     lateness: timedelta = LATENESS,
     component: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Upsert every changed window, open ones included, and beat as `component` if one is named.
 
@@ -73,7 +78,8 @@ def start_zone_metrics(
         if size and component:
             store.beat(component, batch.now, batch.number, size, f"batch {batch.number}")
 
-    return run.start("zone-metrics", windows, publish, mode="update")
+    settings = {SHUFFLE_PARTITIONS: str(state_partitions)}
+    return run.start("zone-metrics", windows, publish, mode="update", settings=settings)
 
 
 def lateness_table(spark: SparkSession, path: str) -> KeyedTable:
