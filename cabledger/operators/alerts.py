@@ -12,12 +12,12 @@ from cabledger.operators.idle_spells import IDLE_LIMIT
 from cabledger.operators.joins import without_match
 from cabledger.operators.ordering import top
 from cabledger.schemas import ALERTS
+from cabledger.session import shuffle_width
 
 LONG_IDLE = "LONG_IDLE"
 UNPROFITABLE = "UNPROFITABLE"
 SEVERITIES = ("INFO", "WARNING", "CRITICAL")
 MAX_FEED_ROWS = 500
-_ID_BUCKETS = 4096
 
 
 def is_overdue(limit: timedelta = IDLE_LIMIT) -> Column:
@@ -71,10 +71,11 @@ def as_log_rows(alerts: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     Ids have gaps, so that buckets of alerts can be numbered in parallel. Idle alerts take odd ids
     and all others even ones, so the live job and the daily job need no shared counter.
     """
-    bucket = F.pmod(F.xxhash64("vehicle_id", "sim_time"), F.lit(_ID_BUCKETS))
+    buckets = shuffle_width(alerts.sparkSession)
+    bucket = F.pmod(F.xxhash64("vehicle_id", "sim_time"), F.lit(buckets))
     rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*alerts.columns)).cast("bigint")
     next_even = log.agg(F.expr("(ifnull(max(alert_id), 0) | 1) + 1")).scalar()
-    serial = (rank - 1) * _ID_BUCKETS + bucket
+    serial = (rank - 1) * buckets + bucket
     lane = (F.col("alert_type") == LONG_IDLE).cast("int")
     defaults = {} if "resolved" in alerts.columns else {"resolved": F.lit(False)}
     return (

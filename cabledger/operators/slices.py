@@ -7,7 +7,7 @@ and without a hot key the plan is the plain window.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.lookup import array_literal, with_last_at_or_below
+from cabledger.session import shuffle_width
 
 MIN_SLICE_ROWS = 25_000
 _MAX_SLICES = 20_000
@@ -23,6 +24,7 @@ _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
 
 Summary = Sequence[int | None]
+Cuts = dict[tuple, list[tuple]]
 
 
 class Slices:
@@ -36,32 +38,40 @@ class Slices:
         self._columns, self._order = rows.columns, list(order)
         self.window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
+        # A row's place is its key and order, with times as numbers so that they travel exactly.
         times = {name for name, kind in rows.dtypes if kind == "timestamp"}
-        fields = [F.unix_micros(n).alias(n) if n in times else F.col(n) for n in (*keys, *order)]
-        places = rows.select(*fields)
-        cuts = _cuts_by_hot_key(places, len(keys))
-        # Nulls sort first, so a key followed by nulls is where the key's first slice starts.
-        self._starts = [
-            start
-            for key, own in cuts.items()
-            for start in (key + (None,) * len(order), *sorted(set(own)))
-        ]
+        place = [F.unix_micros(n).alias(n) if n in times else F.col(n) for n in (*keys, *order)]
+        cuts = _cuts_by_hot_key(rows.select(*place), len(keys))
         self.has_hot_key = bool(cuts)
-        if not self.has_hot_key:
+        if self.has_hot_key:
+            self.rows = self._cut(rows, keys, place, cuts)
+        else:
             self.rows = rows.withColumn(_SLICE, F.lit(0))
-            return
+
+    def _cut(
+        self, rows: DataFrame, keys: Sequence[str], place: Sequence[Column], cuts: Cuts
+    ) -> DataFrame:
+        """Number the slices of the hot keys, in order. The rows of other keys get no number."""
         if any(len(set(own)) < len(own) for own in cuts.values()):
             # Copies of one row fill more than a slice, and no cut can part them.
             rows = rows.distinct()
 
-        starts = [dict(zip(places.columns, start)) for start in self._starts]
-        place, kind = F.struct(*fields), places.schema.simpleString()
-        own_start = F.get(array_literal(starts, kind), _SLICE)
-        self._is_cut = own_start == place
+        # Nulls sort first, so a key followed by nulls is where the key's first slice starts.
+        self._starts = [
+            start
+            for key, own in cuts.items()
+            for start in (key + (None,) * len(self._order), *sorted(set(own)))
+        ]
+        schema = rows.select(*place).schema
+        starts = [dict(zip(schema.names, start)) for start in self._starts]
+        own_start = F.get(array_literal(starts, schema.simpleString()), _SLICE)
+        self._is_cut = own_start == F.struct(*place)
         self._may_be_hot = _all(F.col(k).isin(set(hot)) for k, hot in zip(keys, zip(*cuts)))
-        rows = with_last_at_or_below(rows, _SLICE, starts, kind, F.when(self._may_be_hot, place))
+
+        sought = F.when(self._may_be_hot, F.struct(*place))
+        rows = with_last_at_or_below(rows, _SLICE, starts, schema.simpleString(), sought)
         is_hot = _all(own_start[key] == F.col(key) for key in keys)
-        self.rows = rows.withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)))
+        return rows.withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)))
 
     def with_previous(self, *columns: str) -> DataFrame:
         """Each row once, with the order and given columns of the row before as `previous_...`."""
@@ -121,7 +131,7 @@ class Slices:
         return [F.get(carry, place) for place in range(len(summary))]
 
 
-def _cuts_by_hot_key(places: DataFrame, key_width: int) -> dict[tuple, list[tuple]]:
+def _cuts_by_hot_key(places: DataFrame, key_width: int) -> Cuts:
     """Evenly spaced rows of each key that fills more than two slices, with the keys in order.
 
     The sample has about `_SAMPLES_PER_SLICE` rows per slice, however large the input is.
@@ -129,7 +139,7 @@ def _cuts_by_hot_key(places: DataFrame, key_width: int) -> dict[tuple, list[tupl
     count = places.count()
     if count <= 2 * MIN_SLICE_ROWS:
         return {}
-    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(places.sparkSession)
     slices = min(_SLICES_PER_TASK * tasks, _MAX_SLICES, count / MIN_SLICE_ROWS)
     step = min(_SAMPLES_PER_SLICE, int(count / slices))
     sample = places.sample(min(1.0, step * slices / count), seed=0).collect()
@@ -138,5 +148,5 @@ def _cuts_by_hot_key(places: DataFrame, key_width: int) -> dict[tuple, list[tupl
     return {key: own[step::step] for key, own in sampled.items() if len(own) > 2 * step}
 
 
-def _all(conditions) -> Column:
+def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)

@@ -48,6 +48,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the defaults that the session leaves open."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -29,12 +29,11 @@ class Folder:
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.path}/")[1:])
 
-    def first_line(self, name: str) -> str | None:
-        """The first line of a text file, with any byte order mark; None if it has zero bytes."""
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, up to the given number."""
         stream = self._system.open(self._at(name))
         try:
-            text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            return getattr(self._jvm, "java.io.BufferedReader")(text).readLine()
+            return bytes(stream.readNBytes(size))
         finally:
             stream.close()
 

@@ -17,6 +17,8 @@ from cabledger.sources.csv_files import DIALECT, any_line_break, read_lines
 from cabledger.sources.folder import Folder
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
+# Far more than the expected header, so a line that is cut off here is wrong in any case.
+_MAX_HEADER_BYTES = 4096
 
 
 def daily_file_name(day: date) -> str:
@@ -52,7 +54,7 @@ class LandingFolder:
     def headers(self, days: Iterable[date]) -> DataFrame:
         """The `file_name` and `header_line` of those days' files, null for one of zero bytes."""
         names = map(daily_file_name, sorted(set(days)))
-        files = [{"file_name": name, "header_line": self.folder.first_line(name)} for name in names]
+        files = [{"file_name": name, "header_line": self._header(name)} for name in names]
         kind = "struct<file_name string, header_line string>"
         return listed(self._spark, "file", files, kind).select("file.*")
 
@@ -68,6 +70,10 @@ class LandingFolder:
             .select("_metadata.file_name", *EXPENSE_FIELDS)
         )
 
+    def _header(self, name: str) -> str | None:
+        lines = self.folder.head(name, _MAX_HEADER_BYTES).splitlines()
+        return lines[0].decode(errors="replace") if lines else None
+
 
 def restore_files(files: DataFrame, raw_rows: DataFrame) -> tuple[LandingFolder, list[str]]:
     """Lay archived expense files out again in a scratch folder, so that past days can be replayed.

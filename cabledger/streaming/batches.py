@@ -1,5 +1,7 @@
 """Running a function on each micro-batch, in a way that lets it write exactly once."""
 
+import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cabledger.functions.clock import micros, utc_now
 from cabledger.session import SHARED_CODE, settings_applied, unless_set
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,7 +49,9 @@ class Run:
         def on_batch(rows: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint; the query id tells such runs apart.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            started = time.monotonic()
             handle(Batch(rows, number, f"{query_id}-{number}", self.clock()))
+            _log.info("%s: batch %d took %.1f s", name, number, time.monotonic() - started)
 
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode)
         if self.every is None:

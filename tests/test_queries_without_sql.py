@@ -1,5 +1,6 @@
-"""Queries whose result is an estimate, held to the exact answer worked out row by row."""
+"""Queries whose result no SQL can state, held to an answer that is worked out row by row."""
 
+import json
 import math
 from datetime import timedelta
 from operator import itemgetter
@@ -7,9 +8,10 @@ from operator import itemgetter
 import pytest
 
 from cabledger.queries import catalog, duckdb_sql
+from cabledger.schemas import TRACKER_FIELDS
 from tests import odd_fleet
 from tests.brute_force import grouped, solve_shares
-from tests.support import data_folder, records, run_sql, write_snapshot
+from tests.support import NOW, assert_same_rows, data_folder, records, run_sql, write_snapshot
 
 zone_hour = itemgetter("window_start", "zone")
 zone_day = itemgetter("event_date", "zone")
@@ -113,3 +115,38 @@ def test_drift_shares_solve_the_balance_of_all_cells(answer, exact):
         assert row["share"] == pytest.approx(share, rel=1e-9)
         assert row["departures"] == starts.count(place(row))
         assert row["arrivals"] == stops.count(place(row))
+
+
+def test_the_alert_log_keeps_its_rows_and_gives_new_ones_fresh_ids(answer, exact, snapshot):
+    stored, log = records(run_sql(snapshot, "FROM stored_alerts")), answer("alert_log")
+    highest = max(alert["alert_id"] for alert in stored)
+    added = {alert["alert_id"]: alert for alert in log if alert["alert_id"] > highest}
+
+    assert_same_rows((alert for alert in log if alert["alert_id"] <= highest), stored)
+    due = exact("raise_idle_alerts") + exact("raise_loss_alerts")
+    assert len(log) == len(stored) + len(due)
+    assert_same_rows(
+        ({**alert, "alert_id": None} for alert in added.values()),
+        ({**alert, "alert_id": None, "created_at": NOW, "resolved": False} for alert in due),
+    )
+
+
+def test_encoded_messages_decode_to_the_readings(answer, exact):
+    messages = answer("telemetry_encode")
+    assert_same_rows(
+        ({**json.loads(message.pop("payload")), **message} for message in messages),
+        (
+            {
+                **{name: row[name] for name in ("event_seq", *TRACKER_FIELDS)},
+                "message_key": row["vehicle_id"],
+                "timestamp": f"{row['event_time']:%Y-%m-%dT%H:%M:%S}",
+            }
+            for row in exact("dated_readings")
+        ),
+    )
+
+
+def test_following_a_topic_accounts_for_every_message(answer, exact):
+    batches = answer("live_topic_ingest")
+    assert sum(batch["messages"] for batch in batches) == len(exact("decoded_messages"))
+    assert sum(batch["readings"] for batch in batches) == len(exact("parse_telemetry"))
