@@ -65,8 +65,8 @@ def loss_alerts(profit_with_zone: DataFrame, log: DataFrame, currency: str = CUR
     return without_match(alerts, earlier, ["vehicle_id", "sim_time"])
 
 
-def as_log_rows(alerts: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
-    """New alerts with their creation time and distinct ids above all of those in the log.
+def as_log_rows(alerts: DataFrame, highest_id: int, now: datetime) -> DataFrame:
+    """New alerts with their creation time and distinct ids above the log's highest.
 
     Ids have gaps, so that buckets of alerts can be numbered in parallel. Idle alerts take odd ids
     and all others even ones, so the live job and the daily job need no shared counter.
@@ -74,15 +74,13 @@ def as_log_rows(alerts: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     buckets = shuffle_width(alerts.sparkSession)
     bucket = F.pmod(F.xxhash64("vehicle_id", "sim_time"), F.lit(buckets))
     rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*alerts.columns)).cast("bigint")
-    next_even = log.agg(F.expr("(ifnull(max(alert_id), 0) | 1) + 1")).scalar()
+    next_even = highest_id + 2 - highest_id % 2
     serial = (rank - 1) * buckets + bucket
     lane = (F.col("alert_type") == LONG_IDLE).cast("int")
-    defaults = {} if "resolved" in alerts.columns else {"resolved": F.lit(False)}
-    return (
-        alerts.withColumns({"offset": serial * 2 + lane, "created_at": instant(now), **defaults})
-        .withColumn("alert_id", next_even + F.col("offset"))
-        .select(*ALERTS)
-    )
+    added = {"alert_id": serial * 2 + lane + next_even, "created_at": instant(now)}
+    if "resolved" not in alerts.columns:
+        added["resolved"] = F.lit(False)
+    return alerts.withColumns(added).select(*ALERTS)
 
 
 def feed(log: DataFrame, limit: int = 50, open_only: bool = True) -> DataFrame:

@@ -1,6 +1,7 @@
 """The master lake: every reading ever received, partitioned by the date on which it happened."""
 
 import math
+import uuid
 from collections.abc import Iterable
 from datetime import date
 from itertools import accumulate
@@ -13,7 +14,6 @@ from cabledger.schemas import LAKE
 from cabledger.sources.tables import AppendTable
 
 ROWS_PER_FILE = 5_000_000
-COMPACTED_LOAD = "compacted"
 
 
 class Lake(AppendTable):
@@ -25,23 +25,28 @@ class Lake(AppendTable):
     def compact_into(
         self, target: "Lake", days: Iterable[date] | None = None, rows_per_file: int = ROWS_PER_FILE
     ) -> None:
-        """Write each day to another lake as few equal files, without the copies left by retries.
+        """Add days to another lake as few equal files, without the copies left by retries.
 
-        This lake is only read, so a stop cannot lose a reading and queries on it go undisturbed.
+        This lake is only read and the other only gets the readings that it lacks. So no reading is
+        lost by a stop, or by compacting again after this lake's copy of a day has been cleared.
         """
         if target.folder.path == self.folder.path:
             raise ValueError("a lake cannot be compacted into itself")
         rows = self.read(days).drop("load_id")
-        sizes = sorted(rows.groupBy("event_date").count().collect())
+        sizes = dict(rows.groupBy("event_date").count().collect())
         if not sizes:
             return
-        files = [math.ceil(count / rows_per_file) for _, count in sizes]
+        files = [math.ceil(count / rows_per_file) for count in sizes.values()]
         tasks_by_day = F.map_from_arrays(
-            array_literal([day for day, _ in sizes], "date"),
+            array_literal(list(sizes), "date"),
             array_literal(list(zip(accumulate(files, initial=0), files)), "array<int>"),
         )
         first_task, tasks = (tasks_by_day[F.col("event_date")][place] for place in (0, 1))
         task = first_task + F.pmod(F.hash("event_seq"), tasks)
         # Copies go first, or a reading that was retried without end would flood one task.
-        spread = rows.distinct().repartitionById(sum(files), task)
-        target.append(spread, COMPACTED_LOAD, file_order=["vehicle_id", "event_time"])
+        missing = rows.distinct().subtract(target.read(sizes).drop("load_id"))
+        target.append(
+            missing.repartitionById(sum(files), task),
+            f"compacted-{uuid.uuid4().hex}",
+            file_order=["vehicle_id", "event_time"],
+        )

@@ -27,9 +27,15 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._highest_alert_id = 0
         self.status = KeyedTable(spark, f"{path}/status", schemas.VEHICLE_STATUS, ["vehicle_id"])
         self.alerts = KeyedTable(
-            spark, f"{path}/alerts", schemas.ALERTS, ["alert_id"], _ALERT_PARTITIONS
+            spark,
+            f"{path}/alerts",
+            schemas.ALERTS,
+            ["alert_id"],
+            _ALERT_PARTITIONS,
+            file_order=["resolved", "alert_id"],
         )
         self.profit = KeyedTable(
             spark, f"{path}/profit", schemas.PROFIT, VEHICLE_DAY, {"report_date": "report_date"}
@@ -56,7 +62,13 @@ class Store:
 
     def append_alerts(self, alerts: DataFrame, now: datetime) -> None:
         """Add new alerts to the log under fresh ids."""
-        self.alerts.merge(as_log_rows(alerts, self.alerts.read(), now), DataFrame.unionByName)
+        self.alerts.merge(as_log_rows(alerts, self.highest_alert_id(), now), DataFrame.unionByName)
+
+    def highest_alert_id(self) -> int:
+        """At least 0. No id ever leaves the log, so only those above the last answer are read."""
+        newer = self.alerts.read().where(F.col("alert_id") > self._highest_alert_id)
+        self._highest_alert_id = newer.agg(F.max("alert_id")).first()[0] or self._highest_alert_id
+        return self._highest_alert_id
 
     def record_beats(self, last_beats: DataFrame) -> None:
         """Keep, for each component, the newer of its stored row and the given one."""

@@ -79,7 +79,8 @@ class KeyedTable:
     Spark has marked it complete, and a read takes each partition from its newest version.
 
     `partitions` maps names to SQL expressions that give a date or a plain word and never change
-    for a key. Jobs may write at the same time as long as they touch different partitions.
+    for a key. Jobs may write at the same time as long as they touch different partitions. Files
+    are sorted by key, unless a `file_order` is given.
     """
 
     def __init__(
@@ -89,12 +90,14 @@ class KeyedTable:
         schema: Schema,
         keys: Sequence[str],
         partitions: Mapping[str, str] | None = None,
+        file_order: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._keys = list(keys)
         self._partitions = dict(partitions or {})
+        self._file_order = [*self._partitions, *(file_order or keys)]
         self._own_versions: dict[str, float | None] = {}
 
     def read(self, **wanted: Iterable) -> DataFrame:
@@ -151,6 +154,7 @@ class KeyedTable:
             rows.selectExpr(*typed)
             .withColumns({name: F.expr(value) for name, value in self._partitions.items()})
             .hint("rebalance", *self._partitions)
+            .sortWithinPartitions(*self._file_order)
             .write.partitionBy(*self._partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(self._folder / version)

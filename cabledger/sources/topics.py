@@ -13,6 +13,7 @@ from cabledger.functions.lookup import array_literal
 from cabledger.schemas import MESSAGES, ddl
 from cabledger.sources.folder import Folder
 
+MESSAGES_PER_TASK = 250_000
 _SHARD_BITS = 16
 _JOINED_AFTER = "joined-after"
 
@@ -48,6 +49,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest" if self.from_start else "latest",
             "failOnDataLoss": self.fail_on_loss,
+            # Messages are keyed by vehicle. This shares a hot vehicle's partition among tasks.
+            "maxRecordsPerPartition": MESSAGES_PER_TASK,
         }
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = self.max_messages_per_batch

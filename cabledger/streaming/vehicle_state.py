@@ -52,6 +52,6 @@ def update_status_and_alerts(batch: Batch, store: Store, idle_limit: timedelta)
     spells = materialize(follow_arrivals(store.status.read(), batch.rows, idle_limit))
     if not store.alerts.has_load(batch.load_id):
         raised, resolved = idle_alert_changes(spells, store.alerts.read(kind=[LONG_IDLE]))
-        logged = as_log_rows(raised, store.alerts.read(), batch.now)
+        logged = as_log_rows(raised, store.highest_alert_id(), batch.now)
         store.alerts.upsert(logged.unionByName(resolved), batch.load_id)
     store.status.rewrite(status_after(spells, batch.now), batch.load_id)

@@ -185,6 +185,7 @@ def test_broker_records_become_messages_with_distinct_ids(spark):
         "subscribe": "telemetry",
         "startingOffsets": "latest",
         "failOnDataLoss": False,
+        "maxRecordsPerPartition": 250_000,
     }
     assert values(messages, "message_key", "payload") == [("V1", "é")] * 4
     assert len(set(values(messages, "message_id"))) == 4

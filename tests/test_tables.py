@@ -108,6 +108,15 @@ def test_compaction_drops_retries_and_leaves_few_even_sorted_files(spark, zones,
     assert lake.read().count() == 702
 
 
+def test_stragglers_join_an_archived_day_without_replacing_it(spark, zones, tmp_path):
+    archive = Lake(spark, tmp_path / "archive")
+    for name, time in (("on time", "08:00"), ("stragglers", "09:00")):
+        source = Lake(spark, tmp_path / name)
+        source.append(zones.label(readings(spark, reading(time))), "load")
+        source.compact_into(archive)
+    assert values(archive.read(), "event_time") == [(at("08:00"),), (at("09:00"),)]
+
+
 def test_a_lake_is_never_compacted_onto_itself(lake):
     with pytest.raises(ValueError, match="itself"):
         lake.compact_into(lake)

@@ -7,10 +7,11 @@ import pytest
 
 from cabledger.functions.clock import HOUR, MINUTE
 from cabledger.functions.telemetry import STATUSES
-from cabledger.operators.alerts import idle_alerts
+from cabledger.operators.alerts import as_log_rows, idle_alerts
 from cabledger.operators.idle_spells import long_spell_history
 from cabledger.operators.status import latest_readings, merge_latest
 from cabledger.schemas import ALERTS, LAKE, VEHICLE_STATUS
+from cabledger.sources.store import Store
 from cabledger.streaming.batches import Batch
 from cabledger.streaming.vehicle_state import update_status_and_alerts
 from tests import odd_fleet
@@ -116,3 +117,18 @@ def test_an_idle_alert_needs_the_full_hour_and_is_raised_once(spark, store):
     assert values(store.alerts.read(), *COMPARED) == [
         ("LONG_IDLE", "due", None, "Idle for 60 simulated minutes", at("09:00"), False)
     ]
+
+
+def test_the_live_and_daily_jobs_may_add_alerts_at_the_same_time(spark, tmp_path):
+    def alerts(kind: str):
+        rows = ({"alert_type": kind, "vehicle_id": f"V{n}", "resolved": False} for n in range(30))
+        return frame(spark, ALERTS, rows)
+
+    live, daily = Store(spark, tmp_path), Store(spark, tmp_path)
+    for _ in range(2):
+        numbered_first = as_log_rows(alerts("LONG_IDLE"), live.highest_alert_id(), NOW)
+        daily.append_alerts(alerts("UNPROFITABLE"), NOW)
+        live.alerts.upsert(numbered_first)
+
+    ids = values(daily.alerts.read(), "alert_id")
+    assert len(ids) == len(set(ids)) == 120
