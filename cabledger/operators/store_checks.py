@@ -18,20 +18,28 @@ from cabledger.operators.audits import DEGREES_LIMIT, MARGIN_LIMIT, MAX_ID_LENGT
 from cabledger.operators.expenses import VEHICLE_DAY
 from cabledger.schemas import MONEY, PROFIT_REPORT
 
+_AMOUNT_LIMIT = 10**10
+_INT_LIMIT = 2**31
+
 
 @dataclass(frozen=True)
 class Constraints:
-    """What a database table demands: a unique key, text `widths`, number `limits` and `domains`."""
+    """What a database table demands: a unique key, text `widths`, number `limits` and `domains`.
+
+    Only the `optional` columns may be null.
+    """
 
     key: tuple[str, ...]
-    widths: Mapping[str, int]
+    optional: tuple[str, ...] = ()
+    widths: Mapping[str, int] = field(default_factory=dict)
     limits: Mapping[str, int] = field(default_factory=dict)
     domains: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """Each `row_key`, as text, once for every `rule` that its rows break."""
+        required = (name for name in rows.columns if name not in self.optional)
         rules = {
-            **{f"{name}_null": F.isnull(name) for name in self.key},
+            **{f"{name}_null": F.isnull(name) for name in required},
             **{f"{name}_too_long": F.length(name) > n for name, n in self.widths.items()},
             **{f"{name}_out_of_range": F.abs(name) >= n for name, n in self.limits.items()},
             **{f"{name}_unknown": ~F.col(name).isin(*of) for name, of in self.domains.items()},
@@ -46,27 +54,27 @@ class Constraints:
         return [utc_text(name) if name in times else F.col(name) for name in self.key]
 
 
-_AMOUNT_LIMIT = 10**10
-_INT_LIMIT = 2**31
-
 # The columns of a serving database that mirrors the store.
 SERVING_CONSTRAINTS = {
     "status": Constraints(
-        ("vehicle_id",),
-        {"vehicle_id": MAX_ID_LENGTH, "driver_id": MAX_ID_LENGTH, "zone": 20},
-        {"lat": DEGREES_LIMIT, "lon": DEGREES_LIMIT},
-        {"status": STATUSES},
+        key=("vehicle_id",),
+        optional=("driver_id", "zone", "status", "lat", "lon", "idle_since"),
+        widths={"vehicle_id": MAX_ID_LENGTH, "driver_id": MAX_ID_LENGTH, "zone": 20},
+        limits={"lat": DEGREES_LIMIT, "lon": DEGREES_LIMIT},
+        domains={"status": STATUSES},
     ),
     "alerts": Constraints(
-        ("alert_id",),
-        {"alert_type": 30, "vehicle_id": MAX_ID_LENGTH, "zone": 20},
-        {"alert_id": _INT_LIMIT},
-        {"severity": SEVERITIES},
+        key=("alert_id",),
+        optional=("vehicle_id", "zone", "sim_time"),
+        widths={"alert_type": 30, "vehicle_id": MAX_ID_LENGTH, "zone": 20},
+        limits={"alert_id": _INT_LIMIT},
+        domains={"severity": SEVERITIES},
     ),
     "profit": Constraints(
-        ("report_date", "vehicle_id"),
-        {"vehicle_id": MAX_ID_LENGTH},
-        {
+        key=("report_date", "vehicle_id"),
+        optional=("distance_covered", "profit_margin"),
+        widths={"vehicle_id": MAX_ID_LENGTH},
+        limits={
             "earnings": _AMOUNT_LIMIT,
             "distance_covered": 10**8,
             "fuel_cost": _AMOUNT_LIMIT,
@@ -77,10 +85,15 @@ SERVING_CONSTRAINTS = {
         },
     ),
     "zone_metrics": Constraints(
-        ("window_start", "zone"), {"zone": 20}, {"earnings": _AMOUNT_LIMIT}
+        key=("window_start", "zone"),
+        widths={"zone": 20},
+        limits={"earnings": _AMOUNT_LIMIT},
     ),
     "heartbeats": Constraints(
-        ("component",), {"component": 40, "status": 10}, {"records_last": _INT_LIMIT}
+        key=("component",),
+        optional=("records_last", "details"),
+        widths={"component": 40, "status": 10},
+        limits={"records_last": _INT_LIMIT},
     ),
 }
 

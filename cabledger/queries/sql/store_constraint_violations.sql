@@ -1,4 +1,4 @@
--- Keys, statuses and severities of a snapshot are sound, so only widths and limits can be broken.
+-- A snapshot has sound keys, nulls and domains, so only widths and limits can be broken.
 WITH checked AS (
     SELECT 'status' AS table_name, vehicle_id AS row_key, unnest([
         if(length(vehicle_id) > 10, 'vehicle_id_too_long', NULL),

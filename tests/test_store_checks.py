@@ -2,22 +2,26 @@ from datetime import date
 
 from cabledger.operators import store_checks
 from cabledger.schemas import ALERTS, PROFIT, VEHICLE_STATUS, ZONE_METRICS
-from tests.support import at, frame, values
+from tests.support import NOW, at, frame, values
 
 
-def test_broken_keys_domains_widths_and_ranges_are_named(spark):
+def test_broken_keys_nulls_domains_widths_and_ranges_are_named(spark):
     status = [
         {"vehicle_id": "V1", "status": "parked", "lat": 999.9},
         {"vehicle_id": "V1", "status": None, "lon": -1000.0},
         {"vehicle_id": "é" * 10, "zone": "z" * 21},
         {"vehicle_id": None},
     ]
+    seen = {"last_event_ts": NOW, "updated_at": NOW}
+    alert = (7, "NO_DATA", "warning", None, None, None, None, NOW, False)
+    hour = (at("08:00"), at("09:00"), "West", 0, 0, 0, 0, 0, 0, 0, NOW)
     tables = {
-        "status": frame(spark, VEHICLE_STATUS, status),
-        "alerts": frame(spark, ALERTS, [{"alert_id": 7, "severity": "warning"}]),
-        "zone_metrics": frame(spark, ZONE_METRICS, [(at("08:00"), at("09:00"), "West")] * 2),
+        "status": frame(spark, VEHICLE_STATUS, ({**row, **seen} for row in status)),
+        "alerts": frame(spark, ALERTS, [alert]),
+        "zone_metrics": frame(spark, ZONE_METRICS, [hour, hour]),
     }
     assert values(store_checks.store_violations(tables)) == [
+        ("alerts", "7", "message_null"),
         ("alerts", "7", "severity_unknown"),
         ("status", "", "vehicle_id_null"),
         ("status", "V1", "duplicate_key"),
