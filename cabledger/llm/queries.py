@@ -94,7 +94,7 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, make the archives seekable, and describe each record as it is read back."""
+    """Archive all pages, make the archives seekable, and describe each record as read back."""
     streams, seekable = new_folder(spark, "warc-streams"), new_folder(spark, "warc-seekable")
     pages, now = read_table(spark, folder, "pages"), datetime.now(timezone.utc)
     warc.normalise_archives(warc.write_archives(pages, streams, now), seekable)
