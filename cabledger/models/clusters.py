@@ -13,6 +13,8 @@ from cabledger.operators.ordering import top
 from cabledger.operators.zones import UNKNOWN
 from cabledger.scratch import materialize
 
+_MAX_STARTS = 50
+
 
 def standby_points(trips: DataFrame, count: int = 20) -> DataFrame:
     """Places for idle vehicles to wait, close to where passengers are picked up in the zones."""
@@ -73,11 +75,12 @@ def _k_means(points: DataFrame, count: int) -> KMeansModel:
     """A model in which every centre has points. On few points, the usual start can fall short."""
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
     learner = KMeans(k=count, weightCol="weight", maxIter=100, seed=0)
-    while True:
+    for _ in range(_MAX_STARTS):
         model = learner.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             return model
         learner.setInitMode("random").setSeed(learner.getSeed() + 1)
+    raise RuntimeError(f"none of {_MAX_STARTS} starts gave {count} groups that all have points")
 
 
 def _nearest(centres: Column) -> Column:

@@ -1,34 +1,40 @@
 """Connected groups and long-run visit shares of graphs given as tables of links.
 
-In each pass, tasks settle what they can within a bounded part of the links, and a shuffle carries
-the rest between the parts. A pass ends in a checkpoint, so that plans stay short and a lost
-executor costs one pass at most.
+Both repeat joins and aggregations until the answer stands. A pass ends in a checkpoint, so that
+plans stay short and a lost executor costs one pass at most.
 """
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.operators.joins import join_back
-from cabledger.scratch import materialize
+from cabledger.scratch import cached, materialize
+from cabledger.session import shuffle_width
 
-LINKS_PER_BLOCK = 1_000_000
+# A chain about halves in each pass, so no real graph comes near this.
+MAX_STAR_PASSES = 200
+STEPS_PER_PASS = 6
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
     """For links between the two columns, each `node` with the smallest node it reaches, `root`.
 
     Roots themselves have no row. This is the large-star / small-star method of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014); a chain about halves in each pass.
+    "Connected Components in MapReduce and Beyond" (2014).
     """
-    stars = materialize(_merge_within_batches(links.toDF("node", "root")))
-    while not _are_settled(stars):
-        stars = materialize(_merge_within_batches(_small_star(_large_star(stars))))
-    return stars
+    ordered = (
+        links.toDF("one", "other")
+        .where("one != other")
+        .selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    )
+    stars = materialize(ordered.distinct())
+    for _ in range(MAX_STAR_PASSES):
+        if _are_settled(stars):
+            return stars
+        stars = materialize(_small_star(_large_star(stars)))
+    raise RuntimeError(f"the groups have not settled after {MAX_STAR_PASSES} passes")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -55,84 +61,46 @@ def _are_settled(links: DataFrame) -> bool:
     return counts.where("is_root = 0 AND links > 1").isEmpty()
 
 
-def _merge_within_batches(links: DataFrame) -> DataFrame:
-    """Settle whatever is connected within each Arrow batch, which saves whole passes."""
-
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def find(parents: dict, node):
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents = {}
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(find(parents, end) for end in ends)
-                if low != high:
-                    parents[high] = low
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [find(parents, n) for n in nodes]], schema=batch.schema)
-
-    return links.mapInArrow(merge, links.schema)
-
-
 def long_run_shares(
-    nodes: DataFrame,
-    moves: DataFrame,
-    follow: float = 0.85,
-    tolerance: float = 1e-10,
-    links_per_block: int = LINKS_PER_BLOCK,
+    nodes: DataFrame, moves: DataFrame, follow: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The `share` of its time that a random walk spends at each numbered `node` (PageRank).
+    """The `share` of its time that a random walk spends at each `node` (PageRank).
 
     `moves` has the `chance` of going from each `source` to each `target`. The walk takes a move
     with probability `follow`; otherwise, or at a dead end, it restarts at any node.
 
-    Nodes with close numbers form a block, and only moves between blocks cost a pass. A walk enters
-    a block by such a move or by a restart. Passes go on until all nodes get the same number of
-    restarts, within the tolerance, which then also bounds the relative error of every share.
+    A node's visits that no move explains are its restarts. Steps go on until all nodes have the
+    same number of them, within the tolerance, which then also bounds each share's relative error.
     """
-    # A move of no chance from each node to itself gives a block to the dead ends too.
-    links = moves.unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS chance"))
-    blocks = links.repartitionByRange(links.count() // links_per_block + 1, "source")
-    links = materialize(blocks.withColumn("block", F.spark_partition_id()))
-    entries = links.selectExpr("source AS node", "block AS home", "1D AS entries").distinct()
-
-    while True:
-        walked = materialize(_walk_within_blocks(links, entries, follow, tolerance))
-        restarts = F.col("entries") - F.col("inflow")
-        total, usual, spread = walked.agg(
-            F.sum("visits"), F.avg(restarts), F.max(restarts) - F.min(restarts)
-        ).first()
-        if total is None or spread <= tolerance * usual:
-            return walked.select("node", (F.col("visits") / F.lit(total)).alias("share"))
-        entries = walked.select("node", "home", (F.col("inflow") + usual).alias("entries"))
-
-
-def _walk_within_blocks(
-    links: DataFrame, entries: DataFrame, follow: float, tolerance: float
-) -> DataFrame:
-    """Each node's `visits` by the walks that enter its block, and its `inflow` from the others."""
-
-    def walk(block: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        places = pd.Index(nodes.node)
-        source, target = places.get_indexer(block.source), places.get_indexer(block.target)
-        weight = block.chance.to_numpy() * follow
-        visits, arriving = np.zeros(len(nodes)), nodes.entries.to_numpy()
-        while arriving.max() > tolerance * (1 - follow):
-            visits += arriving
-            # Targets in other blocks have the place -1, so they fall in the bin that is cut off.
-            arriving = np.bincount(target + 1, arriving[source] * weight, len(nodes) + 1)[1:]
-        leaving = pd.DataFrame({"node": block.target, "inflow": visits[source] * weight})
-        return pd.concat([nodes.assign(visits=visits, inflow=0.0), leaving[target < 0]])
-
-    figures = ("entries", "visits", "inflow")
+    # A move of no chance from each node to itself keeps the nodes that nothing leads to.
+    stays = nodes.selectExpr("node AS source", "node AS target", "0D AS chance", "true AS stays")
+    links = materialize(stays.unionByName(moves, allowMissingColumns=True))
+    walked, usual = nodes.selectExpr("node", "0D AS inflow"), 1.0
+    # Each step leaves `follow` of the error at most. Beyond the precision of doubles, none is left.
+    passes = math.ceil(math.log(1e-32, follow) / STEPS_PER_PASS)
+
+    with cached(links.repartition(shuffle_width(links.sparkSession), "source")) as by_source:
+        for _ in range(passes):
+            for _ in range(STEPS_PER_PASS):
+                walked = _step(by_source, walked, usual, follow)
+            walked = materialize(walked)
+            restarts = F.col("visits") - F.col("inflow")
+            total, usual, spread = walked.agg(
+                F.sum("visits"), F.avg(restarts), F.max(restarts) - F.min(restarts)
+            ).first()
+            if total is None or spread <= tolerance * usual:
+                return walked.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+    raise RuntimeError(f"the shares stay {spread / usual:.1e} apart, not within {tolerance}")
+
+
+def _step(links: DataFrame, walked: DataFrame, restarts: float, follow: float) -> DataFrame:
+    """Each node's `visits` after one more step, and the `inflow` that all those visits send it."""
+    visits = walked.select("node", F.col("inflow") + restarts).toDF("source", "visits")
     return (
-        links.groupBy("block")
-        .cogroup(entries.groupBy("home"))
-        .applyInPandas(walk, "node bigint, home int, entries double, visits double, inflow double")
-        .groupBy("node")
-        .agg(F.max("home").alias("home"), *(F.sum(name).alias(name) for name in figures))
+        links.join(visits, "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.max(F.when(F.col("stays"), F.col("visits"))).alias("visits"),
+            (F.sum(F.col("visits") * F.col("chance")) * follow).alias("inflow"),
+        )
     )

@@ -23,7 +23,7 @@ def vehicle_pools(readings: DataFrame) -> DataFrame:
     # Each driver is represented by one of their vehicles, so the graph has only vehicles in it.
     anchors = driven.groupBy("driver_id").agg(F.min("vehicle_id").alias("anchor"))
     links = join_back(driven, anchors, ["driver_id"]).select("vehicle_id", "anchor")
-    roots = smallest_connected(links.where("vehicle_id != anchor").distinct())
+    roots = smallest_connected(links)
 
     drivers = anchors.groupBy(F.col("anchor").alias("vehicle_id")).count()
     members = (

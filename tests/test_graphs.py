@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from cabledger.operators import graphs
 from cabledger.operators.graphs import long_run_shares, smallest_connected
 from tests.brute_force import solve_shares
 from tests.support import frame, values
@@ -9,27 +10,29 @@ from tests.support import frame, values
 LINKS = {"one": "bigint", "other": "bigint"}
 
 
-def test_long_chains_and_hubs_are_joined_up_across_batches(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+def test_long_chains_and_hubs_are_joined_up(spark):
     nodes = Random(1).sample(range(1000), 202)
     chain, hub, pair = nodes[:120], nodes[120:200], nodes[200:]
     links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), pair, pair[::-1]]
 
-    roots = smallest_connected(frame(session, LINKS, Random(2).sample(links, len(links))))
+    roots = smallest_connected(frame(spark, LINKS, Random(2).sample(links, len(links))))
 
     groups = (chain, hub, pair)
     assert values(roots) == sorted((n, min(g)) for g in groups for n in g if n != min(g))
 
 
-@pytest.mark.parametrize("links_per_block, tolerance", [(1000, 1e-10), (50, 1e-3)])
-def test_shares_are_within_the_tolerance_in_one_block_or_several(spark, links_per_block, tolerance):
+def test_groups_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_STAR_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        smallest_connected(spark.range(50).selectExpr("id", "id + 1"))
+
+
+@pytest.mark.parametrize("tolerance", [1e-10, 1e-3])
+def test_shares_are_within_the_tolerance(spark, tolerance):
     # Each node leads to two others, apart from every seventh, which is a dead end.
     trips = [(n, target) for n in range(40) if n % 7 for target in (n * 3 % 40, n // 2)]
     moves = frame(spark, LINKS, trips).selectExpr("one source", "other target", "0.5D chance")
 
-    shares = long_run_shares(
-        spark.range(40).toDF("node"), moves, tolerance=tolerance, links_per_block=links_per_block
-    )
+    shares = long_run_shares(spark.range(40).toDF("node"), moves, tolerance=tolerance)
 
     assert dict(values(shares)) == pytest.approx(solve_shares(range(40), trips), rel=2 * tolerance)
