@@ -19,14 +19,15 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A faulty field other than the timestamp becomes null and costs the message nothing.
     """
-    # `from_json` overlooks text after the first value. As the head of a two-element array, a
-    # payload parses only if it is exactly one complete object.
+    # `from_json` overlooks text after the first value. So the payload becomes the head of an array
+    # that ends in a seal, its own hash, which is reached only after exactly one complete value.
+    seal = F.xxhash64("payload").cast("string")
     pair = F.from_json(
-        F.concat(F.lit("["), "payload", F.lit(",null]")),
+        F.concat(F.lit("["), "payload", F.lit(',{"timestamp":"'), seal, F.lit('"}]')),
         f"array<struct<{ddl(PAYLOAD)}>>",
         _STRICT_JSON,
     )
-    body = F.when((F.size("_pair") == 2) & F.get("_pair", 1).isNull(), F.get("_pair", 0))
+    body = F.when(F.get("_pair", 1)["timestamp"] == seal, F.get("_pair", 0))
     reason = (
         F.when(F.isnotnull("_time"), None)
         .when(F.isnotnull("_body.timestamp"), "bad_timestamp")

@@ -27,6 +27,8 @@ def test_each_kind_of_unreadable_message_gets_its_reason(spark):
         STAMPED + "} trailing": "malformed",
         STAMPED + "}, {}": "malformed",
         STAMPED + "}]": "malformed",
+        STAMPED + "},null] junk": "malformed",
+        STAMPED + '},{"timestamp":"0"}] junk': "malformed",
         "[" + STAMPED + "}]": "malformed",
         "{}": "no_timestamp",
         '{"timestamp": null}': "no_timestamp",
