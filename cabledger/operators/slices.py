@@ -21,6 +21,8 @@ MIN_SLICE_ROWS = 25_000
 _MAX_SLICES = 20_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
+# More than any input spends on a row, so that its bytes give a low guess at its rows.
+_BYTES_PER_ROW = 400
 _SLICE = "_slice"
 
 Summary = Sequence[int | None]
@@ -136,17 +138,37 @@ def _cuts_by_hot_key(places: DataFrame, key_width: int) -> Cuts:
 
     The sample has about `_SAMPLES_PER_SLICE` rows per slice, however large the input is.
     """
-    count = places.count()
+    most_slices = min(_SLICES_PER_TASK * shuffle_width(places.sparkSession), _MAX_SLICES)
+    drawn, count = _draw(places, most_slices * _SAMPLES_PER_SLICE)
     if count <= 2 * MIN_SLICE_ROWS:
         return {}
-    tasks = shuffle_width(places.sparkSession)
-    slices = min(_SLICES_PER_TASK * tasks, _MAX_SLICES, count / MIN_SLICE_ROWS)
+    slices = min(most_slices, count / MIN_SLICE_ROWS)
     step = min(_SAMPLES_PER_SLICE, int(count / slices))
-    sample = places.sample(min(1.0, step * slices / count), seed=0).collect()
-    by_key = groupby(sorted(map(tuple, sample)), key=lambda place: place[:key_width])
+    sample = drawn[: round(step * slices)]
+    by_key = groupby(sorted(sample), key=lambda place: place[:key_width])
     sampled = {key: list(own) for key, own in by_key}
     return {key: own[step::step] for key, own in sampled.items() if len(own) > 2 * step}
 
 
+def _draw(rows: DataFrame, size: int) -> tuple[list[tuple], float]:
+    """Up to `size` rows in random order, and about how many there are in all, from one pass.
+
+    Every row draws a lot, and the lowest lots win; how low they are tells the number of rows. Tasks
+    pass on only lots that can win, judging by the input's bytes; if those mislead, it counts rows.
+    """
+
+    def winners(rows_at_least: float) -> list:
+        lots = rows.withColumn("_lot", F.rand(seed=0))
+        return lots.where(F.col("_lot") * rows_at_least < size).orderBy("_lot").take(size)
+
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+    guess = input_bytes / _BYTES_PER_ROW
+    drawn = winners(guess)
+    if len(drawn) < size < guess:
+        drawn = winners(rows.count() / 2)
+    return [row[:-1] for row in drawn], size / drawn[-1][-1] if len(drawn) == size else len(drawn)
+
+
 def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)

@@ -1,11 +1,11 @@
 """Building small inputs, and comparing results whatever their row order."""
 
-import io
 import json
 import math
 import os
+import time
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from itertools import count
@@ -82,9 +82,10 @@ class Inbox:
         folder.mkdir()
         self.path, self._schema = str(folder), schema
 
-    def deliver(self, *rows: Mapping) -> None:
+    def deliver(self, *rows: Mapping, days_old: int = 0) -> None:
         hidden = Path(self.path, ".unfinished")
         pq.write_table(arrow_table(self._schema, rows), hidden)
+        os.utime(hidden, (time.time() - days_old * 86_400,) * 2)
         hidden.rename(hidden.with_name(f"{next(_serials)}.parquet"))
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -133,9 +134,15 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession.sparkContext._jvm.PythonSQLUtils
+    plan = utilities.explainString(rows._jdf.queryExecution(), "formatted")
+    assert plan.startswith("== Physical Plan ==")
+    return plan
+
+
+def rows_in_files(folder: Path) -> dict[Path, int]:
+    """How many rows each Parquet file below the folder has."""
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
 
 
 def write_snapshot(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:

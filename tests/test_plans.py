@@ -1,9 +1,11 @@
 """Properties of query plans that decide whether they still work on a very large fleet."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+import cabledger
 from cabledger.operators.joins import join_back
 from cabledger.queries import catalog
 from tests.support import data_folder, plan_of
@@ -31,12 +33,31 @@ def scans_of_readings(text: str) -> list[set[str]]:
         ("earnings_rollup", "trip_id vehicle_id lat lon fare event_time", 3),
     ],
 )
-def test_readings_are_scanned_once_for_just_the_columns_needed(spark, name, columns, shuffles):
+def test_the_plan_scans_the_readings_once_for_the_columns_needed(spark, name, columns, shuffles):
     text = plan(spark, name)
     assert scans_of_readings(text) == [set(columns.split())]
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == shuffles
 
 
+@pytest.mark.parametrize("name, samples", [("daily_profitability", 0), ("trip_summaries", 1)])
+def test_building_a_plan_reads_the_zones_and_at_most_one_sample(spark, name, samples):
+    context = spark.sparkContext
+    context.setJobGroup(f"building {name}", "")
+    try:
+        plan(spark, name)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(f"building {name}")) == 1 + samples
+
+
+def test_no_fleet_job_runs_python_or_a_cross_join_even_behind_a_checkpoint():
+    packages = ("functions", "operators", "models", "sources", "streaming", "plans", "queries")
+    modules = [p for n in packages for p in Path(cabledger.__file__).with_name(n).glob("*.py")]
+    slow = re.compile(r"InPandas|InArrow|udf\(|\.rdd\b|crossJoin|localCheckpoint")
+    assert modules and not [path.name for path in modules if slow.search(path.read_text())]
+
+
 def test_the_fare_filter_reaches_the_files(spark):
     assert re.search(r"PushedFilters: .*IsNotNull\(fare\)", plan(spark, "vehicle_day_earnings"))
 
