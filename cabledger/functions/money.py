@@ -6,11 +6,26 @@ from pyspark.sql import functions as F
 from cabledger.schemas import MONEY, SHARE
 
 CURRENCY = "LKR"
+# No ride costs this much, and totals of such fares would not fit a money column.
+FARE_LIMIT = 1e12
+
+
+def is_oversized(fare: str = "fare") -> Column:
+    """Whether a fare is a tracker's fault by its size alone. Jobs report how many they met."""
+    return (F.col(fare) >= FARE_LIMIT) | (F.col(fare) <= -FARE_LIMIT)
+
+
+def oversized_note(count: int) -> str:
+    """What a job says in its log and heartbeat about that many oversized fares."""
+    return f"{count} fare(s) of {FARE_LIMIT:,.0f} or more counted as 0"
 
 
 def cents(fare: str = "fare") -> Column:
-    """A tracker's fare in whole cents, which Spark adds up twice as fast as decimals."""
-    return F.rint(F.col(fare) * 100).try_cast("bigint")
+    """A tracker's fare in whole cents, which Spark adds up twice as fast as decimals.
+
+    An oversized fare still completes its trip, but counts as 0. The lake keeps it as it was sent.
+    """
+    return F.when(is_oversized(fare), 0).otherwise(F.rint(F.col(fare) * 100).try_cast("bigint"))
 
 
 def from_cents(amount: Column) -> Column:

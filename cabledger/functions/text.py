@@ -16,7 +16,14 @@ _NUMBER = r"^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 _TRILLION = 1e12
 
 # Characters that must not appear as they are in HTML text; the ampersand has to come first.
-_HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
+_HTML_ESCAPES = {
+    "&": "&amp;",
+    "<": "&lt;",
+    ">": "&gt;",
+    '"': "&quot;",
+    "\n": "&#10;",
+    "\r": "&#13;",
+}
 
 
 def parse_instant(text: Column) -> Column:

@@ -53,6 +53,13 @@ def idle_alert_changes(spells: DataFrame, log: DataFrame) -> tuple[DataFrame, Da
     return raised, _resolve(log, spells.where("spell = 0 AND ended"))
 
 
+def past_idle_alerts(history: DataFrame, log: DataFrame) -> DataFrame:
+    """The alerts that the log lacks for `idle_spells.long_spell_history`'s spells with a `zone`."""
+    alerts = history.select(*_idle_alert("zone", "idle_since", "alert_time"), "resolved")
+    earlier = log.where(F.col("alert_type") == LONG_IDLE)
+    return without_match(alerts, earlier, ["vehicle_id", "sim_time"])
+
+
 def loss_alerts(profit_with_zone: DataFrame, log: DataFrame, currency: str = CURRENCY) -> DataFrame:
     """New alerts for the losing vehicle-days that never had one, resolved or not."""
     loss = F.round(F.abs("profit")).cast("bigint")
@@ -68,19 +75,21 @@ def loss_alerts(profit_with_zone: DataFrame, log: DataFrame, currency: str = CUR
 def as_log_rows(alerts: DataFrame, highest_id: int, now: datetime) -> DataFrame:
     """New alerts with their creation time and distinct ids above the log's highest.
 
-    Ids have gaps, so that buckets of alerts can be numbered in parallel. Idle alerts take odd ids
-    and all others even ones, so the live job and the daily job need no shared counter.
+    Idle alerts take the next odd ids and all others the next even ones, so the live job and the
+    daily job need no shared counter. Buckets of alerts are numbered in parallel, one after another.
     """
-    buckets = shuffle_width(alerts.sparkSession)
-    bucket = F.pmod(F.xxhash64("vehicle_id", "sim_time"), F.lit(buckets))
-    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*alerts.columns)).cast("bigint")
-    next_even = highest_id + 2 - highest_id % 2
-    serial = (rank - 1) * buckets + bucket
+    buckets = F.lit(shuffle_width(alerts.sparkSession))
+    dealt = alerts.withColumn("bucket", F.pmod(F.xxhash64("vehicle_id", "sim_time"), buckets))
+    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    starts = dealt.groupBy("bucket").count().select("bucket", before.alias("before"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(*alerts.columns))
+    serial, next_even = F.col("before") + rank - 1, highest_id + 2 - highest_id % 2
     lane = (F.col("alert_type") == LONG_IDLE).cast("int")
     added = {"alert_id": serial * 2 + lane + next_even, "created_at": instant(now)}
     if "resolved" not in alerts.columns:
         added["resolved"] = F.lit(False)
-    return alerts.withColumns(added).select(*ALERTS)
+    # There is one start per bucket.
+    return dealt.join(F.broadcast(starts), "bucket").withColumns(added).select(*ALERTS)
 
 
 def feed(log: DataFrame, limit: int = 50, open_only: bool = True) -> DataFrame:

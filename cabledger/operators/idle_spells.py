@@ -15,9 +15,11 @@ from cabledger.functions.telemetry import (
     EVENT_ORDER,
     IDLE,
     before_any_arrival,
+    event_order,
     has_status,
     is_usable,
 )
+from cabledger.operators.joins import join_back
 from cabledger.operators.slices import Slices, Summary
 from cabledger.schemas import VEHICLE_STATUS
 from cabledger.scratch import materialize
@@ -27,13 +29,15 @@ IDLE_LIMIT = HOUR
 _STATE = ("driver_id", "zone", "status", "lat", "lon")
 
 
-def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> DataFrame:
+def long_spell_history(
+    readings: DataFrame, limit: timedelta = IDLE_LIMIT, place: tuple[str, ...] = ("lat", "lon")
+) -> DataFrame:
     """Every spell that reached the limit, in event-time order, so late readings take their place.
 
-    `lat` and `lon` are where the vehicle was when it reached the limit.
+    The `place` columns say where the vehicle was when it reached the limit.
     """
     usable = readings.where(is_usable()).select(
-        "vehicle_id", *EVENT_ORDER, "lat", "lon", (~has_status(IDLE)).alias("moving")
+        "vehicle_id", *EVENT_ORDER, *place, (~has_status(IDLE)).alias("moving")
     )
     slices = Slices(usable, ["vehicle_id"], EVENT_ORDER)
     time, idle = F.col("event_time"), ~F.col("moving")
@@ -42,7 +46,7 @@ def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> Da
         .where(_has_reached(limit))
         .groupBy("vehicle_id", "spell", "idle_since")
         .agg(
-            F.min(F.when(idle, F.struct(*EVENT_ORDER, "lat", "lon"))).alias("alert"),
+            F.min(F.when(idle, F.struct(*EVENT_ORDER, *place))).alias("alert"),
             F.max(F.when(idle, time).otherwise(F.col("previous_time"))).alias("last_idle_at"),
             F.max(F.when(~idle, time)).alias("resolved_at"),
         )
@@ -51,8 +55,7 @@ def long_spell_history(readings: DataFrame, limit: timedelta = IDLE_LIMIT) -> Da
             "vehicle_id",
             "idle_since",
             F.col("alert.event_time").alias("alert_time"),
-            "alert.lat",
-            "alert.lon",
+            *(f"alert.{name}" for name in place),
             minutes_between("idle_since", "alert.event_time").alias("idle_minutes"),
             "last_idle_at",
             "resolved_at",
@@ -107,7 +110,7 @@ def follow_arrivals(
 
 
 def status_after(spells: DataFrame, now: datetime) -> DataFrame:
-    """The whole status table for a result of `follow_arrivals`. Changed rows are stamped `now`."""
+    """The status rows for a result of `follow_arrivals`. Changed rows are stamped `now`."""
     changed = F.struct(
         F.when(has_status(IDLE), F.col("idle_since")).alias("idle_since"),
         instant(now).alias("updated_at"),
@@ -122,6 +125,28 @@ def status_after(spells: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def status_changes(spells: DataFrame, now: datetime) -> DataFrame:
+    """The rows of `status_after` that a reading has changed."""
+    return status_after(spells.where(F.isnull("latest.stored")), now)
+
+
+def status_from_history(zoned_readings: DataFrame) -> DataFrame:
+    """Each vehicle's state after all its readings in event-time order, without `updated_at`."""
+    usable, idle = arrivals(zoned_readings), has_status(IDLE)
+    moves = usable.where(~idle).groupBy("vehicle_id").agg(F.max(event_order()).alias("last_move"))
+    state = F.struct(*_STATE, F.col("event_time").alias("last_event_ts"))
+    return (
+        join_back(usable, moves, ["vehicle_id"], "left")
+        .where(F.isnull("last_move") | (event_order() >= F.col("last_move")))
+        .groupBy("vehicle_id")
+        .agg(
+            F.max_by(state, event_order()).alias("latest"),
+            F.min(F.when(idle, F.col("event_time"))).alias("idle_since"),
+        )
+        .select("vehicle_id", "latest.*", "idle_since")
+    )
+
+
 def _milestones(slices: Slices, rows: DataFrame, idle_from: Column, limit: timedelta) -> DataFrame:
     """The rows that can matter, with their `spell`, its `idle_since` and `is_last` in the slice.
 

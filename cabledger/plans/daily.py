@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import DAY, HOUR, in_utc, instant, utc_date, utc_now
+from cabledger.functions.money import is_oversized, oversized_note
 from cabledger.operators.alerts import UNPROFITABLE, loss_alerts
 from cabledger.operators.expense_checks import gate
 from cabledger.operators.expenses import VEHICLE_DAY, normalize, of_days
@@ -82,20 +83,22 @@ class DailyRun:
         """Write the rising days' profit, alerts, reports and heartbeat; give the new alerts."""
         if not days:
             return no_rows(self.lake.spark, {"sim_time": "timestamp"})
-        fresh = materialize(daily_profit_with_zone(self.lake.read(days), of_days(expenses, days)))
-        self.store.profit.upsert(as_stored(fresh, self.now))
+        readings = self.lake.read(days)
+        fresh = materialize(daily_profit_with_zone(readings, of_days(expenses, days)))
+        self.store.profit.upsert(as_stored(fresh, self.now), kept=True)
 
         # Alerts and reports follow the table, which keeps rows that this run did not recompute.
         published = self.store.profit.read(report_date=days)
         zoned = published.join(fresh.select(*VEHICLE_DAY, "main_zone"), VEHICLE_DAY, "left")
-        alerts, last_day, *_ = together(
+        alerts, last_day, oversized, _ = together(
             self.lake.spark,
             lambda: self._alert(zoned, days),
             result_check(self.store.profit.read(report_date=days[-1:]), days[-1:]).first,
-            lambda: self.reports.write_csv(published),
-            lambda: self.reports.write_html(published),
+            # Parquet statistics answer this without reading the rows, unless there are any.
+            readings.where(is_oversized()).count,
+            lambda: write_reports(published, days, self.reports),
         )
-        self._beat(last_day)
+        self._beat(last_day, oversized)
         return alerts
 
     def _alert(self, profit_with_zone: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -104,10 +107,12 @@ class DailyRun:
         self.store.append_alerts(alerts, self.now)
         return alerts
 
-    def _beat(self, totals: Row) -> None:
+    def _beat(self, totals: Row, oversized: int) -> None:
         day = totals.report_date
         details = f"{day}: fleet profit {totals.fleet_profit}, {totals.unprofitable} unprofitable"
-        _log.info("published up to %s", details)
+        if oversized:
+            details += f"; {oversized_note(oversized)}"
+        _log.log(logging.WARNING if oversized else logging.INFO, "published up to %s", details)
         self.store.beat(COMPONENT, self.now, day.toordinal(), totals.vehicles, details)
 
     def _outcomes(self, days: Sequence[date], verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -135,6 +140,13 @@ class DailyRun:
         )
 
 
+def write_reports(profit: DataFrame, days: Sequence[date], reports: ReportFolder) -> None:
+    """Write the reports of the days and of any others in the rows, and say where the losses are."""
+    reports.write(profit, days)
+    for day in days:
+        _log.info("the loss-makers of %s are in %s", day, reports.path("losses", day))
+
+
 def backfill(
     readings: DataFrame, expenses: DataFrame, days: Sequence[date], store: Store, now: datetime
 ) -> None:

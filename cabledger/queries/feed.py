@@ -1,11 +1,11 @@
 """The tracker feed: decoding it, landing it in the lake and auditing it."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import instant
+from cabledger.functions.clock import HOUR, instant, period_number
 from cabledger.functions.money import fare_total
 from cabledger.operators import audits, messages, sketches, tracks, working_time
 from cabledger.queries import defaults
@@ -53,20 +53,21 @@ def lake_append_day_scan(
     return lake.read([day]).drop("arrived_at", "load_id")
 
 
-def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact a lake of all readings, and give each day's rows and earnings before and after."""
-    lake, compacted = (Lake(spark, new_folder(spark, name)) for name in ("lake", "compacted"))
+def lake_compaction(spark: SparkSession, folder: str, load_span: timedelta = 4 * HOUR) -> DataFrame:
+    """Compact a lake with a load for every few hours of arrival, and compare before and after."""
+    lake = Lake(spark, new_folder(spark, "lake"))
     unzoned = Snapshot(spark, folder).readings.withColumn("zone", F.lit(None).cast("string"))
-    lake.append(unzoned, "history")
-    lake.compact_into(compacted)
+    lake.append(unzoned, period_number("arrived_at", load_span).cast("string"))
+    before = lake.read()
+    lake.compact()
 
-    def figures(table: Lake, stage: str) -> DataFrame:
+    def figures(readings: DataFrame, stage: str) -> DataFrame:
         rows, fares = F.count("*").alias(f"rows_{stage}"), fare_total().alias(f"earnings_{stage}")
-        return table.read().groupBy("event_date").agg(rows, fares)
+        return readings.groupBy("event_date").agg(rows, fares)
 
     return (
-        figures(lake, "before")
-        .join(figures(compacted, "after"), "event_date", "left")
+        figures(before, "before")
+        .join(figures(lake.read(), "after"), "event_date", "left")
         .select("event_date", "rows_before", "rows_after", "earnings_before", "earnings_after")
     )
 

@@ -14,7 +14,7 @@ SELECT window_start,
        ((idle_events * 20000 // greatest(on_trip_events + idle_events + enroute_events, 1) + 1)
            // 2 * 0.0001)::DECIMAL(5, 4) AS idle_ratio,
        count(DISTINCT trip_id) FILTER (fare IS NOT NULL) AS trips_completed,
-       coalesce(sum(fare::DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS earnings,
+       coalesce(sum(if(abs(fare) >= 1e12, 0, fare)::DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS earnings,
        if(min(side) = max(side), min(side), 'both') AS origin
 FROM readings
 GROUP BY window_start, zone

@@ -104,19 +104,21 @@ def _drain_messages(snapshot: Snapshot, lake: Lake, deliveries: int) -> None:
 def live_topic_ingest(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Join a topic at its newest message and follow it, tolerating lost or reset positions.
 
-    The waiting messages are published after the job has joined. The result accounts for each batch:
-    its positions, how many messages became readings, and any break from the batch before.
+    The earliest messages are on the topic before the job joins, so it passes over them. The result
+    accounts for each later batch: its positions, how many messages became readings, and any break
+    from the batch before.
     """
     snapshot, run = Snapshot(spark, folder), _new_run(spark)
     lake = Lake(spark, new_folder(spark, "lake"))
     quarantine = ingest.Quarantine(spark, new_folder(spark, "quarantine"))
     positions = ingest.PositionLog(spark, new_folder(spark, "positions"))
-    replay = Replay.in_parts(snapshot["telemetry_messages"], deliveries)
+    replay = Replay.in_parts(snapshot["telemetry_messages"], 1 + deliveries)
     topic = FolderTopic(replay.path, from_start=False, fail_on_loss=False)
 
     def start() -> StreamingQuery:
         return ingest.start_lake_ingest(topic, snapshot.zones, lake, run, quarantine, positions)
 
+    next(replay.deliver(), None)
     wait_for(start())
     replay.run(start)
     return positions.continuity()
@@ -210,7 +212,7 @@ def stream_pickup_waits(
     replay = Replay.in_parts(snapshot.readings.drop("driver_id", "speed", "fare"), deliveries)
     readings = snapshot.zones.label(replay.stream())
     replay.run(lambda: pickup_waits.start_pickup_waits(readings, table, run))
-    return table.read().drop("first_seen")
+    return pickup_waits.dispatched_trips(table)
 
 
 def _new_run(spark: SparkSession) -> Run:

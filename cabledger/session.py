@@ -6,14 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# For streaming state that grows with the fleet and so has no place on the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # A stream runs in a copy of the session. With a class loader of its own, each copy would compile
 # and warm up all generated code again.
 SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}

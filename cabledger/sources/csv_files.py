@@ -1,11 +1,16 @@
 """The CSV dialect of expense files and reports, and reading their lines in file order."""
 
-from collections.abc import Sequence
+import codecs
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.schemas import Schema, ddl
+from cabledger.sources.folder import Folder
 from cabledger.sources.tables import no_rows
 
 # RFC 4180: a quote is doubled rather than backslashed, and spaces are part of a field.
@@ -16,36 +21,70 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_PLACE = {"file_name": "string", "block_start": "bigint", "line_in_block": "bigint"}
+# Far more than any expected header, so a line that is cut off here is wrong in any case.
+_HEADER_BYTES = 4096
+_BLANKS = bytes(range(ord(" ") + 1))
+_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
+_OPEN_QUOTE = re.compile(rf'(?:(?!"(?:[^"]|"")*+$){_FIELD},)*+"(?:[^"]|"")*+'.encode())
+_PLACE = {"file_name": "string", "block_start": "bigint", "row_seq": "bigint"}
+
+
+def first_line(folder: Folder, name: str) -> bytes | None:
+    """The start of a file's first line, far enough to tell if it is blank; None for zero bytes."""
+    size = _HEADER_BYTES
+    while lines := (head := folder.head(name, size)).splitlines():
+        if len(lines) > 1 or len(head) < size or head.removeprefix(codecs.BOM_UTF8).strip(_BLANKS):
+            return lines[0]
+        size *= 16
+    return None
 
 
 def read_lines(
-    spark: SparkSession, paths: Sequence[str], schema: Schema, multiline: bool = False
+    spark: SparkSession,
+    folder: Folder,
+    names: Iterable[str],
+    schema: Schema,
+    multiline: bool | Collection[str] = False,
 ) -> DataFrame:
-    """The data lines of CSV files, fields taken by position, each with its place in its file.
+    """The lines of CSV files after the first, whatever that holds, with fields taken by position.
 
-    Spark reads a large file as several blocks at once, so the place is the `file_name`, the byte
-    at which the block starts, `block_start`, and `line_in_block` from 1. Set `multiline` if fields
-    may hold line breaks; such a file cannot be split into blocks.
+    Spark reads a large file as several blocks at once. A line comes with its `file_name`, the byte
+    `block_start`, and a `row_seq` that rises through the file by one within a block. `multiline`
+    says whether, or in which files, fields may hold line breaks; such a file is a single block.
     """
+    paths = defaultdict(list)
+    for name in names:
+        whole = multiline if isinstance(multiline, bool) else name in multiline
+        header = (first_line(folder, name) or b"").removeprefix(codecs.BOM_UTF8)
+        # Spark passes over a blank line by itself, and would then take a data line for the header.
+        has_header = bool(header if whole else header.strip(_BLANKS))
+        runaway = whole and bool(_OPEN_QUOTE.fullmatch(header))
+        paths[whole, has_header, runaway].append(folder / name)
     if not paths:
         return no_rows(spark, {**schema, **_PLACE})
-    block = Window.partitionBy("file_name", "block_start").orderBy("serial")
-    return (
-        spark.read.options(**DIALECT, multiLine=multiline)
-        .schema(ddl(schema))
-        .csv(list(paths))
-        .select(
-            *schema,
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-        .withColumn("line_in_block", F.row_number().over(block).cast("bigint"))
-        .drop("serial")
-    )
+    return reduce(DataFrame.union, (_read(spark, own, schema, *way) for way, own in paths.items()))
 
 
 def any_line_break(*columns: str) -> Column:
     """Aggregate: whether CSV files of these text columns have to be read as `multiline`."""
     return F.count_if(F.concat_ws("", *columns).rlike(r"[\r\n]")) > 0
+
+
+def _read(
+    spark: SparkSession, paths: list[str], schema: Schema, whole: bool, header: bool, runaway: bool
+) -> DataFrame:
+    place = ("_metadata.file_name", F.col("_metadata.file_block_start").alias("block_start"))
+    if runaway:
+        # The CSV reader would let a quote that the header leaves open swallow the lines below it.
+        body = F.regexp_replace("value", r"\A[^\r\n]*+", "")
+        record = F.explode(F.regexp_extract_all(body, F.lit(rf"{_FIELD}(?:,{_FIELD})*+"), 0))
+        fields = F.from_csv("record", ddl(schema), DIALECT).alias("fields")
+        records = spark.read.text(paths, wholetext=True).select(record.alias("record"), *place)
+        lines = records.where("record != ''").select(fields, "*").select("fields.*", "*")
+    else:
+        reader = spark.read.options(**{**DIALECT, "header": header}, multiLine=whole)
+        lines = reader.schema(ddl(schema)).csv(paths).select(*schema, *place)
+    # A task reads fewer lines than a block has bytes, so a block's numbers stay below the next's.
+    line_in_task = F.monotonically_increasing_id() % 2**33
+    numbered = lines.withColumn("row_seq", F.col("block_start") + line_in_task + 1)
+    return numbered.select(*schema, *_PLACE)

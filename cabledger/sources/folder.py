@@ -1,7 +1,12 @@
 """A folder on any file system that Spark can use. Rows never pass through here."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# By default a file stream overlooks a file whose timestamp is a week behind the newest one.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """Names given to the methods are relative to the folder."""
@@ -37,6 +42,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        return self.head(name, 2**31 - 1).decode()
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when the application ends, and give its path."""
         if self.exists(name):
@@ -49,6 +62,23 @@ class Folder:
         """Create a file of zero bytes, which must not exist yet."""
         self._system.create(self._at(name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._system.create(self._at(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def claim(self, draft: str, name: str) -> bool:
+        """Rename a subfolder, and say if it got the name: of several at once, just one does."""
+        token, target = uuid.uuid4().hex, self._at(name)
+        self.touch(f"{draft}/{token}")
+        self._system.mkdirs(target.getParent())
+        # A folder that comes too late stays where it is, or ends up inside the winner's.
+        self._system.rename(self._at(draft), target)
+        return self.exists(f"{name}/{token}")
+
     def move(self, name: str, target: str) -> None:
         """Move an entry to a full path on the same file system, which must not exist yet."""
         destination = self._to_path(target)

@@ -2,11 +2,12 @@
 
 import math
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.lookup import array_literal
@@ -15,38 +16,112 @@ from cabledger.sources.tables import AppendTable
 
 ROWS_PER_FILE = 5_000_000
 
+_FILE_ORDER = ("vehicle_id", "event_time")
+_REWRITTEN = "rewritten"
+_COMPACTED = f"{_REWRITTEN}-compact"
+_REPLACES = "_REPLACES"
+
 
 class Lake(AppendTable):
-    """Zoned readings with their `load_id`. However late one is, it goes to its own `event_date`."""
+    """Zoned readings with their `load_id`. However late one is, it goes to its own `event_date`.
+
+    A day is rewritten as one more load, which counts once a marker in it names the loads that it
+    replaces. Readers then skip those. Nothing is deleted, so a stop loses nothing, and loads that
+    land meanwhile are not disturbed. Only one job at a time may rewrite a day.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, LAKE, "event_date", dated_by="event_time")
 
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All readings, or those of some days without listing the folders of the others."""
+        names = []
+        for day, loads in self._loads(days).items():
+            counting = [f"{day}/{load}" for load, counts in loads.items() if counts]
+            names += [day] if all(loads.values()) else counting
+        return self._scan([self.folder / name for name in names])
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], days: Iterable[date] | None = None
+    ) -> None:
+        """Replace the readings by `change(readings)`, which has to keep their dates."""
+        self._replace(self._loads(days), change, _REWRITTEN)
+
+    def compact(
+        self, days: Iterable[date] | None = None, rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
+        """Rewrite days as few equal files, without the copies left by retries.
+
+        A day to which nothing has been added since it was compacted is left alone.
+        """
+        due = {
+            day: loads
+            for day, loads in self._loads(days).items()
+            if any(counts and _COMPACTED not in load for load, counts in loads.items())
+        }
+        # Copies go first, or a reading that was retried without end would flood one task.
+        self._replace(due, lambda rows: _evenly(rows.distinct(), rows, rows_per_file), _COMPACTED)
+
     def compact_into(
         self, target: "Lake", days: Iterable[date] | None = None, rows_per_file: int = ROWS_PER_FILE
     ) -> None:
-        """Add days to another lake as few equal files, without the copies left by retries.
+        """Add days to another lake, an archive, as `compact` would write them.
 
         This lake is only read and the other only gets the readings that it lacks. So no reading is
         lost by a stop, or by compacting again after this lake's copy of a day has been cleared.
         """
         if target.folder.path == self.folder.path:
-            raise ValueError("a lake cannot be compacted into itself")
-        rows = self.read(days).drop("load_id")
-        sizes = dict(rows.groupBy("event_date").count().collect())
-        if not sizes:
+            raise ValueError("a lake cannot be archived into itself")
+        days = [date.fromisoformat(day.partition("=")[2]) for day in self._loads(days)]
+        rows, archived = (lake.read(days).drop("load_id") for lake in (self, target))
+        missing = _evenly(rows.distinct().subtract(archived), rows, rows_per_file)
+        target.append(missing, f"archived-{uuid.uuid4().hex}", _FILE_ORDER)
+
+    def superseded(self) -> list[str]:
+        """Load folders that no new reader will use, to be cleared while no job is rewriting."""
+        days = self._loads(None).items()
+        return [self.folder / f"{day}/{load}" for day, own in days for load in own if not own[load]]
+
+    def _loads(self, days: Iterable[date] | None) -> dict[str, dict[str, bool]]:
+        """For each day's folder, its load folders and whether they count."""
+        wanted = "*" if days is None else "{%s}" % ",".join(map(str, set(days)))
+        found = defaultdict(dict)
+        for name in self.folder.glob(f"event_date={wanted}/load_id=*"):
+            day, load = name.split("/")
+            found[day][load] = not load.startswith(f"load_id={_REWRITTEN}-")
+        for day, loads in found.items():
+            markers = {load: f"{day}/{load}/{_REPLACES}" for load in loads if not loads[load]}
+            finished = [load for load, marker in markers.items() if self.folder.exists(marker)]
+            loads.update(dict.fromkeys(finished, True))
+            for load in finished:
+                replaced = self.folder.read_text(markers[load]).splitlines()
+                loads.update(dict.fromkeys(loads.keys() & replaced, False))
+        return found
+
+    def _replace(
+        self, days: dict[str, dict[str, bool]], change: Callable[[DataFrame], DataFrame], kind: str
+    ) -> None:
+        names = [f"{day}/{load}" for day, loads in days.items() for load in loads if loads[load]]
+        if not names:
             return
-        files = [math.ceil(count / rows_per_file) for count in sizes.values()]
-        tasks_by_day = F.map_from_arrays(
-            array_literal(list(sizes), "date"),
-            array_literal(list(zip(accumulate(files, initial=0), files)), "array<int>"),
-        )
-        first_task, tasks = (tasks_by_day[F.col("event_date")][place] for place in (0, 1))
-        task = first_task + F.pmod(F.hash("event_seq"), tasks)
-        # Copies go first, or a reading that was retried without end would flood one task.
-        missing = rows.distinct().subtract(target.read(sizes).drop("load_id"))
-        target.append(
-            missing.repartitionById(sum(files), task),
-            f"compacted-{uuid.uuid4().hex}",
-            file_order=["vehicle_id", "event_time"],
-        )
+        load_id = f"{kind}-{uuid.uuid4().hex}"
+        rows = self._scan([self.folder / name for name in names]).drop("load_id")
+        self.append(change(rows), load_id, _FILE_ORDER)
+        for day, loads in days.items():
+            marker = f"{day}/load_id={load_id}/{_REPLACES}"
+            self.folder.write_text(f"{marker}.draft", "\n".join(loads))
+            self.folder.move(f"{marker}.draft", self.folder / marker)
+
+
+def _evenly(rows: DataFrame, counted: DataFrame, rows_per_file: int) -> DataFrame:
+    """Deal each day's rows to as many tasks as that day of `counted` would fill files."""
+    sizes = dict(counted.groupBy("event_date").count().collect())
+    if not sizes:
+        return rows
+    files = [math.ceil(count / rows_per_file) for count in sizes.values()]
+    tasks_by_day = F.map_from_arrays(
+        array_literal(list(sizes), "date"),
+        array_literal(list(zip(accumulate(files, initial=0), files)), "array<int>"),
+    )
+    first_task, tasks = (tasks_by_day[F.col("event_date")][place] for place in (0, 1))
+    return rows.repartitionById(sum(files), first_task + F.pmod(F.hash("event_seq"), tasks))

@@ -1,7 +1,7 @@
 """The landing folder, in which garages drop one expense file per day."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from contextlib import suppress
 from datetime import date
 
@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.lookup import listed
-from cabledger.operators.expenses import DAILY_FILE_PATTERN
+from cabledger.operators.expenses import DAILY_FILE_PATTERN, of_daily_files
 from cabledger.parallel import together
-from cabledger.schemas import EXPENSE_FIELDS, EXPENSE_ROWS, ddl
+from cabledger.schemas import EXPENSE_FIELDS, EXPENSE_ROWS
 from cabledger.scratch import new_folder
-from cabledger.sources.csv_files import DIALECT, any_line_break, read_lines
-from cabledger.sources.folder import Folder
+from cabledger.sources.csv_files import DIALECT, any_line_break, first_line, read_lines
+from cabledger.sources.folder import EVERY_FILE, Folder
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
-# Far more than the expected header, so a line that is cut off here is wrong in any case.
-_MAX_HEADER_BYTES = 4096
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def daily_file_name(day: date) -> str:
@@ -29,7 +28,7 @@ def daily_file_name(day: date) -> str:
 class LandingFolder:
     """Reads the daily files and ignores all others. See `read_lines` for `multiline`."""
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
+    def __init__(self, spark: SparkSession, path: str, multiline: bool | Collection[str] = False):
         self._spark = spark
         self.folder = Folder(spark, path)
         self.multiline = multiline
@@ -45,11 +44,9 @@ class LandingFolder:
 
     def rows(self, days: Iterable[date]) -> DataFrame:
         """The untyped rows of those days' files. `row_seq` rises through each file, with gaps."""
-        paths = [self.folder / daily_file_name(day) for day in sorted(set(days))]
-        lines = read_lines(self._spark, paths, EXPENSE_FIELDS, self.multiline)
-        # A block has fewer lines than bytes, so its numbers stay below those of the next block.
-        numbered = lines.withColumn("row_seq", F.expr("block_start + line_in_block"))
-        return numbered.select(*EXPENSE_ROWS)
+        names = map(daily_file_name, sorted(set(days)))
+        lines = read_lines(self._spark, self.folder, names, EXPENSE_FIELDS, self.multiline)
+        return lines.select(*EXPENSE_ROWS)
 
     def headers(self, days: Iterable[date]) -> DataFrame:
         """The `file_name` and `header_line` of those days' files, null for one of zero bytes."""
@@ -58,21 +55,15 @@ class LandingFolder:
         kind = "struct<file_name string, header_line string>"
         return listed(self._spark, "file", files, kind).select("file.*")
 
-    def stream(self) -> DataFrame:
-        """The untyped rows, with their `file_name`, of each file as it lands."""
-        return (
-            self._spark.readStream.options(**DIALECT, multiLine=self.multiline)
-            .option("pathGlobFilter", "expenses_????-??-??.csv")
-            # By default a file is overlooked if its timestamp is a week behind the newest one.
-            .option("maxFileAge", "36500d")
-            .schema(ddl(EXPENSE_FIELDS))
-            .csv(self.folder.path)
-            .select("_metadata.file_name", *EXPENSE_FIELDS)
-        )
+    def arrivals(self) -> DataFrame:
+        """A stream with the `report_date` of each daily file as it lands."""
+        reader = self._spark.readStream.format("binaryFile").schema(_LISTING).options(**EVERY_FILE)
+        files = reader.load(self.folder.path, pathGlobFilter="expenses_????-??-??.csv")
+        return of_daily_files(files.select("_metadata.file_name")).select("report_date")
 
     def _header(self, name: str) -> str | None:
-        lines = self.folder.head(name, _MAX_HEADER_BYTES).splitlines()
-        return lines[0].decode(errors="replace") if lines else None
+        line = first_line(self.folder, name)
+        return None if line is None else line.decode(errors="replace")
 
 
 def restore_files(files: DataFrame, raw_rows: DataFrame) -> tuple[LandingFolder, list[str]]:
@@ -84,11 +75,12 @@ def restore_files(files: DataFrame, raw_rows: DataFrame) -> tuple[LandingFolder,
     spark = files.sparkSession
     staging, folder = (Folder(spark, new_folder(spark, name)) for name in ("lines", "landing"))
     files = files.withColumn("file", F.md5("file_name"))
-    _, landings, (multiline,) = together(
+    breaks = raw_rows.groupBy("file_name").agg(any_line_break(*EXPENSE_FIELDS).alias("found"))
+    _, landings, multiline = together(
         spark,
         lambda: _write_lines(files.where(F.isnotnull("header_line")), raw_rows, staging),
         files.select(F.unix_micros("landed_at"), "file_name", "file").collect,
-        raw_rows.agg(any_line_break(*EXPENSE_FIELDS)).first,
+        breaks.where("found").join(files, "file_name", "left_semi").collect,
     )
 
     parts = {name.partition("/")[0]: name for name in staging.glob("file=*/part-*")}
@@ -100,7 +92,7 @@ def restore_files(files: DataFrame, raw_rows: DataFrame) -> tuple[LandingFolder,
             staging.move(part, folder / names[-1])
         else:
             folder.touch(names[-1])
-    return LandingFolder(spark, folder.path, multiline), names
+    return LandingFolder(spark, folder.path, {row.file_name for row in multiline}), names
 
 
 def _write_lines(files: DataFrame, raw_rows: DataFrame, staging: Folder) -> None:

@@ -1,18 +1,26 @@
-"""The daily profitability reports, as CSV for tools and as HTML for people, worst vehicle first."""
+"""The daily reports: CSV for tools, HTML for people and a list of loss-makers, all worst first."""
 
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.money import CURRENCY
+from cabledger.functions.lookup import listed
+from cabledger.functions.money import CURRENCY, or_zero
 from cabledger.functions.text import DATE_PATTERN, amount_text, html_text
 from cabledger.operators.reports import WORST_FIRST, day_totals, display_rows
-from cabledger.schemas import PROFIT_REPORT
+from cabledger.schemas import MONEY, PROFIT_REPORT
 from cabledger.sources.csv_files import DIALECT, read_lines
 from cabledger.sources.folder import Folder
+from cabledger.sources.tables import no_rows
 
-MAX_ROWS_IN_ONE_FILE = 10_000_000
+FILE_NAMES = {
+    "csv": "profitability_{}.csv",
+    "html": "profitability_{}.html",
+    "losses": "loss_makers_{}.csv",
+}
+_CSV_COLUMNS = {"csv": PROFIT_REPORT, "losses": {"vehicle_id": "string", "profit": MONEY}}
 
 _PAGE_TOP = """<!DOCTYPE html>
 <html lang="en">
@@ -24,6 +32,7 @@ _PAGE_TOP = """<!DOCTYPE html>
   dl { display: grid; grid-template-columns: max-content max-content; column-gap: 2em }
   dd, td { margin: 0; text-align: end; font-variant-numeric: tabular-nums }
   th, td { padding: 2px 12px; border-bottom: thin solid gainsboro }
+  th { white-space: pre }
   .loss { color: firebrick }
 </style>
 </head>
@@ -43,85 +52,108 @@ _PAGE_END = "</tbody>\n</table>\n</body>\n</html>"
 
 
 class ReportFolder:
-    """Holds `<kind>/report_date=<day>/profitability_<day>.<kind>`, for the kinds csv and html.
+    """Holds `kind=<kind>/report_date=<day>/<file>`, for each kind and file of `FILE_NAMES`.
 
-    Writing a day replaces its earlier report and leaves other days alone. One task writes a file,
-    so when a day has more than `max_rows` vehicles, reports come as numbered parts instead.
+    A day has exactly one whole file of each kind, however many rows it has, so one task sorts and
+    writes that file. Writing a day replaces its earlier reports and leaves other days alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_rows: int = MAX_ROWS_IN_ONE_FILE):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._max_rows = max_rows
-
-    def write_csv(self, profit: DataFrame) -> None:
-        """Write the CSV report of each day in the profit rows."""
-        lines = self._arranged(profit, profit, *WORST_FIRST).select("report_date", *PROFIT_REPORT)
-        self._publish("csv", lines, lambda writer, path: writer.options(**DIALECT).csv(path))
-
-    def write_html(self, profit: DataFrame, currency: str = CURRENCY) -> None:
-        """Write the HTML report, with fleet totals, of each day in the profit rows."""
-        totals = day_totals(profit)
-        top = F.format_string(
-            _PAGE_TOP,
-            F.col("report_date").cast("string"),
-            html_text(F.lit(currency)),
-            *(amount_text(name) for name in ("fleet_earnings", "fleet_cost", "fleet_profit")),
-            "unprofitable",
-            "vehicles",
-        )
-        cells = ("trips", "earnings_text", "cost_text", "profit_text", "margin_text")
-        row = F.format_string(_PAGE_ROW, "row_class", html_text(F.col("vehicle_id")), *cells)
-        frame = F.create_map(F.lit(0), top, F.lit(2), F.lit(_PAGE_END))
-        lines = (
-            display_rows(profit, "profit")
-            .select("report_date", F.lit(1).alias("section"), row.alias("line"), *WORST_FIRST)
-            .unionByName(
-                totals.select("report_date", F.explode(frame).alias("section", "line")),
-                allowMissingColumns=True,
-            )
+
+    def path(self, kind: str, day: date | str) -> str:
+        """Where a day's report of that kind is."""
+        return self._folder / f"kind={kind}/report_date={day}/{FILE_NAMES[kind].format(day)}"
+
+    def write(
+        self,
+        profit: DataFrame,
+        days: Iterable[date] = (),
+        kinds: Sequence[str] = tuple(FILE_NAMES),
+        currency: str = CURRENCY,
+    ) -> None:
+        """Write the reports of each day in the profit rows, and of the `days` even without rows."""
+        expected = listed(self._spark, "report_date", sorted(set(days)), "date")
+        totals = day_totals(profit).join(expected, "report_date", "full")
+        frame = [(kind, 0, F.lit(",".join(columns))) for kind, columns in _CSV_COLUMNS.items()]
+        frame += [("html", 0, _page_top(currency)), ("html", 2, F.lit(_PAGE_END))]
+        records = {kind: F.to_csv(F.struct(*own), DIALECT) for kind, own in _CSV_COLUMNS.items()}
+        records["losses"] = F.when(F.col("is_unprofitable"), records["losses"])
+        body = [*((kind, 1, F.col(kind)) for kind in records), ("html", 1, _page_row())]
+
+        def lines(sections: list[tuple[str, int, Column]]) -> Column:
+            wanted = (F.struct(*map(F.lit, line)) for line in sections if line[0] in kinds)
+            named = (line.cast("struct<kind string, section int, line string>") for line in wanted)
+            return F.inline(F.array(*named))
+
+        (
+            display_rows(profit.withColumns(records), "profit", *records)
+            .select("report_date", lines(body), *WORST_FIRST)
+            .where(F.isnotnull("line"))
+            .unionByName(totals.select("report_date", lines(frame)), allowMissingColumns=True)
+            .repartition("kind", "report_date")
+            .sortWithinPartitions("kind", "report_date", "section", *WORST_FIRST)
+            .select("kind", "report_date", "line")
+            .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+            .mode("overwrite")
+            .partitionBy("kind", "report_date")
+            .text(self._folder.path)
         )
-        page = self._arranged(lines, profit, "section", *WORST_FIRST).select("report_date", "line")
-        self._publish("html", page, DataFrameWriter.text)
-
-    def read_csv(self, multiline: bool = False) -> DataFrame:
-        """The rows of all CSV reports, each with its `line_no` among its day's data lines."""
-        paths = [self._folder / name for name in self._folder.glob("csv/*/profitability_*.csv")]
-        day = F.regexp_extract("file_name", DATE_PATTERN, 0).cast("date")
-        lines = read_lines(self._spark, paths, PROFIT_REPORT, multiline)
+        for part in self._folder.glob("kind=*/report_date=*/part-*"):
+            kind, day = (name.partition("=")[2] for name in part.split("/")[:2])
+            self._folder.move(part, self.path(kind, day))
+
+    def read_csv(self, kind: str = "csv", multiline: bool = False) -> DataFrame:
+        """The rows of all "csv" or "losses" reports, each with its `line_no` among its day's."""
+        names = self._folder.glob(f"kind={kind}/*/{FILE_NAMES[kind].format('*')}")
+        lines = read_lines(self._spark, self._folder, names, _CSV_COLUMNS[kind], multiline)
         block = ["file_name", "block_start"]
-        reached = F.sum("count").over(Window.partitionBy(day).orderBy(*block))
-        blocks = lines.groupBy(*block).count().withColumn("lines_before", reached - F.col("count"))
+        reached = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+        blocks = (
+            lines.groupBy(*block)
+            .agg(F.count("*").alias("lines"), F.max("row_seq").alias("last"))
+            .select(*block, (reached - F.col("last")).alias("shift"))
+        )
         return (
             lines.join(blocks, block)
             .fillna({"vehicle_id": ""})
-            .select(
-                day.alias("report_date"),
-                F.expr("lines_before + line_in_block").alias("line_no"),
-                *PROFIT_REPORT,
-            )
+            .select(_day_of("file_name"), F.expr("row_seq + shift AS line_no"), *_CSV_COLUMNS[kind])
         )
 
-    def _arranged(self, lines: DataFrame, profit: DataFrame, *order: str) -> DataFrame:
-        sizes = profit.groupBy("report_date").count().collect()
-        if all(size <= self._max_rows for _, size in sizes):
-            spread = lines.repartition(max(len(sizes), 1), "report_date")
-        else:
-            parts = sum(size for _, size in sizes) // self._max_rows + 1
-            spread = lines.repartitionByRange(parts, "report_date", *order)
-        return spread.sortWithinPartitions("report_date", *order)
-
-    def _publish(
-        self, kind: str, lines: DataFrame, save: Callable[[DataFrameWriter, str], None]
-    ) -> None:
-        writer = lines.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        save(writer.mode("overwrite").partitionBy("report_date"), self._folder / kind)
-
-        parts_by_folder: dict[str, list[str]] = {}
-        for part in self._folder.glob(f"{kind}/report_date=*/part-*"):
-            parts_by_folder.setdefault(part.rpartition("/")[0], []).append(part)
-        for folder, parts in parts_by_folder.items():
-            stem = f"{folder}/profitability_{folder.rpartition('=')[2]}"
-            for number, part in enumerate(parts, start=1):
-                suffix = f"_part{number:05}" if len(parts) > 1 else ""
-                self._folder.move(part, self._folder / f"{stem}{suffix}.{kind}")
+    def read_pages(self) -> DataFrame:
+        """For each HTML report, its `page_rows`, its `marked_rows` and its totals as printed."""
+        paths = [self._folder / name for name in self._folder.glob("kind=html/*/*.html")]
+        lines = no_rows(self._spark, {"value": "string", "file_name": "string"})
+        if paths:
+            lines = self._spark.read.text(paths).select("value", "_metadata.file_name")
+
+        def total(name: str) -> Column:
+            printed = F.regexp_extract("value", f"^<dt>Fleet {name}</dt><dd>(.*)</dd>", 1)
+            return F.max(printed).alias(f"{name}_text")
+
+        return lines.groupBy(_day_of("file_name")).agg(
+            F.count_if(F.col("value").startswith("<tr class=")).alias("page_rows"),
+            F.count_if(F.col("value").startswith('<tr class="loss"')).alias("marked_rows"),
+            *map(total, ("earnings", "cost", "profit")),
+        )
+
+
+def _page_top(currency: str) -> Column:
+    return F.format_string(
+        _PAGE_TOP,
+        F.col("report_date").cast("string"),
+        html_text(F.lit(currency)),
+        *(amount_text(or_zero(name)) for name in ("fleet_earnings", "fleet_cost", "fleet_profit")),
+        F.zeroifnull("unprofitable"),
+        F.zeroifnull("vehicles"),
+    )
+
+
+def _page_row() -> Column:
+    cells = ("trips", "earnings_text", "cost_text", "profit_text", "margin_text")
+    return F.format_string(_PAGE_ROW, "row_class", html_text(F.col("vehicle_id")), *cells)
+
+
+def _day_of(file_name: str) -> Column:
+    return F.regexp_extract(file_name, DATE_PATTERN, 0).cast("date").alias("report_date")

@@ -24,6 +24,9 @@ TABLES = {
     "stored_alerts": schemas.ALERTS,
     "stored_profit": schemas.PROFIT,
     "stored_zone_metrics": schemas.ZONE_METRICS,
+    "staged_alerts": schemas.ALERTS,
+    "staged_zone_metrics": {**schemas.ZONE_METRICS, "idle_ratio": schemas.RATE},
+    "staged_heartbeats": {n: kind for n, kind in schemas.LAST_BEATS.items() if n != "beat_id"},
 }
 
 HISTORY_LOAD = "history"

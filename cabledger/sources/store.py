@@ -62,7 +62,7 @@ class Store:
 
     def append_alerts(self, alerts: DataFrame, now: datetime) -> None:
         """Add new alerts to the log under fresh ids."""
-        self.alerts.merge(as_log_rows(alerts, self.highest_alert_id(), now), DataFrame.unionByName)
+        self.alerts.amend(as_log_rows(alerts, self.highest_alert_id(), now))
 
     def highest_alert_id(self) -> int:
         """At least 0. No id ever leaves the log, so only those above the last answer are read."""

@@ -1,20 +1,26 @@
 """The two ways in which jobs keep Parquet tables, both safe against a stop at any moment."""
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import utc_date
 from cabledger.schemas import Schema, ddl
 from cabledger.scratch import materialize
+from cabledger.sources.commits import Commit, add_commit, newest_commit
 from cabledger.sources.folder import Folder
 
 # How long a query that has opened a table may go on reading it while the table is being updated.
 READER_GRACE_SECONDS = 3600
+# A partition of a keyed table that has more layers than this has its newest ones folded into one.
+MAX_LAYERS = 12
+
+Layers = Mapping[str, Sequence[tuple[str, int]]]
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -30,6 +36,7 @@ class AppendTable:
     exactly-once. Unlike Spark's file sink, this lets streams and batch loads share a table.
 
     The date is the UTC date of the time column `dated_by`, unless the rows bring it themselves.
+    `within_day` names whole numbers, such as the hour, by which a day's folder is divided further.
     """
 
     def __init__(
@@ -39,44 +46,52 @@ class AppendTable:
         schema: Schema,
         date_column: str,
         dated_by: str | None = None,
+        within_day: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._date_column = date_column
-        self._date = utc_date(dated_by) if dated_by else F.col(date_column)
-        self._schema = {**schema, date_column: "date", "load_id": "string"}
+        day, finer = utc_date(dated_by) if dated_by else F.col(date_column), within_day or {}
+        self._periods = {date_column: day, **finer}
+        folders = {date_column: "date", **dict.fromkeys(finer, "int"), "load_id": "string"}
+        self._schema = {**schema, **folders}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some days without even listing the folders of the others."""
         if days is None:
-            paths = [self.folder.path] if self.folder.exists() else []
-        else:
-            names = sorted({f"{self._date_column}={day}" for day in days})
-            paths = [self.folder / name for name in names if self.folder.exists(name)]
-        if not paths:
-            return no_rows(self.spark, self._schema)
-        reader = self.spark.read.schema(ddl(self._schema)).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self._schema)
-
-    def append(self, rows: DataFrame, load_id: str, file_order: Sequence[str] = ()) -> None:
-        """Add rows as one load, without a shuffle."""
+            return self._scan([self.folder.path] if self.folder.exists() else [])
+        return self.read_periods((day,) for day in days)
+
+    def read_periods(self, periods: Iterable[tuple]) -> DataFrame:
+        """The rows of some periods, each given as a date and any `within_day` values."""
+        names = {"/".join(map("{}={}".format, self._periods, period)) for period in periods}
+        return self._scan(sorted(self.folder / name for name in filter(self.folder.exists, names)))
+
+    def append(
+        self, rows: DataFrame, load_id: str | Column, file_order: Sequence[str] = ()
+    ) -> None:
+        """Add rows as one load, or as the loads that a column names, without a shuffle."""
         (
-            rows.withColumns({self._date_column: self._date, "load_id": F.lit(load_id)})
+            rows.withColumns({**self._periods, "load_id": F.lit(load_id)})
             .select(*self._schema)
-            .sortWithinPartitions(self._date_column, "load_id", *file_order)
+            .sortWithinPartitions(*self._periods, "load_id", *file_order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self._date_column, "load_id")
+            .partitionBy(*self._periods, "load_id")
             .parquet(self.folder.path)
         )
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return _scan(self.spark, self.folder, paths, self._schema)
+
 
 class KeyedTable:
     """Rows that are replaced by key, in folders of the form `version=.../<partition>=...`.
 
     Parquet has no MERGE, and overwriting a partition in place loses it if the job stops halfway.
-    So a write puts just the partitions it touches into a new version folder, which counts once
-    Spark has marked it complete, and a read takes each partition from its newest version.
+    So every write goes to a new version folder, which counts once a commit names it. Batch jobs
+    write whole partitions. Streams `amend` them with layers that hold only the changed rows, and a
+    read takes each key from its newest layer, or lets `combine` make one row of all that it has.
 
     `partitions` maps names to SQL expressions that give a date or a plain word and never change
     for a key. Jobs may write at the same time as long as they touch different partitions. Files
@@ -91,6 +106,7 @@ class KeyedTable:
         keys: Sequence[str],
         partitions: Mapping[str, str] | None = None,
         file_order: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -98,57 +114,88 @@ class KeyedTable:
         self._keys = list(keys)
         self._partitions = dict(partitions or {})
         self._file_order = [*self._partitions, *(file_order or keys)]
-        self._own_versions: dict[str, float | None] = {}
+        self._combine = combine
+        # The folders that this object made, each with the time since which nothing has used it.
+        self._own: dict[str, float | None] = {}
+        self._committing = threading.Lock()
 
     def read(self, **wanted: Iterable) -> DataFrame:
         """The current rows, or only those with the given values of a partition column."""
-        current = self._current()
+        layers = newest_commit(self._folder).layers
         for column, values in wanted.items():
             names = {f"{column}={value}" for value in values}
-            current = {part: version for part, version in current.items() if names & set(part)}
-        return self._scan(current)
+            layers = {part: own for part, own in layers.items() if names & set(part.split("/"))}
+        return self._resolve(layers)
+
+    def lookup(self, rows: DataFrame, **wanted: Iterable) -> DataFrame:
+        """Those rows of `read` whose key is among the given rows."""
+        keys = rows.select(*self._keys).distinct()
+        return self.read(**wanted).join(keys, self._keys, "left_semi")
 
     def partition_values(self, column: str) -> list[str]:
-        """The sorted values of a partition column, as text, without reading any file."""
-        place = list(self._partitions).index(column)
-        return sorted({part[place].removeprefix(f"{column}=") for part in self._current()})
+        """The sorted values of a partition column, as text, without reading any rows."""
+        place, parts = list(self._partitions).index(column), newest_commit(self._folder).layers
+        return sorted({part.split("/")[place].removeprefix(f"{column}=") for part in parts})
 
     def has_load(self, load_id: str) -> bool:
-        """Whether a write with this id has completed."""
-        return bool(self._folder.glob(f"version={'?' * 10}-{load_id}/_SUCCESS"))
+        """Whether the load `<stream>-<batch>` is the last that its stream has completed here."""
+        return load_id in newest_commit(self._folder).loads.values()
 
-    def upsert(self, changes: DataFrame, load_id: str | None = None) -> int:
-        """Insert rows, or replace the stored ones that have their keys, and give their number."""
+    def amend(self, changes: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Insert or replace rows by writing just them, and give them as they were written.
+
+        Layers are folded only with others of their size, so a row is written again about once for
+        each doubling of its partition, however small the batches are.
+        """
+        written = self._write(changes)
+        commit = self._commit(written, lambda part, layers: layers, load_id)
+        due = {part: _foldable(commit.layers[part]) for part in written}
+        if due := {part: layers for part, layers in due.items() if layers}:
+            folded = self._write(self._resolve(due))
+            self._commit(folded, lambda part, layers: layers[: -len(due[part])])
+        return self._resolve(written)
+
+    def upsert(self, changes: DataFrame, load_id: str | None = None, kept: bool = False) -> int:
+        """Insert or replace rows by rewriting their partitions, as `merge` does."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, self._keys, "left_anti").unionByName(new)
 
-        return self.merge(changes.select(*self._schema), replace, load_id)
+        return self.merge(changes.select(*self._schema), replace, load_id, kept)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load_id: str | None = None,
+        kept: bool = False,
     ) -> int:
         """Rewrite the partitions that the changes fall in as `combine(stored rows, changes)`.
 
-        The changes are computed once. Gives their number; without any, nothing is written.
+        The changes are computed once, unless the caller has `kept` them already. Gives their
+        number; without any, nothing is written.
         """
-        changes = materialize(changes)
-        folders = (F.expr(f"string({value}) AS {name}") for name, value in self._partitions.items())
-        sizes = changes.groupBy(*folders).count().collect()
-        touched = {tuple(f"{name}={row[name]}" for name in self._partitions) for row in sizes}
-        size = sum(row["count"] for row in sizes)
-        if size:
-            stored = {part: version for part, version in self._current().items() if part in touched}
-            self.rewrite(combine(self._scan(stored), changes), load_id)
-        return size
+        changes = changes if kept else materialize(changes)
+        folders = (F.expr(f"'{name}=' || string({sql})") for name, sql in self._partitions.items())
+        sizes = dict(changes.groupBy(F.concat_ws("/", *folders)).count().collect())
+        if sizes:
+            layers = newest_commit(self._folder).layers
+            stored = self._resolve({part: layers[part] for part in sizes.keys() & layers.keys()})
+            self.rewrite(combine(stored, changes), load_id)
+        return sum(sizes.values())
 
     def rewrite(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make the rows the whole content of the partitions they fall in, in one step."""
-        numbers = (int(name.split("=")[1][:10]) for name in self._folder.glob("version=*"))
-        version = f"version={max(numbers, default=0) + 1:010}-{load_id or uuid.uuid4().hex}"
+        self._commit(self._write(rows), lambda part, layers: [], load_id)
+
+    def superseded(self) -> list[str]:
+        """Version folders that no new reader will use, to be cleared while no job is writing."""
+        unused = set(self._folder.glob("version=*")) - newest_commit(self._folder).versions()
+        return [self._folder / version for version in sorted(unused)]
+
+    def _write(self, rows: DataFrame) -> Layers:
+        """Write a new version, and give the one layer that it has for each partition."""
+        version = f"version={newest_commit(self._folder).number + 1:010}-{uuid.uuid4().hex}"
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._schema.items())
         (
             rows.selectExpr(*typed)
@@ -156,41 +203,72 @@ class KeyedTable:
             .hint("rebalance", *self._partitions)
             .sortWithinPartitions(*self._file_order)
             .write.partitionBy(*self._partitions)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(self._folder / version)
         )
-        self._own_versions[version] = None
-        self._discard_own_superseded()
-
-    def superseded(self) -> list[str]:
-        """Complete version folders that no new reader will use, for a retention job to clear."""
-        unused = set(self._complete_versions()) - set(self._current().values())
-        return [self._folder / version for version in sorted(unused)]
-
-    def _complete_versions(self) -> list[str]:
-        return [marker.split("/")[0] for marker in self._folder.glob("version=*/_SUCCESS")]
-
-    def _current(self) -> dict[tuple[str, ...], str]:
-        """The newest complete version of each partition, by the partition's folder names."""
-        complete = set(self._complete_versions())
-        pattern = "/".join(f"{column}=*" for column in ("version", *self._partitions))
-        folders = (name.split("/") for name in self._folder.glob(pattern))
-        return {tuple(part): version for version, *part in folders if version in complete}
-
-    def _scan(self, versions: Mapping[tuple[str, ...], str]) -> DataFrame:
-        if not versions:
-            return no_rows(self._spark, self._schema)
-        paths = [self._folder / "/".join((version, *part)) for part, version in versions.items()]
-        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self._schema)
-
-    def _discard_own_superseded(self) -> None:
-        """Keep a long-running stream from piling up versions. Those of other runs stay."""
-        if len(self._own_versions) < 2:
-            return
-        in_use, now = set(self._current().values()), time.monotonic()
-        for version in self._own_versions.keys() - in_use:
-            unused_since = self._own_versions[version] = self._own_versions[version] or now
+        folders = self._folder.glob("/".join([version, *(f"{n}=*" for n in self._partitions)]))
+        if not folders:
+            self._folder.discard(version)
+        return {name.partition("/")[2]: [(version, self._folder.size(name))] for name in folders}
+
+    def _commit(
+        self, written: Layers, staying: Callable[[str, list], list], load_id: str | None = None
+    ) -> Commit:
+        """Put the written layers on top of those of their partitions that are `staying`."""
+
+        def change(commit: Commit) -> None:
+            for part, new in written.items():
+                commit.layers[part] = [*staying(part, commit.layers.get(part, [])), *new]
+            if load_id:
+                commit.loads[load_id.rpartition("-")[0]] = load_id
+
+        with self._committing:
+            commit = add_commit(self._folder, change)
+            self._own |= dict.fromkeys({commit.folder, *Commit(layers=written).versions()})
+            self._discard_own({commit.folder, *commit.versions()})
+        return commit
+
+    def _discard_own(self, in_use: set[str]) -> None:
+        """Keep a long-running stream from piling up folders. Those of other runs stay."""
+        now = time.monotonic()
+        for name in self._own.keys() - in_use:
+            unused_since = self._own[name] = self._own[name] or now
             if now - unused_since >= READER_GRACE_SECONDS:
-                self._folder.discard(version)
-                del self._own_versions[version]
+                self._folder.discard(name)
+                del self._own[name]
+
+    def _resolve(self, layers: Layers) -> DataFrame:
+        """One row per key. Only the layers above a partition's first are grouped for that."""
+
+        def scan(parts: Iterable[str], chosen: slice) -> DataFrame:
+            names = (f"{version}/{part}" for part in parts for version, _ in layers[part][chosen])
+            schema = {**self._schema, "version": "string"}
+            return _scan(self._spark, self._folder, [self._folder / name for name in names], schema)
+
+        amended = [part for part in layers if len(layers[part]) > 1]
+        plain = scan(sorted(layers.keys() - set(amended)), slice(1)).drop("version")
+        if not amended:
+            return plain
+        if self._combine:
+            return plain.unionByName(self._combine(scan(amended, slice(None))))
+        changes = scan(amended, slice(1, None))
+        newest = F.max_by(F.struct(*self._schema), "version").alias("row")
+        unchanged = scan(amended, slice(1)).drop("version").join(changes, self._keys, "left_anti")
+        changed = changes.groupBy(*self._keys).agg(newest).select("row.*")
+        return plain.unionByName(unchanged).unionByName(changed)
+
+
+def _foldable(layers: Sequence[tuple[str, int]]) -> Sequence[tuple[str, int]]:
+    """If there are too many layers: the newest, down to one that far outweighs them together."""
+    if len(layers) <= MAX_LAYERS:
+        return []
+    start = MAX_LAYERS - 1
+    while start and layers[start - 1][1] <= 2 * sum(size for _, size in layers[start:]):
+        start -= 1
+    return layers[start:]
+
+
+def _scan(spark: SparkSession, table: Folder, paths: Sequence[str], schema: Schema) -> DataFrame:
+    if not paths:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(ddl(schema)).option("basePath", table.path)
+    return reader.parquet(*paths).select(*schema)

@@ -3,19 +3,19 @@
 Both stream the columns of `schemas.MESSAGES`, plus each message's `shard` and `position` in it.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.lookup import array_literal
 from cabledger.schemas import MESSAGES, ddl
-from cabledger.sources.folder import Folder
+from cabledger.sources.folder import EVERY_FILE, Folder
 
 MESSAGES_PER_TASK = 250_000
 _SHARD_BITS = 16
-_JOINED_AFTER = "joined-after"
+_BACKLOG = "backlog"
 
 
 class Topic(Protocol):
@@ -74,7 +74,7 @@ class FolderTopic:
     """A topic kept as files, which is how archived messages are replayed.
 
     The switches mean the same as for `KafkaTopic`, but a replay starts at the beginning by default.
-    Progress is kept by file, so message ids that start again do no harm.
+    Progress is kept by file, so neither a file's age nor the ids and times in it matter.
     """
 
     path: str
@@ -86,10 +86,12 @@ class FolderTopic:
         options = {"recursiveFileLookup": True, "ignoreMissingFiles": not self.fail_on_loss}
         if self.max_files_per_batch:
             options["maxFilesPerTrigger"] = self.max_files_per_batch
-        messages = spark.readStream.schema(ddl(MESSAGES)).options(**options).parquet(self.path)
+        reader = spark.readStream.schema(ddl(MESSAGES)).options(**options, **EVERY_FILE)
+        messages = reader.parquet(self.path)
         if not self.from_start:
-            newest = self._joined_after(spark, Folder(spark, checkpoint))
-            messages = messages.where(_place() > array_literal(newest, "bigint"))
+            backlog = self._backlog(spark, Folder(spark, checkpoint))
+            filed = messages.select("_metadata.file_path", *MESSAGES)
+            messages = filed.join(backlog, "file_path", "left_anti").drop("file_path")
         return messages.withColumns({"shard": F.lit(0), "position": F.col("message_id")})
 
     def publish(self, messages: DataFrame) -> None:
@@ -99,15 +101,11 @@ class FolderTopic:
         """All messages now on the topic."""
         return spark.read.schema(ddl(MESSAGES)).parquet(self.path, recursiveFileLookup=True)
 
-    def _joined_after(self, spark: SparkSession, checkpoint: Folder) -> tuple[int, int]:
-        """The newest `_place` when the job first started, kept in the name of a marker."""
-        if not checkpoint.glob(f"{_JOINED_AFTER}_*"):
-            arrival, message_id = self.read(spark).agg(F.max(_place())).first()[0] or (0, 0)
-            checkpoint.touch(f"{_JOINED_AFTER}_{arrival}_{message_id}")
-        _, arrival, message_id = checkpoint.glob(f"{_JOINED_AFTER}_*")[0].split("_")
-        return int(arrival), int(message_id)
-
-
-def _place() -> Column:
-    """A message's place on a folder topic: its arrival, then its id."""
-    return F.array(F.unix_micros("arrived_at"), "message_id")
+    def _backlog(self, spark: SparkSession, checkpoint: Folder) -> DataFrame:
+        """The `file_path` of each file that was on the topic when the job first started."""
+        if not checkpoint.exists(_BACKLOG):
+            draft = f"{_BACKLOG}-{uuid.uuid4().hex}"
+            files = self.read(spark).select("_metadata.file_path").distinct()
+            files.write.parquet(checkpoint / draft)
+            checkpoint.move(draft, checkpoint / _BACKLOG)
+        return spark.read.schema("file_path string").parquet(checkpoint / _BACKLOG)

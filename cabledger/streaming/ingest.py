@@ -93,8 +93,9 @@ def expense_table(spark: SparkSession, path: str) -> AppendTable:
 
 def start_expense_ingest(landing: LandingFolder, expenses: AppendTable, run: Run) -> StreamingQuery:
     """Append the typed rows of each daily file once, when it lands."""
-    return run.start(
-        "expenses",
-        normalize(landing.stream()),
-        lambda batch: expenses.append(batch.rows, batch.load_id),
-    )
+
+    def take_in(batch: Batch) -> None:
+        days = [row.report_date for row in batch.rows.collect()]
+        expenses.append(normalize(landing.rows(days)), batch.load_id)
+
+    return run.start("expenses", landing.arrivals(), take_in)

@@ -4,61 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabledger.functions.clock import utc_date, whole_seconds_between
+from cabledger.functions.clock import whole_seconds_between
 from cabledger.functions.telemetry import ENROUTE, ON_TRIP, has_status
 from cabledger.operators.trips import TRIP, of_trips
-from cabledger.session import STATE_ON_DISK, unless_set
 from cabledger.sources.tables import KeyedTable
 from cabledger.streaming.batches import Batch, Run
 
-_WAITS = {
+_MILESTONES = {
     "vehicle_id": "string",
     "trip_id": "string",
     "dispatched_at": "timestamp",
-    "pickup_at": "timestamp",
-    "pickup_zone": "string",
+    "pickup": "struct<event_time: timestamp, event_seq: bigint, zone: string>",
     "wait_seconds": "bigint",
-    "first_seen": "date",
 }
 
 
 def waits_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per dispatched trip, filed under the day on which its first reading arrived.
+    """Each trip's first dispatch and first pickup so far, of which either may still be missing."""
+    return KeyedTable(spark, path, _MILESTONES, TRIP, combine=_earliest)
 
-    In a stream that is in arrival order no later reading changes that day, so a batch rewrites only
-    the few days that hold its trips.
-    """
-    return KeyedTable(spark, path, _WAITS, TRIP, {"first_seen": "first_seen"})
+
+def dispatched_trips(table: KeyedTable) -> DataFrame:
+    """The time of each dispatch, with the time, zone and wait of the pickup if there was one."""
+    dispatched = table.read().where(F.isnotnull("dispatched_at"))
+    pickup = ("pickup.event_time AS pickup_at", "pickup.zone AS pickup_zone")
+    return dispatched.selectExpr(*TRIP, "dispatched_at", *pickup, "wait_seconds")
 
 
 def start_pickup_waits(zoned_readings: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert each trip whose dispatch or pickup a batch has touched.
 
-    Both are minimums, so the state is one small row per trip, where a stream-to-stream join would
-    buffer the readings. It is kept on disk and never expires: a reading may be any amount late.
+    Both are minimums, which merge in any order and however often. So the table is the only state, a
+    batch writes its own trips without reading any, and a reading may be any amount late.
     """
-    pickup = F.when(has_status(ON_TRIP), F.struct("event_time", "event_seq", "zone"))
-    waits = (
-        of_trips(zoned_readings.where(has_status(ENROUTE, ON_TRIP)))
-        .groupBy(*TRIP)
-        .agg(
-            F.min(F.when(has_status(ENROUTE), F.col("event_time"))).alias("dispatched_at"),
-            F.min(pickup).alias("pickup"),
-            F.min(utc_date("arrived_at")).alias("first_seen"),
-        )
-        .where(F.isnotnull("dispatched_at"))
-        .select(
-            *TRIP,
-            "dispatched_at",
-            F.col("pickup.event_time").alias("pickup_at"),
-            F.col("pickup.zone").alias("pickup_zone"),
-            whole_seconds_between("dispatched_at", "pickup.event_time").alias("wait_seconds"),
-            "first_seen",
-        )
+    milestones = of_trips(zoned_readings.where(has_status(ENROUTE, ON_TRIP))).select(
+        *TRIP,
+        F.when(has_status(ENROUTE), F.col("event_time")).alias("dispatched_at"),
+        F.when(has_status(ON_TRIP), F.struct("event_time", "event_seq", "zone")).alias("pickup"),
     )
 
     def publish(batch: Batch) -> None:
-        table.upsert(batch.rows)
+        table.amend(_earliest(batch.rows))
+
+    return run.start("pickup-waits", milestones, publish)
+
 
-    settings = unless_set(waits.sparkSession, STATE_ON_DISK)
-    return run.start("pickup-waits", waits, publish, mode="update", settings=settings)
+def _earliest(milestones: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("dispatched_at", "pickup"))
+    wait = whole_seconds_between("dispatched_at", "pickup.event_time")
+    return milestones.groupBy(*TRIP).agg(*firsts).withColumn("wait_seconds", wait)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.functions.clock import DAY, period_number
 from cabledger.scratch import new_folder
-from cabledger.sources.folder import Folder
+from cabledger.sources.folder import EVERY_FILE, Folder
 from cabledger.streaming.batches import wait_for
 
 
@@ -42,7 +42,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
+        reader = self._spark.readStream.schema(self._schema).options(**EVERY_FILE)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def deliver(self) -> Iterator[int]:

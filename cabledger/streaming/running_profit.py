@@ -14,7 +14,7 @@ from cabledger.operators.expenses import VEHICLE_DAY, daily_costs
 from cabledger.operators.profit import by_vehicle_day
 from cabledger.operators.slices import Slices
 from cabledger.schemas import MONEY
-from cabledger.scratch import cached
+from cabledger.scratch import cached, materialize
 from cabledger.sources.tables import KeyedTable
 from cabledger.streaming.batches import Batch, Run
 
@@ -41,9 +41,11 @@ def start_running_profit(
 ) -> StreamingQuery:
     """Add each batch's fares to the table once, noting the arrival that first covers the cost.
 
-    `expenses_of` gives the typed expense rows of some days. It is asked anew for every batch, so
-    files that land while the job runs are seen.
+    A batch writes only the vehicle-days of its fares. `expenses_of` gives the typed expense rows of
+    some days. It is asked until a day has some, so a file that lands while the job runs counts from
+    each vehicle's next fare.
     """
+    bills = _Bills(expenses_of)
     fares = by_vehicle_day(readings.where(has_fare())).select(
         *VEHICLE_DAY, *ARRIVAL_ORDER, cents().alias("cents")
     )
@@ -54,18 +56,37 @@ def start_running_profit(
         # Copies of a fare arrive together, so they are one step of the running sum.
         with cached(batch.rows.groupBy(*fares.columns).agg(F.sum("cents").alias("step"))) as steps:
             days = [row.report_date for row in steps.select("report_date").distinct().collect()]
-            stored, expenses = table.read(report_date=days), expenses_of([d - DAY for d in days])
-            table.rewrite(_add_fares(stored, steps, expenses), batch.load_id)
+            if not days:
+                return
+            changed = steps.select(*VEHICLE_DAY).distinct()
+            costs = bills.of_days_before(days).join(changed, VEHICLE_DAY, "left_semi")
+            known = table.lookup(changed, report_date=days).join(costs, VEHICLE_DAY, "full")
+            with cached(known):
+                table.amend(_add_fares(known, steps), batch.load_id)
 
     return run.start("running-profit", fares, add)
 
 
-def _add_fares(stored: DataFrame, steps: DataFrame, expenses: DataFrame) -> DataFrame:
-    """The stored rows after a batch of fares, taken in the order in which they arrived."""
-    costs = daily_costs(expenses).withColumn("report_date", F.date_add("report_date", 1))
+class _Bills:
+    """Keeps the costs that the last batches needed, so that their files are not read each time."""
+
+    def __init__(self, expenses_of: Callable[[Sequence[date]], DataFrame]):
+        self._expenses_of, self._days, self._costs = expenses_of, set(), None
+
+    def of_days_before(self, days: Sequence[date]) -> DataFrame:
+        """Each vehicle's `cost` on the day before each `report_date`, for these days at least."""
+        if not self._days.issuperset(days):
+            costs = daily_costs(self._expenses_of([day - DAY for day in days]))
+            self._costs = materialize(costs.withColumn("report_date", F.date_add("report_date", 1)))
+            self._days = {day for (day,) in self._costs.select("report_date").distinct().collect()}
+        return self._costs
+
+
+def _add_fares(known: DataFrame, steps: DataFrame) -> DataFrame:
+    """Stored rows with their `cost` after a batch of fares, taken in the order of their arrival."""
     cost = F.coalesce("cost", "yesterday_cost")
     # The running sum starts from the profit so far, in cents, so zero is where it breaks even.
-    openings = stored.join(costs, VEHICLE_DAY, "full").select(
+    openings = known.select(
         *VEHICLE_DAY,
         *before_any_arrival(),
         ((or_zero("earnings") - or_zero(cost)) * 100).cast("bigint").alias("step"),

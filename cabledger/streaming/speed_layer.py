@@ -1,11 +1,14 @@
 """The whole live job: one topic feeds the lake, vehicle status, idle alerts and zone metrics."""
 
+import logging
 from dataclasses import replace
 from datetime import timedelta
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.functions.clock import HOUR
+from cabledger.functions.money import is_oversized, oversized_note
 from cabledger.operators import messages
 from cabledger.operators.idle_spells import IDLE_LIMIT
 from cabledger.operators.zones import ZoneMap
@@ -22,6 +25,8 @@ from cabledger.streaming.zone_metrics import LATENESS, start_zone_metrics
 RAW_COMPONENT = "speed_layer_raw"
 METRICS_COMPONENT = "speed_layer_metrics"
 
+_log = logging.getLogger(__name__)
+
 
 def start_speed_layer(
     topic: Topic,
@@ -46,7 +51,7 @@ def start_speed_layer(
             if quarantine:
                 quarantine.append(messages.rejected(batch.rows), batch.load_id)
             readings = zones.label(messages.accepted(batch.rows))
-            size = readings.count()
+            size, oversized = readings.agg(F.count("*"), F.count_if(is_oversized())).first()
             if not size:
                 return
             together(
@@ -54,7 +59,11 @@ def start_speed_layer(
                 lambda: lake.append(readings, batch.load_id),
                 lambda: update_status_and_alerts(replace(batch, rows=readings), store, idle_limit),
             )
-            store.beat(RAW_COMPONENT, batch.now, batch.number, size, f"batch {batch.number}")
+            details = f"batch {batch.number}"
+            if oversized:
+                details += f": {oversized_note(oversized)}"
+                _log.warning(details)
+            store.beat(RAW_COMPONENT, batch.now, batch.number, size, details)
 
     zoned = zones.label(messages.accepted(decoded))
     return [

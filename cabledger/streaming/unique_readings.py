@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabledger.functions.clock import utc_date
+from cabledger.functions.clock import hour_of_day, hour_start, utc_date
 from cabledger.schemas import TRACKER_FIELDS
 from cabledger.sources.tables import AppendTable
 from cabledger.streaming.batches import Batch, Run
@@ -16,20 +16,22 @@ MAX_BROADCAST_HASHES = 2_000_000
 
 def sightings_table(spark: SparkSession, path: str) -> AppendTable:
     """Each distinct reading once, without the position and arrival in which its resends differ."""
-    return AppendTable(spark, path, SIGHTING, "event_date", dated_by="event_time")
+    by_hour = {"event_hour": hour_of_day("event_time")}
+    return AppendTable(spark, path, SIGHTING, "event_date", "event_time", within_day=by_hour)
 
 
 def start_unique_readings(readings: DataFrame, sightings: AppendTable, run: Run) -> StreamingQuery:
     """Append the first sighting of each reading, removing a repeat however late it comes.
 
     With no limit on lateness, `dropDuplicates` would keep every reading in its state forever. The
-    table is the memory instead, and a batch opens only the dates that it has readings of.
+    table is the memory instead, and a batch opens only the hours that it has readings of.
     """
 
     def pass_new(batch: Batch) -> None:
-        sizes = dict(batch.rows.groupBy(utc_date("event_time")).count().collect())
+        hour = (utc_date("event_time"), hour_of_day("event_time"))
+        sizes = {row[:2]: row["count"] for row in batch.rows.groupBy(*hour).count().collect()}
         # What a stopped attempt at this batch left behind is about to be replaced.
-        seen = sightings.read(days=sizes).where(F.col("load_id") != batch.load_id)
+        seen = sightings.read_periods(sizes).where(F.col("load_id") != batch.load_id)
         if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
             seen = _lookalikes(seen, batch.rows)
         first_sightings = (
@@ -37,6 +39,8 @@ def start_unique_readings(readings: DataFrame, sightings: AppendTable, run: Run)
             .groupBy(*SIGHTING)
             .agg(F.count("load_id").alias("times_seen"))
             .where("times_seen = 0")
+            .withColumn("hour", hour_start("event_time"))
+            .hint("rebalance", "hour")
         )
         sightings.append(first_sightings, batch.load_id)
 

@@ -2,7 +2,7 @@
 
 The status table is the state. A stateful operator keyed by vehicle would give all readings of a
 shared id to one task; `follow_arrivals` splits them, and its result does not depend on where the
-batches end.
+batches end. A batch takes up the stored rows of its own vehicles only, and writes those it changed.
 """
 
 from datetime import timedelta
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.operators.alerts import LONG_IDLE, as_log_rows, idle_alert_changes
-from cabledger.operators.idle_spells import IDLE_LIMIT, arrivals, follow_arrivals, status_after
+from cabledger.operators.idle_spells import IDLE_LIMIT, arrivals, follow_arrivals, status_changes
+from cabledger.parallel import together
 from cabledger.scratch import cached, materialize
 from cabledger.sources.store import Store
 from cabledger.streaming.batches import Batch, Run
@@ -22,9 +23,9 @@ def start_vehicle_status(zoned_readings: DataFrame, store: Store, run: Run) -> S
 
     def follow(batch: Batch) -> None:
         if not store.status.has_load(batch.load_id):
-            with cached(batch.rows):
-                spells = follow_arrivals(store.status.read(), batch.rows)
-                store.status.rewrite(status_after(spells, batch.now), batch.load_id)
+            with cached(batch.rows), cached(store.status.lookup(batch.rows)) as stored:
+                spells = follow_arrivals(stored, batch.rows)
+                store.status.amend(status_changes(spells, batch.now), batch.load_id)
 
     return run.start("vehicle-status", arrivals(zoned_readings), follow)
 
@@ -49,9 +50,14 @@ def update_status_and_alerts(batch: Batch, store: Store, idle_limit: timedelta)
     """
     if store.status.has_load(batch.load_id):
         return
-    spells = materialize(follow_arrivals(store.status.read(), batch.rows, idle_limit))
+    with cached(store.status.lookup(batch.rows)) as stored:
+        spells, highest_id = together(
+            stored.sparkSession,
+            lambda: materialize(follow_arrivals(stored, batch.rows, idle_limit)),
+            store.highest_alert_id,
+        )
     if not store.alerts.has_load(batch.load_id):
         raised, resolved = idle_alert_changes(spells, store.alerts.read(kind=[LONG_IDLE]))
-        logged = as_log_rows(raised, store.highest_alert_id(), batch.now)
-        store.alerts.upsert(logged.unionByName(resolved), batch.load_id)
-    store.status.rewrite(status_after(spells, batch.now), batch.load_id)
+        logged = as_log_rows(raised, highest_id, batch.now)
+        store.alerts.amend(logged.unionByName(resolved), batch.load_id)
+    store.status.amend(status_changes(spells, batch.now), batch.load_id)

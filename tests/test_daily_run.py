@@ -42,6 +42,7 @@ def assert_clean_day_is_published(store, tmp_path):
         ("batch_job", 3, "2026-03-03: fleet profit -59.00, 2 unprofitable")
     ]
     assert sorted(path.name for path in tmp_path.glob("reports/*/*/[!.]*")) == [
+        "loss_makers_2026-03-03.csv",
         "profitability_2026-03-03.csv",
         "profitability_2026-03-03.html",
     ]
@@ -66,14 +67,25 @@ def test_skipped_and_rejected_days_write_nothing(daily, tmp_path):
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_run_names_its_list_of_losses_and_its_oversized_fares(spark, zones, daily, caplog):
+    daily.lake.append(zones.label(readings(spark, fare(f"{CLEAN} 21:00", 2e16))), "faulty")
+    with caplog.at_level("INFO", "cabledger"):
+        daily.publish_day(CLEAN)
+    assert daily.reports.path("losses", CLEAN) in caplog.text
+    ((details,),) = values(daily.store.heartbeats.read(), "details")
+    assert "profit -59.00" in details and "1 fare(s) of 1,000,000,000,000 or more" in details
+
+
 def test_publishing_a_day_needs_its_file(daily):
     with pytest.raises(FileNotFoundError, match="expenses_2026-03-01.csv"):
         daily.publish_day(MISSING)
 
 
-@pytest.mark.parametrize("table", ["profit", "alerts", "heartbeats"])
-def test_running_again_repairs_a_stop_at_any_table(daily, store, tmp_path, table):
-    with stopped_at(getattr(store, table), "rewrite", "before"):
+@pytest.mark.parametrize(
+    "table, write", [("profit", "rewrite"), ("alerts", "amend"), ("heartbeats", "rewrite")]
+)
+def test_running_again_repairs_a_stop_at_any_table(daily, store, tmp_path, table, write):
+    with stopped_at(getattr(store, table), write, "before"):
         daily.publish_day(CLEAN)
     assert store.heartbeats.read().isEmpty()
 

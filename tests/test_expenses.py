@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from cabledger.operators.expense_checks import HEADER, gate, row_problems
 from cabledger.operators.expenses import normalize
 from cabledger.schemas import EXPENSE_ROWS
@@ -116,3 +118,20 @@ def test_a_file_is_taken_in_once_and_only_under_its_final_name(spark, run, tmp_p
     unfinished.rename(unfinished.with_suffix(""))
     wait_for(start_expense_ingest(LandingFolder(spark, folder), table, run))
     assert values(table.read(), "vehicle_id") == [("V1",), ("V2",)]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_the_first_line_is_skipped_whatever_it_holds(spark, run, tmp_path, multiline):
+    headers = ["", "   ", "\t", "\r", "\ufeff", " " * 5000 + "x", 'a,"open', '5" nail', "V1,1,0,0,"]
+    folder, table = tmp_path / "landing", expense_table(spark, tmp_path / "expenses")
+    folder.mkdir()
+    for day, header in enumerate(headers, start=1):
+        content = f'{header}\nV1,1,0,0,\n"V,2",2,0,0,\nV3,3,0,0,\n'
+        (folder / f"expenses_2026-03-0{day}.csv").write_bytes(content.encode())
+    landing = LandingFolder(spark, folder, multiline)
+    wait_for(start_expense_ingest(landing, table, run))
+
+    in_batch = values(landing.rows(landing.days()), "file_name", "row_seq", "vehicle_id")
+    assert [row[-1] for row in in_batch] == ["V1", "V,2", "V3"] * len(headers)
+    in_stream = values(table.read(), "report_date", "fuel_cost")
+    assert [cost for _, cost in in_stream] == [1, 2, 3] * len(headers)

@@ -1,6 +1,11 @@
 import csv
+import html
+import re
 from datetime import date
 
+import pytest
+
+from cabledger.operators.expenses import VEHICLE_DAY
 from cabledger.schemas import PROFIT, PROFIT_REPORT
 from cabledger.sources.database import StagingTable, embedded_database_url
 from cabledger.sources.report_files import ReportFolder
@@ -23,33 +28,57 @@ def profit_rows(spark, *rows: tuple):
 
 def test_a_report_is_one_ordered_file_that_a_second_run_replaces(spark, tmp_path):
     reports = ReportFolder(spark, tmp_path)
-    reports.write_csv(profit_rows(spark, (DAY, "draft", 1), (NEXT_DAY, "kept", 1)))
-    reports.write_csv(profit_rows(spark, (DAY, "a", 5), (DAY, ' B,"1" ', 5), (DAY, "c", -20)))
+    reports.write(profit_rows(spark, (DAY, "draft", 1), (NEXT_DAY, "kept", 1)))
+    reports.write(profit_rows(spark, (DAY, "a", 5), (DAY, ' B,"1" ', 5), (DAY, "c", -20)))
 
-    assert sorted(path.name for path in tmp_path.glob("csv/*/[!.]*")) == [
+    assert sorted(path.name for path in tmp_path.glob("kind=csv/*/[!.]*")) == [
         "profitability_2026-03-03.csv",
         "profitability_2026-03-04.csv",
     ]
-    text = next(tmp_path.glob("csv/*/profitability_2026-03-03.csv")).read_text()
+    text = next(tmp_path.glob("kind=csv/*/profitability_2026-03-03.csv")).read_text()
     header, *lines = csv.reader(text.splitlines())
     assert header == list(PROFIT_REPORT)
     assert [line[0] for line in lines] == ["c", ' B,"1" ', "a"]
     assert text.splitlines()[1] == "c,1,1000.00,,1020.00,0.00,1020.00,-20.00,,false,true"
 
 
-def test_a_day_too_large_for_one_task_comes_as_parts_in_order(spark, tmp_path):
-    reports = ReportFolder(spark, tmp_path, max_rows=30)
-    reports.write_csv(profit_rows(spark, *((DAY, f"V{n}", n * 37 % 100) for n in range(100))))
-    assert len(list(tmp_path.glob("csv/*/profitability_2026-03-03_part*.csv"))) == 4
-    assert values(reports.read_csv(), "line_no", "profit") == [(n + 1, n) for n in range(100)]
+def test_every_day_has_one_whole_file_of_each_kind_at_any_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "30")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    rows = profit_rows(session, *((DAY, f"V{n}", n * 37 % 500 - 3) for n in range(500)))
+    reports = ReportFolder(session, tmp_path)
+    reports.write(rows.repartition(4), [NEXT_DAY])
+
+    assert len(list(tmp_path.glob("*/*/[!.]*"))) == 6
+    for page in (path.read_text() for path in tmp_path.glob("*/*/*.html")):
+        assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
+    (no_losses,) = tmp_path.glob("*/*/loss_makers_2026-03-04.csv")
+    assert no_losses.read_text() == "vehicle_id,profit\n"
+    assert values(reports.read_csv(), "line_no", "profit") == [(n + 1, n - 3) for n in range(500)]
+    assert values(reports.read_csv("losses"), "line_no", "profit") == [(1, -3), (2, -2), (3, -1)]
+    assert values(reports.read_pages().drop("cost_text", "profit_text")) == [
+        (DAY, 500, 3, "500,000.00"),
+        (NEXT_DAY, 0, 0, "0.00"),
+    ]
+
+
+def test_ids_read_back_unchanged(spark, tmp_path):
+    ids = ["", " V1 ", 'a,"b"', "two\nlines", "<tr>é🚕"]
+    reports = ReportFolder(spark, tmp_path)
+    reports.write(profit_rows(spark, *((DAY, vehicle, -1) for vehicle in ids)))
+    listed = reports.read_csv("losses", multiline=True)
+    assert values(listed, "line_no", "vehicle_id") == list(enumerate(sorted(ids), 1))
+    page = next(tmp_path.glob("*/*/*.html")).read_text()
+    assert list(map(html.unescape, re.findall('scope="row">(.*?)</th>', page))) == sorted(ids)
 
 
 def test_the_page_has_totals_and_escapes_what_came_from_the_data(spark, tmp_path):
     # The hostile vehicle id is made up for the test.
     rows = profit_rows(spark, (DAY, "<script>&", 700), (DAY, "V2", -1500))
-    ReportFolder(spark, tmp_path).write_html(rows)
+    ReportFolder(spark, tmp_path).write(rows)
 
-    page = next(tmp_path.glob("html/*/profitability_2026-03-03.html")).read_text()
+    page = next(tmp_path.glob("kind=html/*/profitability_2026-03-03.html")).read_text()
     assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
     assert all(f"<dd>{x}</dd>" in page for x in ("2,000.00", "2,800.00", "-800.00", "1 of 2"))
     assert page.index('<tr class="loss"><th scope="row">V2') < page.index("&lt;script&gt;&amp;")
@@ -65,3 +94,24 @@ def test_staging_replaces_the_table_and_the_database_filters_the_day(spark):
 
     assert values(day) == values(profit_rows(spark, *wanted))
     assert "*EqualTo(report_date,2026-03-03)" in plan_of(day)
+
+
+def test_publishing_merges_on_exact_keys_all_of_a_load_or_none(spark):
+    staging = StagingTable(embedded_database_url(spark, "publishing"), "staged")
+    first = [(DAY, vehicle, 1) for vehicle in ("V1", "V1 ", "v1", "é" * 40_000)]
+    second = [(DAY, "V1 ", 2), (NEXT_DAY, "V1", 3)]
+    for load in (first, second, second, []):
+        staging.publish(profit_rows(spark, *load), VEHICLE_DAY, "profit")
+    assert staging.read(spark).isEmpty()
+
+    misfit = profit_rows(spark, *first).withColumnRenamed("trips", "rides")
+    with pytest.raises(Exception, match="rides"):
+        staging.publish(misfit, VEHICLE_DAY, "profit")
+    expected = profit_rows(spark, first[0], *first[2:], *second)
+    assert values(staging.read(spark, "profit")) == values(expected)
+
+
+def test_a_row_that_was_staged_twice_is_published_once(spark):
+    staging = StagingTable(embedded_database_url(spark, "retried"), "staged")
+    staging.publish(profit_rows(spark, *[(DAY, "V1", 1)] * 2), VEHICLE_DAY, "profit")
+    assert spark.read.jdbc(staging.url, "profit").count() == 1

@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cabledger.functions.clock import SECOND
-from cabledger.schemas import MESSAGES
+from cabledger.schemas import MESSAGES, VEHICLE_STATUS
+from cabledger.sources.tables import no_rows
 from cabledger.sources.topics import FolderTopic, KafkaTopic
 from cabledger.streaming import ingest, pickup_waits, running_profit, unique_readings, zone_metrics
 from cabledger.streaming.batches import Run, wait_for
 from cabledger.streaming.speed_layer import start_speed_layer
-from tests.support import Inbox, at, expenses, fare, message, reading, stopped_at, values
+from tests.support import (
+    Inbox,
+    at,
+    expenses,
+    fare,
+    message,
+    reading,
+    rows_in_files,
+    stopped_at,
+    values,
+)
 
 
 @pytest.fixture
@@ -33,7 +44,7 @@ def test_the_live_job_repeats_nothing_after_a_stop(zones, lake, store, run, topi
 
     day = [reading("08:00"), reading("09:00"), fare("09:30", 250), reading("09:30")]
     topic.deliver(*map(message, day))
-    with stopped_at(getattr(store, table), "rewrite", "after"):
+    with stopped_at(getattr(store, table), "amend", "after"):
         catch_up()
     catch_up()
 
@@ -117,7 +128,7 @@ def test_running_profit_counts_a_fare_once_and_remembers_breaking_even(spark, ru
         wait_for(running_profit.start_running_profit(stream, lambda days: bills, table, run))
 
     inbox.deliver(fare("08:00", 60), fare("08:00", 5, vehicle_id="V2"))
-    with stopped_at(table, "rewrite", "after"):
+    with stopped_at(table, "amend", "after"):
         catch_up()
     inbox.deliver(fare("07:00", 40, arrived_at=at("09:00")), fare("10:00", -30))
     catch_up()
@@ -153,6 +164,7 @@ def test_a_job_joins_at_the_newest_message_and_carries_on_past_gaps_and_resets(
     running = Run(str(tmp_path / "progress"), every=SECOND / 10)
     query = ingest.start_lake_ingest(live, zones, lake, running, positions=positions)
     try:
+        query.processAllAvailable()
         for time, position in (("08:00", 11), ("09:00", 15), ("10:00", 0)):
             topic.deliver(message(reading(time, event_seq=position)))
             query.processAllAvailable()
@@ -161,12 +173,94 @@ def test_a_job_joins_at_the_newest_message_and_carries_on_past_gaps_and_resets(
 
     assert values(lake.read(), "event_seq") == [(0,), (11,), (15,)]
     assert values(positions.continuity(), "batch_no", "skipped", "reset") == [
-        (0, 0, False),
-        (1, 3, False),
-        (2, 0, True),
+        (1, 0, False),
+        (2, 3, False),
+        (3, 0, True),
     ]
 
 
+def test_only_the_files_from_before_the_join_are_passed_over(zones, lake, run, topic):
+    live = FolderTopic(topic.path, from_start=False)
+    topic.deliver(message(reading("08:00", event_seq=100)))
+    wait_for(ingest.start_lake_ingest(live, zones, lake, run))
+    reset, back_dated = reading("08:00", event_seq=0), reading("2026-01-01", event_seq=101)
+    topic.deliver(message(reset), message(back_dated))
+    wait_for(ingest.start_lake_ingest(live, zones, lake, run))
+    assert values(lake.read(), "event_seq") == [(0,), (101,)]
+
+
+def test_a_restored_file_is_read_however_old_it_is(zones, lake, run, topic):
+    for position, days_old in ((1, 0), (2, 8), (3, 0)):
+        topic.deliver(message(reading("08:00", event_seq=position)), days_old=days_old)
+        wait_for(ingest.start_lake_ingest(FolderTopic(topic.path), zones, lake, run))
+    assert values(lake.read(), "event_seq") == [(1,), (2,), (3,)]
+
+
+def test_oversized_fares_are_reported_and_do_not_stop_the_live_job(zones, lake, store, run, topic):
+    topic.deliver(*(message(fare("08:00", amount)) for amount in (250, 2e16, -1e20)))
+    wait_for(*start_speed_layer(FolderTopic(topic.path), zones, lake, store, run))
+    assert values(lake.read(), "fare") == [(-1e20,), (250,), (2e16,)]
+    assert values(store.zone_metrics.read(), "earnings") == [(250,)]
+    note = "batch 0: 2 fare(s) of 1,000,000,000,000 or more counted as 0"
+    assert (note,) in values(store.heartbeats.read(), "details")
+
+
+def test_one_reading_writes_one_row_of_a_large_status_table(
+    spark, zones, lake, store, run, topic, tmp_path
+):
+    fleet = spark.range(100_000).selectExpr("'V' || id AS vehicle_id", "'idle' AS status")
+    fleet = fleet.withColumns(dict.fromkeys(("idle_since", "last_event_ts"), F.lit(at("07:00"))))
+    store.status.rewrite(no_rows(spark, VEHICLE_STATUS).unionByName(fleet, True))
+    before = rows_in_files(tmp_path / "store/status")
+
+    topic.deliver(message(reading("08:00")))
+    wait_for(*start_speed_layer(FolderTopic(topic.path), zones, lake, store, run))
+
+    assert sum(rows_in_files(tmp_path / "store/status").values()) == sum(before.values()) + 1
+    assert values(store.alerts.read(), "vehicle_id") == [("V1",)]
+    by_time = store.status.read().groupBy("idle_since", "last_event_ts").count()
+    assert values(by_time) == [(at("07:00"), at("07:00"), 99_999), (at("07:00"), at("08:00"), 1)]
+
+
+@pytest.mark.parametrize("job", ["running profit", "pickup waits"])
+def test_one_fare_writes_one_row_of_a_busy_day(spark, zones, run, inbox, tmp_path, job):
+    folder, expenses_of = tmp_path / "table", mock.Mock()
+    expenses_of.return_value = expenses(spark, (at("2026-03-02").date(), "V1", 90, 10))
+
+    for vehicles in (100_000, 1):
+        inbox.deliver(*(fare("08:00", 5, vehicle_id=f"V{n}") for n in range(vehicles)))
+        stream = zones.label(inbox.stream(spark))
+        if job == "running profit":
+            table = running_profit.running_profit_table(spark, folder)
+            wait_for(running_profit.start_running_profit(stream, expenses_of, table, run))
+        else:
+            table = pickup_waits.waits_table(spark, folder)
+            wait_for(pickup_waits.start_pickup_waits(stream, table, run))
+
+    assert sum(rows_in_files(folder).values()) == 100_001 and table.read().count() == 100_000
+
+
+def test_a_batch_looks_for_repeats_only_in_its_own_hours(spark, run, inbox, tmp_path):
+    sightings = unique_readings.sightings_table(spark, tmp_path / "sightings")
+    inbox.deliver(reading("07:59:59"), reading("08:00"))
+    wait_for(unique_readings.start_unique_readings(inbox.stream(spark), sightings, run))
+    # This damage is made up for the test: a batch that opened the earlier hour would fail on it.
+    next(tmp_path.glob("sightings/*/event_hour=7/*/*.parquet")).write_bytes(b"unreadable")
+
+    inbox.deliver(reading("08:00"), reading("08:01"))
+    wait_for(unique_readings.start_unique_readings(inbox.stream(spark), sightings, run))
+    assert sightings.read_periods([(at("08:00").date(), 8)]).count() == 2
+
+
+def test_files_that_come_out_of_order_give_one_row_per_trip(spark, zones, run, inbox, tmp_path):
+    table = pickup_waits.waits_table(spark, tmp_path / "waits")
+    pickup = reading("2026-03-04 00:02", "on_trip", trip_id="T1")
+    for arrival, trips in ((pickup, []), (reading("23:59", "enroute", trip_id="T1"), [(180,)])):
+        inbox.deliver(arrival)
+        wait_for(pickup_waits.start_pickup_waits(zones.label(inbox.stream(spark)), table, run))
+        assert values(pickup_waits.dispatched_trips(table), "wait_seconds") == trips
+
+
 def test_broker_records_become_messages_with_distinct_ids(spark):
     # These rows are made up for the test, in the shape in which Spark's Kafka source gives them.
     records = spark.range(4).select(

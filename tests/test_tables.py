@@ -1,15 +1,20 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger.parallel import together
 from cabledger.schemas import LAKE
 from cabledger.sources import tables
+from cabledger.sources.commits import add_commit, newest_commit
+from cabledger.sources.folder import Folder
 from cabledger.sources.lake import Lake
 from cabledger.sources.tables import KeyedTable
-from tests.support import at, frame, reading, readings, values
+from tests.support import at, frame, reading, readings, rows_in_files, stopped_at, values
 
 PRICES = {"shop": "string", "item": "string", "price": "bigint"}
 
@@ -47,11 +52,11 @@ def test_a_failed_write_changes_nothing(open_table, prices):
     assert not table.has_load("second")
 
 
-def test_files_of_a_write_that_stopped_before_its_commit_are_ignored(open_table, prices, tmp_path):
+def test_files_of_a_write_that_stopped_before_its_commit_are_ignored(open_table, prices):
     table = open_table()
     table.upsert(prices(("a", "oil", 1)))
-    table.upsert(prices(("a", "oil", 2), ("b", "oil", 2)), "second")
-    next(tmp_path.glob("version=*-second/_SUCCESS")).unlink()
+    with stopped_at(Folder, "claim", "before"):
+        table.upsert(prices(("a", "oil", 2), ("b", "oil", 2)), "second")
 
     assert values(table.read()) == [("a", "oil", 1)]
     table.upsert(prices(("a", "tyre", 3)), "second")
@@ -70,12 +75,49 @@ def test_an_open_reader_is_not_disturbed_by_a_write(open_table, prices):
 def test_a_run_clears_only_its_own_superseded_versions(open_table, prices, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
     open_table().rewrite(prices(("a", "oil", 0)), "earlier")
+    (earlier,) = tmp_path.glob("version=*")
     table = open_table()
     for price in (1, 2, 3):
         table.rewrite(prices(("a", "oil", price)), f"own{price}")
 
-    assert sorted(path.name.partition("-")[2] for path in tmp_path.iterdir()) == ["earlier", "own3"]
-    assert [path.rpartition("-")[2] for path in table.superseded()] == ["earlier"]
+    assert len(list(tmp_path.glob("version=*"))) == len(list(tmp_path.glob("_commits/*/*"))) == 2
+    assert table.superseded() == [f"file:{earlier}"]
+    assert values(table.read()) == [("a", "oil", 3)]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_partition(
+    spark, open_table, prices, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+    table, expected = open_table(), {("a", str(n)): -1 for n in range(20_000)}
+    table.rewrite(prices(*((*key, price) for key, price in expected.items())))
+    large = set(table.read().inputFiles())
+
+    for step in range(7):
+        changes = {("a", str(step % 3)): step, ("b", str(step // 2)): step}
+        table.amend(prices(*((*key, price) for key, price in changes.items())), f"stream-{step}")
+        expected |= changes
+        assert len(table.read().inputFiles()) <= 6
+
+    assert values(open_table().read()) == sorted((*key, price) for key, price in expected.items())
+    assert large < set(table.read().inputFiles()) and table.has_load("stream-6")
+
+
+def test_a_read_lists_no_version(open_table, prices):
+    open_table().amend(prices(("a", "oil", 1)))
+    with mock.patch.object(Folder, "glob", autospec=True, side_effect=Folder.glob) as glob:
+        assert values(open_table().read()) == [("a", "oil", 1)]
+    assert [call.args[1].partition("/")[0] for call in glob.call_args_list] == ["_commits"] * 2
+
+
+def test_writers_that_commit_at_once_lose_no_change(spark, tmp_path):
+    def write(writer: int):
+        for step in range(8):
+            add_commit(Folder(spark, tmp_path), lambda c: c.loads.update({f"{writer}.{step}": ""}))
+
+    together(spark, *(partial(write, writer) for writer in range(5)))
+    commit = newest_commit(Folder(spark, tmp_path))
+    assert commit.number == len(commit.loads) == 40
 
 
 def test_a_repeated_load_replaces_itself_and_no_other(spark, zones, lake):
@@ -108,6 +150,28 @@ def test_compaction_drops_retries_and_leaves_few_even_sorted_files(spark, zones,
     assert lake.read().count() == 702
 
 
+def test_compacting_in_place_survives_a_stop_and_later_arrivals(spark, zones, lake, tmp_path):
+    rows = [reading(f"2026-03-0{3 + n % 2} 08:00") for n in range(20)]
+    lake.append(zones.label(readings(spark, *rows, *rows[:5])), F.col("event_seq").cast("string"))
+    before = values(lake.read(), *LAKE)
+    with stopped_at(Folder, "move", "before"):
+        lake.compact()
+    assert values(lake.read(), *LAKE) == before and len(lake.read().inputFiles()) >= 20
+
+    lake.compact()
+    files = rows_in_files(tmp_path)
+    lake.compact()
+    reopened = Lake(spark, tmp_path / "lake")
+    assert values(reopened.read(), *LAKE) == list(dict.fromkeys(before))
+    assert len(reopened.read().inputFiles()) == 2 and rows_in_files(tmp_path) == files
+    assert len(lake.superseded()) == 22
+
+    lake.append(zones.label(readings(spark, reading("23:00"))), "late")
+    assert lake.read([date(2026, 3, 3)]).count() == 11
+    lake.compact()
+    assert lake.read().count() == 21 and len(lake.read().inputFiles()) == 2
+
+
 def test_stragglers_join_an_archived_day_without_replacing_it(spark, zones, tmp_path):
     archive = Lake(spark, tmp_path / "archive")
     for name, time in (("on time", "08:00"), ("stragglers", "09:00")):

@@ -132,3 +132,4 @@ def test_the_live_and_daily_jobs_may_add_alerts_at_the_same_time(spark, tmp_path
 
     ids = values(daily.alerts.read(), "alert_id")
     assert len(ids) == len(set(ids)) == 120
+    assert max(ids) == (121,)
