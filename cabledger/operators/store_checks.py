@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import midnight, utc_text
@@ -19,20 +19,21 @@ from cabledger.operators.expenses import VEHICLE_DAY
 from cabledger.schemas import MONEY, PROFIT_REPORT
 
 _AMOUNT_LIMIT = 10**10
-_INT_LIMIT = 2**31
+_INT_RANGE = (-(2**31), 2**31 - 1)
 
 
 @dataclass(frozen=True)
 class Constraints:
     """What a database table demands: a unique key, text `widths`, number `limits` and `domains`.
 
-    Only the `optional` columns may be null.
+    Only the `optional` columns may be null, and the `integers` have to fit 32 bits.
     """
 
     key: tuple[str, ...]
     optional: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
     limits: Mapping[str, int] = field(default_factory=dict)
+    integers: tuple[str, ...] = ()
     domains: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     def violations(self, rows: DataFrame) -> DataFrame:
@@ -42,6 +43,7 @@ class Constraints:
             **{f"{name}_null": F.isnull(name) for name in required},
             **{f"{name}_too_long": F.length(name) > n for name, n in self.widths.items()},
             **{f"{name}_out_of_range": F.abs(name) >= n for name, n in self.limits.items()},
+            **{f"{name}_out_of_range": ~F.col(name).between(*_INT_RANGE) for name in self.integers},
             **{f"{name}_unknown": ~F.col(name).isin(*of) for name, of in self.domains.items()},
         }
         keyed = rows.withColumn("row_key", F.concat_ws(" / ", *self._key_text(rows)))
@@ -67,7 +69,7 @@ SERVING_CONSTRAINTS = {
         key=("alert_id",),
         optional=("vehicle_id", "zone", "sim_time"),
         widths={"alert_type": 30, "vehicle_id": MAX_ID_LENGTH, "zone": 20},
-        limits={"alert_id": _INT_LIMIT},
+        integers=("alert_id",),
         domains={"severity": SEVERITIES},
     ),
     "profit": Constraints(
@@ -83,17 +85,25 @@ SERVING_CONSTRAINTS = {
             "profit": _AMOUNT_LIMIT,
             "profit_margin": MARGIN_LIMIT,
         },
+        integers=("trips",),
     ),
     "zone_metrics": Constraints(
         key=("window_start", "zone"),
         widths={"zone": 20},
-        limits={"earnings": _AMOUNT_LIMIT},
+        limits={"idle_ratio": 10, "earnings": _AMOUNT_LIMIT},
+        integers=(
+            "active_vehicles",
+            "on_trip_events",
+            "idle_events",
+            "enroute_events",
+            "trips_completed",
+        ),
     ),
     "heartbeats": Constraints(
         key=("component",),
         optional=("records_last", "details"),
         widths={"component": 40, "status": 10},
-        limits={"records_last": _INT_LIMIT},
+        integers=("records_last",),
     ),
 }
 
@@ -145,7 +155,7 @@ def _with_alert_count(conditions: DataFrame, alerts: DataFrame, *keys: str) -> D
 def metrics_drift(stored: DataFrame, exact: DataFrame) -> DataFrame:
     """The zone windows whose stored figures differ from exact ones, as stored minus exact.
 
-    Only windows that both sides have begun are compared; a zone that one of them lacks counts as 0.
+    Every window of either side is compared. A zone or a whole window that one lacks counts as 0.
     """
     keys = ["window_start", "zone"]
     figures = {
@@ -158,12 +168,8 @@ def metrics_drift(stored: DataFrame, exact: DataFrame) -> DataFrame:
         exact.withColumn("sign", F.lit(-1)), allowMissingColumns=True
     )
     errors = (F.sum(figure * F.col("sign")).alias(name) for name, figure in figures.items())
-    # A window has one row per zone here, however large the fleet is.
-    window = Window.partitionBy("window_start")
     return (
-        signed.withColumn("in_both", F.min("sign").over(window) < F.max("sign").over(window))
-        .where("in_both")
-        .groupBy(*keys)
+        signed.groupBy(*keys)
         .agg(*errors)
         .where(" OR ".join(f"{name} != 0" for name in figures))
         .withColumn("earnings_error", F.col("earnings_error").cast(MONEY))

@@ -6,6 +6,4 @@ SELECT window_start, zone,
        coalesce(s.trips_completed, 0) - coalesce(e.trips_completed, 0) AS trips_error,
        (coalesce(s.earnings, 0) - coalesce(e.earnings, 0))::DECIMAL(18, 2) AS earnings_error
 FROM stored_zone_metrics s FULL JOIN exact e USING (window_start, zone)
-WHERE window_start IN (SELECT window_start FROM stored_zone_metrics
-                       INTERSECT SELECT window_start FROM exact)
-  AND (readings_error != 0 OR vehicles_error != 0 OR trips_error != 0 OR earnings_error != 0)
+WHERE readings_error != 0 OR vehicles_error != 0 OR trips_error != 0 OR earnings_error != 0

@@ -1,7 +1,11 @@
 """Whether the stored tables can still be trusted."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cabledger.functions.clock import utc_date
 from cabledger.operators import store_checks
 from cabledger.operators.expenses import of_days
 from cabledger.operators.health import last_beats
@@ -20,6 +24,12 @@ def store_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return store_checks.store_violations(tables)
 
 
+def staged_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows waiting to be loaded into a serving database that it would refuse, with the rule."""
+    snapshot, staged = Snapshot(spark, folder), ("alerts", "zone_metrics", "heartbeats")
+    return store_checks.store_violations({name: snapshot[f"staged_{name}"] for name in staged})
+
+
 def alert_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts that are missing, repeated or no longer borne out by the status and profit tables."""
     snapshot = Snapshot(spark, folder)
@@ -28,11 +38,16 @@ def alert_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def live_metrics_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the stored live figures of each hour and zone are from those of the whole lake."""
+def live_metrics_drift(
+    spark: SparkSession, folder: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """How far the stored live figures are from the lake's, in every hour or on some days."""
     snapshot = Snapshot(spark, folder)
-    exact = zone_windows(snapshot.zoned_readings)
-    return store_checks.metrics_drift(snapshot["stored_zone_metrics"], exact)
+    stored, readings = snapshot["stored_zone_metrics"], snapshot.zoned_readings
+    if days is not None:
+        stored = stored.where(utc_date("window_start").isin(list(days)))
+        readings = readings.where(utc_date("event_time").isin(list(days)))
+    return store_checks.metrics_drift(stored, zone_windows(readings))
 
 
 def backfill_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,22 @@ def test_the_alert_log_is_held_against_status_and_profit(spark):
         ("sold", "idle_alert_unknown_vehicle", 1),
         ("sold", "loss_alert_without_loss", 1),
     ]
+
+
+def test_each_count_that_overflows_32_bits_is_named(spark):
+    def hour(zone: str, n: int) -> tuple:
+        return at("08:00"), at("09:00"), zone, n, n, n, n, 0, n, 0, NOW
+
+    def day(vehicle: str, trips: int) -> tuple:
+        return date(2026, 3, 3), vehicle, trips, 0, 0, 0, 0, 0, 0, 0, False, False, NOW
+
+    counts = {"top": 2**31 - 1, "bottom": -(2**31), "over": 2**31, "under": -(2**63)}
+    tables = {
+        "zone_metrics": frame(spark, ZONE_METRICS, map(hour, counts, counts.values())),
+        "profit": frame(spark, PROFIT, map(day, counts, counts.values())),
+    }
+    found = values(store_checks.store_violations(tables), "rule", "row_key")
+    columns = "active_vehicles enroute_events idle_events on_trip_events trips_completed trips"
+    assert [(rule, key.split(" / ")[1]) for rule, key in found] == [
+        (f"{name}_out_of_range", row) for name in columns.split() for row in ("over", "under")
+    ]
