@@ -2,7 +2,7 @@
 
 import logging
 import os
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -14,11 +14,14 @@ from cabledger.cli.options import (
     add_span,
     add_topic,
     topic_of,
+    zones_of,
 )
-from cabledger.functions.clock import HOUR, utc_now
-from cabledger.operators.expenses import normalize
+from cabledger.functions.clock import DAY, HOUR, utc_now
+from cabledger.operators.expenses import VEHICLE_DAY, normalize
+from cabledger.operators.idle_spells import IDLE_LIMIT
 from cabledger.operators.messages import encode
 from cabledger.plans import daily as plans
+from cabledger.plans import history
 from cabledger.sources.database import StagingTable
 from cabledger.sources.lake import ROWS_PER_FILE, Lake
 from cabledger.sources.landing import LandingFolder
@@ -28,6 +31,8 @@ from cabledger.sources.store import TABLE_NAMES, Store
 # JDBC properties, and the variables that keep them off the command line.
 _CREDENTIALS = {"user": "CABLEDGER_JDBC_USER", "password": "CABLEDGER_JDBC_PASSWORD"}
 
+_DAY_COLUMNS = {"profit": "report_date", "zone_metrics": "window_date"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -49,7 +54,18 @@ def register(commands) -> None:
     add_days(parser, otherwise="all")
     add_span(parser, "--window", HOUR, "the live job's window, which has to divide a day")
 
-    parser = add_command(commands, compact, "lake", "into")
+    add_days(add_command(commands, report, "store", "reports"), otherwise="all with profit rows")
+
+    parser = add_command(commands, rebuild, "lake", "landing", "store")
+    add_span(parser, "--window", HOUR, "the live job's window")
+    add_span(parser, "--idle-limit", IDLE_LIMIT, "idle time that raises an alert")
+    add_multiline(parser)
+
+    parser = add_command(commands, rezone, "zones", "lake", "store")
+    add_span(parser, "--window", HOUR, "the live job's window, which has to divide a day")
+
+    parser = add_command(commands, compact, "lake")
+    parser.add_argument("--into", metavar="PATH", help="an archive that gets the days instead")
     add_days(parser, otherwise="all")
     parser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
@@ -59,6 +75,16 @@ def register(commands) -> None:
 
     parser = add_command(commands, export, "store")
     parser.add_argument("name", choices=TABLE_NAMES)
+    add_days(parser, otherwise="all; only for profit and zone_metrics")
+    _add_database(parser)
+
+    parser = add_command(commands, publish, "store")
+    add_days(parser, otherwise="yesterday, in UTC")
+    parser.add_argument("--target", required=True, help="the database's profit table")
+    _add_database(parser)
+
+
+def _add_database(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-url", required=True)
     parser.add_argument("--table", required=True, help="the staging table, which is replaced")
     parser.add_argument("--connections", type=int, default=4, help="most tasks writing at once")
@@ -95,10 +121,36 @@ def restate_metrics(spark: SparkSession, options: Namespace) -> None:
     plans.restate_zone_metrics(readings, Store(spark, options.store), utc_now(), options.window)
 
 
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Write each day's CSV, HTML page and list of loss-makers, also for a day without rows."""
+    profit = Store(spark, options.store).profit
+    rows = profit.read(report_date=options.days) if options.days else profit.read()
+    plans.write_reports(rows, options.days or [], ReportFolder(spark, options.reports))
+
+
+def rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild a lost store from the lake and the expense files."""
+    landing = LandingFolder(spark, options.landing, options.multiline)
+    lake, store = Lake(spark, options.lake), Store(spark, options.store)
+    history.rebuild_store(lake, landing, store, utc_now(), options.window, options.idle_limit)
+
+
+def rezone(spark: SparkSession, options: Namespace) -> None:
+    """Apply new zones to the whole lake and the zone metrics, and log what moved."""
+    lake, store = Lake(spark, options.lake), Store(spark, options.store)
+    changes = history.rezone(lake, store, zones_of(spark, options), utc_now(), options.window)
+    moves = changes.where("moved_in + moved_out > 0").groupBy("zone").sum("moved_in", "moved_out")
+    for move in moves.orderBy("zone").toLocalIterator():
+        _log.info("%s gained %d readings and lost %d", *move)
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Copy days of the lake into few, even files, without the copies left by retried writes."""
-    target = Lake(spark, options.into)
-    Lake(spark, options.lake).compact_into(target, options.days, options.rows_per_file)
+    """Rewrite days of the lake as few, even files, without the copies left by retried writes."""
+    lake = Lake(spark, options.lake)
+    if options.into:
+        lake.compact_into(Lake(spark, options.into), options.days, options.rows_per_file)
+    else:
+        lake.compact(options.days, options.rows_per_file)
 
 
 def republish(spark: SparkSession, options: Namespace) -> None:
@@ -111,9 +163,25 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
     The login is taken from CABLEDGER_JDBC_USER and CABLEDGER_JDBC_PASSWORD.
     """
+    if options.days and options.name not in _DAY_COLUMNS:
+        raise SystemExit(f"--days applies only to {' and '.join(_DAY_COLUMNS)}")
+    wanted = {_DAY_COLUMNS[options.name]: options.days} if options.days else {}
+    _staging(options).overwrite(getattr(Store(spark, options.store), options.name).read(**wanted))
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Stage each day's profit in a SQL database, and merge it into the profit table there.
+
+    The login is taken from CABLEDGER_JDBC_USER and CABLEDGER_JDBC_PASSWORD.
+    """
+    profit = Store(spark, options.store).profit
+    for day in options.days or [utc_now().date() - DAY]:
+        _staging(options).publish(profit.read(report_date=[day]), VEHICLE_DAY, options.target)
+
+
+def _staging(options: Namespace) -> StagingTable:
     login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    rows = getattr(Store(spark, options.store), options.name).read()
-    StagingTable(options.jdbc_url, options.table, login, options.connections).overwrite(rows)
+    return StagingTable(options.jdbc_url, options.table, login, options.connections)
 
 
 def _daily_run(spark: SparkSession, options: Namespace) -> plans.DailyRun:

@@ -13,14 +13,12 @@ from cabledger.cli.options import (
     add_span,
     add_topic,
     topic_of,
+    zones_of,
 )
 from cabledger.functions.clock import HOUR, SECOND
 from cabledger.operators.expenses import normalize
 from cabledger.operators.idle_spells import IDLE_LIMIT
 from cabledger.operators.messages import parse
-from cabledger.operators.zones import ZoneMap, zone_map
-from cabledger.schemas import ZONES, ddl
-from cabledger.sources.csv_files import DIALECT
 from cabledger.sources.lake import Lake
 from cabledger.sources.landing import LandingFolder
 from cabledger.sources.store import Store
@@ -68,7 +66,7 @@ def live(spark: SparkSession, options: Namespace) -> None:
     """Feed the lake, vehicle status, idle alerts, zone metrics and heartbeats from a topic."""
     queries = start_speed_layer(
         _topic(options),
-        _zones(spark, options),
+        zones_of(spark, options),
         Lake(spark, options.lake),
         Store(spark, options.store),
         _run(options),
@@ -84,7 +82,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Only land a topic's readings in a lake, which no other job may feed from the same topic."""
     query = start_lake_ingest(
         _topic(options),
-        _zones(spark, options),
+        zones_of(spark, options),
         Lake(spark, options.lake),
         _run(options),
         quarantine=options.quarantine and Quarantine(spark, options.quarantine),
@@ -112,7 +110,7 @@ def running_profit(spark: SparkSession, options: Namespace) -> None:
 
 def pickup_waits(spark: SparkSession, options: Namespace) -> None:
     """Keep each trip's wait from dispatch to pickup."""
-    readings = _zones(spark, options).label(_readings(spark, options))
+    readings = zones_of(spark, options).label(_readings(spark, options))
     wait_for(start_pickup_waits(readings, waits_table(spark, options.table), _run(options)))
 
 
@@ -124,7 +122,7 @@ def unique_readings(spark: SparkSession, options: Namespace) -> None:
 
 def lateness_audit(spark: SparkSession, options: Namespace) -> None:
     """Like `ingest`, but also tally what a lateness allowance would drop from live metrics."""
-    readings = _zones(spark, options).label(_readings(spark, options))
+    readings = zones_of(spark, options).label(_readings(spark, options))
     lake, table = Lake(spark, options.lake), lateness_table(spark, options.table)
     wait_for(start_lateness_audit(readings, lake, table, _run(options), options.lateness))
 
@@ -164,10 +162,3 @@ def _topic(options: Namespace) -> Topic:
 
 def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
     return parse(_topic(options).stream(spark, options.checkpoint))
-
-
-def _zones(spark: SparkSession, options: Namespace) -> ZoneMap:
-    reader = spark.read.schema(ddl(ZONES))
-    if not options.zones.endswith(".csv"):
-        return zone_map(reader.parquet(options.zones))
-    return zone_map(reader.csv(options.zones, **DIALECT, enforceSchema=False, mode="FAILFAST"))

@@ -7,6 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from cabledger.functions.clock import days_from
+from cabledger.operators.zones import ZoneMap, zone_map
+from cabledger.schemas import ZONES, ddl
+from cabledger.sources.csv_files import DIALECT
 from cabledger.sources.topics import FolderTopic, KafkaTopic, Topic
 
 # A command gives an exit status, or nothing if it can only fail by raising.
@@ -16,10 +19,9 @@ _PATHS = {
     "lake": "the lake of all readings",
     "landing": "where the daily expense files land",
     "store": "the five result tables",
-    "reports": "where the daily CSV and HTML reports go",
+    "reports": "where the daily reports go",
     "zones": "the boxes that name areas, as Parquet or .csv",
     "table": "the table that the job keeps",
-    "into": "the lake that receives the compacted days",
     "snapshot": "an export of the fleet's tables",
 }
 
@@ -62,6 +64,14 @@ def topic_of(options: Namespace, batch_limit: int | None = None, **switches: boo
     return FolderTopic(options.topic_folder, max_files_per_batch=batch_limit, **switches)
 
 
+def zones_of(spark: SparkSession, options: Namespace) -> ZoneMap:
+    """The zones that `--zones` names."""
+    reader = spark.read.schema(ddl(ZONES))
+    if not options.zones.endswith(".csv"):
+        return zone_map(reader.parquet(options.zones))
+    return zone_map(reader.csv(options.zones, **DIALECT, enforceSchema=False, mode="FAILFAST"))
+
+
 def add_span(parser: ArgumentParser, option: str, default: timedelta, purpose: str) -> None:
     """Add an option that takes a length of time such as 90s, 10m or 1h."""
     text = f"{purpose}, as in 90s, 10m or 1h (default: {default})"

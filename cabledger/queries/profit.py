@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import instant, midnight
+from cabledger.functions.money import total
 from cabledger.operators import audits, losses
 from cabledger.operators import profit as ledger
-from cabledger.operators.alerts import UNPROFITABLE
+from cabledger.operators.alerts import LONG_IDLE, UNPROFITABLE
 from cabledger.operators.expense_checks import HEADER
 from cabledger.operators.idle_spells import long_spell_history
 from cabledger.parallel import together
 from cabledger.plans.daily import DailyRun, backfill
+from cabledger.plans.history import rebuild_store
 from cabledger.queries import defaults
 from cabledger.schemas import PROFIT
 from cabledger.scratch import new_folder
@@ -80,6 +82,40 @@ def _restore_run(snapshot: Snapshot, expense_files: DataFrame, now: datetime) ->
     return DailyRun(lake, landing, store, reports, now)
 
 
+def serving_store_rebuild(
+    spark: SparkSession, folder: str, now: datetime = defaults.NOW
+) -> DataFrame:
+    """Fill an empty store from the lake and the expense files, and sum it up by vehicle."""
+    snapshot = Snapshot(spark, folder)
+    # A rebuild judges no headers, and takes the rows of every listed file.
+    files = snapshot["expense_files"].fillna({"header_line": HEADER})
+    lake, (landing, _) = together(
+        spark, snapshot.restore_lake, lambda: restore_files(files, snapshot["expense_rows"])
+    )
+    store = snapshot.restore_store()
+    rebuild_store(lake, landing, store, now)
+
+    profit = store.profit.read().groupBy("vehicle_id")
+    days = profit.agg(F.count("*").alias("profit_days"), total("profit").alias("total_profit"))
+    is_idle = F.col("alert_type") == LONG_IDLE
+    alerts = (
+        store.alerts.read()
+        .groupBy("vehicle_id")
+        .agg(
+            F.count_if(is_idle).alias("idle_alerts"),
+            F.count_if(is_idle & ~F.col("resolved")).alias("open_idle_alerts"),
+            F.count_if(F.col("alert_type") == UNPROFITABLE).alias("loss_alerts"),
+        )
+    )
+    return (
+        store.status.read()
+        .select("vehicle_id", "zone", "status", "idle_since", "last_event_ts")
+        .join(days, "vehicle_id", "full")
+        .join(alerts, "vehicle_id", "left")
+        .fillna(0)
+    )
+
+
 def profitability_backfill(
     spark: SparkSession, folder: str, now: datetime = defaults.NOW
 ) -> DataFrame:

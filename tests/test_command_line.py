@@ -84,12 +84,33 @@ def test_a_store_can_be_rebuilt_from_the_lake(spark, command, home):
         assert values(next(rows)) == values(next(rows))
 
 
+def test_a_lost_store_can_be_rebuilt_and_rezoned(spark, command, home, caplog):
+    command("compact --lake ~/lake --into ~/copy")
+    command("rebuild --lake ~/copy --landing ~/landing --store ~/anew --idle-limit 30m")
+    live, anew = Store(spark, home / "store"), Store(spark, home / "anew")
+    stamps = ("computed_at", "updated_at", "created_at", "alert_id")
+    for table in ("status", "alerts", "profit", "zone_metrics"):
+        rows = (getattr(store, table).read().drop(*stamps) for store in (live, anew))
+        assert values(next(rows)) == values(next(rows))
+
+    (home / "city.csv").write_text(",".join(ZONES) + "\nCity,1,0,1,0,9\n")
+    command("rezone --zones ~/city.csv --lake ~/copy --store ~/anew")
+    assert values(anew.zone_metrics.read(), "zone", "active_vehicles") == [("City", 2)]
+    assert "City gained 4 readings and lost 0" in caplog.text
+
+
+def test_reports_can_be_written_for_any_day(command, home):
+    command("report --store ~/store --reports ~/pack --days 2026-03-03..2026-03-04")
+    assert len(list(home.glob("pack/*/*/[!.]*"))) == 6
+
+
 def test_one_day_can_be_published_without_the_gate(command, home):
     command("daily --lake ~/lake --landing ~/landing --store ~/s --reports ~/r --date 2026-03-03")
     assert len(list(home.glob("r/*/*/profitability_2026-03-03.*"))) == 2
 
 
 def test_readings_survive_compacting_and_republishing(spark, command, home):
+    command("compact --lake ~/lake")
     command("compact --lake ~/lake --into ~/compacted")
     command("republish --lake ~/compacted --topic-folder ~/again")
     again = parse(FolderTopic(str(home / "again")).read(spark))
@@ -123,6 +144,15 @@ def test_profit_can_be_exported_to_a_database(spark, command):
     assert values(exported, "profit") == [(-80,), (410,)]
 
 
+def test_only_the_given_days_are_staged_and_published(spark, command):
+    staging = StagingTable(embedded_database_url(spark, "days"), "staged")
+    database = f"--store ~/store --jdbc-url {staging.url} --table staged"
+    command(f"publish {database} --target profit --days 2026-03-03")
+    assert values(staging.read(spark, "profit"), "profit") == [(-80,), (410,)]
+    command(f"export profit {database} --days 2026-03-04")
+    assert staging.read(spark).isEmpty()
+
+
 def test_a_query_prints_its_rows(command, capsys):
     command(f"query fleet_snapshot --snapshot {data_folder('sf0.001')}")
     assert "fleet_size" in capsys.readouterr().out
