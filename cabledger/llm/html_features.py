@@ -1,6 +1,8 @@
 """What is known about each leaf block of a page: its ancestors, its text and its place."""
 
 from bisect import bisect
+from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 
@@ -21,6 +23,8 @@ FURNITURE_NAMES = frozenset(
 LANDMARK_TAGS = ("article", "main")
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
+_HEADER_NAMES = frozenset("banner header masthead topbar".split())
+_HEADLESS_TAGS = FURNITURE_TAGS - {"form", "header"}
 _TRACKED_TAGS = """article aside blockquote button div dl figure footer form h1 h2 h3 h4 header li
     main nav p pre section table td""".split()
 _WORD_STEPS, _LINK_STEPS = (2, 4, 8, 16, 32, 64), (0.01, 0.4, 0.9)
@@ -51,41 +55,34 @@ class Outline:
 
     def __init__(self, page: Page):
         self.page = page
-        self.headline = self._find_headline()
-        everything = self._sum_upwards((block, len(block.text)) for block in page.blocks)
-        around_headline = set(_lineage(self.headline.box)) if self.headline else set()
-
-        def is_furniture(element: Element) -> bool:
-            if element.tag not in FURNITURE_TAGS and FURNITURE_NAMES.isdisjoint(element.names):
-                return False
-            # A form or a "has-sidebar" element around the whole article is only a wrapper.
-            share = everything[element.number] / max(1, everything[0])
-            wraps = element in around_headline or (element.tag == "form" and share > 0.9)
-            return not (wraps and share > 0.5 and element.tag != "header")
-
-        self.furniture = self._inherit(is_furniture)
-        plain = [block for block in page.blocks if not self.furniture[block.box.number]]
-        self.landmark = None
-        for tag in LANDMARK_TAGS:
-            inside = self._inherit(lambda element: element.tag == tag)
-            if any(inside[block.box.number] and block.link_share < 0.9 for block in plain):
-                self.landmark = inside
-                break
-
-        prose = [(b, len(b.text) * (1 - b.link_share)) for b in plain if b is not self.headline]
-        by_parent, below = {}, self._sum_upwards(prose)
+        landmarks = self._nearest(lambda element: element.tag in LANDMARK_TAGS)
+        self.headline = self._find_headline(landmarks)
+        above_headline = _lineage(self.headline and self.headline.box)
+        self.furniture = self._find_furniture(set(above_headline))
+
+        prose = [
+            (block, _prose(block))
+            for block in page.blocks
+            if not self.furniture[block.box.number] and block is not self.headline
+        ]
+        by_parent, by_landmark, below = Counter(), Counter(), self._sum_upwards(prose)
         for block, chars in prose:
-            parent = block.box.parent or block.box
-            by_parent[parent] = by_parent.get(parent, 0) + chars
-        core = max(by_parent, key=by_parent.get, default=None)
-        above = _lineage(self.headline.box) if self.headline else []
-        story = next((e for e in above if below[e.number] > min(80, below[0] / 10)), core)
-        self.core = self._inherit(lambda element: element is core)
-        self.story = self._inherit(lambda element: element is story)
+            by_parent[block.box.parent or block.box] += chars
+            by_landmark[landmarks[block.box.number]] += chars
+        headed = self.headline and landmarks[self.headline.box.number]
+        if headed or not self.headline:
+            # Prose outside all landmarks is a rival only if it has the headline on its side.
+            del by_landmark[None]
+        landmark = headed if headed and headed.tag == "article" else _largest(by_landmark)
+        core = _largest(by_parent)
+        story = next((e for e in above_headline if below[e.number] > min(80, below[0] / 10)), core)
+        self.landmark = landmark and [nearest is landmark for nearest in landmarks]
+        self.core = self._nearest(lambda element: element is core)
+        self.story = self._nearest(lambda element: element is story)
 
     def is_furniture(self, block: Block) -> bool:
         """Whether the page marks the block as no part of its article. The headline never is."""
-        return self.furniture[block.box.number] and block is not self.headline
+        return bool(self.furniture[block.box.number]) and block is not self.headline
 
     def features(self) -> np.ndarray:
         """A row per block, with 1 for each of the `FEATURES` that it has."""
@@ -107,7 +104,7 @@ class Outline:
                 bits |= _BIT["in landmark" if self.landmark[box.number] else "beside landmark"]
             else:
                 bits |= _BIT["in story" if self.story[box.number] else "beside story"]
-                bits |= _BIT["in core"] * self.core[box.number]
+                bits |= _BIT["in core"] * bool(self.core[box.number])
             if block is self.headline:
                 bits, early = bits | _BIT["headline"], 0
             bits |= early | _BIT["ends sentence"] * (text[-1] in ".!?…。")
@@ -128,21 +125,52 @@ class Outline:
             earlier = family
         return found
 
-    def _find_headline(self) -> Block | None:
-        """The longest heading that the title repeats, else the first `h1` that is no link."""
-        headings = [block for block in self.page.blocks if block.box.tag in ("h1", "h2")]
-        titled = [block for block in headings if block.text in self.page.title]
-        plain = (block for block in headings if block.box.tag == "h1" and block.link_share < 0.9)
-        return max(titled, key=lambda block: len(block.text)) if titled else next(plain, None)
-
-    def _inherit(self, holds) -> list[bool]:
-        """For each element, whether the test holds for it or for an ancestor."""
+    def _find_headline(self, landmarks: list[Element | None]) -> Block | None:
+        """Of the `h1`s and the headings that the title repeats, the least like a site's name."""
+        headers = self._nearest(_is_header)
+        beside = self._nearest(lambda element: element.tag in _HEADLESS_TAGS)
+        named = self._nearest(lambda element: not CONTENT_NAMES.isdisjoint(element.names))
+
+        def may_head(block: Block) -> bool:
+            tag, number = block.box.tag, block.box.number
+            in_place = not headers[number] or landmarks[number] or named[number]
+            is_top = tag == "h1" or (tag == "h2" and block.text in self.page.title)
+            return is_top and bool(in_place) and not beside[number]
+
+        def merit(block: Block) -> tuple:
+            number, in_title = block.box.number, block.text in self.page.title
+            return block.link_share < 0.9, bool(landmarks[number]), not headers[number], in_title
+
+        return max(filter(may_head, self.page.blocks), key=merit, default=None)
+
+    def _find_furniture(self, above_headline: set[Element]) -> list[Element | None]:
+        """For each element, the marked one that it lies in.
+
+        A form or a "has-sidebar" element with the headline and most of the prose is only a wrapper.
+        """
+        marked = {
+            element
+            for element in self.page.elements
+            if element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
+        }
+        main = next((element for element in self.page.elements if element.tag == "main"), None)
+        around = {e for e in marked & {*above_headline, *_lineage(main)} if not _is_header(e)}
+        if around:
+            sure = self._nearest((marked - around).__contains__)
+            free = [(b, _prose(b)) for b in self.page.blocks if not sure[b.box.number]]
+            below = self._sum_upwards(free)
+            marked -= {element for element in around if below[element.number] > below[0] / 2}
+        return self._nearest(marked.__contains__)
+
+    def _nearest(self, holds: Callable[[Element], bool]) -> list[Element | None]:
+        """For each element, itself or its nearest ancestor for which the test holds."""
         found = []
         for element in self.page.elements:
-            found.append(bool(element.parent and found[element.parent.number]) or holds(element))
+            inherited = element.parent and found[element.parent.number]
+            found.append(element if holds(element) else inherited)
         return found
 
-    def _sum_upwards(self, amounts) -> list[float]:
+    def _sum_upwards(self, amounts: list[tuple[Block, float]]) -> list[float]:
         """For each element, the sum over the blocks in and below it."""
         sums = [0.0] * len(self.page.elements)
         for block, amount in amounts:
@@ -152,6 +180,19 @@ class Outline:
         return sums
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or not _HEADER_NAMES.isdisjoint(element.names)
+
+
+def _prose(block: Block) -> float:
+    """The characters outside links, unless the block is hardly more than links."""
+    return len(block.text) * (1 - block.link_share) if block.link_share < 0.7 else 0
+
+
+def _largest(amounts: Counter) -> Element | None:
+    return max(+amounts, key=amounts.get, default=None)
+
+
 def _lineage(element: Element | None) -> list[Element]:
     found = []
     while element:

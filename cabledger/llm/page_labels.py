@@ -6,6 +6,7 @@ article. Those teach the model to do without helpful tags and class names.
 """
 
 import random
+from collections.abc import Callable
 from html import escape
 from itertools import cycle
 
@@ -102,7 +103,8 @@ class _Layout:
         return self._random.choices(makers, [10, 3, 2, 1, 1, 1, 1, 2])[0]()
 
     def _header(self) -> Piece:
-        return self._part("header", self._block("div", 1, 3), self._maybe(0.5, self._links))
+        name = self._block(self._random.choice(["div", "div", "h1"]), 1, 3)
+        return self._part("header", name, self._maybe(0.5, self._links))
 
     def _menu(self) -> Piece:
         return self._part("menu", self._links())
@@ -159,7 +161,7 @@ class _Layout:
         stop = "." if length > 6 and self._random.random() < 0.8 else ""
         return escape(" ".join(next(self._words) for _ in range(length))) + stop
 
-    def _maybe(self, chance: float, make) -> Piece:
+    def _maybe(self, chance: float, make: Callable[[], Piece]) -> Piece:
         return make() if self._random.random() < chance else ("", [])
 
 

@@ -39,6 +39,10 @@ LAYOUTS = {
         <div class="page has-sidebar"><div id=menu>{LINKS}</div><div class=post>{STORY}</div>
         <div class=comments><div class=content><p>{REMARK}</p><p>{REMARK}</p><p>{REMARK}</p></div>
         </div><div class=sidebar><p>{REMARK}</p></div></div><div id=footer>Imprint</div>""",
+    "site name as h1": f"""<div class=masthead><h1>Harbour Post</h1><p>News of the coast.</p></div>
+        <div class="entry tag-social">{STORY}</div><div id=replies>{f"<p>{REMARK}" * 9}</div>""",
+    "teasers and nested comments": f"""<div><article><h2><a href=/x>Older</a></h2><p>{REMARK}</p>
+        </article></div><article>{STORY}<div><article><p>{REMARK}</article></div></article>""",
     "no hints": f"""<div>{LINKS}</div><div>{STORY}</div>
         <div><h3>Most read</h3>{LINKS}</div><div><p>© Harbour Post</p></div>""",
     "table in a form": f"""<form><table><tr><td>{LINKS}<td>{STORY}
