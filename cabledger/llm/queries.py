@@ -4,6 +4,7 @@ Where SQL can state a result or a part of it, a file in `sql/` does so for DuckD
 """
 
 from datetime import datetime, timezone
+from importlib.resources import files
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def duckdb_sql(name: str) -> str:
+    """The statement in `sql/<name>.sql`."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def rotating_weights(sources: list[str | None]) -> list[int]:
     """The weights 3, 1, 2, repeated over the sources."""
     return list(islice(cycle((3, 1, 2)), len(sources)))

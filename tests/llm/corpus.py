@@ -2,7 +2,6 @@
 
 import zlib
 from collections.abc import Iterable, Mapping
-from importlib.resources import files
 from random import Random
 
 import duckdb
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.llm.queries import duckdb_sql
 from tests.support import frame
 
 DOCUMENTS = {
@@ -85,5 +85,4 @@ def stated_result(name: str, **tables: DataFrame) -> pa.Table:
         database.create_function("crc32", lambda s: zlib.crc32(s.encode()), ["VARCHAR"], "BIGINT")
         for table, rows in tables.items():
             database.register(table, rows.toArrow())
-        statement = (files("cabledger.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-        return database.sql(statement).to_arrow_table()
+        return database.sql(duckdb_sql(name)).to_arrow_table()
