@@ -84,9 +84,9 @@ def _refine(
 ) -> pd.DataFrame:
     """For each goal, a border with about so many bytes below it.
 
-    Each pass at least halves the key range around every goal that is not met, so this ends.
+    Each pass at least halves the key range around every goal that is not met.
     """
-    while True:
+    for _ in range(_TEXT_BITS + _ID_BITS + 2):
         below, key = borders["bytes"].to_numpy(), borders["key"].to_numpy()
         upper = np.searchsorted(below, goals)
         lower = np.maximum(upper - 1, 0)
@@ -99,6 +99,7 @@ def _refine(
         probes = np.minimum(low - (low - high) // steps * np.arange(steps + 1), high)
         counted = pd.concat([borders, _count_below(keys, np.unique(probes))])
         borders = counted.drop_duplicates("key").sort_values("key")
+    raise RuntimeError("the sort keys changed while they were being counted")
 
 
 def _count_below(keys: DataFrame, probes: np.ndarray) -> pd.DataFrame:
