@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, field
 from cabledger.sources.folder import Folder
 
 _COMMITS_PER_FOLDER = 1000
+_MAX_ATTEMPTS = 100
 
 
 @dataclass
@@ -45,10 +46,11 @@ def newest_commit(table: Folder) -> Commit:
 
 def add_commit(table: Folder, change: Callable[[Commit], None]) -> Commit:
     """Apply a change to the newest commit. If another writer is quicker, apply it to theirs."""
-    while True:
+    for _ in range(_MAX_ATTEMPTS):
         commit, token = newest_commit(table), uuid.uuid4().hex
         commit.number += 1
         change(commit)
         table.write_text(f"_commits/draft-{token}/table.json", json.dumps(asdict(commit)))
         if table.claim(f"_commits/draft-{token}", commit.folder):
             return commit
+    raise OSError(f"cannot commit to {table.path} in {_MAX_ATTEMPTS} attempts")
