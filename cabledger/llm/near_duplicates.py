@@ -5,10 +5,10 @@
    hub form its *circle*, so any two candidates meet in a circle, and no pair is ever listed.
 3. A circle is cut into *tiles* of bounded size; nearly all circles are one tile. A task compares
    the full shingle sets in a tile and joins them by union-find. Star joins merge the tiles' trees.
-4. In a circle of several tiles, pairs from different tiles are still open. Groups that share too
-   few shingles with others to gain a link leave, which clears a crowd around a common passage.
-   The largest group need not meet itself, which clears a crowd of copies. The rest meet tile by
-   tile, so no candidate is lost.
+4. In a circle of several tiles, pairs from different tiles are still open. Its largest group need
+   not meet itself, which clears a crowd of copies. Nor need blocks of nodes meet that have too many
+   shingles of their own for a link, which clears a crowd around a common passage. All other blocks
+   meet in a tile, so no candidate is lost.
 """
 
 from dataclasses import dataclass
@@ -149,7 +149,7 @@ def _connect(keyed: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
     crowds = members.where("tiles > 1")
     if not crowds.isEmpty():
         crowds = crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        tiles = _open_tiles(_still_linkable(crowds, texts, similarity), similarity)
+        tiles = _open_tiles(_with_room(crowds, texts, similarity), similarity)
         links = stored(_verified_links(tiles, texts, similarity), "crowd-links")
         if not links.isEmpty():
             roots = smallest_connected(roots.union(links))
@@ -163,17 +163,21 @@ def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     shared = buckets.where("size > 1").drop("size")
     members = join_back(entries, shared, ["bucket"]).select("hub", "node", "n_shingles").distinct()
     members = stored(members, "bucket-members")
-    sizes = members.groupBy("hub").agg(_tiles_for(F.lit(True), similarity).alias("tiles"))
+    sizes = members.groupBy("hub").agg(F.ceil(_places() / similarity.tile_places).alias("tiles"))
     return join_back(members, sizes, ["hub"])
 
 
-def _tiles_for(counted: Column, similarity: Similarity) -> Column:
-    places = F.when(counted, 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)).otherwise(0)
-    return F.ceil(F.sum(places) / similarity.tile_places)
+def _places() -> Column:
+    """Aggregate: the places that nodes take in a tile."""
+    return F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE))
 
 
-def _still_linkable(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of those groups that have enough shingles in common with other groups."""
+def _with_room(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can still gain a link, with two counts that bound their similarity.
+
+    `own` shingles are in no other group, so they only add to a union. `room` is how many such
+    shingles a partner may have, even if it has all the others.
+    """
 
     def shingles(chunk: pa.Array) -> pa.Array:
         sets = shingle_sets(chunk, similarity.shingle_words)
@@ -181,44 +185,44 @@ def _still_linkable(crowds: DataFrame, texts: DataFrame, similarity: Similarity)
 
     divided = crowds.groupBy("hub").agg((F.min("root") < F.max("root")).alias("divided"))
     crowds = stored(join_back(crowds, divided.where("divided"), ["hub"], "left_semi"), "crowds")
-    uses = (
-        texts.join(crowds.select("node", "root").distinct(), "node")
-        .select("root", F.explode(over_texts(shingles, "array<bigint>", "text")).alias("shingle"))
-        .distinct()
-    )
-    private = (
-        uses.groupBy("shingle")
-        .agg(F.min("root").alias("root"), F.count("*").alias("groups"))
-        .where("groups = 1")
-    )
-    linkable = (
-        uses.selectExpr("root", "1 AS shared", "NULL AS n_shingles")
-        .union(private.selectExpr("root", "-1", "NULL"))
-        .union(crowds.selectExpr("root", "0", "n_shingles"))
-        .groupBy("root")
-        .agg((100 * F.sum("shared") >= similarity.percent * F.min("n_shingles")).alias("linkable"))
-        .where("linkable")
-    )
-    return stored(join_back(crowds, linkable, ["root"], "left_semi"), "linkable-members")
+    shingle = F.explode(over_texts(shingles, "array<bigint>", "text")).alias("shingle")
+    uses = texts.join(crowds.select("node", "root").distinct(), "node").select("*", shingle)
+    spread = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spread"))
+    shared = join_back(uses, spread.where("spread"), ["shingle"]).groupBy("node").count()
+    room = F.expr(f"100 * count DIV {similarity.percent} - n_shingles").alias("room")
+    own = F.expr("n_shingles - count").alias("own")
+    bounded = crowds.join(shared, "node").select("hub", "node", "root", "n_shingles", own, room)
+    return stored(bounded.where("room >= 0"), "linkable-members")
 
 
 def _open_tiles(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each block of a circle's outsiders meets each other block of the circle."""
+    """A tile for every two blocks of a circle between which there can be a new link.
+
+    Circles with the same largest group are taken together. Blocks hold either members of that group
+    or outsiders, in the order of their `own` shingles.
+    """
     sizes = crowds.groupBy("hub", "root").count()
     largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    sided = join_back(crowds, largest, ["hub"]).withColumn("outside", F.expr("root != largest"))
-    blocks = sided.groupBy("hub").agg(
-        _tiles_for(F.col("outside"), similarity).alias("outer_blocks"),
-        _tiles_for(~F.col("outside"), similarity).alias("inner_blocks"),
+    sided = (
+        join_back(crowds, largest, ["hub"])
+        .withColumns({"hub": F.col("largest"), "outside": F.expr("root != largest")})
+        .distinct()
     )
-    block = """IF(outside, pmod(xxhash64(node), outer_blocks),
-                  outer_blocks + pmod(xxhash64(node), inner_blocks))"""
-    partners = "sequence(0, outer_blocks + IF(outside, inner_blocks, 0) - 1)"
-    return (
-        join_back(sided, blocks.where("outer_blocks > 0"), ["hub"])
-        .selectExpr("hub", "node", "root", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr("hub", "node", "root", "sort_array(array(block, partner)) AS tile")
+    end = F.sum("places").over(Window.partitionBy("hub", "outside").orderBy("own"))
+    runs = sided.groupBy("hub", "outside", "own").agg(_places().alias("places"))
+    number = f"(end - 1 - pmod(xxhash64(node), places)) DIV {similarity.tile_places} AS number"
+    placed = join_back(sided, runs.withColumn("end", end), ["hub", "outside", "own"])
+    placed = stored(placed.withColumn("block", F.struct("outside", F.expr(number))), "crowd-blocks")
+
+    limits = F.struct("block", F.min("own").alias("own"), F.max("room").alias("room"))
+    blocks = placed.groupBy("hub", "block").agg(limits.alias("one"))
+    meetings = (
+        blocks.join(blocks.selectExpr("hub", "one AS other"), "hub")
+        .where("one.block.outside OR other.block.outside")
+        .where("one.room >= other.own AND other.room >= one.own")
+        .selectExpr("hub", "block", "sort_array(array(block, other.block)) AS tile")
     )
+    return join_back(placed, meetings, ["hub", "block"]).select("hub", "node", "root", "tile")
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -246,7 +250,7 @@ def _unite_similar(sets: list[np.ndarray], groups: np.ndarray, percent: int) ->
     some_group[codes] = groups[owners]
     shared[codes[some_group[codes] != groups[owners]]] = True
     counts = np.bincount(owners[shared[codes]], minlength=len(sets))
-    able = 100 * counts >= percent * sizes
+    able = 100 * counts >= percent * (sizes + (sizes - counts).min())
     codes, sizes, groups = codes[shared[codes] & able[owners]], sizes[able], groups[able]
     starts = np.cumsum(counts[able]) - counts[able]
 

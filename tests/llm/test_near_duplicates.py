@@ -67,21 +67,33 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     ]
 
 
-def test_crowds_that_fill_many_tiles_lose_no_link(spark, monkeypatch):
-    base, passage = prose(1, 150), prose(2, 100)
-    copies = [edited(base, 1 + n % 5, n) for n in range(90)]
-    quoting = [f"{passage} {prose(100 + n, 8 + n)}" for n in range(60)]
-    docs, sizes = texts(spark, [*copies, *quoting, *[copies[7]] * 80]), []
-    verify = near_duplicates._verified_links
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[list[int]]:
+    """Records how many nodes are in each tile, for each pass over tiles."""
+    verify, sizes = near_duplicates._verified_links, []
 
     def watched(tiles, *rest):
-        sizes.append(max(values(tiles.groupBy("hub", "tile").count(), "count"))[0])
+        sizes.append([size for (size,) in values(tiles.groupBy("hub", "tile").count(), "count")])
         return verify(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", watched)
+    return sizes
+
+
+def test_a_crowd_around_a_passage_is_cleared_without_comparing_its_pairs(spark, tile_sizes):
+    docs = texts(spark, (f"{prose(1, 84)} {prose(100 + n, 20)}" for n in range(300)))
+    assert group_near_duplicates(docs, Similarity(tile_places=10)).where("NOT kept").isEmpty()
+    assert tile_sizes[1] == []
+
+
+def test_crowds_that_fill_many_tiles_lose_no_link(spark, tile_sizes):
+    base, passage = prose(1, 150), prose(2, 100)
+    copies = [edited(base, 1 + n % 5, n) for n in range(90)]
+    quoting = [f"{passage} {prose(100 + n, 8 + n)}" for n in range(60)]
+    docs = texts(spark, [*copies, *quoting, *[copies[7]] * 80])
     groups = group_near_duplicates(docs, Similarity(tile_places=4)).toArrow()
     assert_same_table(groups, stated_result("near_duplicate_groups", documents=docs))
-    assert len(sizes) == 2 and max(sizes) < 25
+    assert len(tile_sizes) == 2 and max(map(max, tile_sizes)) < 25
 
 
 def test_odd_rows_all_get_a_group(spark):
