@@ -154,8 +154,8 @@ def write_snapshot(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
