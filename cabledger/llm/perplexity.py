@@ -10,6 +10,7 @@ frequent tokens, which would be hot keys; all other tokens meet their counts in
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -178,8 +179,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """The top tokens. A histogram of the counts first rules out most of those that cannot be."""
     short = vocabulary.where(F.octet_length("token") <= _LONGEST_SHARED_TOKEN)
-    return short.orderBy(F.desc("count"), "token").limit(limit).toArrow()
+    tier = F.floor(4 * F.log2("count"))
+    tiers = sorted(short.groupBy(tier).count().collect(), reverse=True)
+    reached = accumulate(size for _, size in tiers)
+    lowest = next((number for (number, _), size in zip(tiers, reached) if size >= limit), 0)
+    return short.where(tier >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
 
 
 def _count_pairs(texts: DataFrame, units: Units) -> np.ndarray:
