@@ -6,12 +6,12 @@ plans stay short and a lost executor costs one pass at most.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.operators.joins import join_back
-from cabledger.scratch import cached, materialize
-from cabledger.session import shuffle_width
+from cabledger.scratch import materialize, new_folder
+from cabledger.session import SHUFFLE_PARTITIONS, shuffle_width
 
 # A chain about halves in each pass, so no real graph comes near this.
 MAX_STAR_PASSES = 200
@@ -72,32 +72,46 @@ def long_run_shares(
     A node's visits that no move explains are its restarts. Steps go on until all nodes have the
     same number of them, within the tolerance, which then also bounds each share's relative error.
     """
+    # Every step has the same shape. Adapting each one anew would only cost time, and would hide
+    # from the next step that links and visits are already partitioned by node.
+    steady = nodes.sparkSession.newSession()
+    steady.conf.set("spark.sql.adaptive.enabled", "false")
+    steady.conf.set("spark.sql.codegen.useIdInClassName", "false")
+    steady.conf.set(SHUFFLE_PARTITIONS, shuffle_width(nodes.sparkSession))
+
     # A move of no chance from each node to itself keeps the nodes that nothing leads to.
     stays = nodes.selectExpr("node AS source", "node AS target", "0D AS chance", "true AS stays")
-    links = materialize(stays.unionByName(moves, allowMissingColumns=True))
-    walked, usual = nodes.selectExpr("node", "0D AS inflow"), 1.0
+    links = _in_session(stays.unionByName(moves, allowMissingColumns=True), steady)
+    links = materialize(links.repartition("source"))
+    walked, usual = links.where("stays").selectExpr("source AS node", "0D AS inflow"), 1.0
+
     # Each step leaves `follow` of the error at most. Beyond the precision of doubles, none is left.
-    passes = math.ceil(math.log(1e-32, follow) / STEPS_PER_PASS)
-
-    with cached(links.repartition(shuffle_width(links.sparkSession), "source")) as by_source:
-        for _ in range(passes):
-            for _ in range(STEPS_PER_PASS):
-                walked = _step(by_source, walked, usual, follow)
-            walked = materialize(walked)
-            restarts = F.col("visits") - F.col("inflow")
-            total, usual, spread = walked.agg(
-                F.sum("visits"), F.avg(restarts), F.max(restarts) - F.min(restarts)
-            ).first()
-            if total is None or spread <= tolerance * usual:
-                return walked.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+    for _ in range(math.ceil(math.log(1e-32, follow) / STEPS_PER_PASS)):
+        for _ in range(STEPS_PER_PASS):
+            walked = _step(links, walked, usual, follow)
+        walked = materialize(walked)
+        restarts = F.col("visits") - F.col("inflow")
+        total, usual, spread = walked.agg(
+            F.sum("visits"), F.avg(restarts), F.max(restarts) - F.min(restarts)
+        ).first()
+        if total is None or spread <= tolerance * usual:
+            shares = walked.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+            return _in_session(shares, nodes.sparkSession)
     raise RuntimeError(f"the shares stay {spread / usual:.1e} apart, not within {tolerance}")
 
 
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand rows to another session, through a table in the shared folder."""
+    path = f"{new_folder(rows.sparkSession, 'graph')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _step(links: DataFrame, walked: DataFrame, restarts: float, follow: float) -> DataFrame:
     """Each node's `visits` after one more step, and the `inflow` that all those visits send it."""
     visits = walked.select("node", F.col("inflow") + restarts).toDF("source", "visits")
     return (
-        links.join(visits, "source")
+        links.join(visits.hint("shuffle_hash"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.max(F.when(F.col("stays"), F.col("visits"))).alias("visits"),
