@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.geo import nearest
 from cabledger.functions.lookup import array_literal, with_bands
+from cabledger.operators.joins import join_back
 from cabledger.scratch import materialize
 
 UNKNOWN = "Unknown"
@@ -121,11 +122,9 @@ class _JoinedZones(ZoneMap):
 
         nearby = [f"_boxes_{level}" for level in range(len(self._cell_sizes))]
         for size, boxes in zip(self._cell_sizes, nearby):
-            rows = (
-                rows.withColumns({"_row": _cell(lat, size), "_column": _cell(lon, size)})
-                .join(self._boxes_by_cell(size, boxes), ["_row", "_column"], "left")
-                .drop("_row", "_column")
-            )
+            cell = {"_row": _cell(lat, size), "_column": _cell(lon, size)}
+            by_cell = self._boxes_by_cell(size, boxes)
+            rows = join_back(rows.withColumns(cell), by_cell, list(cell), "left").drop(*cell)
         best = F.array_min(F.array(*(F.array_min(F.filter(b, contains)) for b in nearby)))
         return rows.withColumn(name, F.coalesce(best.zone, F.lit(UNKNOWN))).drop(*nearby)
 
