@@ -66,7 +66,7 @@ class Store:
 
     def highest_alert_id(self) -> int:
         """At least 0. No id ever leaves the log, so only those above the last answer are read."""
-        newer = self.alerts.read().where(F.col("alert_id") > self._highest_alert_id)
+        newer = self.alerts.keys().where(F.col("alert_id") > self._highest_alert_id)
         self._highest_alert_id = newer.agg(F.max("alert_id")).first()[0] or self._highest_alert_id
         return self._highest_alert_id
 

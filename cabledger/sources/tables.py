@@ -121,16 +121,16 @@ class KeyedTable:
 
     def read(self, **wanted: Iterable) -> DataFrame:
         """The current rows, or only those with the given values of a partition column."""
-        layers = newest_commit(self._folder).layers
-        for column, values in wanted.items():
-            names = {f"{column}={value}" for value in values}
-            layers = {part: own for part, own in layers.items() if names & set(part.split("/"))}
-        return self._resolve(layers)
+        return self._resolve(self._layers(wanted))
 
     def lookup(self, rows: DataFrame, **wanted: Iterable) -> DataFrame:
-        """Those rows of `read` whose key is among the given rows."""
+        """Those rows of `read` whose key is among the given rows. No others are grouped."""
         keys = rows.select(*self._keys).distinct()
-        return self.read(**wanted).join(keys, self._keys, "left_semi")
+        return self._one_per_key(self._stacked(self._layers(wanted)).join(keys, self._keys, "semi"))
+
+    def keys(self) -> DataFrame:
+        """Every key at least once, which takes no more than a scan."""
+        return self._stacked(self._layers({})).select(*self._keys)
 
     def partition_values(self, column: str) -> list[str]:
         """The sorted values of a partition column, as text, without reading any rows."""
@@ -141,8 +141,8 @@ class KeyedTable:
         """Whether the load `<stream>-<batch>` is the last that its stream has completed here."""
         return load_id in newest_commit(self._folder).loads.values()
 
-    def amend(self, changes: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Insert or replace rows by writing just them, and give them as they were written.
+    def amend(self, changes: DataFrame, load_id: str | None = None) -> Callable[[], int]:
+        """Insert or replace rows by writing just them. Gives a function that counts them.
 
         Layers are folded only with others of their size, so a row is written again about once for
         each doubling of its partition, however small the batches are.
@@ -153,7 +153,7 @@ class KeyedTable:
         if due := {part: layers for part, layers in due.items() if layers}:
             folded = self._write(self._resolve(due))
             self._commit(folded, lambda part, layers: layers[: -len(due[part])])
-        return self._resolve(written)
+        return lambda: self._stacked(written).count() if written else 0
 
     def upsert(self, changes: DataFrame, load_id: str | None = None, kept: bool = False) -> int:
         """Insert or replace rows by rewriting their partitions, as `merge` does."""
@@ -236,25 +236,37 @@ class KeyedTable:
                 self._folder.discard(name)
                 del self._own[name]
 
-    def _resolve(self, layers: Layers) -> DataFrame:
-        """One row per key. Only the layers above a partition's first are grouped for that."""
+    def _layers(self, wanted: Mapping[str, Iterable]) -> Layers:
+        layers = newest_commit(self._folder).layers
+        for column, values in wanted.items():
+            names = {f"{column}={value}" for value in values}
+            layers = {part: own for part, own in layers.items() if names & set(part.split("/"))}
+        return layers
 
-        def scan(parts: Iterable[str], chosen: slice) -> DataFrame:
-            names = (f"{version}/{part}" for part in parts for version, _ in layers[part][chosen])
-            schema = {**self._schema, "version": "string"}
-            return _scan(self._spark, self._folder, [self._folder / name for name in names], schema)
+    def _stacked(self, layers: Layers, chosen: slice = slice(None)) -> DataFrame:
+        """The rows of each partition's chosen layers, with their `version`."""
+        names = (f"{version}/{part}" for part in layers for version, _ in layers[part][chosen])
+        schema = {**self._schema, "version": "string"}
+        return _scan(self._spark, self._folder, [self._folder / name for name in names], schema)
 
-        amended = [part for part in layers if len(layers[part]) > 1]
-        plain = scan(sorted(layers.keys() - set(amended)), slice(1)).drop("version")
+    def _resolve(self, layers: Layers) -> DataFrame:
+        """One row per key. Only the layers above a partition's first are grouped for that."""
+        amended = {part: own for part, own in layers.items() if len(own) > 1}
+        if amended and self._combine:
+            return self._one_per_key(self._stacked(layers))
+        single = {part: own for part, own in layers.items() if part not in amended}
+        plain = self._stacked(single).drop("version")
         if not amended:
             return plain
+        first, changes = (self._stacked(amended, chosen) for chosen in (slice(1), slice(1, None)))
+        unchanged = first.drop("version").join(changes, self._keys, "left_anti")
+        return plain.unionByName(unchanged).unionByName(self._one_per_key(changes))
+
+    def _one_per_key(self, stacked: DataFrame) -> DataFrame:
         if self._combine:
-            return plain.unionByName(self._combine(scan(amended, slice(None))))
-        changes = scan(amended, slice(1, None))
+            return self._combine(stacked)
         newest = F.max_by(F.struct(*self._schema), "version").alias("row")
-        unchanged = scan(amended, slice(1)).drop("version").join(changes, self._keys, "left_anti")
-        changed = changes.groupBy(*self._keys).agg(newest).select("row.*")
-        return plain.unionByName(unchanged).unionByName(changed)
+        return stacked.groupBy(*self._keys).agg(newest).select("row.*")
 
 
 def _foldable(layers: Sequence[tuple[str, int]]) -> Sequence[tuple[str, int]]:

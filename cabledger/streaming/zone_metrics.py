@@ -74,8 +74,8 @@ def start_zone_metrics(
     )
 
     def publish(batch: Batch) -> None:
-        written = store.zone_metrics.amend(batch.rows.withColumn("updated_at", instant(batch.now)))
-        if component and (size := written.count()):
+        count = store.zone_metrics.amend(batch.rows.withColumn("updated_at", instant(batch.now)))
+        if component and (size := count()):
             store.beat(component, batch.now, batch.number, size, f"batch {batch.number}")
 
     settings = {SHUFFLE_PARTITIONS: str(state_partitions)}
