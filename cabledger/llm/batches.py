@@ -22,7 +22,10 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of texts of about `CHUNK_BYTES` each. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
-    return (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts[start:stop]
+    # Workers outlive their tasks, and Arrow would keep their peak of memory for all that time.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
