@@ -4,7 +4,9 @@ Spark counts the exact bytes and rows below candidate boundaries of the sort key
 are placed between the nearest ones until every splitter is within the tolerance, and then the rows
 are exchanged once. See Solomonik and Kale, "Highly Scalable Parallel Sorting" (2010).
 
-A shard is sorted as several parts of bounded size, so that few shards still use many tasks.
+A shard is sorted as several parts of bounded size, so that few shards still use many tasks. No key
+can part rows that are equal in every column. Where a border has to fall among them, they travel as
+one row and a count to each of their parts, and are multiplied there.
 """
 
 from math import ceil
@@ -16,11 +18,11 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.lookup import array_literal, with_last_at_or_below
 from cabledger.llm.hashing import content_key
-from cabledger.llm.tables import every_column, stored
+from cabledger.llm.tables import each_copy, every_column, stored
 
 PROBES_PER_PASS = 4096
 
-_TEXT_BITS, _ID_BITS = 38, 24
+_TEXT_BITS, _ROW_BITS = 38, 24
 
 
 def byte_size() -> Column:
@@ -33,17 +35,23 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in the shard, gapless from 0.
 
-    Rows are ordered by a hash of `text`, then of `doc_id`. That shuffles the corpus and keeps equal
-    texts side by side; their group is cut only where a shard has to end within it. Each border is
-    off by at most `tolerance` of a shard's bytes, or else is the nearest one between two rows.
+    Rows are ordered by a hash of `text`, then of the whole row. That shuffles the corpus and keeps
+    equal texts side by side; their group is cut only where a shard has to end within it. A border
+    is off by at most `tolerance` of a shard's bytes, or else is the nearest one between two rows.
 
     A null text weighs one byte, and a text larger than a shard leaves other shards empty. Every row
-    stays; rows equal in id and text get neighbouring slots of one shard. No rows give no rows.
+    stays, and a repeated row fills as many slots and shards as it needs. No rows give no rows.
     Columns called `shard` or `slot` are replaced. Partitioning does not change the result.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
-    keys = stored(docs.select(_sort_key().alias("key"), byte_size().alias("size")), "sort-keys")
+    names = docs.drop("shard", "slot").columns
+    # Under these names, no column can clash with one that is added on the way.
+    fields = ["text" if name.lower() == "text" else f"field_{n}" for n, name in enumerate(names)]
+    carried = docs.drop("shard", "slot").toDF(*fields)
+    content = content_key(*every_column(carried.drop("text")))
+    key = _sort_key(content).alias("key")
+    keys = stored(carried.select(key, byte_size().alias("size")), "sort-keys")
     borders = _count_below(keys, np.empty(0, np.int64))
     total = int(borders["bytes"].iloc[-1])
     per_shard = max(1, ceil(total / shards / part_bytes))
@@ -53,18 +61,15 @@ def assign_shards(
     each = total / len(numbers)
     splitters = _refine(keys, borders, numbers * each, slack * each)
 
-    rows_below = splitters["rows"].to_numpy()
-    first_slots = (rows_below - rows_below[numbers - numbers % per_shard]).tolist()
-    first_slot = array_literal(first_slots, "bigint")[F.col("part")]
-    rank = F.row_number().over(Window.partitionBy("part").orderBy("key", "content")) - 1
-    carried = docs.drop("shard", "slot")
-    content = content_key(*every_column(carried.drop("text"))).alias("content")
-    keyed = carried.select(F.struct("*").alias("row"), _sort_key().alias("key"), content)
-    shard = F.expr(f"int(part DIV {per_shard})")
+    first_rows = splitters["first_row"].to_numpy()
+    first_slot = _of_part(first_rows - first_rows[numbers - numbers % per_shard])
+    before = _copies_before(Window.partitionBy("part").orderBy("key", "content"))
+    keyed = carried.select("*", key, content.alias("content"))
+    exchanged = _in_parts(keyed, splitters).repartitionById(len(numbers), "part")
     return (
-        with_last_at_or_below(keyed, "part", splitters["key"].tolist(), "bigint", F.col("key"))
-        .repartitionById(len(numbers), "part")
-        .select("row.*", shard.alias("shard"), (first_slot + rank).alias("slot"))
+        each_copy(exchanged.withColumn("slot", first_slot + before))
+        .selectExpr(*fields, f"int(part DIV {per_shard})", "slot + copy")
+        .toDF(*names, "shard", "slot")
     )
 
 
@@ -73,27 +78,76 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _sort_key() -> Column:
-    by_text = F.shiftrightunsigned(F.xxhash64("text"), 64 - _TEXT_BITS)
-    by_id = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _ID_BITS)
-    return F.shiftleft(by_text, _ID_BITS) + by_id
+def _sort_key(content: Column) -> Column:
+    text = F.xxhash64("text")
+    by_text = F.shiftrightunsigned(text, 64 - _TEXT_BITS)
+    by_row = F.shiftrightunsigned(F.xxhash64(text, content), 64 - _ROW_BITS)
+    return F.shiftleft(by_text, _ROW_BITS) + by_row
+
+
+def _in_parts(keyed: DataFrame, splitters: pd.DataFrame) -> DataFrame:
+    """Each row with its `part`, and the number of `copies` that it stands for there."""
+    cut_keys = splitters["key"][splitters["first_row"] > splitters["rows"]].unique().tolist()
+    is_cut = F.col("key").isin(cut_keys)
+    single = _with_last_part(keyed.where(~is_cut), splitters).withColumn("copies", F.lit(1))
+    return single.union(_deal_copies(keyed.where(is_cut), splitters).select(*single.columns))
+
+
+def _deal_copies(keyed: DataFrame, splitters: pd.DataFrame) -> DataFrame:
+    """Count the equal rows of keys that have a border within them, and share out the counts."""
+    first_rows = splitters["first_row"].to_numpy()
+    equal = ("key", "content", "text")
+    others = (F.first(name).alias(name) for name in keyed.drop(*equal).columns)
+    counted = keyed.groupBy(*equal).agg(F.count("*").alias("copies"), *others)
+    before = _copies_before(Window.partitionBy("key").orderBy("content", "text"))
+    below_key = _of_part(splitters["rows"].to_numpy())
+    runs = _with_last_part(counted, splitters).withColumn("start", below_key + before)
+    start = F.greatest("start", _of_part(first_rows))
+    end = F.least(F.col("start") + F.col("copies"), _of_part(first_rows[1:]))
+    return (
+        with_last_at_or_below(runs, "first_part", first_rows.tolist(), "bigint", F.col("start"))
+        .withColumn("part", F.explode(F.sequence("first_part", "part")))
+        .withColumn("copies", end - start)
+        .where("copies > 0")
+    )
+
+
+def _with_last_part(keyed: DataFrame, splitters: pd.DataFrame) -> DataFrame:
+    """Add the last `part` that has rows of the `key`, which is the only one unless it is cut."""
+    return with_last_at_or_below(keyed, "part", splitters["key"].tolist(), "bigint", F.col("key"))
+
+
+def _of_part(values: np.ndarray) -> Column:
+    """The value in the place of the row's `part`; null beyond the last."""
+    return F.get(array_literal(values.tolist(), "bigint"), "part")
+
+
+def _copies_before(order: Window) -> Column:
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("copies").over(so_far) - F.col("copies")
 
 
 def _refine(
     keys: DataFrame, borders: pd.DataFrame, goals: np.ndarray, slack: np.ndarray
 ) -> pd.DataFrame:
-    """For each goal, a border with about so many bytes below it.
+    """For each goal, the `first_row` with about so many bytes below it, and the border of its key.
 
     Each pass at least halves the key range around every goal that is not met.
     """
-    for _ in range(_TEXT_BITS + _ID_BITS + 2):
-        below, key = borders["bytes"].to_numpy(), borders["key"].to_numpy()
+    for _ in range(_TEXT_BITS + _ROW_BITS + 2):
+        below, rows, key = (borders[name].to_numpy() for name in ("bytes", "rows", "key"))
         upper = np.searchsorted(below, goals)
         lower = np.maximum(upper - 1, 0)
         nearest = np.where(goals - below[lower] <= below[upper] - goals, lower, upper)
-        unmet = (np.abs(below[nearest] - goals) > slack) & (key[upper] - key[lower] > 1)
+        missed = np.abs(below[nearest] - goals) > slack
+        unmet = missed & (key[upper] - key[lower] > 1)
         if not unmet.any():
-            return borders.iloc[nearest]
+            # A goal that is still missed lies within one key, whose rows are equally large.
+            share = (goals - below[lower]) / np.maximum(below[upper] - below[lower], 1)
+            copies = np.rint(share * (rows[upper] - rows[lower])).astype(np.int64)
+            cut = np.isin(upper, upper[missed]) & (rows[lower] + copies < rows[upper])
+            chosen = np.where(cut, lower, nearest)
+            return borders.iloc[chosen].assign(first_row=rows[chosen] + cut * copies)
         low, high = key[lower[unmet], None], key[upper[unmet], None]
         steps = max(2, PROBES_PER_PASS // len(low))
         probes = np.minimum(low - (low - high) // steps * np.arange(steps + 1), high)

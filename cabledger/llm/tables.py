@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.scratch import new_folder
+from cabledger.session import shuffle_width
 
 MAX_BROADCAST_ROWS = 500_000
+BATCH_COPIES = 1024
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,6 +32,20 @@ def filter_by_key(rows: DataFrame, key: Column, keys: DataFrame, listed: bool) -
     return rows.join(others, key == F.col(name), "left_semi" if listed else "left_anti")
 
 
+def each_copy(counted: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Each row as often as its `copies` says, at least once, with the `copy` numbered from 0.
+
+    Copies are made in batches of bounded size. With `spread_by`, a column that tells the rows
+    apart, the batches are first dealt out over all tasks.
+    """
+    starts = F.expr(f"sequence(0L, copies - 1, {BATCH_COPIES}L)")
+    batches = counted.withColumn("copy", F.explode(starts))
+    if spread_by:
+        batches = batches.repartition(shuffle_width(counted.sparkSession), spread_by, "copy")
+    numbers = F.expr(f"sequence(copy, least(copy + {BATCH_COPIES}, copies) - 1)")
+    return batches.withColumn("copy", F.explode(numbers))
+
+
 def every_column(rows: DataFrame) -> list[Column]:
     """The columns of a table, whatever characters their names hold."""
     return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]

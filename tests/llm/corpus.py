@@ -30,7 +30,7 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING = """key row size score part node found count offset document cuts rank block digest
-    content sums hash item_key distance a.b `q`""".split()
+    content sums hash item_key distance copy copies start a.b `q`""".split()
 
 
 def prose(seed: int, words: int, lang: str = "west") -> str:

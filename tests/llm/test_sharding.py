@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.queries import byte_balanced_shards
 from cabledger.llm.sharding import assign_shards, byte_size, write_shards
+from cabledger.scratch import materialize
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, texts
 from tests.support import data_folder, plan_of, values
@@ -37,6 +38,27 @@ def test_shards_and_tasks_are_even_despite_a_flood_of_copies(docs):
     assert plan_of(sharded).count(") Exchange") == 1
 
 
+@pytest.mark.parametrize("url", ["'same'", "string(id)"])
+def test_rows_without_id_that_share_a_text_fill_several_shards_and_tasks(spark, url):
+    flood = spark.range(20_000).selectExpr("bigint(NULL)", "repeat('copy ', 10)", url)
+    others = spark.range(40_000).selectExpr("id", "repeat('x', 40) || id", "string(id)")
+    docs = flood.union(others).toDF("doc_id", "text", "url")
+    sharded = assign_shards(docs, 7, tolerance=0.0005, part_bytes=100_000)
+    rows = materialize(sharded.withColumns({"size": byte_size(), "task": F.spark_partition_id()}))
+
+    sizes = shard_bytes(rows)
+    assert sizes == pytest.approx([sum(sizes) / 7] * 7, rel=0.001)
+    assert values(rows, *docs.columns) == values(docs)
+    assert max(Counter(values(rows, "task")).values()) < 60_000 / 15
+
+
+def test_a_table_of_one_repeated_row_is_shared_evenly(spark):
+    docs = corpus.with_clashing_columns(documents(spark, [(None, None)] * 10))
+    sharded = assign_shards(docs, 5)
+    assert values(sharded, "shard", "slot") == [divmod(n, 2) for n in range(10)]
+    corpus.assert_clashing_columns_kept(sharded)
+
+
 def test_partitioning_does_not_change_the_result(docs):
     first, second = (assign_shards(rows, 3).drop("text") for rows in (docs, docs.repartition(3)))
     assert values(first) == values(second)
