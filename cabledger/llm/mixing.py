@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.batches import or_empty
 from cabledger.llm.hashing import content_key, scramble
-from cabledger.llm.tables import every_column, stored
+from cabledger.llm.tables import each_copy, every_column, filter_by_key, stored
 from cabledger.llm.words import WORD
+from cabledger.operators.joins import join_back
 
 MAX_SOURCES = 100_000
 RUN_DOCUMENTS = 4096
@@ -58,7 +59,7 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """The training blocks: `shard`, `slot`, `source`, and the `doc_ids` and `texts` in it."""
-        texts = self._with_documents(self._cuts("key")).select(
+        texts = self._with_documents(self._cuts("row")).select(
             "document.doc_id",
             "document.source",
             F.explode(F.arrays_zip("cuts", _cut_texts().alias("text"))).alias("piece"),
@@ -80,16 +81,24 @@ class Mixture:
         taken = F.expr("aggregate(cuts, 0L, (words, cut) -> words + cut.n_words)")
         whole = F.when(taken == F.col("size"), F.col("document.text"))
         text = whole.otherwise(F.array_join(_cut_texts(), ""))
-        rows = self._with_documents(self._cuts("key", "row", "size", "pass"))
+        rows = self._with_documents(self._cuts("row", "size", "pass"))
         return rows.select(F.col("document").withField("text", text).alias("cut")).select("cut.*")
 
     def _cuts(self, *keys: str) -> DataFrame:
         cut = F.struct("first_word", "n_words", "offset", "shard", "slot")
-        return self.pieces.groupBy(*keys).agg(F.array_sort(F.collect_list(cut)).alias("cuts"))
+        in_order = F.array_sort(F.collect_list(cut))
+        return self.pieces.groupBy("key", "copies", *keys).agg(in_order.alias("cuts"))
 
     def _with_documents(self, cuts: DataFrame) -> DataFrame:
+        """Add the `document`. One with very many copies goes to its cuts, not they to its task."""
         keyed = self.docs.select(_row_key(self.docs), F.struct("*").alias("document"))
-        return keyed.dropDuplicates(["key"]).join(cuts, "key")
+        is_hot = F.col("copies") > RUN_DOCUMENTS
+        plain = keyed.dropDuplicates(["key"]).join(cuts.where(~is_hot), "key")
+        hot_keys = self.layout.where(is_hot & (F.col("copy") == 0)).select("key")
+        if hot_keys.isEmpty():
+            return plain
+        hot = filter_by_key(keyed, F.col("key"), hot_keys, listed=True).dropDuplicates(["key"])
+        return plain.unionByName(join_back(cuts.where(is_hot), hot, ["key"]))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mixture:
@@ -107,7 +116,9 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
     spark = docs.sparkSession
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")
     source = F.col("source").cast("string").alias("source")
-    sized = stored(docs.select(_row_key(docs), "doc_id", source, size), "document-sizes")
+    # Equal rows are counted and then numbered, which gives each of them a place of its own.
+    equal = docs.groupBy(_row_key(docs), "doc_id", source, size).agg(F.count("*").alias("copies"))
+    sized = stored(each_copy(equal, spread_by="key"), "document-sizes")
 
     plan = _plan_sources(sized, weights, recipe)
     layout = stored(_lay_out(sized, spark.createDataFrame(plan), recipe.seed), "source-layout")
@@ -120,7 +131,7 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
     first, end = F.greatest(block_start, F.lit(0)), F.least(block_start + F.col("length"), "size")
     pieces = (
         layout.where("size > 0")
-        .select("row", "key", "doc_id", "number", "offset", "size")
+        .select("row", "key", "copies", "doc_id", "number", "offset", "size")
         .withColumn("block", F.explode(blocks))
         .join(slots, ["number", "block"])
         .withColumns({"first_word": first, "n_words": end - first})
@@ -203,7 +214,7 @@ def _plan_sources(sized: DataFrame, weights: Weights, recipe: Recipe) -> pa.Tabl
 def _lay_out(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Give each document its `offset`, summed within short runs so that no task gets a source."""
     planned = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"]))
-    run = F.pmod(F.xxhash64("key", F.lit(seed)), F.col("runs"))
+    run = F.pmod(F.xxhash64("key", "copy", F.lit(seed)), F.col("runs"))
     dealt = planned.drop(plan["source"]).withColumn("run", run)
 
     def words_before(order: Window) -> Column:
@@ -212,7 +223,7 @@ def _lay_out(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
     runs = dealt.groupBy("number", "run").agg(F.sum("size").alias("size"))
     run_start = words_before(Window.partitionBy("number").orderBy("run")).alias("run_start")
-    within_run = words_before(Window.partitionBy("number", "run").orderBy("key"))
+    within_run = words_before(Window.partitionBy("number", "run").orderBy("key", "copy"))
     return (
         dealt.join(runs.select("number", "run", run_start), ["number", "run"])
         .withColumn("offset", F.col("run_start") + within_run)

@@ -3,10 +3,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabledger.llm import mixing
 from cabledger.llm.mixing import Recipe, draw_counts, mix_sources, permute, share_by_weight
 from cabledger.llm.queries import rotating_weights, source_mix
+from cabledger.scratch import materialize
+from cabledger.session import settings_applied
 from tests.llm import corpus
 from tests.llm.corpus import documents
 from tests.support import data_folder, records, values
@@ -99,5 +102,23 @@ def test_two_whole_passes_give_every_odd_row_with_words_twice_and_unchanged(spar
     corpus.assert_clashing_columns_kept(mixture.documents())
 
 
+def test_the_copies_of_one_row_are_spread_over_runs_and_tasks(spark):
+    flood = spark.range(30_000).selectExpr("7L", "'one two three'", "'web'")
+    others = spark.range(10_000).selectExpr("id", "'word ' || id", "'web'")
+    docs = flood.union(others).toDF("doc_id", "text", "source")
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "4k",
+    }
+    with settings_applied(spark, as_if_large):
+        mixture = mix_sources(docs, {"web": 1}, Recipe(volume=2))
+        mixed = materialize(mixture.documents().withColumn("task", F.spark_partition_id()))
+
+    assert values(mixed, *docs.columns) == values(docs.union(docs))
+    assert max(Counter(values(mixed, "task")).values()) < 80_000 / 5
+    first, last = mixture.layout.where("size = 3").agg(F.min("offset"), F.max("offset")).first()
+    assert last - first > 3 * 30_000 + 10_000
+
+
 def test_no_rows_give_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), rotating_weights).usage().isEmpty()
