@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cabledger.llm.batches import lists_of, or_empty, over_texts, struct_of
 from cabledger.llm.hashing import content_key, document_key
 from cabledger.llm.superminhash import band_keys, shingle_sets, signatures
-from cabledger.llm.tables import broadcast_if_few, every_column, filter_by_key, stored
+from cabledger.llm.tables import broadcast_if_few, each_copy, every_column, filter_by_key, stored
 from cabledger.operators.graphs import smallest_connected
 from cabledger.operators.joins import join_back
 
@@ -214,17 +214,42 @@ def _open_tiles(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     placed = join_back(sided, runs.withColumn("end", end), ["hub", "outside", "own"])
     placed = stored(placed.withColumn("block", F.struct("outside", F.expr(number))), "crowd-blocks")
 
-    limits = F.struct("block", F.min("own").alias("own"), F.max("room").alias("room"))
-    blocks = placed.groupBy("hub", "block").agg(limits.alias("one"))
-    meetings = (
-        blocks.join(blocks.selectExpr("hub", "one AS other"), "hub")
-        .where("one.block.outside OR other.block.outside")
-        .where("one.room >= other.own AND other.room >= one.own")
-        .selectExpr("hub", "block", "sort_array(array(block, other.block)) AS tile")
-    )
+    limits = F.min("own").alias("own"), F.max("room").alias("room")
+    meetings = _meetings(placed.groupBy("hub", "block").agg(*limits))
     return join_back(placed, meetings, ["hub", "block"]).select("hub", "node", "root", "tile")
 
 
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Each `hub` and `block` with its `tile`s: two blocks whose `own` fits each other's `room`.
+
+    Only outsiders look for partners. Blocks are numbered in the order of their `own`, so those
+    that fit a `room` are the first ones of each side. Just these numbers are looked up, by all
+    tasks together, so the blocks of a circle never gather in one place.
+    """
+    seekers = blocks.where("block.outside").withColumn("side", F.explode(F.lit([False, True])))
+    offered = blocks.selectExpr("hub", "block.outside AS side", "own AS room", "block.number")
+    so_far = Window.partitionBy("hub", "side").orderBy("room")
+    fitting = (
+        offered.unionByName(seekers.select("hub", "side", "room"), allowMissingColumns=True)
+        .groupBy("hub", "side", "room")
+        .agg(F.max("number").alias("last"))
+        .withColumn("last", F.max("last").over(so_far))
+        .where("last IS NOT NULL")
+    )
+    # Of two outsiders, the later one finds the earlier.
+    partners = F.expr("1 + IF(side, least(last, block.number), last)")
+    counted = join_back(seekers, fitting, ["hub", "side", "room"]).withColumn("copies", partners)
+    others = blocks.selectExpr("hub", "block AS other", "room AS other_room")
+    return (
+        each_copy(counted, spread_by="block")
+        .withColumn("other", F.expr("named_struct('outside', side, 'number', copy)"))
+        .join(others, ["hub", "other"])
+        .where("other_room >= own")
+        .withColumn("tile", F.array_distinct(F.array("block", "other")))
+        .select("hub", F.explode("tile").alias("block"), "tile")
+    )
+
+
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the known roots in each tile: fewer than the tile has nodes."""
 
