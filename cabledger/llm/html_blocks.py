@@ -63,11 +63,15 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of `text` directly in the element `box`, and how much of it lies within links."""
+    """A run of `text` directly in the element `box`, and how much of it lies within links.
+
+    `wrapper` is the innermost element around all of the text: the box, or an inline one in it.
+    """
 
     text: str
     box: Element
     link_share: float
+    wrapper: Element
 
 
 class Page:
@@ -80,6 +84,8 @@ class Page:
         self.title, self.blocks, self.elements = "", [], [Element(0, "html", "", None)]
         self._open, self._depths = [self.elements[0]], defaultdict(list)
         self._pieces, self._link_chars = [], 0
+        # `_still_open` counts the elements that have been open since the block's first text.
+        self._wrapper, self._still_open = None, 0
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -105,13 +111,17 @@ class Page:
             self._pieces.append(_decoded(text) if "&" in text else text)
             if self._open[-1].within_link:
                 self._link_chars += len(self._pieces[-1].strip())
+            if self._pieces[-1].strip():
+                if self._wrapper is None:
+                    self._still_open = len(self._open)
+                self._wrapper = self._open[self._still_open - 1]
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 link_share = min(1.0, self._link_chars / len(text))
-                self.blocks.append(Block(text, self._open[-1].box, link_share))
-            self._pieces, self._link_chars = [], 0
+                self.blocks.append(Block(text, self._open[-1].box, link_share, self._wrapper))
+            self._pieces, self._link_chars, self._wrapper = [], 0, None
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
@@ -149,6 +159,7 @@ class Page:
     def _close(self, depth: int) -> None:
         while 0 < depth < len(self._open):
             self._depths[self._open.pop().tag].pop()
+        self._still_open = min(self._still_open, len(self._open))
 
 
 def _decoded(text: str) -> str:

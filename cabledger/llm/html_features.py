@@ -25,6 +25,8 @@ CONTENT_NAMES = frozenset("article body content entry main post story text".spli
 
 _HEADER_NAMES = frozenset("banner header masthead topbar".split())
 _HEADLESS_TAGS = FURNITURE_TAGS - {"form", "header"}
+# Within these, the names of inline elements are anchors and syntax colours, not page furniture.
+_ANNOTATED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 pre".split())
 _TRACKED_TAGS = """article aside blockquote button div dl figure footer form h1 h2 h3 h4 header li
     main nav p pre section table td""".split()
 _WORD_STEPS, _LINK_STEPS = (2, 4, 8, 16, 32, 64), (0.01, 0.4, 0.9)
@@ -63,7 +65,7 @@ class Outline:
         prose = [
             (block, _prose(block))
             for block in page.blocks
-            if not self.furniture[block.box.number] and block is not self.headline
+            if not self.is_furniture(block) and block is not self.headline
         ]
         by_parent, by_landmark, below = Counter(), Counter(), self._sum_upwards(prose)
         for block, chars in prose:
@@ -82,7 +84,8 @@ class Outline:
 
     def is_furniture(self, block: Block) -> bool:
         """Whether the page marks the block as no part of its article. The headline never is."""
-        return bool(self.furniture[block.box.number]) and block is not self.headline
+        element = block.box if block.box.tag in _ANNOTATED_TAGS else block.wrapper
+        return bool(self.furniture[element.number]) and block is not self.headline
 
     def features(self) -> np.ndarray:
         """A row per block, with 1 for each of the `FEATURES` that it has."""
@@ -94,7 +97,7 @@ class Outline:
         rows, width = bytearray(), -(-len(FEATURES) // 8)
         early = _BIT["before headline"] if self.headline else 0
         for block in blocks:
-            text, box, link_share = block
+            text, box, link_share, _ = block
             bits = inherited[box.number] | _IS.get(box.tag, 0)
             bits |= _BIT["words 0"] << bisect(_WORD_STEPS, text.count(" ") + 1)
             bits |= _BIT["links 0"] << bisect(_LINK_STEPS, link_share)

@@ -35,6 +35,11 @@ LAYOUTS = {
         <div class="ad-slot">Buy a boat today.</div><h2>Prices</h2><script>x = "<p>no</p>"</script>
         <p>{SECOND}</p><form><p>Sign up for our letter.</p><button>Send</button></form>
         <div class="userComments"><p>{REMARK}</p></div></article>""",
+    "inline marks": f"""<article><h1>{HEADLINE}</h1><p>{FIRST}</p>
+        <ins class=adsbygoogle>Buy a boat today, at half of the price that it had last year.</ins>
+        <h2><span id=Related_prices>Prices</span></h2>
+        <p> <span class=sponsored>Our partner has <b>all</b> that a sailor needs.</span> </p>
+        <p><span class=notice>{SECOND[:7]}</span>{SECOND[7:]}</p></article>""",
     "class names": f"""<div class=cookie-banner><p>We use cookies on this site.</p></div>
         <div class="page has-sidebar"><div id=menu>{LINKS}</div><div class=post>{STORY}</div>
         <div class=comments><div class=content><p>{REMARK}</p><p>{REMARK}</p><p>{REMARK}</p></div>
@@ -78,6 +83,19 @@ def test_pages_are_cut_into_clean_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    "html, wrappers",
+    [
+        ("<p> <i>a <b>b</b></i>&nbsp;<p><i><b>a</b> b</i><p><i><b>a", ["i", "i", "b"]),
+        ("<p><i>a</i><i>b</i><p>a<i>b</i><p><i>a</i>b", ["p", "p", "p"]),
+        ("<ins>a<div>b</div>c</ins><hr>d", ["ins", "div", "ins", "html"]),
+    ],
+    ids=range(3),
+)
+def test_the_wrapper_is_the_innermost_element_around_a_whole_block(html, wrappers):
+    assert [block.wrapper.tag for block in Page(html).blocks] == wrappers
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from("< </ > /> p li td a h1 div svg script !-- \" = & x".split())))
 def test_any_tag_soup_can_be_described(scraps):
