@@ -21,6 +21,7 @@ from cabledger.llm.hashing import content_key
 from cabledger.llm.tables import each_copy, every_column, stored
 
 PROBES_PER_PASS = 4096
+MIN_PROBES_PER_GOAL = 3
 
 _TEXT_BITS, _ROW_BITS = 38, 24
 
@@ -148,14 +149,25 @@ def _refine(
             cut = np.isin(upper, upper[missed]) & (rows[lower] + copies < rows[upper])
             chosen = np.where(cut, lower, nearest)
             return borders.iloc[chosen].assign(first_row=rows[chosen] + cut * copies)
-        low, high = key[lower[unmet], None], key[upper[unmet], None]
-        steps = max(2, PROBES_PER_PASS // len(low))
-        probes = np.minimum(low - (low - high) // steps * np.arange(steps + 1), high)
-        counted = pd.concat([borders, _count_below(keys, np.unique(probes))])
+        ranges, waiting = np.unique(lower[unmet], return_counts=True)
+        probes = _probes(key[ranges], key[ranges + 1], waiting)
+        counted = pd.concat([borders, _count_below(keys, probes)])
         borders = counted.drop_duplicates("key").sort_values("key")
     raise RuntimeError("the sort keys changed while they were being counted")
 
 
+def _probes(low: np.ndarray, high: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """Evenly spaced keys in each range, in proportion to the number of its `goals`.
+
+    Keys are hashes, so most goals get a probe nearby at once, however many there are.
+    """
+    steps = goals * max(MIN_PROBES_PER_GOAL, PROBES_PER_PASS // goals.sum())
+    widths = -((low - high) // steps)
+    owners = np.repeat(np.arange(len(steps)), steps + 1)
+    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    return np.unique(np.minimum(low[owners] + widths[owners] * places, high[owners]))
+
+
 def _count_below(keys: DataFrame, probes: np.ndarray) -> pd.DataFrame:
     """The exact `bytes` and `rows` below each `key` where the rows between probes start or end."""
     ranges = (

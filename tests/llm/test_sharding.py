@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger.llm import sharding
 from cabledger.llm.queries import byte_balanced_shards
 from cabledger.llm.sharding import assign_shards, byte_size, write_shards
 from cabledger.scratch import materialize
@@ -38,6 +40,12 @@ def test_shards_and_tasks_are_even_despite_a_flood_of_copies(docs):
     assert plan_of(sharded).count(") Exchange") == 1
 
 
+def test_thousands_of_splitters_are_found_in_a_few_passes(docs):
+    with mock.patch.object(sharding, "_count_below", wraps=sharding._count_below) as counting:
+        assign_shards(docs, 16, part_bytes=1000)
+    assert counting.call_count <= 6
+
+
 @pytest.mark.parametrize("url", ["'same'", "string(id)"])
 def test_rows_without_id_that_share_a_text_fill_several_shards_and_tasks(spark, url):
     flood = spark.range(20_000).selectExpr("bigint(NULL)", "repeat('copy ', 10)", url)
