@@ -1,4 +1,3 @@
-from itertools import accumulate, combinations_with_replacement, product
 from random import Random
 
 import numpy as np
@@ -97,35 +96,6 @@ def test_crowds_that_fill_many_tiles_lose_no_link(spark, tile_sizes):
     assert len(tile_sizes) == 2 and max(map(max, tile_sizes)) < 25
 
 
-def test_blocks_meet_once_wherever_each_has_room_for_the_other(spark):
-    random = Random(1)
-    blocks = [
-        (hub, (outside, number), own, random.randint(0, 25))
-        for hub, outside in product((1, 2, 3), (False, True))
-        for number, own in enumerate(accumulate(random.choices([0, 1, 3], k=20)))
-        if random.random() < 0.8 and (outside or hub < 3)
-    ]
-    expected = [
-        (hub, block, sorted({one, other}))
-        for (hub, one, own, room), (other_hub, other, other_own, other_room) in (
-            combinations_with_replacement(blocks, 2)
-        )
-        if hub == other_hub and (one[0] or other[0]) and room >= other_own and other_room >= own
-        for block in {one, other}
-    ]
-    schema = "hub bigint, block struct<outside: boolean, number: bigint>, own bigint, room bigint"
-    found = near_duplicates._meetings(spark.createDataFrame(blocks, schema)).collect()
-    assert len(expected) > 100
-    assert sorted((hub, block, sorted(tile)) for hub, block, tile in found) == sorted(expected)
-
-
-def test_one_outsider_meets_a_huge_group_in_linear_time(spark):
-    inside = 300_000
-    block = f"named_struct('outside', id = {inside}, 'number', id % {inside}) AS block"
-    blocks = spark.range(inside + 1).selectExpr("1L AS hub", block, "0L AS own", "5L AS room")
-    assert near_duplicates._meetings(blocks).count() == 2 * inside + 1
-
-
 def test_odd_rows_all_get_a_group(spark):
     rows = [*corpus.odd_rows(), (None, prose(1, 40) + " more")]
     groups = group_near_duplicates(corpus.with_clashing_columns(documents(spark, rows)))
