@@ -3,39 +3,44 @@
 As in Brown et al., "Class-Based n-gram Models of Natural Language" (1992), a token's probability
 is that of its class after the previous token's class, times that of the token within its class.
 
-Spark counts every token and every pair of neighbours in the training texts. The vocabulary grows
-with the corpus and stays a table. Tasks get only the classes and a bounded list of the most
-frequent tokens, which would be hot keys; all other tokens meet their counts in a join.
+Spark counts every token and every pair of neighbours in the training texts. The vocabulary and the
+pairs grow with the corpus and stay tables. Tasks get only the classes and a bounded list of the
+most frequent tokens, which would be hot keys; all others meet their counts and classes in a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm.batches import chunks, lists_of, or_empty, over_texts, struct_of
 from cabledger.llm.tables import stored
-from cabledger.llm.word_classes import Units, class_pairs, exchange
+from cabledger.llm.word_classes import ending_units, exchange, grouped_pairs, refine
+from cabledger.llm.word_pairs import BLOCK_TOKENS, PairBlocks, Pairs
 from cabledger.llm.words import Words, split_words
+from cabledger.session import shuffle_width
 
 # The token that ends every text. No word holds a space.
 END = " "
 
 _LONGEST_SHARED_TOKEN = 64
-_SUMS = "n_tokens bigint, n_known bigint, counts double, classes double, rare string"
+_RARE = "array<struct<token string, own int, previous string, before int, after int>>"
+_SUMS = f"n_tokens bigint, n_known bigint, counts double, classes double, rare {_RARE}"
 
 
 @dataclass(frozen=True)
 class Shape:
     """The size of the model.
 
-    `clustered_words` frequent words and `ending_pools` pools of the others are clustered into
-    `classes`; the square of their sum bounds the pair counts that are gathered in one place.
+    Every word seen `min_count` times is placed in one of the `classes` by its own neighbours,
+    however many such words there are. Rarer words have too few neighbours to tell, and form the
+    `ending_pools` from which unseen words get their class. The search starts from a clustering of
+    just the first `clustered_words` and the pools; each of its two steps has up to `max_sweeps`.
     `smoothing` is added to every token's count. `shared_tokens` changes only the speed.
     """
 
@@ -45,6 +50,23 @@ class Shape:
     max_sweeps: int = 12
     smoothing: float = 0.1
     shared_tokens: int = 200_000
+    min_count: int = 5
+
+
+@dataclass(frozen=True)
+class _Labels:
+    """A number, unit or class, for each of the shared `tokens` and each pool. `END` is shared."""
+
+    tokens: pa.Array
+    of_tokens: np.ndarray
+    of_pools: np.ndarray
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's label and its place in `tokens`; for other words their pool's, and -1."""
+        places = pc.index_in(words.distinct, self.tokens).fill_null(-1).to_numpy()
+        pooled = self.of_pools[ending_units(words.distinct, len(self.of_pools)) - 1]
+        labels = np.where(places >= 0, self.of_tokens[places], pooled).astype(np.int32)
+        return labels[words.codes], places[words.codes]
 
 
 @dataclass(frozen=True)
@@ -55,32 +77,29 @@ class _Tables:
     that it leads to. Adding log10 of a token's smoothed count completes the token's score.
     """
 
-    units: Units
-    classes: np.ndarray
+    classes: _Labels
     steps: np.ndarray
-    tokens: pa.Array
+    known: np.ndarray
     log_counts: np.ndarray
 
     def sum_up(self, texts: pa.Array) -> pa.Array:
-        """Each text's sums over classes and over shared tokens, and its other, `rare` tokens."""
-        distinct, codes, owners = _tokens(texts)
-        classes = self.classes[self.units.of(distinct)][codes]
-        places = pc.index_in(distinct, self.tokens).fill_null(-1).to_numpy()[codes]
-        shared = places >= 0
-        n_tokens, n_known = np.bincount(owners), np.bincount(owners[shared], minlength=len(texts))
-        rare = lists_of(distinct.take(codes[~shared]), n_tokens - n_known)
+        """Each text's sums over shared tokens and steps between them, and its `rare` tokens."""
+        words = _tokens(texts)
+        classes, places = self.classes.of(words)
+        shared, owners = places >= 0, words.owners
+        steps = self.steps[np.roll(classes, 1), classes]
         return struct_of(
-            n_tokens=n_tokens,
-            n_known=n_known,
-            counts=np.bincount(owners[shared], self.log_counts[places[shared]], len(texts)) + 0.0,
-            classes=np.bincount(owners, self.steps[np.roll(classes, 1), classes]),
-            rare=pc.if_else(n_known < n_tokens, pc.binary_join(rare, "\t"), None),
+            n_tokens=np.bincount(owners),
+            n_known=np.bincount(owners[shared & self.known[places]], minlength=len(texts)),
+            counts=np.bincount(owners, self.log_counts[places] * shared),
+            classes=np.bincount(owners, steps * (shared & np.roll(shared, 1))),
+            rare=_rare_tokens(words, classes, places),
         )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A learned model. `vocabulary` has the `count` of each `token`, of `train_tokens` in all."""
+    """A learned model. `vocabulary` has the `count` and `class` of each `token`."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -90,7 +109,7 @@ class ClassModel:
 
     def word_classes(self) -> DataFrame:
         """The vocabulary with each token's `class`."""
-        return _with_class(self.vocabulary, self.tables.units, self.tables.classes)
+        return self.vocabulary
 
 
 def learn_class_model(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
@@ -104,17 +123,26 @@ def learn_class_model(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     texts = docs.select(or_empty("text").alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token string, count bigint")
     vocabulary = stored(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-
-    frequent = _most_frequent(vocabulary, max(shape.shared_tokens, shape.clustered_words + 1))
-    tokens = frequent["token"].combine_chunks()
-    words = tokens.filter(pc.not_equal(tokens, END))[: shape.clustered_words]
-    units = Units(pa.array([END, *words.to_pylist()]), shape.ending_pools)
-    pairs = _count_pairs(texts, units)
-    classes = exchange(pairs, shape.classes, shape.max_sweeps)
-
-    between = class_pairs(pairs, classes, shape.classes)
+    ends = F.when(F.col("token") == END, F.col("count"))
+    n_tokens, n_texts = (n or 0 for n in vocabulary.agg(F.sum("count"), F.sum(ends)).first())
+
+    numbered, n_units = _with_units(vocabulary, shape)
+    frequent = _most_frequent(numbered.where(F.col("token") != END), shape.shared_tokens)
+    tokens = pa.array([END, *frequent["token"].to_pylist()])
+    pools = 1 + np.arange(shape.ending_pools)
+    own = np.append(0, frequent["unit"].fill_null(-1).to_numpy())
+    units = _Labels(tokens, np.where(own >= 0, own, ending_units(tokens, len(pools))), pools)
+
+    layout = PairBlocks(n_units, max(shuffle_width(docs.sparkSession), n_tokens // BLOCK_TOKENS))
+    placed = numbered.where("unit > 0")
+    all_shared = np.count_nonzero(own >= 0) + len(pools) == n_units
+    pairs = _count_pairs(texts, units, None if all_shared else placed, layout)
+    start = _first_classes(pairs, layout, placed, shape)
+    classes, between = refine(pairs, layout, start, shape.classes, shape.max_sweeps)
+
+    vocabulary = stored(_with_class(numbered, classes, len(pools)), "word-classes")
     totals, members = between.sum(axis=1), np.zeros(shape.classes)
-    for number, size in _with_class(vocabulary, units, classes).groupBy("class").count().collect():
+    for number, size in vocabulary.groupBy("class").count().collect():
         members[number] = size
     in_use = np.isin(np.arange(shape.classes), classes)
     unseen = np.append(members[0] == 0, np.ones(shape.classes - 1))
@@ -123,8 +151,9 @@ def learn_class_model(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     transitions = (between + successors * frequency) / (totals[:, None] + successors)
     steps = np.log10(transitions / (totals + shape.smoothing * (members + unseen)))
 
-    log_counts = np.log10(frequent["count"].to_numpy() + shape.smoothing)
-    tables = _Tables(units, classes, steps, tokens, log_counts)
+    counts = np.append(n_texts, frequent["count"].to_numpy())
+    labels = replace(units, of_tokens=classes[units.of_tokens], of_pools=classes[pools])
+    tables = _Tables(labels, steps, counts > 0, np.log10(counts + shape.smoothing))
     return ClassModel(vocabulary, int(totals.sum()), int(members.sum()), shape.smoothing, tables)
 
 
@@ -139,15 +168,20 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     numbered = docs.select("doc_id", sums).withColumn("row", F.monotonically_increasing_id())
     partial = stored(numbered.select("row", "doc_id", "sums.*"), "partial-scores")
     log_count = F.log10(F.coalesce("count", F.lit(0)) + model.smoothing)
+    steps = model.tables.steps
+    around = _step(steps, "before", "own") + F.coalesce(_step(steps, "own", "after"), F.lit(0.0))
     rare = (
-        partial.select("row", F.explode(F.split("rare", "\t")).alias("token"))
-        .join(model.vocabulary, "token", "left")
+        _looked_up(partial.select("row", F.inline("rare")), model.vocabulary, "class")
         .groupBy("row")
-        .agg(F.count("count").alias("rare_known"), F.sum(log_count).alias("rare_counts"))
+        .agg(
+            F.count("count").alias("rare_known"),
+            F.sum(log_count).alias("rare_counts"),
+            F.sum(around).alias("rare_classes"),
+        )
     )
     counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
     whole = np.log10(model.train_tokens + model.smoothing * (model.distinct_tokens + 1))
-    score = counts + F.col("classes")
+    score = counts + F.col("classes") + F.coalesce("rare_classes", F.lit(0.0))
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -188,25 +222,109 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return short.where(tier >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
 
 
-def _count_pairs(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit is followed by each other."""
+def _with_units(vocabulary: DataFrame, shape: Shape) -> tuple[DataFrame, int]:
+    """The vocabulary with the `unit` of each token that is not pooled, and the number of units.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(units) ** 2, np.int64)
-        for batch in batches:
-            for distinct, codes, _ in map(_tokens, chunks(batch["text"])):
-                sequence = units.of(distinct)[codes]
-                np.add.at(seen, np.roll(sequence, 1) * len(units) + sequence, 1)
-        cells = np.flatnonzero(seen)
-        yield from pa.table({"cell": cells, "count": seen[cells]}).to_batches(100_000)
+    `END` is 0. After the pools come the words, the most frequent first.
+    """
+    is_end = F.col("token") == END
+    alone = (F.col("count") >= shape.min_count) & ~is_end
+    ordered = vocabulary.where(alone).orderBy(F.desc("count"), "token")
+    ranked = stored(ordered.withColumn("id", F.monotonically_increasing_id()), "ranked-words")
+    part = F.shiftright("id", 33)
+    n_units, shifts = 1 + shape.ending_pools, []
+    spans = ranked.groupBy(part).agg(F.min("id"), F.count("*"))
+    for number, first, size in sorted(spans.collect()):
+        shifts.append(f"{number}L, {n_units - first}L")
+        n_units += size
+    unit = F.col("id") + (F.expr(f"map({', '.join(shifts)})")[part] if shifts else 0)
+    others = vocabulary.where(~alone).withColumn("unit", F.when(is_end, 0))
+    return ranked.withColumn("unit", unit.cast("int")).drop("id").unionByName(others), n_units
+
+
+def _rare_tokens(words: Words, labels: np.ndarray, places: np.ndarray) -> pa.Array:
+    """Each text's tokens that are not shared, with the labels `before`, at and `after` them.
+
+    A pair of two such tokens belongs to the second, which names the first as `previous`.
+    """
+    distinct, codes, owners = words
+    at = np.flatnonzero(places < 0)
+    found = struct_of(
+        token=distinct.take(codes[at]),
+        own=labels[at],
+        previous=distinct.take(pa.array(codes[at - 1], mask=places[at - 1] >= 0)),
+        before=labels[at - 1],
+        after=pa.array(labels[at + 1], mask=places[at + 1] < 0),
+    )
+    return lists_of(found, np.bincount(owners[at], minlength=owners[-1] + 1))
+
+
+def _looked_up(rare: DataFrame, known: DataFrame, label: str) -> DataFrame:
+    """Rare tokens, in which the `label` of each `known` token takes the place of its pool's."""
+    earlier = known.select(F.col("token").alias("previous"), label)
+    chained = rare.where("previous IS NOT NULL").join(earlier, "previous", "left")
+    return (
+        chained.withColumn("before", F.coalesce(label, "before"))
+        .drop(label)
+        .unionByName(rare.where("previous IS NULL"))
+        .drop("previous")
+        .join(known, "token", "left")
+        .withColumn("own", F.coalesce(label, "own"))
+    )
+
+
+def _step(steps: np.ndarray, first: str, second: str) -> Column:
+    table = F.split(F.lit(",".join(map(repr, steps.ravel().tolist()))), ",").cast("array<double>")
+    return F.get(table, (F.col(first) * len(steps) + F.col(second)).cast("int"))
+
+
+def _count_pairs(
+    texts: DataFrame, units: _Labels, placed: DataFrame | None, layout: PairBlocks
+) -> DataFrame:
+    """The table of all pairs of units. `placed` is needed if some have no shared token."""
+
+    def settled(batch: pa.RecordBatch) -> Iterator[Pairs]:
+        for words in map(_tokens, chunks(batch["text"])):
+            labels, places = units.of(words)
+            both = (places >= 0) & np.roll(places >= 0, 1) | all_shared
+            yield np.roll(labels, 1)[both], labels[both]
+
+    def unsettled(chunk: pa.Array) -> pa.Array:
+        words = _tokens(chunk)
+        return _rare_tokens(words, *units.of(words))
+
+    def joined(batch: pa.RecordBatch) -> Iterator[Pairs]:
+        before, own, after = (column.fill_null(-1).to_numpy() for column in batch.columns)
+        yield np.append(before, own[after >= 0]), np.append(own, after[after >= 0])
+
+    all_shared = placed is None
+    pieces = layout.pieces(texts, settled)
+    if not all_shared:
+        rare = texts.select(F.inline(over_texts(unsettled, _RARE, "text")))
+        found = _looked_up(rare, placed, "unit").select("before", "own", "after")
+        pieces = pieces.unionByName(layout.pieces(found, joined))
+    return layout.summed(pieces)
+
+
+def _first_classes(
+    pairs: DataFrame, layout: PairBlocks, placed: DataFrame, shape: Shape
+) -> np.ndarray:
+    """Where the search starts: all but the most frequent words go with the pool of their ending."""
+    size = min(layout.units, 1 + shape.ending_pools + shape.clustered_words)
+    pool = over_texts(
+        lambda words: pa.array(ending_units(words, shape.ending_pools)), "int", "token"
+    )
+    later = placed.where(F.col("unit") >= size).select("unit", pool.alias("pool")).toArrow()
+    groups = np.arange(layout.units, dtype=np.int32)
+    groups[later["unit"].to_numpy()] = later["pool"].to_numpy()
+    dense = grouped_pairs(pairs, layout, groups, size)
+    return exchange(dense, shape.classes, shape.max_sweeps)[groups]
 
-    counted = texts.mapInArrow(count, "cell bigint, count bigint")
-    summed = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    pairs = np.zeros(len(units) ** 2)
-    pairs[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-    return pairs.reshape(len(units), len(units))
 
+def _with_class(numbered: DataFrame, classes: np.ndarray, pools: int) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def class_of(tokens: pa.Array, units: pa.Array) -> pa.Array:
+        found = pc.coalesce(units, pa.array(ending_units(tokens, pools)))
+        return pa.array(classes[found.to_numpy()].astype(np.int64))
 
-def _with_class(vocabulary: DataFrame, units: Units, classes: np.ndarray) -> DataFrame:
-    found = over_texts(lambda tokens: pa.array(classes[units.of(tokens)]), "bigint", "token")
-    return vocabulary.withColumn("class", found)
+    return numbered.select("token", "count", class_of("token", "unit").alias("class"))

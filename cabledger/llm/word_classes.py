@@ -1,42 +1,37 @@
 """Word classes by exchange clustering.
 
 See Martin, Liermann and Ney, "Algorithms for Bigram and Trigram Word Clustering" (1998). What is
-clustered are *units*: each frequent word is one, and all other words, which are too rare to place
-alone, are pooled by their ending. So every word has a class, also one that was never seen.
+clustered are *units*: the end of a text, pools of rare words with like endings, and each other word
+by itself. So every word has a class, also one that was never seen.
+
+`exchange` moves one unit at a time in a small, dense table, which gives a good start. `refine`
+goes on from there with all units, on their sparse table in Spark.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from cabledger.llm.batches import utf8_bytes
 from cabledger.llm.hashing import scramble
+from cabledger.llm.word_pairs import Neighbours, PairBlocks
 
 ENDING_BYTES = 3
 
+_MAX_GATHERED_CELLS = 2_000_000
 
-@dataclass(frozen=True)
-class Units:
-    """Units are numbered: first the `words`, then the `pools` that endings are hashed into."""
-
-    words: pa.Array
-    pools: int
 
-    def __len__(self) -> int:
-        return len(self.words) + self.pools
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        data, offsets = utf8_bytes(words)
-        endings = np.zeros(len(words), np.uint64)
-        for back in range(1, ENDING_BYTES + 1):
-            reached = np.diff(offsets) >= back
-            endings[reached] = endings[reached] * 256 + data[offsets[1:][reached] - back]
-        pooled = len(self.words) + (scramble(endings) % np.uint64(self.pools)).astype(np.int64)
-        own = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, pooled)
+def ending_units(words: pa.Array, pools: int) -> np.ndarray:
+    """The pool, from 1 to `pools`, that each word's ending is hashed into."""
+    data, offsets = utf8_bytes(words)
+    endings = np.zeros(len(words), np.uint64)
+    for back in range(1, ENDING_BYTES + 1):
+        reached = np.diff(offsets) >= back
+        endings[reached] = endings[reached] * 256 + data[offsets[1:][reached] - back]
+    return 1 + (scramble(endings) % np.uint64(pools)).astype(np.int32)
 
 
 def class_pairs(pairs: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -76,6 +71,122 @@ def exchange(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
     return classes
 
 
+def refine(
+    pairs: DataFrame, layout: PairBlocks, classes: np.ndarray, n_classes: int, max_sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Better `classes` for all units of a pair table, and how often each class follows each.
+
+    In a sweep, tasks find every unit's best move against the same class counts. Moves that are good
+    alone can clash, so the counts are taken anew, and while the likelihood has not risen, half of
+    the moves are put off. Only a class per unit and the class counts leave the executors.
+    """
+    classes = classes.astype(np.min_scalar_type(n_classes))
+    between = grouped_pairs(pairs, layout, classes, n_classes)
+    for sweep in range(max_sweeps):
+        units, targets = _proposed_moves(pairs, layout, classes, between)
+        chosen = np.argsort(scramble(units.astype(np.uint64) + np.uint64(sweep * layout.units)))
+        while len(chosen):
+            moved = classes.copy()
+            moved[units[chosen]] = targets[chosen]
+            recounted = grouped_pairs(pairs, layout, moved, n_classes)
+            if _likelihood(recounted) > _likelihood(between):
+                break
+            chosen = chosen[: len(chosen) // 2]
+        if not len(chosen):
+            break
+        classes, between = moved, recounted
+    return classes, between
+
+
+def grouped_pairs(
+    pairs: DataFrame, layout: PairBlocks, groups: np.ndarray, size: int
+) -> np.ndarray:
+    """How often each of `size` groups is followed by each, given the group of every unit."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size**2, np.int64)
+        for units, rows, sides, others, counts in layout.read(batches):
+            starts = groups[units].astype(np.int64) * size
+            np.add.at(seen, starts[rows] + groups[others], counts * (sides == 0))
+        cells = np.flatnonzero(seen)
+        yield from pa.table({"cell": cells, "count": seen[cells]}).to_batches(100_000)
+
+    counted = pairs.mapInArrow(count, "cell bigint, count bigint")
+    if layout.blocks * size**2 > _MAX_GATHERED_CELLS:
+        counted = counted.groupBy("cell").sum("count")
+    cells, counts = (column.to_numpy() for column in counted.toArrow().columns)
+    return np.bincount(cells, counts, size**2).reshape(size, size).astype(float)
+
+
+def best_moves(
+    block: Neighbours, classes: np.ndarray, between: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The units of a block that gain by moving while all others stay, and their best classes."""
+    units, rows, sides, others, counts = block
+    size, n_classes, old = len(units), len(between), classes[units]
+    each = np.arange(size)
+    cells = (sides * n_classes + classes[others]) * size + rows
+    after, before = np.bincount(cells, counts, 2 * n_classes * size).reshape(2, n_classes, size)
+    repeated = np.flatnonzero(units[rows] == others)
+    loops = np.bincount(rows[repeated], counts[repeated], size) / 2
+    after[old, each] -= loops
+    before[old, each] -= loops
+    seen, totals = after.sum(axis=0) + loops, between.sum(axis=1)
+
+    # Joining a class. Most counts are small, so each distinct one is worked out only once.
+    which, distinct = pd.factorize(seen)
+    gains = (-2 * _growth(totals, distinct[:, None]))[which]
+    for line, added in zip([*between.T, *between], [*after, *before]):
+        touched = np.flatnonzero(added)
+        which, distinct = pd.factorize(added[touched])
+        gains[touched] += _growth(line, distinct[:, None])[which]
+
+    # The cells that a move changes twice, and leaving the old class.
+    to, who = np.nonzero(after + before + loops)
+    home, led, ended = old[who], after[to, who], before[to, who]
+    led_home, ended_home = after[old, each], before[old, each]
+    gains[who, to] += (
+        _overlap(between[to, to], led, ended, loops[who])
+        + _overlap(between[home, to], -led, ended_home[who])
+        + _overlap(between[to, home], -ended, led_home[who])
+    )
+    lost = _growth(between[home, to], -led) + _growth(between[to, home], -ended)
+    leaving = np.bincount(who, lost, size) - 2 * _growth(totals[old], -seen)
+    leaving += _overlap(between[old, old], -led_home, -ended_home, -loops)
+
+    gains[each, old] = gains[:, 0] = -np.inf
+    best = gains.argmax(axis=1)
+    moving = (gains[each, best] + leaving > 1e-9 * seen) & (units > 0)
+    return units[moving], best[moving]
+
+
+def _proposed_moves(
+    pairs: DataFrame, layout: PairBlocks, classes: np.ndarray, between: np.ndarray
+) -> list[np.ndarray]:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in layout.read(batches):
+            moves = [found.astype(np.int32) for found in best_moves(block, classes, between)]
+            yield pa.record_batch(moves, names=["unit", "class"])
+
+    moves = pairs.mapInArrow(propose, "unit int, class int").toArrow()
+    return [column.to_numpy() for column in moves.columns]
+
+
+def _likelihood(between: np.ndarray) -> float:
+    return _n_log_n(between).sum() - 2 * _n_log_n(between.sum(axis=1)).sum()
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _overlap(
+    counts: np.ndarray, first: np.ndarray, second: np.ndarray, loops: np.ndarray | int = 0
+) -> np.ndarray:
+    """What adding all three to the counts gains beyond adding `first` or `second` alone."""
+    return _growth(counts + first, second + loops) - _growth(counts, second)
+
+
 def _add(between: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
     between[to] += after
     between[:, to] += before

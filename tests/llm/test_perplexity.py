@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from random import Random
 
@@ -8,7 +9,8 @@ import pytest
 
 from cabledger.llm.perplexity import END, Shape, learn_class_model, score_texts
 from cabledger.llm.queries import class_model_scores, read_table
-from cabledger.llm.word_classes import class_pairs, exchange
+from cabledger.llm.word_classes import best_moves, class_pairs, exchange
+from cabledger.llm.word_pairs import Neighbours
 from tests.llm import corpus
 from tests.llm.corpus import documents, stated_result, texts
 from tests.support import assert_same_table, data_folder, records, values
@@ -46,6 +48,44 @@ def test_classes_are_the_parts_of_speech(model):
     assert found == set(map(frozenset, [[END], *PARTS]))
 
 
+def test_less_frequent_words_are_placed_by_their_neighbours_not_their_ending(spark):
+    nouns, verbs = ["duckling", "starling"], ["howling", "prowling"]
+    more = [f"the {noun} runs" for noun in nouns] + [f"a cat {verb}" for verb in verbs]
+    model = learn_class_model(texts(spark, SENTENCES + more * 6), SMALL)
+    of = dict(values(model.word_classes(), "token", "class"))
+    assert [of[word] for word in nouns + verbs] == [of["cat"]] * 2 + [of["runs"]] * 2
+    assert of["cat"] != of["runs"]
+
+
+def test_scores_are_the_same_whichever_tokens_go_through_the_join(spark):
+    training = texts(spark, [corpus.prose(n, 150) for n in range(20)] + SENTENCES)
+    probes = texts(spark, [corpus.prose(99, 80), "unseen unheard owl owl", "", *SENTENCES[:3]])
+    shapes = (replace(SMALL, max_sweeps=3, shared_tokens=n) for n in (5, 100_000))
+    joined, shared = (
+        dict(values(score_texts(probes, learn_class_model(training, shape)), "doc_id", "score"))
+        for shape in shapes
+    )
+    assert joined == pytest.approx(shared, rel=1e-12)
+
+
+def test_each_proposed_move_is_the_best_single_move():
+    random, units = np.random.default_rng(2), np.arange(40)
+    stream, classes = random.zipf(1.3, 1500) % 40, np.append(0, random.integers(1, 5, 39))
+    pairs = np.zeros((40, 40))
+    np.add.at(pairs, (np.roll(stream, 1), stream), 1)
+
+    def likelihood(unit: int, to: int) -> float:
+        between = class_pairs(pairs, np.where(units == unit, to, classes), 5)
+        expected = np.outer(between.sum(axis=1), between.sum(axis=0))
+        return sum(n * math.log(n / e) for n, e in zip(between.flat, expected.flat) if n)
+
+    sided = np.stack([pairs, pairs.T], axis=1)
+    block = Neighbours(units, *np.nonzero(sided), sided[sided > 0])
+    found = dict(zip(*best_moves(block, classes, class_pairs(pairs, classes, 5))))
+    best = {unit: max(range(1, 5), key=lambda to: likelihood(unit, to)) for unit in units[1:]}
+    assert found == {unit: to for unit, to in best.items() if to != classes[unit]}
+
+
 def test_a_score_is_transitions_times_emissions(spark, model):
     of = dict(values(model.word_classes(), "token", "class"))
     pairs = [pair for text in SENTENCES for pair in pairwise([END, *text.split(), END])]
