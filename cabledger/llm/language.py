@@ -9,24 +9,29 @@ away first.
 A gram is a context and its next byte, packed into one integer with the newest byte lowest.
 """
 
+import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm.batches import CHUNK_BYTES, chunks, or_empty, over_texts, struct_of, utf8_bytes
+from cabledger.llm.hashing import content_key
 from cabledger.llm.tables import stored
 from cabledger.llm.words import fold
-from cabledger.operators.joins import join_back
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+
 
 class ContextTree:
     """One language's frozen statistics, as sorted arrays for each depth of the tree.
@@ -78,58 +83,85 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each language needs for each folded text, and that text's bytes."""
-        bits, sizes = np.zeros((len(texts), len(self.trees))), np.zeros(len(texts))
-        for owners, starts, grams in _grams(texts, self.order):
-            codes, distinct = pd.factorize(grams, sort=True)
-            sizes[owners] += np.diff(starts, append=len(grams))
-            for column, tree in enumerate(self.trees.values()):
-                bits[owners, column] += np.add.reduceat(tree.bits(distinct)[codes], starts)
-        return bits, sizes
+        return _code_lengths(self, texts, part=0, parts=1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The fields that `identify_language` adds."""
-        best, score, rate = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
-        known = np.zeros(len(texts), bool)
-        if self.trees:
-            known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            bits, sizes = self.code_lengths(texts)
-            best, least = bits.argmin(axis=1), bits.min(axis=1)
-            score, rate = 1 / np.exp2(least[:, None] - bits).sum(axis=1), least / sizes
-        return struct_of(
-            lang_pred=pa.array([UNDETERMINED, *self.trees]).take(np.where(known, best + 1, 0)),
-            score=np.where(known, score, 0.0),
-            bits_per_byte=pa.array(rate, mask=~known),
+        return _predict(list(self.trees), texts, *self.code_lengths(texts))
+
+
+@dataclass(frozen=True)
+class PartedLanguageModel:
+    """A model too large to send at once: its `counts` stay a table, and are used in `parts`.
+
+    The last two bytes of a context decide its part, and shorter contexts are in every part. So one
+    part has all that coding a byte needs, and a text's code length is the sum over the parts.
+    """
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+    parts: int
+
+    def code_lengths(self, docs: DataFrame) -> DataFrame:
+        """For the `key` of each distinct text, `sums`: each language's bits, and then the bytes."""
+        passes = (self._coded_by(part, docs) for part in range(self.parts))
+        stacked = reduce(DataFrame.union, passes)
+        once = stacked.groupBy("key", "part").agg(F.min("sums").alias("sums"))
+        total = F.aggregate(
+            F.sort_array(F.collect_list(F.struct("part", "sums"))),
+            F.array_repeat(F.lit(0.0), len(self.languages) + 1),
+            lambda so_far, coded: F.zip_with(so_far, coded["sums"], lambda a, b: a + b),
         )
+        return once.groupBy("key").agg(total.alias("sums"))
+
+    def _coded_by(self, part: int, docs: DataFrame) -> DataFrame:
+        parts = self.parts
+        own = (F.col("depth") < 2) | (_part_of(F.shiftright("gram", 8), parts) == part)
+        model = _frozen(self.counts.where(own), self.order)
+
+        def code(texts: pa.Array) -> pa.Array:
+            sums = np.column_stack(_code_lengths(model, texts, part, parts))
+            return pa.array(list(sums), pa.list_(pa.float64()))
+
+        coded = docs.select(_text_key(), F.lit(part), over_texts(code, "array<double>", "text"))
+        return stored(coded.toDF("key", "part", "sums"), "code-lengths")
 
 
-def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModel:
+Model = LanguageModel | PartedLanguageModel
+
+
+def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> Model:
     """Learn from the `text` and `lang` of all rows that have both.
 
-    Every such row is counted, a repeated one each time. The model is sent to all tasks, so it
-    holds at most `max_grams` grams: a language with more than its equal share loses its rarest,
-    and escapes to shorter contexts there. Without labelled rows, no language is learned.
+    Every such row is counted, a repeated one each time, and every gram is kept. `max_grams` changes
+    only memory and speed: a larger model is sent to the tasks in parts of about that size, with a
+    pass over the texts for each, and a join. Without labelled rows, no language is learned.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}, not {order}")
     counts = stored(_count_grams(docs, order), "language-grams")
-    kept = _most_frequent(counts, max_grams).toArrow().to_pandas(strings_to_categorical=True)
-    trees = {lang: ContextTree(own, order) for lang, own in kept.groupby("lang", observed=True)}
-    return LanguageModel(order, dict(sorted(trees.items())))
+    parts = math.ceil(counts.count() / max_grams)
+    if parts <= 1:
+        return _frozen(counts, order)
+    languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect())
+    return PartedLanguageModel(order, languages, counts, parts)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, `score` and `bits_per_byte`, from each whole `text` alone, with no shuffle.
+def identify_language(docs: DataFrame, model: Model) -> DataFrame:
+    """Add `lang_pred`, `score` and `bits_per_byte`, from each whole `text` alone.
 
     `score` is the language's share of the text's probability under all languages, and a tie goes
     to the first name. A text that is null or has no letter gets "und", 0 and null, as does every
     text if no language was learned. Every row stays; columns of the three names are replaced.
     """
-    found = _prediction(model)
-    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "bits_per_byte")})
+    rows, found, extra = _prediction(docs, model)
+    added = {name: found[name] for name in ("lang_pred", "score", "bits_per_byte")}
+    return rows.withColumns(added).drop(*extra)
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame, model: Model, min_score: float = 0.5, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language.
 
@@ -137,14 +169,67 @@ def keep_known_languages(
     its best language needs over `max_bits_per_byte`. If no language was learned, there is nothing
     to judge by, and all texts with a letter stay.
     """
-    if not model.trees:
+    if isinstance(model, LanguageModel) and not model.trees:
         return docs.where(or_empty("text").rlike(r"\p{L}"))
-    found = _prediction(model)
-    return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
+    rows, found, extra = _prediction(docs, model)
+    known = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
+    return rows.where(known).drop(*extra)
+
+
+def _prediction(docs: DataFrame, model: Model) -> tuple[DataFrame, Column, list[str]]:
+    """The rows, their prediction, and the names of the columns that were added to make it."""
+    if isinstance(model, LanguageModel):
+        return docs, over_texts(model.predict, _PREDICTION, "text"), []
+    languages = model.languages
+
+    @F.arrow_udf(_PREDICTION)
+    def predict(texts: pa.Array, coded: pa.Array) -> pa.Array:
+        table = coded.flatten().to_numpy().reshape(len(texts), len(languages) + 1)
+        return _predict(languages, texts, table[:, :-1], table[:, -1])
+
+    key, sums = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "sums"))
+    rows = docs.join(model.code_lengths(docs).toDF(key, sums), _text_key() == F.col(key), "left")
+    return rows, predict(or_empty("text"), sums), [key, sums]
+
+
+def _predict(
+    languages: list[str], texts: pa.Array, bits: np.ndarray, sizes: np.ndarray
+) -> pa.StructArray:
+    best, score, rate = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
+    known = np.zeros(len(texts), bool)
+    if languages:
+        known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        best, least = bits.argmin(axis=1), bits.min(axis=1)
+        score, rate = 1 / np.exp2(least[:, None] - bits).sum(axis=1), least / sizes
+    return struct_of(
+        lang_pred=pa.array([UNDETERMINED, *languages]).take(np.where(known, best + 1, 0)),
+        score=np.where(known, score, 0.0),
+        bits_per_byte=pa.array(rate, mask=~known),
+    )
+
 
+def _code_lengths(
+    model: LanguageModel, texts: pa.Array, part: int, parts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's bits by language, and its bytes, over the bytes whose context is in the part."""
+    bits, sizes = np.zeros((len(texts), len(model.trees))), np.zeros(len(texts))
+    for owners, starts, grams in _grams(texts, model.order):
+        codes, distinct = pd.factorize(grams, sort=True)
+        own, lengths = _part_of(distinct >> 8, parts) == part, np.zeros(len(distinct))
+        sizes[owners] += np.add.reduceat(own[codes], starts, dtype=np.int64)
+        for column, tree in enumerate(model.trees.values()):
+            lengths[own] = tree.bits(distinct[own])
+            bits[owners, column] += np.add.reduceat(lengths[codes], starts)
+    return bits, sizes
 
-def _prediction(model: LanguageModel) -> Column:
-    return over_texts(model.predict, "lang_pred string, score double, bits_per_byte double", "text")
+
+def _part_of(contexts: Column | np.ndarray, parts: int) -> Column | np.ndarray:
+    """A hash of each context's last two bytes, which is the same in Spark and in NumPy."""
+    return contexts % 65536 * 40503 % 65537 % parts
+
+
+def _text_key() -> Column:
+    return content_key(or_empty("text"))
 
 
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
@@ -172,20 +257,10 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams from the lowest power-of-two count at which they fit its share."""
-    tiered = counts.withColumn("tier", F.floor(F.log2("count")))
-    share = max_grams // max(1, counts.select("lang").distinct().count())
-    from_top = Window.partitionBy("lang").orderBy(F.desc("tier"))
-    floors = (
-        tiered.groupBy("lang", "tier")
-        .agg(F.count("*").alias("grams"))
-        .withColumn("grams", F.sum("grams").over(from_top))
-        .where(F.col("grams") <= share)
-        .groupBy("lang")
-        .agg(F.min("tier").alias("floor"))
-    )
-    return join_back(tiered, floors, ["lang"]).where("tier >= floor").select(*counts.columns)
+def _frozen(counts: DataFrame, order: int) -> LanguageModel:
+    table = counts.toArrow().to_pandas(strings_to_categorical=True)
+    trees = {lang: ContextTree(own, order) for lang, own in table.groupby("lang", observed=True)}
+    return LanguageModel(order, dict(sorted(trees.items())))
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

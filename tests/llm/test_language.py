@@ -97,6 +97,21 @@ def test_a_model_cut_down_to_its_bound_still_tells_languages_apart(spark):
     assert identified.where("lang != lang_pred").isEmpty()
 
 
+def test_a_model_over_its_bound_keeps_the_exact_code_lengths(spark):
+    training = [(0, prose(0, 40), "large"), (1, "zu zu", "small")]
+    model = learn_languages(documents(spark, training), max_grams=200)
+    probes = [prose(0, 40), prose(7, 30), prose(7, 30), "zu"]
+    docs = texts(spark, [*probes, None])
+    found = dict(values(identify_language(docs, model), "doc_id", "bits_per_byte"))
+    for n, probe in enumerate(probes):
+        bits = min(coded_bits([text], probe, model.order) for _, text, _ in training)
+        size = len(re.sub(r"[\W\d_]+", " ", f" {probe} ").encode())
+        assert found[n] == pytest.approx(bits / size)
+    kept = keep_known_languages(docs, model)
+    assert kept.columns == docs.columns and values(kept, "doc_id") == [(n,) for n in range(4)]
+    assert model.parts > 1
+
+
 def test_foreign_and_letterless_texts_are_rejected(spark, model):
     docs = texts(spark, [prose(9, 20), "совсем другой язык и другие буквы", "1234", None])
     assert values(keep_known_languages(docs, model), "doc_id") == [(0,)]
