@@ -1,6 +1,7 @@
 """Spark settings. The library works with any session; `start_session` is for the command line."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +26,8 @@ SETTINGS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _changing_settings = threading.Lock()
+_changing_defaults = threading.Lock()
+_default_users = Counter()
 
 
 def start_session(name: str) -> SparkSession:
@@ -65,3 +68,22 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+@contextmanager
+def default_applied(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Fill a setting that the session leaves open, until the last thread has left such a block."""
+    setting = (spark._jsparkSession, key)
+    with _changing_defaults:
+        if applies := setting in _default_users or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _default_users[setting] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _changing_defaults:
+                _default_users[setting] -= 1
+                if not _default_users[setting]:
+                    del _default_users[setting]
+                    spark.conf.unset(key)

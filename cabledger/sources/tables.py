@@ -4,6 +4,7 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import utc_date
 from cabledger.schemas import Schema, ddl
 from cabledger.scratch import materialize
+from cabledger.session import default_applied
 from cabledger.sources.commits import Commit, add_commit, newest_commit
 from cabledger.sources.folder import Folder
 
@@ -19,6 +21,10 @@ from cabledger.sources.folder import Folder
 READER_GRACE_SECONDS = 3600
 # A partition of a keyed table that has more layers than this has its newest ones folded into one.
 MAX_LAYERS = 12
+# An appending task fills up to this many files at once, and holds one row group of each in memory.
+OPEN_FILES = 16
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+ROW_GROUP_BYTES = 16 << 20
 
 Layers = Mapping[str, Sequence[tuple[str, int]]]
 
@@ -70,16 +76,22 @@ class AppendTable:
     def append(
         self, rows: DataFrame, load_id: str | Column, file_order: Sequence[str] = ()
     ) -> None:
-        """Add rows as one load, or as the loads that a column names, without a shuffle."""
-        (
-            rows.withColumns({**self._periods, "load_id": F.lit(load_id)})
-            .select(*self._schema)
-            .sortWithinPartitions(*self._periods, "load_id", *file_order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._periods, "load_id")
-            .parquet(self.folder.path)
-        )
+        """Add rows as one load, or as the loads that a column names, without a shuffle.
+
+        Unless a `file_order` is asked for, rows go straight into their files, so that a task does
+        not hold its input. One that meets `OPEN_FILES` folders sorts the rest of its rows first.
+        """
+        folders = [*self._periods, "load_id"]
+        load = rows.withColumns({**self._periods, "load_id": F.lit(load_id)}).select(*self._schema)
+        if file_order:
+            writer = load.sortWithinPartitions(*folders, *file_order).write
+            open_files = nullcontext()
+        else:
+            writer = load.write.option("parquet.block.size", ROW_GROUP_BYTES)
+            open_files = default_applied(rows.sparkSession, OPEN_FILES_SETTING, str(OPEN_FILES))
+        with open_files:
+            replacing = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            replacing.partitionBy(*folders).parquet(self.folder.path)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return _scan(self.spark, self.folder, paths, self._schema)

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabledger.parallel import together
 from cabledger.schemas import LAKE
+from cabledger.session import default_applied, settings_applied
 from cabledger.sources import tables
 from cabledger.sources.commits import add_commit, newest_commit
 from cabledger.sources.folder import Folder
@@ -132,6 +134,41 @@ def test_a_repeated_load_replaces_itself_and_no_other(spark, zones, lake):
     assert lake.read().count() == 3
 
 
+def test_an_append_does_not_hold_its_rows_for_sorting(spark, zones, lake):
+    rows = zones.label(readings(spark, *(reading(f"2026-03-0{1 + n % 3}") for n in range(30))))
+    lake.append(rows.coalesce(1), "mixed")
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    assert values(lake.read(), *LAKE) == values(rows, *LAKE)
+    assert spark.conf.get(tables.OPEN_FILES_SETTING, None) is None
+
+
+def test_an_append_of_more_days_than_open_files_writes_each_day_whole(spark, zones, lake):
+    days = tables.OPEN_FILES + 5
+    mixed = (reading(f"2026-03-{1 + n % days:02}") for n in range(3 * days))
+    rows = zones.label(readings(spark, *mixed))
+    lake.append(rows.coalesce(1), "mixed")
+    assert values(lake.read(), *LAKE) == values(rows, *LAKE)
+    assert len(lake.read().inputFiles()) == days
+
+
+def test_a_default_lasts_until_its_last_user_leaves_and_yields_to_a_setting(spark):
+    key = tables.OPEN_FILES_SETTING
+    with ExitStack() as first:
+        first.enter_context(default_applied(spark, key, "7"))
+        with default_applied(spark, key, "7"):
+            first.close()
+            assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key, None) is None
+    with settings_applied(spark, {key: "3"}):
+        with default_applied(spark, key, "7"):
+            assert spark.conf.get(key) == "3"
+        assert spark.conf.get(key) == "3"
+
+
 def test_compaction_drops_retries_and_leaves_few_even_sorted_files(spark, zones, lake, tmp_path):
     busy_day = [reading(f"08:{n % 60:02}", vehicle_id=f"V{n % 7}") for n in range(600)]
     rows = [*busy_day, reading("2026-03-04", None, vehicle_id=None, lat=None)]
