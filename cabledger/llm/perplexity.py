@@ -10,7 +10,7 @@ most frequent tokens, which would be hot keys; all others meet their counts and
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from cabledger.session import shuffle_width
 END = " "
 
 _LONGEST_SHARED_TOKEN = 64
+# Arrow hashes all shared tokens anew for every lookup, which takes longer than splitting a chunk.
+_CHUNKS_PER_LOOKUP = 8
 _RARE = "array<struct<token string, own int, previous string, before int, after int>>"
 _SUMS = f"n_tokens bigint, n_known bigint, counts double, classes double, rare {_RARE}"
 
@@ -61,12 +63,22 @@ class _Labels:
     of_tokens: np.ndarray
     of_pools: np.ndarray
 
-    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's label and its place in `tokens`; for other words their pool's, and -1."""
-        places = pc.index_in(words.distinct, self.tokens).fill_null(-1).to_numpy()
-        pooled = self.of_pools[ending_units(words.distinct, len(self.of_pools)) - 1]
-        labels = np.where(places >= 0, self.of_tokens[places], pooled).astype(np.int32)
-        return labels[words.codes], places[words.codes]
+    def of(self, texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+        """For each chunk of the texts, its words, their labels and their places in `tokens`.
+
+        Words that are not shared get their pool's label, and -1.
+        """
+        split = map(_tokens, chunks(texts))
+        while several := list(islice(split, _CHUNKS_PER_LOOKUP)):
+            distinct = pa.concat_arrays([words.distinct for words in several])
+            places = pc.index_in(distinct, self.tokens).fill_null(-1).to_numpy()
+            labels, pooled = self.of_tokens[places].astype(np.int32), np.flatnonzero(places < 0)
+            pools = ending_units(distinct.take(pooled), len(self.of_pools))
+            labels[pooled] = self.of_pools[pools - 1]
+            while several:
+                words = several.pop(0)
+                yield words, labels[words.codes], places[words.codes]
+                labels, places = labels[len(words.distinct) :], places[len(words.distinct) :]
 
 
 @dataclass(frozen=True)
@@ -84,13 +96,14 @@ class _Tables:
 
     def sum_up(self, texts: pa.Array) -> pa.Array:
         """Each text's sums over shared tokens and steps between them, and its `rare` tokens."""
-        words = _tokens(texts)
-        classes, places = self.classes.of(words)
+        return pa.concat_arrays([self._sum_chunk(*chunk) for chunk in self.classes.of(texts)])
+
+    def _sum_chunk(self, words: Words, classes: np.ndarray, places: np.ndarray) -> pa.Array:
         shared, owners = places >= 0, words.owners
         steps = self.steps[np.roll(classes, 1), classes]
         return struct_of(
             n_tokens=np.bincount(owners),
-            n_known=np.bincount(owners[shared & self.known[places]], minlength=len(texts)),
+            n_known=np.bincount(owners[shared & self.known[places]], minlength=owners[-1] + 1),
             counts=np.bincount(owners, self.log_counts[places] * shared),
             classes=np.bincount(owners, steps * (shared & np.roll(shared, 1))),
             rare=_rare_tokens(words, classes, places),
@@ -164,11 +177,17 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     token frequencies alone. Null counts as empty. Repeated rows and rows with a null or shared id
     are each scored by themselves. Other columns are ignored, and no rows give no rows.
     """
-    sums = over_texts(model.tables.sum_up, _SUMS, "text").alias("sums")
+    tables = model.tables
+
+    @F.arrow_udf(_SUMS)
+    def sum_up(texts: pa.Array) -> pa.Array:
+        return tables.sum_up(texts)
+
+    sums = sum_up(or_empty("text")).alias("sums")
     numbered = docs.select("doc_id", sums).withColumn("row", F.monotonically_increasing_id())
     partial = stored(numbered.select("row", "doc_id", "sums.*"), "partial-scores")
     log_count = F.log10(F.coalesce("count", F.lit(0)) + model.smoothing)
-    steps = model.tables.steps
+    steps = tables.steps
     around = _step(steps, "before", "own") + F.coalesce(_step(steps, "own", "after"), F.lit(0.0))
     rare = (
         _looked_up(partial.select("row", F.inline("rare")), model.vocabulary, "class")
@@ -284,14 +303,13 @@ def _count_pairs(
     """The table of all pairs of units. `placed` is needed if some have no shared token."""
 
     def settled(batch: pa.RecordBatch) -> Iterator[Pairs]:
-        for words in map(_tokens, chunks(batch["text"])):
-            labels, places = units.of(words)
+        for _, labels, places in units.of(batch["text"]):
             both = (places >= 0) & np.roll(places >= 0, 1) | all_shared
             yield np.roll(labels, 1)[both], labels[both]
 
-    def unsettled(chunk: pa.Array) -> pa.Array:
-        words = _tokens(chunk)
-        return _rare_tokens(words, *units.of(words))
+    @F.arrow_udf(_RARE)
+    def unsettled(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_rare_tokens(*chunk) for chunk in units.of(batch)])
 
     def joined(batch: pa.RecordBatch) -> Iterator[Pairs]:
         before, own, after = (column.fill_null(-1).to_numpy() for column in batch.columns)
@@ -300,7 +318,7 @@ def _count_pairs(
     all_shared = placed is None
     pieces = layout.pieces(texts, settled)
     if not all_shared:
-        rare = texts.select(F.inline(over_texts(unsettled, _RARE, "text")))
+        rare = stored(texts.select(F.inline(unsettled("text"))), "rare-tokens")
         found = _looked_up(rare, placed, "unit").select("before", "own", "after")
         pieces = pieces.unionByName(layout.pieces(found, joined))
     return layout.summed(pieces)

@@ -8,7 +8,8 @@ by itself. So every word has a class, also one that was never seen.
 goes on from there with all units, on their sparse table in Spark.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,9 @@ from cabledger.llm.word_pairs import Neighbours, PairBlocks
 ENDING_BYTES = 3
 
 _MAX_GATHERED_CELLS = 2_000_000
+_TRIALS_PER_PASS = 4
+# So many units' gains fit the processor's cache.
+_TILE_UNITS = 512
 
 
 def ending_units(words: pa.Array, pools: int) -> np.ndarray:
@@ -77,45 +81,58 @@ def refine(
     """Better `classes` for all units of a pair table, and how often each class follows each.
 
     In a sweep, tasks find every unit's best move against the same class counts. Moves that are good
-    alone can clash, so the counts are taken anew, and while the likelihood has not risen, half of
-    the moves are put off. Only a class per unit and the class counts leave the executors.
+    alone can clash, so their joint effect is counted, and while the likelihood has not risen, half
+    of the moves are put off. Only a class per unit and the class counts leave the executors.
     """
     classes = classes.astype(np.min_scalar_type(n_classes))
     between = grouped_pairs(pairs, layout, classes, n_classes)
     for sweep in range(max_sweeps):
         units, targets = _proposed_moves(pairs, layout, classes, between)
         chosen = np.argsort(scramble(units.astype(np.uint64) + np.uint64(sweep * layout.units)))
-        while len(chosen):
-            moved = classes.copy()
-            moved[units[chosen]] = targets[chosen]
-            recounted = grouped_pairs(pairs, layout, moved, n_classes)
+        units, targets = units[chosen], targets[chosen]
+        for made, recounted in trial_moves(pairs, layout, classes, between, units, targets):
             if _likelihood(recounted) > _likelihood(between):
+                classes[units[:made]], between = targets[:made], recounted
                 break
-            chosen = chosen[: len(chosen) // 2]
-        if not len(chosen):
+        else:
             break
-        classes, between = moved, recounted
     return classes, between
 
 
+def trial_moves(
+    pairs: DataFrame,
+    layout: PairBlocks,
+    classes: np.ndarray,
+    between: np.ndarray,
+    units: np.ndarray,
+    targets: np.ndarray,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For all moves, their first half, its first half and so on: how many, and the class counts.
+
+    One pass serves several trials, and looks only at the pairs of the units that move.
+    """
+    sizes = [len(units) >> halvings for halvings in range(len(units).bit_length())]
+    for start in range(0, len(sizes), _TRIALS_PER_PASS):
+        tried = sizes[start : start + _TRIALS_PER_PASS]
+        moved, turns = classes.copy(), np.full(len(classes), len(tried), np.int8)
+        moved[units[: tried[0]]] = targets[: tried[0]]
+        for halvings, size in enumerate(tried):
+            turns[units[:size]] = len(tried) - 1 - halvings
+        changes = _changes(pairs, layout, classes, moved, turns, (len(tried), *between.shape))
+        yield from zip(tried, between + changes.cumsum(axis=0)[::-1])
+
+
 def grouped_pairs(
     pairs: DataFrame, layout: PairBlocks, groups: np.ndarray, size: int
 ) -> np.ndarray:
     """How often each of `size` groups is followed by each, given the group of every unit."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size**2, np.int64)
-        for units, rows, sides, others, counts in layout.read(batches):
-            starts = groups[units].astype(np.int64) * size
-            np.add.at(seen, starts[rows] + groups[others], counts * (sides == 0))
-        cells = np.flatnonzero(seen)
-        yield from pa.table({"cell": cells, "count": seen[cells]}).to_batches(100_000)
+    def count(seen: np.ndarray, block: Neighbours) -> None:
+        units, rows, sides, others, counts = block
+        starts = groups[units].astype(np.int64) * size
+        np.add.at(seen, starts[rows] + groups[others], counts * (sides == 0))
 
-    counted = pairs.mapInArrow(count, "cell bigint, count bigint")
-    if layout.blocks * size**2 > _MAX_GATHERED_CELLS:
-        counted = counted.groupBy("cell").sum("count")
-    cells, counts = (column.to_numpy() for column in counted.toArrow().columns)
-    return np.bincount(cells, counts, size**2).reshape(size, size).astype(float)
+    return _tally(pairs, layout, size**2, count).reshape(size, size)
 
 
 def best_moves(
@@ -123,34 +140,34 @@ def best_moves(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The units of a block that gain by moving while all others stay, and their best classes."""
     units, rows, sides, others, counts = block
-    size, n_classes, old = len(units), len(between), classes[units]
+    size, n_classes, old = len(units), len(between), classes[units].astype(np.int64)
     each = np.arange(size)
-    cells = (sides * n_classes + classes[others]) * size + rows
-    after, before = np.bincount(cells, counts, 2 * n_classes * size).reshape(2, n_classes, size)
-    repeated = np.flatnonzero(units[rows] == others)
+    cells = (rows * 2 + sides) * n_classes + classes.take(others)
+    around = np.bincount(cells, counts, size * 2 * n_classes).reshape(size, 2 * n_classes)
+    after, before = np.hsplit(around, 2)
+    repeated = np.flatnonzero(units.take(rows) == others)
     loops = np.bincount(rows[repeated], counts[repeated], size) / 2
-    after[old, each] -= loops
-    before[old, each] -= loops
-    seen, totals = after.sum(axis=0) + loops, between.sum(axis=1)
+    after[each, old] -= loops
+    before[each, old] -= loops
+    seen, totals = after.sum(axis=1) + loops, between.sum(axis=1)
 
     # Joining a class. Most counts are small, so each distinct one is worked out only once.
     which, distinct = pd.factorize(seen)
     gains = (-2 * _growth(totals, distinct[:, None]))[which]
-    for line, added in zip([*between.T, *between], [*after, *before]):
-        touched = np.flatnonzero(added)
-        which, distinct = pd.factorize(added[touched])
-        gains[touched] += _growth(line, distinct[:, None])[which]
+    _add_growth(gains, np.concatenate([between.T, between]), around)
 
     # The cells that a move changes twice, and leaving the old class.
-    to, who = np.nonzero(after + before + loops)
-    home, led, ended = old[who], after[to, who], before[to, who]
-    led_home, ended_home = after[old, each], before[old, each]
+    touched = np.flatnonzero((after > 0) | (before > 0) | (loops > 0)[:, None])
+    who, to = np.divmod(touched, n_classes)
+    home, led, ended = old[who], after[who, to], before[who, to]
+    led_home, ended_home = after[each, old], before[each, old]
+    outward, inward = between.take(home * n_classes + to), between.take(to * n_classes + home)
     gains[who, to] += (
-        _overlap(between[to, to], led, ended, loops[who])
-        + _overlap(between[home, to], -led, ended_home[who])
-        + _overlap(between[to, home], -ended, led_home[who])
+        _overlap(between.diagonal()[to], led, ended, loops[who])
+        + _overlap(outward, -led, ended_home[who])
+        + _overlap(inward, -ended, led_home[who])
     )
-    lost = _growth(between[home, to], -led) + _growth(between[to, home], -ended)
+    lost = _growth(outward, -led) + _growth(inward, -ended)
     leaving = np.bincount(who, lost, size) - 2 * _growth(totals[old], -seen)
     leaving += _overlap(between[old, old], -led_home, -ended_home, -loops)
 
@@ -172,6 +189,68 @@ def _proposed_moves(
     return [column.to_numpy() for column in moves.columns]
 
 
+def _changes(
+    pairs: DataFrame,
+    layout: PairBlocks,
+    old: np.ndarray,
+    new: np.ndarray,
+    turns: np.ndarray,
+    shape: tuple[int, int, int],
+) -> np.ndarray:
+    """What each turn adds to the class counts, as units go from `old` to `new` in their `turns`."""
+
+    def count(changed: np.ndarray, block: Neighbours) -> None:
+        units, rows, sides, others, counts = block
+        turn, n_classes = turns[units].astype(np.int64)[rows], shape[-1]
+        # Where both units of a pair move in one turn, the first is taken to move before the second.
+        beside = np.where(turns[others] < turn + sides, new[others], old[others])
+        cells = turn * n_classes**2 + beside * np.where(sides, n_classes, 1)
+        stride = np.where(sides, 1, n_classes)
+        np.subtract.at(changed, cells + stride * old[units][rows], counts)
+        np.add.at(changed, cells + stride * new[units][rows], counts)
+
+    return _tally(pairs, layout, math.prod(shape), count, old != new).reshape(shape)
+
+
+def _tally(
+    pairs: DataFrame,
+    layout: PairBlocks,
+    size: int,
+    count: Callable[[np.ndarray, Neighbours], None],
+    wanted: np.ndarray | None = None,
+) -> np.ndarray:
+    """`size` cells, to which `count` has added every block, or the pairs of its `wanted` units."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size, np.int64)
+        for block in layout.read(batches, wanted):
+            count(seen, block)
+        cells = np.flatnonzero(seen)
+        yield from pa.table({"cell": cells, "count": seen[cells]}).to_batches(100_000)
+
+    counted = pairs.mapInArrow(of_task, "cell bigint, count bigint")
+    if layout.blocks * size > _MAX_GATHERED_CELLS:
+        counted = counted.groupBy("cell").sum("count")
+    cells, counts = (column.to_numpy() for column in counted.toArrow().columns)
+    return np.bincount(cells, counts, size).astype(float)
+
+
+def _add_growth(gains: np.ndarray, lines: np.ndarray, added: np.ndarray) -> None:
+    """Add to each unit's gains the growth of all `lines`, each by the unit's count in `added`."""
+    filled = np.flatnonzero(added > 0)
+    who, line = np.divmod(filled, len(lines))
+    which, distinct = pd.factorize(added.take(filled).astype(np.int64) * len(lines) + line)
+    count, line = np.divmod(distinct, len(lines))
+    growths = _n_log_n(lines[line] + count[:, None]) - _n_log_n(lines)[line]
+    lengths = np.bincount(who, minlength=len(gains))
+    starts, longest_first = lengths.cumsum() - lengths, np.argsort(-lengths)
+    for tile in np.split(longest_first, range(_TILE_UNITS, len(gains), _TILE_UNITS)):
+        sums, first, left = gains[tile], starts[tile], lengths[tile]
+        for step, reach in enumerate(np.searchsorted(-left, -np.arange(left[0]))):
+            sums[:reach] += growths.take(which[first[:reach] + step], axis=0)
+        gains[tile] = sums
+
+
 def _likelihood(between: np.ndarray) -> float:
     return _n_log_n(between).sum() - 2 * _n_log_n(between.sum(axis=1)).sum()
 
@@ -184,7 +263,11 @@ def _overlap(
     counts: np.ndarray, first: np.ndarray, second: np.ndarray, loops: np.ndarray | int = 0
 ) -> np.ndarray:
     """What adding all three to the counts gains beyond adding `first` or `second` alone."""
-    return _growth(counts + first, second + loops) - _growth(counts, second)
+    beyond = np.zeros(len(counts))
+    at = np.flatnonzero((first != 0) & (second != 0) | (loops != 0))
+    counts, second, loops = (each[at] for each in np.broadcast_arrays(counts, second, loops))
+    beyond[at] = _growth(counts + first[at], second + loops) - _growth(counts, second)
+    return beyond
 
 
 def _add(between: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:

@@ -62,12 +62,22 @@ class PairBlocks:
         dealt = pieces.repartitionById(self.blocks, "block")
         return stored(dealt.mapInArrow(_sum_block, _PACKED), "word-pairs")
 
-    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Neighbours]:
-        """The blocks in some batches of the table."""
+    def read(
+        self, batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None
+    ) -> Iterator[Neighbours]:
+        """The blocks in some batches of the table, or just the pairs of units that are `wanted`."""
         bits = self.units.bit_length()
         for block, keys, counts in _unpacked(batches):
             units = np.arange(block, self.units, self.blocks)
-            yield Neighbours(units, keys >> bits + 1, keys >> bits & 1, keys & 2**bits - 1, counts)
+            if wanted is not None:
+                borders = np.searchsorted(keys, np.arange(len(units) + 1) << bits + 1)
+                kept = np.repeat(wanted[units], np.diff(borders))
+                keys, counts = keys[kept], counts[kept]
+            others = keys & 2**bits - 1
+            keys >>= bits
+            sides = keys.astype(np.int8) & 1
+            keys >>= 1
+            yield Neighbours(units, keys, sides, others, counts)
 
     @property
     def _block_bits(self) -> int:
@@ -119,7 +129,8 @@ def _packed(blocks: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBa
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for block, size, gaps, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            yield block, _unpack(gaps, size).cumsum(), _unpack(counts, size)
+            keys = _unpack(gaps, size)
+            yield block, keys.cumsum(out=keys), _unpack(counts, size)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -131,7 +142,9 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 def _unpack(packed: bytes, size: int) -> np.ndarray:
     planes = pa.decompress(packed[1:], packed[0] * size, "zstd", asbytes=True)
-    numbers = np.zeros(size, "<i8")
-    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(-1, size)):
-        numbers.view(np.uint8)[place::8] = plane
-    return numbers
+    highest, *lower = np.frombuffer(planes, np.uint8).reshape(-1, size)[::-1]
+    numbers = highest.astype(np.min_scalar_type(256 ** packed[0] - 1))
+    for plane in lower:
+        numbers <<= 8
+        numbers |= plane
+    return numbers.astype(np.int64)

@@ -3,14 +3,18 @@ from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
 from random import Random
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from cabledger.llm import batches, word_classes
 from cabledger.llm.perplexity import END, Shape, learn_class_model, score_texts
 from cabledger.llm.queries import class_model_scores, read_table
-from cabledger.llm.word_classes import best_moves, class_pairs, exchange
-from cabledger.llm.word_pairs import Neighbours
+from cabledger.llm.word_classes import best_moves, class_pairs, exchange, trial_moves
+from cabledger.llm.word_pairs import Neighbours, PairBlocks
 from tests.llm import corpus
 from tests.llm.corpus import documents, stated_result, texts
 from tests.support import assert_same_table, data_folder, records, values
@@ -86,6 +90,50 @@ def test_each_proposed_move_is_the_best_single_move():
     assert found == {unit: to for unit, to in best.items() if to != classes[unit]}
 
 
+def test_proposed_moves_do_not_depend_on_the_size_of_tiles(monkeypatch):
+    random = np.random.default_rng(3)
+    stream, classes = random.zipf(1.3, 1500) % 40, np.append(0, random.integers(1, 5, 39))
+    pairs = np.zeros((40, 40))
+    np.add.at(pairs, (np.roll(stream, 1), stream), 1)
+    sided = np.stack([pairs, pairs.T], axis=1)
+    block = Neighbours(np.arange(40), *np.nonzero(sided), sided[sided > 0])
+
+    whole = best_moves(block, classes, class_pairs(pairs, classes, 5))
+    monkeypatch.setattr(word_classes, "_TILE_UNITS", 7)
+    tiled = best_moves(block, classes, class_pairs(pairs, classes, 5))
+    assert len(whole[0]) and np.array_equal(tiled, whole)
+
+
+def test_several_trials_of_moves_are_counted_exactly_in_one_pass(spark):
+    random = np.random.default_rng(4)
+    stream, classes = random.zipf(1.3, 1500) % 40, random.integers(1, 64, 40).astype(np.uint8)
+    dense, layout = np.zeros((40, 40)), PairBlocks(units=40, blocks=3)
+    np.add.at(dense, (np.roll(stream, 1), stream), 1)
+    rows = spark.createDataFrame(pa.table({"first": np.roll(stream, 1), "second": stream}))
+    pairs = layout.summed(layout.pieces(rows, lambda batch: [map(np.array, batch.columns)]))
+    units, targets = random.permutation(30), random.integers(1, 64, 30)
+
+    with mock.patch.object(pairs, "mapInArrow", wraps=pairs.mapInArrow) as passes:
+        between = class_pairs(dense, classes, 64)
+        trials = dict(trial_moves(pairs, layout, classes, between, units, targets))
+
+    assert list(trials) == [30, 15, 7, 3, 1] and passes.call_count == 2
+    for made, counted in trials.items():
+        moved = classes.copy()
+        moved[units[:made]] = targets[:made]
+        assert np.array_equal(counted, class_pairs(dense, moved, 64))
+
+
+def test_chunks_share_a_lookup_of_frequent_tokens(spark, monkeypatch):
+    tables = learn_class_model(texts(spark, SENTENCES), replace(SMALL, shared_tokens=5)).tables
+    probes = pa.array([*SENTENCES, "", "unseen owl"])
+    in_one_chunk = tables.sum_up(probes)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 100)
+    with mock.patch.object(pc, "index_in", wraps=pc.index_in) as lookups:
+        assert tables.sum_up(probes).equals(in_one_chunk)
+    assert 1 < lookups.call_count < len(list(batches.chunks(probes))) / 4
+
+
 def test_a_score_is_transitions_times_emissions(spark, model):
     of = dict(values(model.word_classes(), "token", "class"))
     pairs = [pair for text in SENTENCES for pair in pairwise([END, *text.split(), END])]
